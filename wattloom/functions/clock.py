@@ -88,3 +88,8 @@ def day_length(day: Column | str, zone: Column | str) -> Column:
 def as_instant(period: Column | str) -> Column:
     """A zoneless UTC timestamp as the same moment with a zone."""
     return F.timestamp_seconds(seconds_between(moment(EPOCH), period))
+
+
+def as_utc(instant: Column | str) -> Column:
+    """A moment with a zone as a zoneless UTC timestamp, to the second."""
+    return moment(EPOCH) + F.expr("INTERVAL 1 SECOND") * F.unix_seconds(instant)

@@ -15,22 +15,16 @@ from wattloom.functions.clock import moment
 from wattloom.ingest import api, deletions, fallback, fixtures, provenance, raw
 from wattloom.ingest.responses import Responses, as_readings, before_first_open
 from wattloom.plans.fetching import listed_pairs
+from wattloom.sandbox import empty_warehouse, restored
 from wattloom.session import run_together
 from wattloom.sources.bulk import read_bulk
 from wattloom.sources.dataset import Dataset, last_delivered
 from wattloom.storage.scratch import materialize
 from wattloom.storage.table import days_in
-from wattloom.storage.warehouse import Warehouse
 from wattloom.timetable import LATEST_LOAD_START, REPLAY_SINCE, RUN_TIME
 from wattloom.vocabulary import BULK, INCREMENTAL, READING_LABELS
 
 
-def restored(spark: SparkSession, data_dir: str) -> tuple[Warehouse, Dataset]:
-    """A scratch warehouse in the state that the dataset's load logs describe, and the dataset."""
-    data = Dataset(spark, data_dir)
-    return raw.restore(Warehouse.in_scratch(spark), data), data
-
-
 def current_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the load logs as raw tables that hold each key once, with its last delivered value."""
     warehouse, _ = restored(spark, data_dir)
@@ -40,7 +34,7 @@ def current_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_latest_load(spark: SparkSession, data_dir: str, load_start: datetime = LATEST_LOAD_START) -> DataFrame:
     """Merge the readings ingested from `load_start` on into the earlier ones, and show what each did."""
     data = Dataset(spark, data_dir)
-    warehouse = raw.restore(Warehouse.in_scratch(spark), data.before(load_start))
+    warehouse = raw.restore(empty_warehouse(spark), data.before(load_start))
     batch = last_delivered(data.log().where(F.col("ingested_at") >= moment(load_start)))
     merged = raw.merge_and_report(warehouse["raw"], batch)
     return merged.select(*READING_LABELS, "value", "load_source", "old_value", "old_source", "action")
@@ -71,7 +65,7 @@ def ingest_replay(spark: SparkSession, data_dir: str, since: datetime = REPLAY_S
 def advance_watermarks(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Raise the stored watermarks by what the nightly load takes in, and show which moved."""
     data = Dataset(spark, data_dir)
-    watermarks = Warehouse.in_scratch(spark)["watermarks"]
+    watermarks = empty_warehouse(spark)["watermarks"]
     _, responses = run_together(
         spark,
         lambda: watermarks.replace(data["ingest_watermarks"]),
@@ -84,7 +78,7 @@ def advance_watermarks(spark: SparkSession, data_dir: str, run_time: datetime =
 def bulk_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bulk files as long observations, each hour from its newest line. Refused files are set aside."""
     data = Dataset(spark, data_dir)
-    return fallback.read_observations(Warehouse.in_scratch(spark), data, data["authorities"])
+    return fallback.read_observations(empty_warehouse(spark), data, data["authorities"])
 
 
 def _current_values(data: Dataset) -> DataFrame:
@@ -99,6 +93,11 @@ def bulk_agreement(spark: SparkSession, data_dir: str, run_time: datetime = RUN_
     return fallback.agreement(raw.with_held(candidates, _current_values(data)), pairs)
 
 
+def fallback_summary(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """The drill in one row for the night's log: rows to fill, their newest hour, and pairs filled or refused."""
+    return fallback.totals(bulk_agreement(spark, data_dir, run_time))
+
+
 def bulk_hour_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the bulk files with the API at small shifts in time, to expose files whose clock is off."""
     data = Dataset(spark, data_dir)
@@ -122,7 +121,7 @@ def outage_recovery(spark: SparkSession, data_dir: str, run_time: datetime = RUN
 
 def reload_from_pages(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Build a development warehouse from all landed pages and summarise it by pair."""
-    warehouse = Warehouse.in_scratch(spark)
+    warehouse = empty_warehouse(spark)
     fixtures.load_fixtures(warehouse, Dataset(spark, data_dir), run_time)
     return fixtures.store_summary(warehouse)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.logic import first_label
+from wattloom.outcome import StoreRefused
 from wattloom.session import run_together
 from wattloom.sources.dataset import Dataset, last_delivered
 from wattloom.storage.scratch import materialize
@@ -19,13 +20,15 @@ UNCHANGED = "unchanged"
 
 
 def restore(warehouse: Warehouse, data: Dataset) -> Warehouse:
-    """Replace the raw tables by the current readings of a dataset, and take over its watermarks and dimensions."""
-    contents = {
-        "raw": last_delivered(data.log()),
-        "watermarks": data["ingest_watermarks"],
-        **{name: data[name] for name in DIMENSIONS},
-    }
+    """Fill a new warehouse with a dataset's current readings, dimensions and watermarks.
+
+    A warehouse that already holds readings is refused, since loads may have added what the logs lack.
+    """
+    if not warehouse["raw"].is_empty():
+        raise StoreRefused(f"{warehouse.root} already holds readings")
+    contents = {"raw": last_delivered(data.log()), **{name: data[name] for name in DIMENSIONS}}
     run_together(warehouse.spark, *(partial(warehouse[name].replace, rows) for name, rows in contents.items()))
+    warehouse["watermarks"].replace(data["ingest_watermarks"])
     return warehouse
 
 

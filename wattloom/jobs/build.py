@@ -11,12 +11,20 @@ from pyspark.sql import DataFrame
 
 from wattloom.models.lineage import Tables, upstream
 from wattloom.outcome import BuildRefused
-from wattloom.plans.reprocessing import due_readings, reprocess_cutoffs
+from wattloom.plans.reprocessing import due_days, due_readings, reprocess_cutoffs
 from wattloom.quality import suites
-from wattloom.quality.checks import ERROR, SKIPPED, Result, evaluate, failures_table, has_error, run_suite, store_results
+from wattloom.quality.checks import (
+    ERROR,
+    SKIPPED,
+    Result,
+    evaluate,
+    failures_table,
+    has_error,
+    run_suite,
+    store_results,
+)
 from wattloom.session import run_together
 from wattloom.storage.scratch import materialize
-from wattloom.storage.table import days_in
 from wattloom.storage.warehouse import DIMENSIONS, Warehouse, literal_rows
 
 log = logging.getLogger(__name__)
@@ -24,9 +32,9 @@ log = logging.getLogger(__name__)
 # The stored models. Those of one layer need only earlier layers, and are written at the same time.
 FLAGGED = ("region_flags", "fuel_flags")
 ROLLED_UP = ("region_hourly", "fuel_hourly")
-FACT = ("hourly_fact",)
+FACT = "hourly_fact"
 MARTS = ("daily_mart", "hourly_profile", "identity_residuals")
-LAYERS = (FLAGGED, ROLLED_UP, FACT, MARTS)
+LAYERS = (FLAGGED, ROLLED_UP, (FACT,), MARTS)
 
 SOURCES = (*DIMENSIONS, "raw_region", "raw_fuel")
 
@@ -58,8 +66,8 @@ def run_gate(warehouse: Warehouse, tables: Tables, run_time: datetime) -> list[R
     return run_suite(warehouse, "gate", suite, tables)
 
 
-def build_in_full(warehouse: Warehouse, run_time: datetime, tables: Tables | None = None) -> bool:
-    """Replace all eight stored models, test them, and return whether they may be published.
+def build_in_full(warehouse: Warehouse, run_time: datetime, tables: Tables | None = None) -> list[Result]:
+    """Replace and test all eight stored models. The gate's results, which are returned, decide on publication.
 
     The models are made from the warehouse's own raw tables unless `tables` says otherwise.
     """
@@ -71,9 +79,8 @@ def build_in_full(warehouse: Warehouse, run_time: datetime, tables: Tables | Non
         partial(run_suite, warehouse, "staging", suites.staging_suite(), tables),
         partial(run_suite, warehouse, "marts", suites.mart_suite(run_time), tables),
     )
-    may_publish = not has_error(gate)
-    mark_build(warehouse, run_time, may_publish)
-    return may_publish
+    mark_build(warehouse, run_time, may_publish=not has_error(gate))
+    return gate
 
 
 def refresh_fact(warehouse: Warehouse) -> DataFrame:
@@ -82,13 +89,13 @@ def refresh_fact(warehouse: Warehouse) -> DataFrame:
     Values are read only from the raw partitions that the windows reach. Expected fuel groups still come
     from the keys of all history. Without a complete stored fact, all of it is built.
     """
-    fact, whole = warehouse["hourly_fact"], Tables.from_warehouse(warehouse)
+    fact, whole = warehouse[FACT], Tables.from_warehouse(warehouse)
     if not fact.is_complete():
-        return store_models(warehouse, whole, FACT)["hourly_fact"]
+        return store_models(warehouse, whole, [FACT])[FACT]
     cutoffs = materialize(reprocess_cutoffs(fact.read(), whole["authorities"], warehouse.settings))
-    window = Tables.from_warehouse(warehouse, days_in(due_readings(whole["raw_region"], cutoffs)))
+    window = Tables.from_warehouse(warehouse, due_days(whole["raw_region"], cutoffs))
     window.update({name: due_readings(window[name], cutoffs) for name in ("raw_region", "raw_fuel")})
-    rebuilt = materialize(window["hourly_fact"])
+    rebuilt = materialize(window[FACT])
     fact.upsert(rebuilt)
     return rebuilt
 

@@ -6,46 +6,30 @@ Each takes a session and the folder of a dataset, and works in scratch folders o
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wattloom.ingest.api import load_replay
-from wattloom.ingest.queries import restored
-from wattloom.ingest.raw import restore
 from wattloom.jobs import summaries
 from wattloom.jobs.build import FACT, MARTS, build_in_full, refresh_fact, store_models
 from wattloom.jobs.nightly import run_night
-from wattloom.jobs.publish import Serving, publish
+from wattloom.jobs.publish import publish
+from wattloom.models.hourly import with_local_time
 from wattloom.models.lineage import Tables
-from wattloom.models.queries import models_of
-from wattloom.session import run_together
+from wattloom.plans.publishing import changed_days
+from wattloom.sandbox import empty_serving, empty_warehouse, models_of, one_load_behind, restored
 from wattloom.sources.dataset import Dataset
-from wattloom.storage.scratch import materialize, scratch_path
-from wattloom.storage.warehouse import Warehouse
+from wattloom.storage.scratch import materialize
+from wattloom.storage.warehouse import literal_rows
 from wattloom.timetable import LATEST_LOAD_START, REPLAY_SINCE, RUN_TIME
-from wattloom.vocabulary import DAY_KEY, HOUR_KEY
-
-
-def _scratch_serving(spark: SparkSession) -> Serving:
-    return Serving(spark, scratch_path(spark, "serving"))
-
-
-def one_load_behind(spark: SparkSession, data_dir: str, built_at: datetime) -> Warehouse:
-    """A scratch warehouse whose raw tables are current but whose fact was last built at `built_at`."""
-    warehouse, data = Warehouse.in_scratch(spark), Dataset(spark, data_dir)
-    run_together(
-        spark,
-        partial(restore, warehouse, data),
-        partial(store_models, warehouse, Tables.from_logs(data.before(built_at)), FACT),
-    )
-    return warehouse
+from wattloom.vocabulary import DAY_KEY, HOUR_KEY, REGION_ROUTE
 
 
 def warehouse_full_build(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Build, test and store all eight models, and return their row counts and control totals."""
-    warehouse = Warehouse.in_scratch(spark)
+    warehouse = empty_warehouse(spark)
     build_in_full(warehouse, run_time, models_of(spark, data_dir))
     return summaries.control_totals(warehouse)
 
@@ -54,14 +38,14 @@ def hourly_fact_incremental(spark: SparkSession, data_dir: str, built_at: dateti
     """Refresh a fact last built at `built_at`, and return all of it with the rebuilt rows marked."""
     warehouse = one_load_behind(spark, data_dir, built_at)
     rebuilt = refresh_fact(warehouse).selectExpr(*HOUR_KEY, "true AS is_rebuilt")
-    return warehouse["hourly_fact"].read().join(rebuilt, HOUR_KEY, "left").fillna(False, "is_rebuilt")
+    return warehouse[FACT].read().join(rebuilt, HOUR_KEY, "left").fillna(False, "is_rebuilt")
 
 
 def publish_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the fact and the marts whole, and return what each published folder holds."""
     warehouse, _ = restored(spark, data_dir)
-    store_models(warehouse, Tables.from_warehouse(warehouse), FACT, MARTS)
-    serving = _scratch_serving(spark)
+    store_models(warehouse, Tables.from_warehouse(warehouse), [FACT], MARTS)
+    serving = empty_serving(spark)
     publish(warehouse, serving)
     return summaries.published_partitions(serving)
 
@@ -70,17 +54,25 @@ def publish_incremental(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, published_at: datetime = LATEST_LOAD_START
 ) -> DataFrame:
     """Bring a fact published at `published_at` up to date, and show which days were rewritten and why."""
-    warehouse, serving = one_load_behind(spark, data_dir, published_at), _scratch_serving(spark)
-    publish(warehouse, serving, tables=FACT)
-    store_models(warehouse, Tables.from_warehouse(warehouse), FACT, MARTS)
+    warehouse, serving = one_load_behind(spark, data_dir, published_at), empty_serving(spark)
+    publish(warehouse, serving, tables=[FACT])
+    store_models(warehouse, Tables.from_warehouse(warehouse), [FACT], MARTS)
     return summaries.published_days(serving, publish(warehouse, serving, changes_as_of=run_time).days)
 
 
+def publish_dry_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """The days that an incremental publication would rewrite, each with its reason. Nothing is published."""
+    data = Dataset(spark, data_dir)
+    reported = data.log(REGION_ROUTE).selectExpr("respondent AS ba_code", "period_utc").distinct()
+    days = changed_days(materialize(with_local_time(reported, data["authorities"])), data.log(), run_time)
+    return literal_rows(spark, StructType.fromDDL("local_date date, action string"), days.items())
+
+
 def nightly_refresh(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Run a whole night on a built and published warehouse, and return the daily mart that it leaves."""
-    (warehouse, data), serving = restored(spark, data_dir), _scratch_serving(spark)
-    store_models(warehouse, Tables.from_warehouse(warehouse), FACT)
-    publish(warehouse, serving, tables=FACT)
+    (warehouse, data), serving = restored(spark, data_dir), empty_serving(spark)
+    store_models(warehouse, Tables.from_warehouse(warehouse), [FACT])
+    publish(warehouse, serving, tables=[FACT])
     publication = run_night(warehouse, data, serving, run_time).publication
     daily = warehouse["daily_mart"].read()
     return daily.select(
@@ -103,5 +95,5 @@ def replay_and_rebuild(spark: SparkSession, data_dir: str, since: datetime = REP
     warehouse, data = restored(spark, data_dir)
     before = materialize(Tables.from_warehouse(warehouse)["daily_mart"].select(*DAY_KEY, *summaries.HEADLINE_FIGURES))
     load_replay(warehouse, data, since)
-    after = store_models(warehouse, Tables.from_warehouse(warehouse), FACT, MARTS)["daily_mart"]
+    after = store_models(warehouse, Tables.from_warehouse(warehouse), [FACT], MARTS)["daily_mart"]
     return summaries.daily_changes(before, after)

@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 from wattloom.functions.logic import first_label
 from wattloom.operators.quantiles import value_bin
 from wattloom.storage.scratch import materialize
+from wattloom.storage.table import Layout
+
+BANDS = Layout(
+    "ba_code string, n_hours bigint, n_kept bigint, n_rounds int, band_low double, band_high double", ["ba_code"]
+)
 
 DEVIATIONS = 3
 MAX_CLIPS = 30

@@ -75,7 +75,7 @@ def forecast_cases(demand: DataFrame) -> DataFrame:
 def train(cases: DataFrame, model_path: str) -> None:
     """Fit the model in one pass over the cases and store it, replacing an earlier one."""
     # One case in which nothing changes keeps the model defined without any history: it then repeats yesterday.
-    no_change = cases.sparkSession.range(1, numPartitions=1).selectExpr(*(f"0D AS {name}" for name in ("step", *FEATURES)))
+    no_change = cases.sparkSession.sql("SELECT " + ", ".join(f"0D AS {name}" for name in ("step", *FEATURES)))
     regression = LinearRegression(
         labelCol="step", predictionCol="predicted_step", solver="normal", fitIntercept=False, regParam=RIDGE_PENALTY
     )

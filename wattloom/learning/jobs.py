@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import logging
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.clock import moment
-from wattloom.learning import forecast, imputation, shapes
+from wattloom.learning import bands, forecast, imputation, shapes
+from wattloom.models.lineage import Tables
+from wattloom.reports.evidence import balance_errors
 from wattloom.storage.scratch import materialize
 from wattloom.storage.table import Layout, Table
 from wattloom.storage.warehouse import Warehouse, literal_rows
 
 log = logging.getLogger(__name__)
 
+FORECAST_TEST_SPAN = timedelta(days=7)
+
 
 def errors_table(warehouse: Warehouse) -> Table:
     """Where the latest relative errors of the learned models are kept."""
@@ -51,3 +55,12 @@ def learn_estimates(warehouse: Warehouse, demand: DataFrame) -> DataFrame:
     estimates.replace(imputation.estimate_demand(demand))
     _report(warehouse, imputation_median=imputation.hidden_error(estimates.read()))
     return estimates.read()
+
+
+def learn_all(warehouse: Warehouse, run_time: datetime) -> None:
+    """Run every learning job on the warehouse's raw tables, storing the results under `learned`."""
+    demand = materialize(Tables.from_warehouse(warehouse)["demand_hours"])
+    warehouse.table("learned/tolerance_bands", bands.BANDS).replace(bands.tolerance_bands(balance_errors(demand)))
+    warehouse.table("learned/day_clusters", shapes.DAY_CLUSTERS).replace(learn_day_shapes(warehouse, demand))
+    learn_forecast(warehouse, demand, run_time - FORECAST_TEST_SPAN)
+    learn_estimates(warehouse, demand)

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.learning.bands import tolerance_bands
 from wattloom.learning.jobs import learn_day_shapes, learn_estimates, learn_forecast
-from wattloom.models.queries import models_of
 from wattloom.reports.evidence import balance_errors
+from wattloom.sandbox import empty_warehouse, models_of
 from wattloom.storage.scratch import materialize
-from wattloom.storage.warehouse import Warehouse
 from wattloom.timetable import FORECAST_TEST_START
 
 
@@ -22,14 +21,14 @@ def tuned_identity_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete day assigned to one of four typical demand shapes, with its distance from that shape."""
-    return learn_day_shapes(Warehouse.in_scratch(spark), models_of(spark, data_dir)["demand_hours"])
+    return learn_day_shapes(empty_warehouse(spark), models_of(spark, data_dir)["demand_hours"])
 
 
 def demand_forecast(spark: SparkSession, data_dir: str, test_start: datetime = FORECAST_TEST_START) -> DataFrame:
     """Day-ahead forecasts for the hours from `test_start` on, beside the demand and a same-as-yesterday baseline."""
-    return learn_forecast(Warehouse.in_scratch(spark), models_of(spark, data_dir)["demand_hours"], test_start)
+    return learn_forecast(empty_warehouse(spark), models_of(spark, data_dir)["demand_hours"], test_start)
 
 
 def impute_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated demand for hours without a usable value, and for a few good ones hidden as a test."""
-    return learn_estimates(Warehouse.in_scratch(spark), models_of(spark, data_dir)["demand_hours"])
+    return learn_estimates(empty_warehouse(spark), models_of(spark, data_dir)["demand_hours"])

@@ -17,6 +17,7 @@ from wattloom.storage.table import Layout, Table
 from wattloom.vocabulary import DAY_KEY
 
 MEAN_SHAPES = Layout("cluster_id int, n_days bigint, mean_shape array<double>", ["cluster_id"])
+DAY_CLUSTERS = Layout("ba_code string, local_date date, cluster_id int, distance double", DAY_KEY)
 
 N_CLUSTERS = 4
 # An hour outside these multiples of its day's mean is a glitch.

@@ -25,8 +25,10 @@ MONTH_KEY = ["ba_code", "utc_month"]
 def reported_groups(readings: DataFrame, fuel_types: DataFrame) -> DataFrame:
     """For each authority and hour with a fuel reading, the set of groups `reported`, null values included."""
     groups = fuel_types.select(F.col("fuel_code").alias("series_code"), set_of("fuel_group").alias("group_bit"))
+    # Later joins imply this filter for only some readers of the result. Stating it lets all share one scan.
     return (
-        readings.join(groups, "series_code", "left")
+        readings.where("respondent IS NOT NULL")
+        .join(groups, "series_code", "left")
         .groupBy(F.col("respondent").alias("ba_code"), "period_utc")
         .agg(F.bit_or("group_bit").alias("reported"))
     )
@@ -99,9 +101,13 @@ def expected_groups(expected: DataFrame) -> DataFrame:
     )
 
 
-def with_absent(hours: DataFrame, expected: DataFrame) -> DataFrame:
-    """Give hours that carry their `reported` set the set of expected groups that are `absent`."""
-    due = expected.selectExpr(*MONTH_KEY, "learned | declared AS due")
+def due_sets(expected: DataFrame) -> DataFrame:
+    """For each authority and UTC month, the set of groups that are `due` for either reason."""
+    return expected.selectExpr(*MONTH_KEY, "learned | declared AS due")
+
+
+def with_absent(hours: DataFrame, due: DataFrame) -> DataFrame:
+    """Give hours that carry their `reported` set the set of due groups that are `absent`."""
     return (
         hours.withColumn("utc_month", month_of("period_utc"))
         .join(due, MONTH_KEY, "left")
@@ -110,10 +116,10 @@ def with_absent(hours: DataFrame, expected: DataFrame) -> DataFrame:
     )
 
 
-def absent_groups(reported: DataFrame, expected: DataFrame) -> DataFrame:
+def absent_groups(reported: DataFrame, due: DataFrame) -> DataFrame:
     """One row per expected group that an hour's fuel report lacks."""
     return (
-        with_absent(reported, expected)
+        with_absent(reported, due)
         .where("absent != 0")
         .select("*", each_group())
         .where(overlaps("absent", F.col("group_bit")))

@@ -52,7 +52,7 @@ def region_hourly(flags: DataFrame) -> DataFrame:
     return flags.groupBy(*HOUR_KEY).agg(*map(F.expr, amounts + raised))
 
 
-def fuel_hourly(flags: DataFrame, fuel_types: DataFrame, expected: DataFrame) -> DataFrame:
+def fuel_hourly(flags: DataFrame, fuel_types: DataFrame, due: DataFrame) -> DataFrame:
     """Generation by fuel group, with flags for bad readings and for expected groups that did not report.
 
     A sum without values is null, never zero. Codes that the dimension lacks count as "other".
@@ -81,7 +81,7 @@ def fuel_hourly(flags: DataFrame, fuel_types: DataFrame, expected: DataFrame) ->
     ]
     hours = flags.join(types, "fuel_code", "left").groupBy(*HOUR_KEY).agg(*map(F.expr, measures))
     return (
-        with_absent(hours, expected)
+        with_absent(hours, due)
         .withColumns({"has_vre_absent": overlaps("absent", VRE_BITS), "has_fuel_group_absent": F.col("absent") != 0})
         .selectExpr(*HOUR_KEY, *_FUEL_COLUMNS)
     )

@@ -11,15 +11,17 @@ from pyspark.sql import DataFrame
 
 from wattloom.models import expectations, flags, hourly, marts
 from wattloom.sources.dataset import Dataset, last_delivered
+from wattloom.storage.scratch import materialize
 from wattloom.storage.warehouse import DIMENSIONS, Warehouse
 from wattloom.vocabulary import FUEL_ROUTE, REGION_ROUTE
 
 
 class Model(NamedTuple):
-    """A function and the names of the tables that it takes."""
+    """A function, the names of the tables that it takes, and whether its result is materialized."""
 
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...]
+    is_materialized: bool = False
 
 
 MODELS = {
@@ -28,8 +30,10 @@ MODELS = {
     "reported_groups": Model(expectations.reported_groups, ("fuel_history", "fuel_types")),
     "monthly_hours": Model(expectations.monthly_hours, ("reported_groups",)),
     "expected_sets": Model(expectations.expected_sets, ("monthly_hours", "authorities", "fuel_retirements")),
+    # Knowing this table's size in advance, Spark can broadcast it and leave the fuel hours where they are.
+    "due_sets": Model(expectations.due_sets, ("expected_sets",), is_materialized=True),
     "region_hourly": Model(hourly.region_hourly, ("region_flags",)),
-    "fuel_hourly": Model(hourly.fuel_hourly, ("fuel_flags", "fuel_types", "expected_sets")),
+    "fuel_hourly": Model(hourly.fuel_hourly, ("fuel_flags", "fuel_types", "due_sets")),
     "demand_hours": Model(hourly.demand_hours, ("region_hourly", "authorities")),
     "hourly_fact": Model(hourly.hourly_fact, ("demand_hours", "fuel_hourly")),
     "daily_demand": Model(marts.daily_demand, ("demand_hours", "authorities")),
@@ -49,9 +53,9 @@ def upstream(name: str) -> set[str]:
 class Tables(dict[str, DataFrame]):
     """Sources and models by name, each declared when it is first asked for.
 
-    Nothing is computed here. Assigning a stored copy of a model makes later models read that copy.
-    The sources are the dimensions, the current readings `raw_region` and `raw_fuel`, and
-    `fuel_history`, which holds every fuel key ever reported even if the readings are only a window.
+    Assigning a stored copy of a model makes later models read that copy. The sources are the dimensions,
+    the current readings `raw_region` and `raw_fuel`, and `fuel_history`, which holds every fuel key ever
+    reported even if the readings are only a window.
     """
 
     def __init__(self, sources: Mapping[str, Callable[[], DataFrame]]) -> None:
@@ -62,8 +66,9 @@ class Tables(dict[str, DataFrame]):
         if name in self._sources:
             self[name] = self._sources[name]()
         else:
-            build, inputs = MODELS[name]
-            self[name] = build(*(self[table] for table in inputs))
+            model = MODELS[name]
+            rows = model.build(*(self[table] for table in model.inputs))
+            self[name] = materialize(rows) if model.is_materialized else rows
         return self[name]
 
     @classmethod

@@ -6,16 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattloom import schemas
 from wattloom.models import expectations
-from wattloom.models.lineage import Tables
-from wattloom.sources.dataset import Dataset
+from wattloom.sandbox import models_of
 from wattloom.vocabulary import DAY_KEY, HOUR_KEY
 
 
-def models_of(spark: SparkSession, data_dir: str) -> Tables:
-    """All models over the dataset in a folder."""
-    return Tables.from_logs(Dataset(spark, data_dir))
-
-
 def region_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current demand, generation and interchange reading, named and flagged."""
     return models_of(spark, data_dir)["region_flags"]
@@ -44,7 +38,7 @@ def expected_fuel_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def absent_fuel_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups that were due but are missing from an hour's fuel report."""
     tables = models_of(spark, data_dir)
-    return expectations.absent_groups(tables["reported_groups"], tables["expected_sets"])
+    return expectations.absent_groups(tables["reported_groups"], expectations.due_sets(tables["expected_sets"]))
 
 
 def fuel_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

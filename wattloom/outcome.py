@@ -20,7 +20,7 @@ class JobRefused(RuntimeError):
 
 
 class StoreRefused(JobRefused):
-    """The raw tables hold rows whose origin forbids the job."""
+    """What the warehouse already holds forbids the job."""
 
     outcome = Outcome.STORE_REFUSED
 

@@ -6,11 +6,14 @@ everything that a lagging one delivers when it catches up.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.functions.clock import HOURS_PER_DAY, hours
+from wattloom.functions.clock import HOURS_PER_DAY, day_of, hours
 from wattloom.settings import DEFAULTS, Settings
+from wattloom.storage.table import days_in
 
 
 def reprocess_cutoffs(held_hours: DataFrame, authorities: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -43,6 +46,14 @@ def due_readings(readings: DataFrame, cutoffs: DataFrame) -> DataFrame:
     return readings.join(cutoffs, F.expr("respondent = ba_code") & is_due(), "left_semi")
 
 
+def due_days(readings: DataFrame, cutoffs: DataFrame) -> list[date]:
+    """The UTC dates on which some reading is due."""
+    last_hours = readings.groupBy("respondent", day_of("period_utc").alias("day")).agg(
+        F.max("period_utc").alias("period_utc")
+    )
+    return days_in(due_readings(last_hours, cutoffs))
+
+
 def with_workload(cutoffs: DataFrame, all_hours: DataFrame) -> DataFrame:
     """The cutoffs with `n_hours_to_rebuild`, counted among the given distinct hours."""
     workload = (

@@ -77,7 +77,9 @@ def unmapped_hours(fuel_readings: DataFrame, fuel_types: DataFrame) -> DataFrame
 def orphan_codes(readings: DataFrame, authorities: DataFrame, fuel_types: DataFrame) -> DataFrame:
     """Reported respondents, fuels and metrics that no dimension knows, with the extent of their readings."""
     series = readings.groupBy(*PAIR, "series_code").agg(
-        F.count("*").alias("n_rows"), F.min("period_utc").alias("first_period"), F.max("period_utc").alias("last_period")
+        F.count("*").alias("n_rows"),
+        F.min("period_utc").alias("first_period"),
+        F.max("period_utc").alias("last_period"),
     )
     codes = f"stack(2, 'authority', respondent, if(route_key = '{FUEL_ROUTE}', 'fuel', 'metric'), series_code)"
     known = authorities.selectExpr("'authority' AS code_kind", "ba_code AS code").unionByName(

@@ -200,6 +200,10 @@ class Result(NamedTuple):
     n_failures: int | None
     status: str
 
+    def __str__(self) -> str:
+        count = "" if self.n_failures is None else f" ({self.n_failures} failures)"
+        return f"{self.status}: {self.table_name}.{self.test_name}{count}"
+
 
 def has_error(results: Iterable[Result]) -> bool:
     """Whether any check ended in an error."""

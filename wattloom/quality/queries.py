@@ -11,20 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.jobs.build import FACT, FLAGGED, MARTS, ROLLED_UP, build_under_test, refresh_fact, run_gate, store_models
-from wattloom.jobs.queries import one_load_behind
 from wattloom.models.lineage import Tables
-from wattloom.models.queries import models_of
 from wattloom.quality import audits, suites
 from wattloom.quality.checks import has_error, results_table, run_suite
+from wattloom.sandbox import empty_warehouse, models_of, one_load_behind
 from wattloom.sources.dataset import LOAD_LOGS, Dataset
-from wattloom.storage.warehouse import Warehouse
 from wattloom.timetable import LATEST_LOAD_START, RUN_TIME
 from wattloom.vocabulary import READING_KEY, REGION_ROUTE
 
 
 def load_log_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test both load logs as delivered for repeats, nulls, odd sources, strangers and impossible values."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.in_scratch(spark)
+    data, warehouse = Dataset(spark, data_dir), empty_warehouse(spark)
     logs = {table: data.log(route) for route, (table, _) in LOAD_LOGS.items()}
     run_suite(warehouse, "load_logs", suites.load_log_suite(), logs | {"authorities": data["authorities"]})
     return results_table(warehouse, "load_logs").read()
@@ -32,7 +30,7 @@ def load_log_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the flagged readings for broken grain, unknown codes and negatives that no flag caught."""
-    warehouse = Warehouse.in_scratch(spark)
+    warehouse = empty_warehouse(spark)
     tables = store_models(warehouse, models_of(spark, data_dir), FLAGGED)
     run_suite(warehouse, "staging", suites.staging_suite(), tables)
     return results_table(warehouse, "staging").read().drop("table_name")
@@ -40,30 +38,30 @@ def staging_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_tests(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Test the fact and the marts for grain, ranges and recency."""
-    warehouse = Warehouse.in_scratch(spark)
-    tables = store_models(warehouse, models_of(spark, data_dir), FACT, MARTS)
+    warehouse = empty_warehouse(spark)
+    tables = store_models(warehouse, models_of(spark, data_dir), [FACT], MARTS)
     run_suite(warehouse, "marts", suites.mart_suite(run_time), tables)
     return results_table(warehouse, "marts").read()
 
 
 def quality_gate(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Grade a freshly built fact with the tests across tables, and say whether it may be published."""
-    warehouse = Warehouse.in_scratch(spark)
-    results = run_gate(warehouse, store_models(warehouse, models_of(spark, data_dir), ROLLED_UP, FACT), run_time)
+    warehouse = empty_warehouse(spark)
+    results = run_gate(warehouse, store_models(warehouse, models_of(spark, data_dir), ROLLED_UP, [FACT]), run_time)
     graded = results_table(warehouse, "gate").read().drop("table_name")
     return graded.withColumn("may_publish", F.lit(not has_error(results)))
 
 
 def declared_test_suite(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Build under all declared tests. Models downstream of an error are skipped, and so are their tests."""
-    warehouse = Warehouse.in_scratch(spark)
+    warehouse = empty_warehouse(spark)
     build_under_test(warehouse, run_time, models_of(spark, data_dir))
     return results_table(warehouse, "declared").read()
 
 
 def declared_test_audit(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Build every model in spite of errors and run all declared tests, to see the whole damage at once."""
-    warehouse = Warehouse.in_scratch(spark)
+    warehouse = empty_warehouse(spark)
     build_under_test(warehouse, run_time, models_of(spark, data_dir), keep_going=True)
     return results_table(warehouse, "declared").read()
 
@@ -105,7 +103,7 @@ def _kept_and_current(spark: SparkSession, data_dir: str, built_at: datetime) ->
     """The stored fact after one incremental refresh, and the models over all readings."""
     warehouse = one_load_behind(spark, data_dir, built_at)
     refresh_fact(warehouse)
-    return warehouse["hourly_fact"].read(), Tables.from_warehouse(warehouse)
+    return warehouse[FACT].read(), Tables.from_warehouse(warehouse)
 
 
 def fact_reconciliation(spark: SparkSession, data_dir: str, built_at: datetime = LATEST_LOAD_START) -> DataFrame:

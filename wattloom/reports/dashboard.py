@@ -39,7 +39,9 @@ def profile_windows(daily: DataFrame) -> DataFrame:
     months = (
         daily.where(is_profile_day())
         .groupBy("ba_code", month_of("local_date").alias("local_month"))
-        .agg(F.count("*").alias("n_days"), F.min("local_date").alias("first_day"), F.max("local_date").alias("last_day"))
+        .agg(
+            F.count("*").alias("n_days"), F.min("local_date").alias("first_day"), F.max("local_date").alias("last_day")
+        )
     )
     return latest(months, ["ba_code"], ["local_month"]).withColumn(
         "is_full_month", F.col("n_days") == F.dayofmonth(F.last_day("local_month"))

@@ -67,7 +67,8 @@ def coverage_history(fact: DataFrame) -> DataFrame:
     """
     daily = materialize(
         fact.groupBy("ba_code", day_of("period_utc").alias("day")).agg(
-            F.min("period_utc").alias("first_hour"), *(F.count_if(flag).alias(use) for use, flag in USABLE_HOURS.items())
+            F.min("period_utc").alias("first_hour"),
+            *(F.count_if(flag).alias(use) for use, flag in USABLE_HOURS.items()),
         )
     )
     window_end = F.min("first_hour") + hours(COVERAGE_DAYS * HOURS_PER_DAY - 1)

@@ -60,10 +60,11 @@ def restatements(deliveries: DataFrame) -> DataFrame:
         .withColumn("range_no", F.spark_partition_id())
     )
     value, range_key = F.struct("value"), [*READING_KEY, "range_no"]
+    ranges_of_key = Window.partitionBy(*READING_KEY).orderBy("range_no")
     handed_on = (
         ranged.groupBy(*range_key)
         .agg(F.max_by(value, F.struct(*DELIVERY_ORDER)).alias("closing"))
-        .select(*range_key, F.lag("closing").over(Window.partitionBy(*READING_KEY).orderBy("range_no")).alias("opening"))
+        .select(*range_key, F.lag("closing").over(ranges_of_key).alias("opening"))
         .where("opening IS NOT NULL")
     )
     previous = F.coalesce(F.lag(value).over(Window.partitionBy(*range_key).orderBy(*DELIVERY_ORDER)), "opening")

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.ingest.provenance import verdict_of
 from wattloom.models.marts import demand_residuals
-from wattloom.models.queries import models_of
 from wattloom.reports import dashboard, evidence, feeds
+from wattloom.sandbox import empty_warehouse, models_of
 from wattloom.sources.dataset import Dataset, last_delivered
 from wattloom.storage.scratch import materialize
-from wattloom.storage.warehouse import Warehouse
 
 
 def profile_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +83,7 @@ def rolling_median_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def residual_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store, once each, and return the days on which an authority's balance error jumped."""
-    alerts = Warehouse.in_scratch(spark)["residual_alerts"]
+    alerts = empty_warehouse(spark)["residual_alerts"]
     alerts.upsert(evidence.residual_alerts(demand_residuals(models_of(spark, data_dir)["demand_hours"])))
     return alerts.read()
 

@@ -18,6 +18,9 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Readings and pages compress some thirty times, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "128k",
+    # Jobs and stream batches repeat the same plans, and finding their compiled code again saves a third of the time.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording a Python call site for each column expression triples the time to declare a wide model.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -79,10 +79,18 @@ class Table:
         parent, _, name = self.path.rpartition("/")
         self._staging = Folder(spark, f"{parent}/_staging/{name}")
 
+    def exists(self) -> bool:
+        """Whether anything was ever written to the table."""
+        self._finish_stopped_change()
+        return self._folder.exists()
+
+    def is_empty(self) -> bool:
+        """Whether the table is missing or has no rows."""
+        return not self.exists() or self.read().isEmpty()
+
     def is_complete(self) -> bool:
         """Whether the table was once written whole and that write came to its end."""
-        self._finish_stopped_change()
-        return self._folder.holds("_SUCCESS")
+        return self.exists() and self._folder.holds("_SUCCESS")
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The table's rows, or only the partitions that hold the given days. A missing table is empty.
@@ -102,7 +110,7 @@ class Table:
 
     def clear(self) -> None:
         """Leave the table without rows."""
-        if self._folder.exists():
+        if self.exists():
             self.replace(self._no_rows())
 
     def replace_partitions(self, rows: DataFrame) -> None:
@@ -145,14 +153,13 @@ class Table:
         return rows.withColumn(self.span, start_of(self.layout.time_column))
 
     def _partition_name(self) -> Column:
-        return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in self._partition_by))
+        return F.concat_ws("/", *(F.expr(f"'{name}=' || string({name})") for name in self._partition_by))
 
     def _partitions_of(self, rows: DataFrame) -> set[str]:
         return {row[0] for row in self._with_partitions(rows).select(self._partition_name()).distinct().collect()}
 
     def _scan(self) -> DataFrame:
-        self._finish_stopped_change()
-        if not self._folder.exists():
+        if not self.exists():
             return self._with_partitions(self._no_rows())
         schema = StructType([*self.schema, *self._time_fields])
         stored = self.spark.read.schema(schema).parquet(self.path)
@@ -173,11 +180,10 @@ class Table:
 
     def _change(self, touched: DataFrame, revise: Callable[[DataFrame], DataFrame], may_empty: bool = False) -> None:
         """Replace the partitions that `touched` falls into by `revise` of their rows."""
-        held = self._scan()
-        if not self._folder.exists():
+        if not self.exists():
             self._write(revise(self._no_rows()), "dynamic")
             return
-        partitions = set()
+        held, partitions = self._scan(), set()
         if self._partition_by:
             partitions = self._partitions_of(touched)
             if not partitions:

@@ -14,7 +14,6 @@ from pyspark.sql.types import StructType
 
 from wattloom import schemas
 from wattloom.settings import DEFAULTS, Settings
-from wattloom.storage.scratch import scratch_path
 from wattloom.storage.table import Layout, Table
 from wattloom.vocabulary import DAY_KEY, HOUR_KEY, PAIR, READING_LABELS
 
@@ -29,7 +28,7 @@ LAYOUTS = {
     "finished_pairs": Layout("route_key string, respondent string, run_time timestamp_ntz, attempt int", PAIR),
     "load_notes": Layout("name string, value string", ["name"]),
     # What loads set aside or removed.
-    "refused_responses": Layout(f"{schemas.API_REQUESTS}, verdict string", ["request_id"]),
+    "refused_responses": Layout(f"{schemas.API_REQUESTS}, verdict string", ["request_id"], time_column="fetched_at"),
     "refused_files": Layout(f"{schemas.BULK_FILES}, verdict string", ["file_id"]),
     "malformed_records": Layout(
         "page_id bigint, record_no int, route_key string, respondent string, period_utc timestamp_ntz, "
@@ -74,11 +73,6 @@ class Warehouse:
     root: str
     settings: Settings = DEFAULTS
 
-    @classmethod
-    def in_scratch(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse that lasts until the Spark application ends."""
-        return cls(spark, scratch_path(spark, "warehouse"))
-
     def __getitem__(self, name: str) -> Table:
         return self.table(name, LAYOUTS[name])
 

@@ -20,6 +20,8 @@ from wattloom.storage.warehouse import LAYOUTS, Warehouse
 from wattloom.streaming.runner import Keep, start_stream
 from wattloom.vocabulary import OK
 
+NAME = "pages"
+
 
 def raw_with_pages(warehouse: Warehouse) -> Table:
     """The raw tables with each reading's page and record, by which a stream settles which of two is newer."""
@@ -52,4 +54,4 @@ def load_pages(warehouse: Warehouse, pages: DataFrame, landing: Dataset, interva
             lambda: refused_pages(warehouse).upsert(judged.where(~is_good)),
         )
 
-    return start_stream(warehouse, "pages", pages, on_batch, interval)
+    return start_stream(warehouse, NAME, pages, on_batch, interval)

@@ -1,6 +1,6 @@
 """Moments that the named queries assume unless the caller passes others.
 
-Nothing in the library reads the wall clock, so any night can be run again with the same result.
+Jobs take their run time as an argument, so any night can be run again with the same result.
 """
 
 from datetime import datetime
