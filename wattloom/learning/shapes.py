@@ -55,8 +55,8 @@ def _fit(shapes: DataFrame, n_days: int) -> KMeansModel:
 def cluster_days(shapes: DataFrame, mean_shapes: Table) -> DataFrame:
     """Cluster day shapes, store each cluster's mean, and give every day its cluster and `distance` to that mean."""
     shapes = materialize(shapes).withColumn("features", array_to_vector(F.col("shape")))
-    n_days = shapes.count()
-    clustered = _fit(shapes, n_days).transform(shapes) if n_days else shapes.withColumn("cluster_id", F.lit(0))
+    n_days, is_varied = shapes.selectExpr("count(*)", "min(shape) != max(shape)").first()
+    clustered = _fit(shapes, n_days).transform(shapes) if is_varied else shapes.withColumn("cluster_id", F.lit(0))
     means = ", ".join(f"avg(shape[{hour}])" for hour in range(HOURS_PER_DAY))
     mean_shapes.replace(
         clustered.groupBy("cluster_id").agg(F.count("*").alias("n_days"), F.expr(f"array({means}) AS mean_shape"))
