@@ -29,12 +29,12 @@ def test_a_refresh_rebuilds_the_window_and_the_audits_find_what_it_missed(sample
         sample.demand(period, 101, loaded=LOADED.replace(hour=9))
     sample.fuels(OLD, {"NG": 100})
     sample.healthy([at(-200)], "B")
-    warehouse["raw"].upsert(last_delivered(sample.land().log()))
+    warehouse["raw"].upsert(last_delivered(sample.land().history()))
     with failing_writes("hourly_fact"), pytest.raises(Stopped):
         build.refresh_fact(warehouse)
     build.refresh_fact(warehouse)
 
-    kept, current = warehouse["hourly_fact"].read(), Tables.from_warehouse(warehouse)
+    kept, current = warehouse["hourly_fact"].read(), Tables(warehouse)
     expected = {OLD: 100, at(-200): 100, at(-96): 100, at(-95): 101, at(0): 100, at(1): 101}
     assert by_key(kept, "period_utc", "demand_mwh") == expected
     assert old_files and old_files <= data_files(warehouse["hourly_fact"].path)

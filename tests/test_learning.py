@@ -49,7 +49,7 @@ def demand(spark, tmp_path_factory):
                 sample.demand(at(hour), {30: mwh * 4, 60: 0, 90: None, 120: -mwh}.get(hour, mwh), code)
     sample.authority("never good")
     sample.demand(at(0), 600_000, "never good")
-    return materialize(Tables.from_logs(sample.land())["demand_hours"])
+    return materialize(Tables(sample.land())["demand_hours"])
 
 
 def test_days_cluster_by_rhythm_whatever_the_layout_of_the_rows(demand, warehouse):

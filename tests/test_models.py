@@ -68,7 +68,7 @@ def tables(spark, tmp_path_factory):
         sample.fuels(at(0), {"NG": 1}, code)
     sample.retirement("retired", "coal", date(2026, 3, 1))
 
-    built = Tables.from_logs(sample.land())
+    built = Tables(sample.land())
     for name in ("fuel_hourly", "hourly_fact"):
         built[name] = materialize(built[name])
     return built

@@ -90,7 +90,7 @@ def test_hours_are_completed_by_late_fuel_and_judged_again_by_new_expectations(s
         at(1): (True, None),
         at(2): (True, None),
     }
-    assert rows(fact) == rows(Tables.from_logs(sample.land())["hourly_fact"])
+    assert rows(fact) == rows(Tables(sample.land())["hourly_fact"])
 
 
 def test_high_water_marks_never_fall_and_ignore_provisional_rows(sample, warehouse, catch_up):

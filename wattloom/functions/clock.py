@@ -7,7 +7,8 @@ clock change. These expressions avoid them, so they give the same answer in ever
 from __future__ import annotations
 
 import calendar
-from datetime import datetime
+from collections.abc import Iterable
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -64,6 +65,12 @@ def month_of(time: Column | str) -> Column:
     return F.trunc(day_of(time), "month")
 
 
+def falls_on(time: str, days: Iterable[date]) -> Column:
+    """Whether the named date or timestamp lies on one of the days."""
+    listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
+    return F.expr(f"date({time}) IN ({listed})") if listed else F.lit(False)
+
+
 def is_weekend(day: Column | str) -> Column:
     """Whether a date is a Saturday or a Sunday."""
     return F.weekday(day) >= calendar.SATURDAY.value

@@ -26,7 +26,7 @@ def load_fixtures(warehouse: Warehouse, landing: Dataset, run_time: datetime) ->
     refused, so this can neither wipe real data nor mix with it.
     """
     raw, watermarks = warehouse["raw"], warehouse["watermarks"]
-    require_permit(raw.read(), "load_fixtures")
+    require_permit(warehouse.origins(), "load_fixtures")
     records = materialize(records_of(parse_pages(landing["api_pages"], landing["api_requests"])).select(RECORD_COLUMNS))
     readings = latest(records.where("NOT is_malformed"), READING_KEY, ["page_id", "record_no"])
     run_together(

@@ -37,14 +37,14 @@ def _verdict(kinds: Column) -> Column:
     )
 
 
-def verdict_of(readings: DataFrame) -> str:
-    """Classify readings as "empty", "unknown", "real", "fixtures" or "mixed"."""
-    return readings.agg(_verdict(F.bit_or(_kind_of_source()))).first()[0]
+def verdict_of(origins: DataFrame) -> str:
+    """Classify rows by their `load_source` as "empty", "unknown", "real", "fixtures" or "mixed"."""
+    return origins.agg(_verdict(F.bit_or(_kind_of_source()))).first()[0]
 
 
-def require_permit(readings: DataFrame, action: str) -> None:
-    """Raise `StoreRefused` unless the readings' verdict allows one of the actions in `PERMITS`."""
-    verdict = verdict_of(readings)
+def require_permit(origins: DataFrame, action: str) -> None:
+    """Raise `StoreRefused` unless the rows' verdict allows one of the actions in `PERMITS`."""
+    verdict = verdict_of(origins)
     if verdict not in PERMITS[action]:
         raise StoreRefused(f"'{action}' needs a store that is {' or '.join(PERMITS[action])}, not {verdict}")
 

@@ -35,7 +35,7 @@ def upsert_latest_load(spark: SparkSession, data_dir: str, load_start: datetime
     """Merge the readings ingested from `load_start` on into the earlier ones, and show what each did."""
     data = Dataset(spark, data_dir)
     warehouse = raw.restore(empty_warehouse(spark), data.before(load_start))
-    batch = last_delivered(data.log().where(F.col("ingested_at") >= moment(load_start)))
+    batch = last_delivered(data.history().where(F.col("ingested_at") >= moment(load_start)))
     merged = raw.merge_and_report(warehouse["raw"], batch)
     return merged.select(*READING_LABELS, "value", "load_source", "old_value", "old_source", "action")
 
@@ -82,7 +82,7 @@ def bulk_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _current_values(data: Dataset) -> DataFrame:
-    return last_delivered(data.log().drop("value_units"))
+    return last_delivered(data.history().drop("value_units"))
 
 
 def bulk_agreement(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -135,4 +135,4 @@ def reconcile_deletions(spark: SparkSession, data_dir: str, run_time: datetime =
 def provenance_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the store and each respondent's data are real, and so what may be done with them."""
     data = Dataset(spark, data_dir)
-    return provenance.verdicts_by_scope(data.log(), data["authorities"])
+    return provenance.verdicts_by_scope(data.history(), data["authorities"])

@@ -26,7 +26,7 @@ def restore(warehouse: Warehouse, data: Dataset) -> Warehouse:
     """
     if not warehouse["raw"].is_empty():
         raise StoreRefused(f"{warehouse.root} already holds readings")
-    contents = {"raw": last_delivered(data.log()), **{name: data[name] for name in DIMENSIONS}}
+    contents = {"raw": last_delivered(data.history()), **{name: data[name] for name in DIMENSIONS}}
     run_together(warehouse.spark, *(partial(warehouse[name].replace, rows) for name, rows in contents.items()))
     warehouse["watermarks"].replace(data["ingest_watermarks"])
     return warehouse
@@ -38,6 +38,12 @@ def with_held(rows: DataFrame, held: DataFrame) -> DataFrame:
     return rows.join(before, READING_KEY, "left")
 
 
+def not_yet_held(raw: Table, batch: DataFrame) -> DataFrame:
+    """The readings that the raw tables do not already hold exactly as they are."""
+    batch = batch.select(raw.schema.names)
+    return batch.subtract(raw.read(days_in(batch)))
+
+
 def merge_and_report(raw: Table, batch: DataFrame) -> DataFrame:
     """Upsert readings with distinct keys, and return them with what they replaced and their `action`."""
     action = first_label(

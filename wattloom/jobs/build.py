@@ -1,4 +1,7 @@
-"""Building the stored models: in full, incrementally, or layer by layer under test."""
+"""Building the stored models: in full, incrementally, or layer by layer under test.
+
+Each build reads the raw tables of its own warehouse, unless it is given another `source`.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +12,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from wattloom.models.lineage import Tables, upstream
+from wattloom.models.lineage import RAW_TABLES, Source, Tables, upstream
 from wattloom.outcome import BuildRefused
 from wattloom.plans.reprocessing import due_days, due_readings, reprocess_cutoffs
 from wattloom.quality import suites
@@ -26,6 +29,7 @@ from wattloom.quality.checks import (
 from wattloom.session import run_together
 from wattloom.storage.scratch import materialize
 from wattloom.storage.warehouse import DIMENSIONS, Warehouse, literal_rows
+from wattloom.vocabulary import REGION_ROUTE
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +40,7 @@ FACT = "hourly_fact"
 MARTS = ("daily_mart", "hourly_profile", "identity_residuals")
 LAYERS = (FLAGGED, ROLLED_UP, (FACT,), MARTS)
 
-SOURCES = (*DIMENSIONS, "raw_region", "raw_fuel")
+INPUTS = (*DIMENSIONS, *RAW_TABLES)
 
 
 def store_models(warehouse: Warehouse, tables: Tables, *layers: Sequence[str]) -> Tables:
@@ -66,13 +70,10 @@ def run_gate(warehouse: Warehouse, tables: Tables, run_time: datetime) -> list[R
     return run_suite(warehouse, "gate", suite, tables)
 
 
-def build_in_full(warehouse: Warehouse, run_time: datetime, tables: Tables | None = None) -> list[Result]:
-    """Replace and test all eight stored models. The gate's results, which are returned, decide on publication.
-
-    The models are made from the warehouse's own raw tables unless `tables` says otherwise.
-    """
+def build_in_full(warehouse: Warehouse, run_time: datetime, source: Source | None = None) -> list[Result]:
+    """Replace and test all eight stored models. The gate's results, which are returned, decide on publication."""
     mark_build(warehouse, run_time, may_publish=False)
-    tables = store_models(warehouse, Tables.from_warehouse(warehouse) if tables is None else tables, *LAYERS)
+    tables = store_models(warehouse, Tables(source or warehouse), *LAYERS)
     gate, _, _ = run_together(
         warehouse.spark,
         partial(run_gate, warehouse, tables, run_time),
@@ -83,32 +84,33 @@ def build_in_full(warehouse: Warehouse, run_time: datetime, tables: Tables | Non
     return gate
 
 
-def refresh_fact(warehouse: Warehouse) -> DataFrame:
+def refresh_fact(warehouse: Warehouse, source: Source | None = None) -> DataFrame:
     """Rebuild each authority's trailing window of the stored fact, and return the rebuilt rows.
 
-    Values are read only from the raw partitions that the windows reach. Expected fuel groups still come
-    from the keys of all history. Without a complete stored fact, all of it is built.
+    Values are read only for the days that the windows reach. Expected fuel groups still come from the
+    keys of all history. Without a complete stored fact, all of it is built.
     """
-    fact, whole = warehouse[FACT], Tables.from_warehouse(warehouse)
+    source = source or warehouse
+    fact, tables = warehouse[FACT], Tables(source)
     if not fact.is_complete():
-        return store_models(warehouse, whole, [FACT])[FACT]
-    cutoffs = materialize(reprocess_cutoffs(fact.read(), whole["authorities"], warehouse.settings))
-    window = Tables.from_warehouse(warehouse, due_days(whole["raw_region"], cutoffs))
-    window.update({name: due_readings(window[name], cutoffs) for name in ("raw_region", "raw_fuel")})
-    rebuilt = materialize(window[FACT])
+        return store_models(warehouse, tables, [FACT])[FACT]
+    cutoffs = materialize(reprocess_cutoffs(fact.read(), tables["authorities"], warehouse.settings))
+    days = due_days(source.history(REGION_ROUTE), cutoffs)
+    tables.update({name: due_readings(source.current(route, days), cutoffs) for name, route in RAW_TABLES.items()})
+    rebuilt = materialize(tables[FACT])
     fact.upsert(rebuilt)
     return rebuilt
 
 
 def build_under_test(
-    warehouse: Warehouse, run_time: datetime, tables: Tables | None = None, keep_going: bool = False
+    warehouse: Warehouse, run_time: datetime, source: Source | None = None, keep_going: bool = False
 ) -> list[Result]:
     """Build layer by layer, running every declared test of a table as soon as it is stored.
 
     A model downstream of an error keeps its old content and its tests are skipped, unless `keep_going`.
     """
     mark_build(warehouse, run_time, may_publish=False)
-    tables = Tables.from_warehouse(warehouse) if tables is None else tables
+    tables = Tables(source or warehouse)
     suite = suites.declared_suite(run_time, tables["authorities"].count(), warehouse.settings)
 
     def build_and_test(name: str, failed: set[str]) -> Iterable[Result]:
@@ -117,12 +119,12 @@ def build_under_test(
             log.warning("skipping %s because of errors in %s", name, ", ".join(sorted(blockers)))
             failures.clear()
             return [Result(name, check.label, None, SKIPPED) for check in suite[name]]
-        if name not in SOURCES:
+        if name not in INPUTS:
             store_models(warehouse, tables, [name])
         return evaluate({name: suite[name]}, tables, failures)
 
     results: list[Result] = []
-    for layer in (SOURCES, *LAYERS):
+    for layer in (INPUTS, *LAYERS):
         failed = set() if keep_going else {result.table_name for result in results if result.status == ERROR}
         for of_table in run_together(warehouse.spark, *(partial(build_and_test, name, failed) for name in layer)):
             results.extend(of_table)

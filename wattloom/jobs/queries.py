@@ -8,9 +8,9 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wattloom.functions.clock import falls_on
 from wattloom.ingest.api import load_replay
 from wattloom.jobs import summaries
 from wattloom.jobs.build import FACT, MARTS, build_in_full, refresh_fact, store_models
@@ -19,7 +19,8 @@ from wattloom.jobs.publish import publish
 from wattloom.models.hourly import with_local_time
 from wattloom.models.lineage import Tables
 from wattloom.plans.publishing import changed_days
-from wattloom.sandbox import empty_serving, empty_warehouse, models_of, one_load_behind, restored
+from wattloom.sandbox import built, empty_serving, empty_warehouse, restored
+from wattloom.session import run_together
 from wattloom.sources.dataset import Dataset
 from wattloom.storage.scratch import materialize
 from wattloom.storage.warehouse import literal_rows
@@ -30,23 +31,22 @@ from wattloom.vocabulary import DAY_KEY, HOUR_KEY, REGION_ROUTE
 def warehouse_full_build(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Build, test and store all eight models, and return their row counts and control totals."""
     warehouse = empty_warehouse(spark)
-    build_in_full(warehouse, run_time, models_of(spark, data_dir))
+    build_in_full(warehouse, run_time, Dataset(spark, data_dir))
     return summaries.control_totals(warehouse)
 
 
 def hourly_fact_incremental(spark: SparkSession, data_dir: str, built_at: datetime = LATEST_LOAD_START) -> DataFrame:
     """Refresh a fact last built at `built_at`, and return all of it with the rebuilt rows marked."""
-    warehouse = one_load_behind(spark, data_dir, built_at)
-    rebuilt = refresh_fact(warehouse).selectExpr(*HOUR_KEY, "true AS is_rebuilt")
+    data = Dataset(spark, data_dir)
+    warehouse = built(data.before(built_at), [FACT])
+    rebuilt = refresh_fact(warehouse, data).selectExpr(*HOUR_KEY, "true AS is_rebuilt")
     return warehouse[FACT].read().join(rebuilt, HOUR_KEY, "left").fillna(False, "is_rebuilt")
 
 
 def publish_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the fact and the marts whole, and return what each published folder holds."""
-    warehouse, _ = restored(spark, data_dir)
-    store_models(warehouse, Tables.from_warehouse(warehouse), [FACT], MARTS)
-    serving = empty_serving(spark)
-    publish(warehouse, serving)
+    data, serving = Dataset(spark, data_dir), empty_serving(spark)
+    publish(built(data, [FACT], MARTS), serving, source=data)
     return summaries.published_partitions(serving)
 
 
@@ -54,24 +54,27 @@ def publish_incremental(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, published_at: datetime = LATEST_LOAD_START
 ) -> DataFrame:
     """Bring a fact published at `published_at` up to date, and show which days were rewritten and why."""
-    warehouse, serving = one_load_behind(spark, data_dir, published_at), empty_serving(spark)
-    publish(warehouse, serving, tables=[FACT])
-    store_models(warehouse, Tables.from_warehouse(warehouse), [FACT], MARTS)
-    return summaries.published_days(serving, publish(warehouse, serving, changes_as_of=run_time).days)
+    data, serving = Dataset(spark, data_dir), empty_serving(spark)
+    _, warehouse = run_together(
+        spark,
+        lambda: publish(built(data.before(published_at), [FACT]), serving, tables=[FACT], source=data),
+        lambda: built(data, [FACT], MARTS),
+    )
+    return summaries.published_days(serving, publish(warehouse, serving, changes_as_of=run_time, source=data).days)
 
 
 def publish_dry_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The days that an incremental publication would rewrite, each with its reason. Nothing is published."""
     data = Dataset(spark, data_dir)
-    reported = data.log(REGION_ROUTE).selectExpr("respondent AS ba_code", "period_utc").distinct()
-    days = changed_days(materialize(with_local_time(reported, data["authorities"])), data.log(), run_time)
+    reported = data.history(REGION_ROUTE).selectExpr("respondent AS ba_code", "period_utc").distinct()
+    days = changed_days(materialize(with_local_time(reported, data["authorities"])), data.history(), run_time)
     return literal_rows(spark, StructType.fromDDL("local_date date, action string"), days.items())
 
 
 def nightly_refresh(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Run a whole night on a built and published warehouse, and return the daily mart that it leaves."""
     (warehouse, data), serving = restored(spark, data_dir), empty_serving(spark)
-    store_models(warehouse, Tables.from_warehouse(warehouse), [FACT])
+    store_models(warehouse, Tables(warehouse), [FACT])
     publish(warehouse, serving, tables=[FACT])
     publication = run_night(warehouse, data, serving, run_time).publication
     daily = warehouse["daily_mart"].read()
@@ -86,14 +89,14 @@ def nightly_refresh(spark: SparkSession, data_dir: str, run_time: datetime = RUN
         "is_complete_day",
         "is_net_load_complete_day",
         "is_fuel_mix_complete_day",
-        F.col("local_date").isin(list(publication.days) if publication else []).alias("is_republished"),
+        falls_on("local_date", publication.days if publication else ()).alias("is_republished"),
     )
 
 
 def replay_and_rebuild(spark: SparkSession, data_dir: str, since: datetime = REPLAY_SINCE) -> DataFrame:
     """Replay history from `since` on, rebuild the fact and marts, and list the days whose figures moved."""
     warehouse, data = restored(spark, data_dir)
-    before = materialize(Tables.from_warehouse(warehouse)["daily_mart"].select(*DAY_KEY, *summaries.HEADLINE_FIGURES))
+    before = materialize(Tables(warehouse)["daily_mart"].select(*DAY_KEY, *summaries.HEADLINE_FIGURES))
     load_replay(warehouse, data, since)
-    after = store_models(warehouse, Tables.from_warehouse(warehouse), [FACT], MARTS)["daily_mart"]
+    after = store_models(warehouse, Tables(warehouse), [FACT], MARTS)["daily_mart"]
     return summaries.daily_changes(before, after)

@@ -59,7 +59,7 @@ def learn_estimates(warehouse: Warehouse, demand: DataFrame) -> DataFrame:
 
 def learn_all(warehouse: Warehouse, run_time: datetime) -> None:
     """Run every learning job on the warehouse's raw tables, storing the results under `learned`."""
-    demand = materialize(Tables.from_warehouse(warehouse)["demand_hours"])
+    demand = materialize(Tables(warehouse)["demand_hours"])
     warehouse.table("learned/tolerance_bands", bands.BANDS).replace(bands.tolerance_bands(balance_errors(demand)))
     warehouse.table("learned/day_clusters", shapes.DAY_CLUSTERS).replace(learn_day_shapes(warehouse, demand))
     learn_forecast(warehouse, demand, run_time - FORECAST_TEST_SPAN)

@@ -2,19 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection
 from datetime import date
 from functools import partial
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 
 from wattloom.models import expectations, flags, hourly, marts
-from wattloom.sources.dataset import Dataset, last_delivered
 from wattloom.storage.scratch import materialize
-from wattloom.storage.warehouse import DIMENSIONS, Warehouse
+from wattloom.storage.warehouse import DIMENSIONS
 from wattloom.vocabulary import FUEL_ROUTE, REGION_ROUTE
 
+RAW_TABLES = {"raw_region": REGION_ROUTE, "raw_fuel": FUEL_ROUTE}
+
+
+class Source(Protocol):
+    """What models are built from: a `Warehouse` with its raw tables, or a `Dataset` with its load logs."""
+
+    def dimension(self, name: str) -> DataFrame:
+        """One of the three dimensions."""
+
+    def current(self, route: str, days: Collection[date] | None = None) -> DataFrame:
+        """A route's current readings, each key once; with `days`, only those of these UTC dates."""
+
+    def history(self, *routes: str) -> DataFrame:
+        """The current readings of the given routes or both, perhaps among replaced ones, which is cheaper."""
+
+    def origins(self) -> DataFrame:
+        """Every `load_source` that some current reading has, at least once."""
+
 
 class Model(NamedTuple):
     """A function, the names of the tables that it takes, and whether its result is materialized."""
@@ -51,50 +68,25 @@ def upstream(name: str) -> set[str]:
 
 
 class Tables(dict[str, DataFrame]):
-    """Sources and models by name, each declared when it is first asked for.
+    """The inputs of a source and the models over them by name, each declared when it is first asked for.
 
-    Assigning a stored copy of a model makes later models read that copy. The sources are the dimensions,
-    the current readings `raw_region` and `raw_fuel`, and `fuel_history`, which holds every fuel key ever
-    reported even if the readings are only a window.
+    The inputs are the dimensions, the current readings `raw_region` and `raw_fuel`, and `fuel_history`.
+    Assigning a table, such as the stored copy of a model, makes later models read that one instead.
     """
 
-    def __init__(self, sources: Mapping[str, Callable[[], DataFrame]]) -> None:
+    def __init__(self, source: Source) -> None:
         super().__init__()
-        self._sources = sources
+        self._inputs = {
+            **{name: partial(source.dimension, name) for name in DIMENSIONS},
+            **{name: partial(source.current, route) for name, route in RAW_TABLES.items()},
+            "fuel_history": partial(source.history, FUEL_ROUTE),
+        }
 
     def __missing__(self, name: str) -> DataFrame:
-        if name in self._sources:
-            self[name] = self._sources[name]()
+        if name in self._inputs:
+            self[name] = self._inputs[name]()
         else:
             model = MODELS[name]
             rows = model.build(*(self[table] for table in model.inputs))
             self[name] = materialize(rows) if model.is_materialized else rows
         return self[name]
-
-    @classmethod
-    def from_logs(cls, data: Dataset) -> Tables:
-        """The models over a dataset's load logs."""
-
-        def current(route: str) -> DataFrame:
-            return last_delivered(data.log(route).drop("value_units", "load_source"))
-
-        return cls(
-            {
-                **{name: partial(data.__getitem__, name) for name in DIMENSIONS},
-                "raw_region": partial(current, REGION_ROUTE),
-                "raw_fuel": partial(current, FUEL_ROUTE),
-                "fuel_history": partial(data.log, FUEL_ROUTE),
-            }
-        )
-
-    @classmethod
-    def from_warehouse(cls, warehouse: Warehouse, days: Iterable[date] | None = None) -> Tables:
-        """The models over a warehouse's raw tables, or over their partitions that hold the given days."""
-        return cls(
-            {
-                **{name: warehouse[name].read for name in DIMENSIONS},
-                "raw_region": partial(warehouse.raw, REGION_ROUTE, days),
-                "raw_fuel": partial(warehouse.raw, FUEL_ROUTE, days),
-                "fuel_history": partial(warehouse.raw, FUEL_ROUTE),
-            }
-        )

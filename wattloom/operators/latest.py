@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep the row of each key that is greatest in the `order` columns. It wins whole, nulls included.
 
-    This is an aggregate, so each task sends at most one row per key into the shuffle however often
-    the key repeats. The other columns travel together: select only those needed before calling.
+    Spark plans a filter on the first rank as a partial `WindowGroupLimit` before the shuffle, so each task
+    sends at most one row per key however often the key repeats. Unlike an aggregate over a struct, this
+    form also lets Spark prune the columns that nobody reads.
     """
-    payload = [name for name in rows.columns if name not in (*key, *order)]
-    winners = rows.groupBy(*key).agg(F.max(F.struct(*order, *payload)).alias("winner"))
-    return winners.selectExpr(*(name if name in key else f"winner.{name}" for name in rows.columns))
+    newest_first = Window.partitionBy(*key).orderBy(*map(F.desc, order))
+    return rows.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank")

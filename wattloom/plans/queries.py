@@ -34,8 +34,8 @@ def bulk_files_needed(spark: SparkSession, data_dir: str) -> DataFrame:
 def reprocess_windows(spark: SparkSession, data_dir: str, built_at: datetime = LATEST_LOAD_START) -> DataFrame:
     """How far back the next refresh of a fact last built at `built_at` reaches, and how much it rebuilds."""
     data = Dataset(spark, data_dir)
-    arrived = first_arrivals(data.log()).where("region_arrival IS NOT NULL").withColumnRenamed("respondent", "ba_code")
-    hours = materialize(arrived)
+    arrived = first_arrivals(data.history()).where("region_arrival IS NOT NULL")
+    hours = materialize(arrived.withColumnRenamed("respondent", "ba_code"))
     held = hours.where(F.col("region_arrival") < moment(built_at)).withColumn(
         "is_fuel_reported", F.col("fuel_arrival") < moment(built_at)
     )

@@ -14,7 +14,7 @@ from wattloom.jobs.build import FACT, FLAGGED, MARTS, ROLLED_UP, build_under_tes
 from wattloom.models.lineage import Tables
 from wattloom.quality import audits, suites
 from wattloom.quality.checks import has_error, results_table, run_suite
-from wattloom.sandbox import empty_warehouse, models_of, one_load_behind
+from wattloom.sandbox import built, empty_warehouse, models_of
 from wattloom.sources.dataset import LOAD_LOGS, Dataset
 from wattloom.timetable import LATEST_LOAD_START, RUN_TIME
 from wattloom.vocabulary import READING_KEY, REGION_ROUTE
@@ -23,7 +23,7 @@ from wattloom.vocabulary import READING_KEY, REGION_ROUTE
 def load_log_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test both load logs as delivered for repeats, nulls, odd sources, strangers and impossible values."""
     data, warehouse = Dataset(spark, data_dir), empty_warehouse(spark)
-    logs = {table: data.log(route) for route, (table, _) in LOAD_LOGS.items()}
+    logs = {table: data.history(route) for route, (table, _) in LOAD_LOGS.items()}
     run_suite(warehouse, "load_logs", suites.load_log_suite(), logs | {"authorities": data["authorities"]})
     return results_table(warehouse, "load_logs").read()
 
@@ -55,14 +55,14 @@ def quality_gate(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TI
 def declared_test_suite(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Build under all declared tests. Models downstream of an error are skipped, and so are their tests."""
     warehouse = empty_warehouse(spark)
-    build_under_test(warehouse, run_time, models_of(spark, data_dir))
+    build_under_test(warehouse, run_time, Dataset(spark, data_dir))
     return results_table(warehouse, "declared").read()
 
 
 def declared_test_audit(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Build every model in spite of errors and run all declared tests, to see the whole damage at once."""
     warehouse = empty_warehouse(spark)
-    build_under_test(warehouse, run_time, models_of(spark, data_dir), keep_going=True)
+    build_under_test(warehouse, run_time, Dataset(spark, data_dir), keep_going=True)
     return results_table(warehouse, "declared").read()
 
 
@@ -74,13 +74,13 @@ def coverage_gaps(spark: SparkSession, data_dir: str, run_time: datetime = RUN_T
 
 def source_freshness(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """How old the newest hour of each feed is, and whether that is still acceptable."""
-    return audits.feed_freshness(Dataset(spark, data_dir).log(), run_time)
+    return audits.feed_freshness(Dataset(spark, data_dir).history(), run_time)
 
 
 def orphan_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reported authority, fuel and metric codes that the dimensions lack, and how much data they hold."""
     data = Dataset(spark, data_dir)
-    return audits.orphan_codes(data.log().select(READING_KEY).distinct(), data["authorities"], data["fuel_types"])
+    return audits.orphan_codes(data.history().select(READING_KEY).distinct(), data["authorities"], data["fuel_types"])
 
 
 def demand_identity_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,15 +101,16 @@ def unmapped_fuel_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _kept_and_current(spark: SparkSession, data_dir: str, built_at: datetime) -> tuple[DataFrame, Tables]:
     """The stored fact after one incremental refresh, and the models over all readings."""
-    warehouse = one_load_behind(spark, data_dir, built_at)
-    refresh_fact(warehouse)
-    return warehouse[FACT].read(), Tables.from_warehouse(warehouse)
+    data = Dataset(spark, data_dir)
+    warehouse = built(data.before(built_at), [FACT])
+    refresh_fact(warehouse, data)
+    return warehouse[FACT].read(), Tables(data)
 
 
 def fact_reconciliation(spark: SparkSession, data_dir: str, built_at: datetime = LATEST_LOAD_START) -> DataFrame:
     """Hours that the incrementally kept fact lacks, or holds without a source."""
     kept, tables = _kept_and_current(spark, data_dir, built_at)
-    return audits.unreconciled_hours(kept, tables["region_flags"], tables["authorities"])
+    return audits.unreconciled_hours(kept, _region_hours(Dataset(spark, data_dir)), tables["authorities"])
 
 
 def fact_fuel_staleness(spark: SparkSession, data_dir: str, built_at: datetime = LATEST_LOAD_START) -> DataFrame:
@@ -125,7 +126,7 @@ def incremental_drift(spark: SparkSession, data_dir: str, built_at: datetime = L
 
 
 def _region_hours(data: Dataset) -> DataFrame:
-    return data.log(REGION_ROUTE).selectExpr("respondent AS ba_code", "period_utc")
+    return data.history(REGION_ROUTE).selectExpr("respondent AS ba_code", "period_utc")
 
 
 def clock_change_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,4 +144,4 @@ def short_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def future_periods(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Reported hours that lie after the run time by more than clocks can differ."""
     data = Dataset(spark, data_dir)
-    return audits.future_hours(data.log(), data["authorities"], run_time)
+    return audits.future_hours(data.history(), data["authorities"], run_time)

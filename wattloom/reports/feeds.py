@@ -30,20 +30,30 @@ SKETCH_SIZE_LOG2 = 14
 
 
 def repeated_keys(log: DataFrame) -> DataFrame:
-    """Keys delivered more than once. One distinct value means plain redelivery, several mean restatement."""
-    order = F.struct(*DELIVERY_ORDER)
-    repeated = log.groupBy(*READING_KEY).count().where("count > 1")
-    return (
-        log.join(repeated, READING_KEY, "left_semi")
+    """Keys delivered more than once. One distinct value means plain redelivery, several mean restatement.
+
+    Loads and values are each counted in two steps, so the deliveries of one key never meet in one task.
+    """
+    loads = log.groupBy(*READING_KEY, "ingested_at").agg(
+        F.count("*").alias("n_rows"),
+        F.min_by("value", "reading_id").alias("opening"),
+        F.max_by("value", "reading_id").alias("closing"),
+    )
+    deliveries = loads.groupBy(*READING_KEY).agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.count("*").alias("n_loads"),
+        F.min_by("opening", "ingested_at").alias("initial_value"),
+        F.max_by("closing", "ingested_at").alias("current_value"),
+    )
+    values = (
+        log.select(*READING_KEY, "value")
+        .distinct()
         .groupBy(*READING_KEY)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_distinct("ingested_at").alias("n_loads"),
-            (F.count_distinct("value") + F.max(F.isnull("value").cast("int"))).alias("n_values"),
-            F.min_by("value", order).alias("initial_value"),
-            F.max_by("value", order).alias("current_value"),
-            (F.max("value") - F.min("value")).alias("value_spread"),
-        )
+        .agg(F.count("*").alias("n_values"), (F.max("value") - F.min("value")).alias("value_spread"))
+    )
+    return (
+        deliveries.where("n_rows > 1")
+        .join(values, READING_KEY)
         .select(*READING_LABELS, "n_rows", "n_loads", "n_values", "initial_value", "current_value", "value_spread")
     )
 
@@ -85,7 +95,7 @@ def restatement_lags(log: DataFrame) -> DataFrame:
     deliveries = log.select(*READING_KEY, *DELIVERY_ORDER, "value").join(keys.where("is_restated"), READING_KEY)
     lag = seconds_between("first_ingested_at", "ingested_at")
     lags = (
-        restatements(deliveries)
+        restatements(materialize(deliveries))
         .groupBy(*PAIR)
         .agg(
             F.count("*").alias("n_restatements"),

@@ -32,7 +32,7 @@ def refresh_reports(warehouse: Warehouse) -> None:
         "recent_shares": dashboard.recent_shares(daily),
         "monthly_shares": dashboard.monthly_shares(daily_totals(fact, authorities)),
     }
-    verdict = verdict_of(warehouse["raw"].read())
+    verdict = verdict_of(warehouse.origins())
 
     def store(name: str) -> None:
         marked = dashboard.with_provenance(reports[name], verdict)

@@ -8,7 +8,8 @@ from wattloom.ingest.provenance import verdict_of
 from wattloom.models.marts import demand_residuals
 from wattloom.reports import dashboard, evidence, feeds
 from wattloom.sandbox import empty_warehouse, models_of
-from wattloom.sources.dataset import Dataset, last_delivered
+from wattloom.session import run_together
+from wattloom.sources.dataset import Dataset
 from wattloom.storage.scratch import materialize
 
 
@@ -20,8 +21,12 @@ def profile_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def duck_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each authority's latest average day of demand and net load. Column metadata says if it may be published."""
     tables = models_of(spark, data_dir)
-    verdict = verdict_of(last_delivered(Dataset(spark, data_dir).log().drop("value", "value_units")))
-    return dashboard.with_provenance(dashboard.duck_curves(tables["hourly_profile"], tables["authorities"]), verdict)
+    curves, verdict = run_together(
+        spark,
+        lambda: dashboard.duck_curves(tables["hourly_profile"], tables["authorities"]),
+        lambda: verdict_of(Dataset(spark, data_dir).origins()),
+    )
+    return dashboard.with_provenance(curves, verdict)
 
 
 def duck_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,22 +51,22 @@ def regional_daily_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations that were delivered more than once, with how much their value moved."""
-    return feeds.repeated_keys(Dataset(spark, data_dir).log())
+    return feeds.repeated_keys(Dataset(spark, data_dir).history())
 
 
 def restatement_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each pair's restatements came within the windows that catch late data."""
-    return feeds.restatement_lags(Dataset(spark, data_dir).log())
+    return feeds.restatement_lags(Dataset(spark, data_dir).history())
 
 
 def fuel_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each respondent's fuel reports trail its demand reports."""
-    return feeds.fuel_arrival_lags(Dataset(spark, data_dir).log())
+    return feeds.fuel_arrival_lags(Dataset(spark, data_dir).history())
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of hours that a feed never reported, which a replay might fill."""
-    return feeds.reporting_gaps(Dataset(spark, data_dir).log())
+    return feeds.reporting_gaps(Dataset(spark, data_dir).history())
 
 
 def lapsed_fuel_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +78,7 @@ def lapsed_fuel_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_redelivery_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct observations each feed's loads carried, per month and in all."""
-    return feeds.redelivery_ratios(Dataset(spark, data_dir).log())
+    return feeds.redelivery_ratios(Dataset(spark, data_dir).history())
 
 
 def rolling_median_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,16 +5,14 @@ Queries that write do so in scratch folders of their own, which last until the S
 
 from __future__ import annotations
 
-from datetime import datetime
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
 from wattloom.ingest.raw import restore
-from wattloom.jobs.build import FACT, store_models
+from wattloom.jobs.build import store_models
 from wattloom.jobs.publish import Serving
 from wattloom.models.lineage import Tables
-from wattloom.session import run_together
 from wattloom.sources.dataset import Dataset
 from wattloom.storage.scratch import scratch_path
 from wattloom.storage.warehouse import Warehouse
@@ -22,7 +20,7 @@ from wattloom.storage.warehouse import Warehouse
 
 def models_of(spark: SparkSession, data_dir: str) -> Tables:
     """All models, straight from the load logs."""
-    return Tables.from_logs(Dataset(spark, data_dir))
+    return Tables(Dataset(spark, data_dir))
 
 
 def empty_warehouse(spark: SparkSession) -> Warehouse:
@@ -41,12 +39,8 @@ def restored(spark: SparkSession, data_dir: str) -> tuple[Warehouse, Dataset]:
     return restore(empty_warehouse(spark), data), data
 
 
-def one_load_behind(spark: SparkSession, data_dir: str, built_at: datetime) -> Warehouse:
-    """A warehouse whose raw tables are current but whose fact was last built at `built_at`."""
-    warehouse, data = empty_warehouse(spark), Dataset(spark, data_dir)
-    run_together(
-        spark,
-        partial(restore, warehouse, data),
-        partial(store_models, warehouse, Tables.from_logs(data.before(built_at)), [FACT]),
-    )
+def built(data: Dataset, *layers: Sequence[str]) -> Warehouse:
+    """A warehouse that holds just the given layers of models, built straight from the load logs."""
+    warehouse = empty_warehouse(data.spark)
+    store_models(warehouse, Tables(data), *layers)
     return warehouse

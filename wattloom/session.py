@@ -16,8 +16,12 @@ TUNING = {
     "spark.sql.adaptive.enabled": "true",
     # One respondent may hold a third of the rows. Split its join partitions even if that costs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Readings and pages compress some thirty times, so even a small file is worth several tasks.
+    # Readings and pages compress some thirty times, so Spark's byte sizes understate the work in a task.
     "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+    # Join by hashing rather than sorting wherever the measured partitions are this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16m",
     # Jobs and stream batches repeat the same plans, and finding their compiled code again saves a third of the time.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.codegen.useIdInClassName": "false",

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
-from datetime import datetime
+from datetime import date, datetime
 from functools import reduce
 from typing import NamedTuple
 
@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom import schemas
-from wattloom.functions.clock import moment
+from wattloom.functions.clock import falls_on, moment
 from wattloom.operators.latest import latest
-from wattloom.vocabulary import FUEL_ROUTE, READING_KEY, REGION_ROUTE, ROUTES
+from wattloom.storage.scratch import materialize
+from wattloom.vocabulary import API, FUEL_ROUTE, READING_KEY, REGION_ROUTE, ROUTES
 
 INPUT_SCHEMAS = {
     "region_readings": schemas.REGION_READINGS,
@@ -59,11 +60,30 @@ class Dataset:
         """The same dataset with its load logs as they stood just before a moment."""
         return replace(self, logged_before=time)
 
-    def log(self, *routes: str) -> DataFrame:
+    def history(self, *routes: str) -> DataFrame:
         """Every delivery in the load logs of the given routes, or of both."""
         rows = combined_log({route: self[LOAD_LOGS[route].table] for route in routes or ROUTES})
         return rows.where(F.col("ingested_at") < moment(self.logged_before)) if self.logged_before else rows
 
+    def current(self, route: str, days: Collection[date] | None = None) -> DataFrame:
+        """The last delivery of each key of one route, or of its keys on the given days."""
+        log = self.history(route)
+        return last_delivered(log if days is None else log.where(falls_on("period_utc", days)))
+
+    def origins(self) -> DataFrame:
+        """The `load_source` of the current readings.
+
+        Nearly all keys were only ever delivered by the API, so just the others need to be settled.
+        """
+        log = self.history()
+        contested = materialize(log.where(F.col("load_source") != API).select(READING_KEY).distinct())
+        settled = last_delivered(log.join(contested, READING_KEY, "left_semi"))
+        return settled.select("load_source").union(log.join(contested, READING_KEY, "left_anti").select("load_source"))
+
+    def dimension(self, name: str) -> DataFrame:
+        """One of the dimension tables."""
+        return self[name]
+
 
 def combined_log(logs: Mapping[str, DataFrame]) -> DataFrame:
     """Load logs by route, as tables or as streams, in one shape and with NaN read as null."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 from calendar import monthrange
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from wattloom.functions.clock import day_of, month_of
+from wattloom.functions.clock import day_of, falls_on, month_of
 from wattloom.operators.latest import latest
 from wattloom.storage.files import Folder, OwnFolder
 
@@ -75,6 +75,8 @@ class Table:
         self.schema = StructType.fromDDL(layout.schema)
         self._time_fields = [StructField(span, DateType())] if layout.time_column else []
         self._partition_by = [*layout.partition_by, *(field.name for field in self._time_fields)]
+        # Merges sort by the key, which is fastest when its first column tells most rows apart.
+        self._merge_key = sorted(layout.key, key=lambda name: name != layout.time_column)
         self._folder = Folder(spark, self.path)
         parent, _, name = self.path.rpartition("/")
         self._staging = Folder(spark, f"{parent}/_staging/{name}")
@@ -92,15 +94,15 @@ class Table:
         """Whether the table was once written whole and that write came to its end."""
         return self.exists() and self._folder.holds("_SUCCESS")
 
-    def read(self, days: Iterable[date] | None = None) -> DataFrame:
-        """The table's rows, or only the partitions that hold the given days. A missing table is empty.
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """The table's rows, or only those of the given days, for which other partitions are not opened.
 
-        The result is valid until the table changes.
+        A missing table is empty. The result is valid until the table changes.
         """
         stored = self._scan()
         if days is not None:
-            starts = {day.replace(day=1) if self.span == "month" else day for day in days}
-            stored = stored.where(F.col(self.span).isin(sorted(starts)))
+            starts = {day.replace(day=1) for day in days} if self.span == "month" else days
+            stored = stored.where(falls_on(self.span, starts) & falls_on(self.layout.time_column, days))
         return stored.selectExpr(*self.schema.names)
 
     def replace(self, rows: DataFrame) -> None:
@@ -127,7 +129,7 @@ class Table:
 
     def upsert_latest(self, rows: DataFrame, order: Sequence[str]) -> None:
         """Merge rows so that each key keeps its greatest row by `order`, whether held or new."""
-        self._change(rows, lambda held: latest(held.unionByName(self._conform(rows)), self.layout.key, order))
+        self._change(rows, lambda held: latest(held.unionByName(self._conform(rows)), self._merge_key, order))
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Replace the held rows of the given keys by rows for some of those keys; the rest disappear."""
@@ -138,7 +140,7 @@ class Table:
         self._change(keys, lambda held: self._without(held, keys), may_empty=True)
 
     def _without(self, held: DataFrame, keys: DataFrame) -> DataFrame:
-        return held.join(keys, list(self.layout.key), "left_anti")
+        return held.join(keys, self._merge_key, "left_anti")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self.schema.names).to(self.schema)

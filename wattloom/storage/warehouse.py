@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
 
@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from wattloom import schemas
 from wattloom.settings import DEFAULTS, Settings
 from wattloom.storage.table import Layout, Table
-from wattloom.vocabulary import DAY_KEY, HOUR_KEY, PAIR, READING_LABELS
+from wattloom.vocabulary import DAY_KEY, HOUR_KEY, PAIR, READING_LABELS, ROUTES
 
 DIMENSIONS = ("authorities", "fuel_types", "fuel_retirements")
 
@@ -80,10 +80,22 @@ class Warehouse:
         """A table of any layout under the root."""
         return Table(self.spark, f"{self.root}/{name}", layout, self.settings.partition_span)
 
-    def raw(self, route: str, days: Iterable[date] | None = None) -> DataFrame:
-        """The raw table of one route, or its partitions that hold the given days."""
+    def dimension(self, name: str) -> DataFrame:
+        """A stored dimension."""
+        return self[name].read()
+
+    def current(self, route: str, days: Collection[date] | None = None) -> DataFrame:
+        """The raw table of one route, or its rows of the given days."""
         return self["raw"].read(days).where(F.col("route_key") == route)
 
+    def history(self, *routes: str) -> DataFrame:
+        """The raw tables of the given routes, or of both."""
+        return self["raw"].read().where(F.col("route_key").isin(*routes or ROUTES))
+
+    def origins(self) -> DataFrame:
+        """The `load_source` of every stored reading."""
+        return self["raw"].read().select("load_source")
+
     def note(self, **notes: object) -> None:
         """Record named facts about the latest load in the key-value table."""
         table = self["load_notes"]

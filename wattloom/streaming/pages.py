@@ -39,7 +39,7 @@ def load_pages(warehouse: Warehouse, pages: DataFrame, landing: Dataset, interva
     Requests are looked up afresh for each batch, so a request must land before its pages.
     """
     raw = raw_with_pages(warehouse)
-    require_permit(raw.read(), "load_real")
+    require_permit(warehouse.origins(), "load_real")
 
     def merge(readings: DataFrame) -> None:
         raw.upsert_latest(readings, RECORD_ORDER)
