@@ -2,35 +2,25 @@
 
 from __future__ import annotations
 
-import os
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.environment import dataset_folder, local_session
 from tests.sample import Sample
 from wattloom.jobs.publish import Serving
-from wattloom.session import build_session
 from wattloom.storage.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    return build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "8g",
-            "spark.ui.showConsoleProgress": "false",
-            # A zone with summer time, so that any dependence on the session's zone shows.
-            "spark.sql.session.timeZone": "America/Los_Angeles",
-        },
-    )
+    return local_session()
 
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / os.environ.get("TEST_DATA_SET", "sf0.01"))
+    return dataset_folder()
 
 
 @pytest.fixture

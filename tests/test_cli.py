@@ -48,7 +48,7 @@ def test_from_logs_through_a_repair_to_reports_and_publication(spark, sample, wa
     assert run("publish", "--to", serving.root, "--dry-run") == Outcome.DONE
     assert "hourly_fact 2026-03-02 (full)" in capsys.readouterr().out and not Path(serving.root).exists()
     assert run("publish", "--to", serving.root, "--tables", "daily_mart") == Outcome.DONE
-    assert [folder.name for folder in Path(serving.root).iterdir()] == ["daily_mart"]
+    assert [folder.name for folder in Path(serving.root).glob("[!_]*")] == ["daily_mart"]
 
 
 def test_a_named_query_is_written_whole(spark, sample, tmp_path):

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.helpers import Stopped, data_files, failing_writes, frame, rows
+from wattloom.outcome import StoreRefused
 from wattloom.storage.scratch import materialize, shared_folder, short_lived
 from wattloom.storage.table import Layout, Table
 
@@ -71,6 +72,24 @@ def test_a_missing_table_reads_as_empty(spark, tmp_path):
     assert missing.is_empty() and not missing.is_complete()
 
 
+def test_a_folder_that_is_not_a_table_is_never_written_into(spark, tmp_path, batch):
+    precious = tmp_path / "things" / "notes.txt"
+    precious.parent.mkdir()
+    precious.touch()
+    stranger = Table(spark, str(precious.parent), LAYOUT)
+    for write in (stranger.replace, stranger.upsert, stranger.delete):
+        with pytest.raises(StoreRefused):
+            write(batch(*HELD))
+    assert precious.exists()
+
+
+def test_values_cannot_name_a_folder_outside_the_table(spark, tmp_path, batch):
+    by_name = Table(spark, str(tmp_path / "things"), Layout(LAYOUT.schema, LAYOUT.key, partition_by=["name"]))
+    by_name.replace(batch(*HELD))
+    with pytest.raises(ValueError, match="plain words"):
+        by_name.delete(batch(("a/../../elsewhere", MARCH, None)))
+
+
 def test_another_partition_span_is_refused(table):
     other_span = "day" if table.span == "month" else "month"
     with pytest.raises(ValueError, match="not partitioned by"):

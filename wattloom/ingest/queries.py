@@ -34,7 +34,7 @@ def current_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_latest_load(spark: SparkSession, data_dir: str, load_start: datetime = LATEST_LOAD_START) -> DataFrame:
     """Merge the readings ingested from `load_start` on into the earlier ones, and show what each did."""
     data = Dataset(spark, data_dir)
-    warehouse = raw.restore(empty_warehouse(spark), data.before(load_start))
+    warehouse = raw.restore(empty_warehouse(spark), data.before(load_start), along_with=())
     batch = last_delivered(data.history().where(F.col("ingested_at") >= moment(load_start)))
     merged = raw.merge_and_report(warehouse["raw"], batch)
     return merged.select(*READING_LABELS, "value", "load_source", "old_value", "old_source", "action")
@@ -42,19 +42,19 @@ def upsert_latest_load(spark: SparkSession, data_dir: str, load_start: datetime
 
 def ingest_incremental(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Run the nightly load and return both raw tables as it leaves them."""
-    warehouse, data = restored(spark, data_dir)
+    warehouse, data = restored(spark, data_dir, "watermarks")
     api.load_incremental(warehouse, data, run_time)
     return warehouse["raw"].read()
 
 
 def ingest_resume(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Run the nightly load as a series of restarts, and show when each pair finished and what it loaded."""
-    return api.load_with_restarts(*restored(spark, data_dir), run_time).details
+    return api.load_with_restarts(*restored(spark, data_dir, "watermarks"), run_time).details
 
 
 def ingest_backfill(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Run the backfill and show, window by window, what was skipped, refused, blocked or loaded."""
-    return api.load_backfill(*restored(spark, data_dir), run_time).details
+    return api.load_backfill(*restored(spark, data_dir, "watermarks"), run_time).details
 
 
 def ingest_replay(spark: SparkSession, data_dir: str, since: datetime = REPLAY_SINCE) -> DataFrame:
@@ -81,16 +81,12 @@ def bulk_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return fallback.read_observations(empty_warehouse(spark), data, data["authorities"])
 
 
-def _current_values(data: Dataset) -> DataFrame:
-    return last_delivered(data.history().drop("value_units"))
-
-
 def bulk_agreement(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Drill the fallback without writing: which pairs it would believe and how much it would fill."""
     data = Dataset(spark, data_dir)
     pairs = listed_pairs(data["authorities"], data["ingest_watermarks"])
     candidates = fallback.offered(read_bulk(data, data["authorities"]).observations, pairs, run_time)
-    return fallback.agreement(raw.with_held(candidates, _current_values(data)), pairs)
+    return fallback.agreement(raw.with_held(candidates, last_delivered(data.history())), pairs)
 
 
 def fallback_summary(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -101,18 +97,19 @@ def fallback_summary(spark: SparkSession, data_dir: str, run_time: datetime = RU
 def bulk_hour_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the bulk files with the API at small shifts in time, to expose files whose clock is off."""
     data = Dataset(spark, data_dir)
-    return fallback.agreement_by_shift(read_bulk(data, data["authorities"]).observations, _current_values(data))
+    observations = read_bulk(data, data["authorities"]).observations
+    return fallback.agreement_by_shift(observations, last_delivered(data.history()))
 
 
 def ingest_bulk_fallback(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Run the fallback and list the provisional rows that it writes."""
-    report = fallback.load_fallback(*restored(spark, data_dir), run_time)
+    report = fallback.load_fallback(*restored(spark, data_dir, "watermarks", "authorities"), run_time)
     return report.written.select(*READING_LABELS, "value", "load_source", "action")
 
 
 def outage_recovery(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Run the fallback and then the nightly load, and account for every provisional row."""
-    warehouse, data = restored(spark, data_dir)
+    warehouse, data = restored(spark, data_dir, "watermarks", "authorities")
     fallback.load_fallback(warehouse, data, run_time)
     provisional = materialize(warehouse["raw"].read().where(F.col("load_source") == BULK))
     api.load_incremental(warehouse, data, run_time)

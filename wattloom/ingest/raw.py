@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,19 +17,22 @@ from wattloom.storage.table import Table, days_in
 from wattloom.storage.warehouse import DIMENSIONS, Warehouse
 from wattloom.vocabulary import PAIR, READING_KEY
 
+RESTORABLE = ("watermarks", *DIMENSIONS)
 UNCHANGED = "unchanged"
 
 
-def restore(warehouse: Warehouse, data: Dataset) -> Warehouse:
-    """Fill a new warehouse with a dataset's current readings, dimensions and watermarks.
+def restore(warehouse: Warehouse, data: Dataset, along_with: Collection[str] = RESTORABLE) -> Warehouse:
+    """Fill a new warehouse with a dataset's current readings, along with its watermarks and dimensions.
 
     A warehouse that already holds readings is refused, since loads may have added what the logs lack.
     """
     if not warehouse["raw"].is_empty():
         raise StoreRefused(f"{warehouse.root} already holds readings")
-    contents = {"raw": last_delivered(data.history()), **{name: data[name] for name in DIMENSIONS}}
+    contents = {name: data[name] for name in DIMENSIONS if name in along_with}
+    contents["raw"] = last_delivered(data.history())
     run_together(warehouse.spark, *(partial(warehouse[name].replace, rows) for name, rows in contents.items()))
-    warehouse["watermarks"].replace(data["ingest_watermarks"])
+    if "watermarks" in along_with:
+        warehouse["watermarks"].replace(data["ingest_watermarks"])
     return warehouse
 
 

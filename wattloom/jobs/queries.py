@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from wattloom.functions.clock import falls_on
 from wattloom.ingest.api import load_replay
+from wattloom.ingest.raw import RESTORABLE
 from wattloom.jobs import summaries
 from wattloom.jobs.build import FACT, MARTS, build_in_full, refresh_fact, store_models
 from wattloom.jobs.nightly import run_night
@@ -23,7 +24,7 @@ from wattloom.sandbox import built, empty_serving, empty_warehouse, restored
 from wattloom.session import run_together
 from wattloom.sources.dataset import Dataset
 from wattloom.storage.scratch import materialize
-from wattloom.storage.warehouse import literal_rows
+from wattloom.storage.warehouse import DIMENSIONS, literal_rows
 from wattloom.timetable import LATEST_LOAD_START, REPLAY_SINCE, RUN_TIME
 from wattloom.vocabulary import DAY_KEY, HOUR_KEY, REGION_ROUTE
 
@@ -73,7 +74,7 @@ def publish_dry_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN
 
 def nightly_refresh(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Run a whole night on a built and published warehouse, and return the daily mart that it leaves."""
-    (warehouse, data), serving = restored(spark, data_dir), empty_serving(spark)
+    (warehouse, data), serving = restored(spark, data_dir, *RESTORABLE), empty_serving(spark)
     store_models(warehouse, Tables(warehouse), [FACT])
     publish(warehouse, serving, tables=[FACT])
     publication = run_night(warehouse, data, serving, run_time).publication
@@ -95,7 +96,7 @@ def nightly_refresh(spark: SparkSession, data_dir: str, run_time: datetime = RUN
 
 def replay_and_rebuild(spark: SparkSession, data_dir: str, since: datetime = REPLAY_SINCE) -> DataFrame:
     """Replay history from `since` on, rebuild the fact and marts, and list the days whose figures moved."""
-    warehouse, data = restored(spark, data_dir)
+    warehouse, data = restored(spark, data_dir, *DIMENSIONS)
     before = materialize(Tables(warehouse)["daily_mart"].select(*DAY_KEY, *summaries.HEADLINE_FIGURES))
     load_replay(warehouse, data, since)
     after = store_models(warehouse, Tables(warehouse), [FACT], MARTS)["daily_mart"]

@@ -73,14 +73,14 @@ def forecast_cases(demand: DataFrame) -> DataFrame:
 
 
 def train(cases: DataFrame, model_path: str) -> None:
-    """Fit the model in one pass over the cases and store it, replacing an earlier one."""
+    """Fit the model in one pass over the cases and store it in a new folder."""
     # One case in which nothing changes keeps the model defined without any history: it then repeats yesterday.
     no_change = cases.sparkSession.sql("SELECT " + ", ".join(f"0D AS {name}" for name in ("step", *FEATURES)))
     regression = LinearRegression(
         labelCol="step", predictionCol="predicted_step", solver="normal", fitIntercept=False, regParam=RIDGE_PENALTY
     )
     stages = Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), regression])
-    stages.fit(cases.select("step", *FEATURES).unionByName(no_change)).write().overwrite().save(model_path)
+    stages.fit(cases.select("step", *FEATURES).unionByName(no_change)).save(model_path)
 
 
 def forecast(cases: DataFrame, model_path: str) -> DataFrame:

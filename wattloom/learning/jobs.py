@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime, timedelta
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,11 +39,15 @@ def learn_day_shapes(warehouse: Warehouse, demand: DataFrame) -> DataFrame:
 
 
 def learn_forecast(warehouse: Warehouse, demand: DataFrame, test_start: datetime) -> DataFrame:
-    """Store a model trained on the hours before `test_start`, and return its forecasts for the rest."""
+    """Store a model trained on the hours before `test_start`, and return its forecasts for the rest.
+
+    Earlier models are kept. The warehouse's note `forecast_model` names the newest.
+    """
     cases = materialize(forecast.forecast_cases(demand))
     is_test = F.col("period_utc") >= moment(test_start)
-    model_path = f"{warehouse.root}/learned/demand_forecast"
+    model_path = f"{warehouse.root}/learned/demand_forecast/{test_start:%Y%m%d%H}-{uuid4().hex}"
     forecast.train(cases.where(~is_test), model_path)
+    warehouse.note(forecast_model=model_path)
     forecasts = forecast.forecast(cases.where(is_test), model_path)
     errors = forecast.mean_errors(forecasts)
     _report(warehouse, forecast_mean=errors.forecast, forecast_baseline_mean=errors.baseline)

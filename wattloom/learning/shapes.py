@@ -46,7 +46,10 @@ def day_shapes(demand: DataFrame) -> DataFrame:
 def _fit(shapes: DataFrame, n_days: int) -> KMeansModel:
     # The random start depends on how rows are laid out, so the layout is fixed by their keys alone.
     laid_out = shapes.repartition(n_days // DAYS_PER_TASK + 1, *DAY_KEY).sortWithinPartitions(*DAY_KEY)
-    trainers = (KMeans(k=N_CLUSTERS, seed=seed, maxIter=MAX_ITERATIONS, predictionCol="cluster_id") for seed in SEEDS)
+    trainers = (
+        KMeans(k=N_CLUSTERS, initSteps=N_CLUSTERS, seed=seed, maxIter=MAX_ITERATIONS, predictionCol="cluster_id")
+        for seed in SEEDS
+    )
     models = run_together(shapes.sparkSession, *(partial(trainer.fit, laid_out) for trainer in trainers))
     # Seeds that found the same clusters differ only by summation noise; the first of them wins.
     return min(models, key=lambda model: round(model.summary.trainingCost / n_days, 9))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.clock import month_of
 from wattloom.functions.groupset import GROUP_BITS, VRE_BITS, each_group, overlaps, set_of, without
+from wattloom.operators.lookup import broadcast_if_tiny
 from wattloom.vocabulary import FUEL_GROUPS, HOUR_KEY, VRE_GROUPS
 
 # Hours within one month from which a group is more than a blip.
@@ -28,7 +29,7 @@ def reported_groups(readings: DataFrame, fuel_types: DataFrame) -> DataFrame:
     # Later joins imply this filter for only some readers of the result. Stating it lets all share one scan.
     return (
         readings.where("respondent IS NOT NULL")
-        .join(groups, "series_code", "left")
+        .join(broadcast_if_tiny(groups), "series_code", "left")
         .groupBy(F.col("respondent").alias("ba_code"), "period_utc")
         .agg(F.bit_or("group_bit").alias("reported"))
     )

@@ -15,6 +15,7 @@ from wattloom.functions.clock import day_of, wall_clock
 from wattloom.functions.groupset import GROUP_BITS, VRE_BITS, overlaps, set_of
 from wattloom.functions.logic import none_of
 from wattloom.models.expectations import with_absent
+from wattloom.operators.lookup import broadcast_if_tiny
 from wattloom.vocabulary import HOUR_KEY, METRIC_NAMES
 
 # Demand is withheld when it is off balance by more than both this share of itself and this floor.
@@ -79,7 +80,7 @@ def fuel_hourly(flags: DataFrame, fuel_types: DataFrame, due: DataFrame) -> Data
         *(f"sum(if({condition}, generation_mwh, NULL)) AS {name}" for name, condition in summed_where.items()),
         *(f"bool_or({condition}) AS {name}" for name, condition in raised_by.items()),
     ]
-    hours = flags.join(types, "fuel_code", "left").groupBy(*HOUR_KEY).agg(*map(F.expr, measures))
+    hours = flags.join(broadcast_if_tiny(types), "fuel_code", "left").groupBy(*HOUR_KEY).agg(*map(F.expr, measures))
     return (
         with_absent(hours, due)
         .withColumns({"has_vre_absent": overlaps("absent", VRE_BITS), "has_fuel_group_absent": F.col("absent") != 0})

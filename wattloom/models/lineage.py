@@ -30,7 +30,7 @@ class Source(Protocol):
         """The current readings of the given routes or both, perhaps among replaced ones, which is cheaper."""
 
     def origins(self) -> DataFrame:
-        """Every `load_source` that some current reading has, at least once."""
+        """Rows whose `load_source` shows whether the current readings are real, test data or neither."""
 
 
 class Model(NamedTuple):

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import KW_ONLY, dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 from functools import reduce
 from operator import or_
@@ -49,17 +49,27 @@ STRICT = Severity()
 ADVISORY = Severity(error_above=math.inf)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, kw_only=True)
 class Check(ABC):
-    """A test of one column or several, on the rows that satisfy the SQL condition `where`."""
+    """A test of the rows that satisfy the SQL condition `where`."""
+
+    where: str = "true"
+    severity: Severity = STRICT
+
+    @property
+    @abstractmethod
+    def label(self) -> str:
+        """The name under which the check is reported."""
+
+
+@dataclass(frozen=True)
+class ColumnCheck(Check):
+    """A check `on` one column or several. Without a name it is called after them and its kind."""
 
     kind: ClassVar[str]
 
     on: str | Sequence[str]
-    _: KW_ONLY
-    name: str = ""
-    where: str = "true"
-    severity: Severity = STRICT
+    name: str = field(default="", kw_only=True)
 
     @property
     def columns(self) -> list[str]:
@@ -68,11 +78,10 @@ class Check(ABC):
 
     @property
     def label(self) -> str:
-        """The check's name, or else one made of its columns and kind."""
         return self.name or "_".join([*self.columns, self.kind])
 
 
-class RowCheck(Check):
+class RowCheck(ColumnCheck):
     """A check that each row passes or fails by itself. A null verdict passes."""
 
     def prepare(self, rows: DataFrame, tables: NamedTables) -> DataFrame:
@@ -153,7 +162,7 @@ class Listed(RowCheck):
         return value.isNotNull() & F.col(f"_{self.label}").isNull()
 
 
-class Unique(TableCheck):
+class Unique(ColumnCheck, TableCheck):
     """No two rows agree in all the columns. Each repeated value is one failure."""
 
     kind = "unique"
@@ -163,7 +172,7 @@ class Unique(TableCheck):
 
 
 @dataclass(frozen=True)
-class Recent(TableCheck):
+class Recent(ColumnCheck, TableCheck):
     """One time column reaches a given moment. A stale or empty table is one failure."""
 
     kind = "recency"
@@ -178,12 +187,12 @@ class Recent(TableCheck):
 class Audit(TableCheck):
     """A named function of the table's rows and all tables, which returns the failures."""
 
-    kind = "audit"
+    name: str
     find: Callable[[DataFrame, NamedTables], DataFrame]
 
     @property
     def label(self) -> str:
-        return self.on
+        return self.name
 
     def failures(self, rows: DataFrame, tables: NamedTables) -> DataFrame:
         return self.find(rows, tables)

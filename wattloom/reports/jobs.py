@@ -10,6 +10,7 @@ from wattloom.ingest.provenance import verdict_of
 from wattloom.models.marts import daily_totals
 from wattloom.reports import dashboard, evidence
 from wattloom.session import run_together
+from wattloom.storage.table import Layout
 from wattloom.storage.warehouse import Warehouse
 
 
@@ -36,7 +37,7 @@ def refresh_reports(warehouse: Warehouse) -> None:
 
     def store(name: str) -> None:
         marked = dashboard.with_provenance(reports[name], verdict)
-        marked.write.parquet(f"{warehouse.root}/dashboard/{name}", mode="overwrite")
+        warehouse.table(f"dashboard/{name}", Layout(marked.schema.toDDL())).replace(marked)
 
     run_together(
         warehouse.spark,

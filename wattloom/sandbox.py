@@ -33,10 +33,10 @@ def empty_serving(spark: SparkSession) -> Serving:
     return Serving(spark, scratch_path(spark, "serving"))
 
 
-def restored(spark: SparkSession, data_dir: str) -> tuple[Warehouse, Dataset]:
-    """A warehouse in the state that the load logs describe, and the dataset."""
+def restored(spark: SparkSession, data_dir: str, *along_with: str) -> tuple[Warehouse, Dataset]:
+    """A warehouse with the current readings and the other tables named, and the dataset."""
     data = Dataset(spark, data_dir)
-    return restore(empty_warehouse(spark), data), data
+    return restore(empty_warehouse(spark), data, along_with), data
 
 
 def built(data: Dataset, *layers: Sequence[str]) -> Warehouse:

@@ -15,7 +15,7 @@ from wattloom import schemas
 from wattloom.functions.clock import falls_on, moment
 from wattloom.operators.latest import latest
 from wattloom.storage.scratch import materialize
-from wattloom.vocabulary import API, FUEL_ROUTE, READING_KEY, REGION_ROUTE, ROUTES
+from wattloom.vocabulary import FUEL_ROUTE, READING_KEY, REAL_SOURCES, REGION_ROUTE, ROUTES
 
 INPUT_SCHEMAS = {
     "region_readings": schemas.REGION_READINGS,
@@ -71,12 +71,12 @@ class Dataset:
         return last_delivered(log if days is None else log.where(falls_on("period_utc", days)))
 
     def origins(self) -> DataFrame:
-        """The `load_source` of the current readings.
+        """Sources that give the same verdict as those of the current readings.
 
-        Nearly all keys were only ever delivered by the API, so just the others need to be settled.
+        A key with only real deliveries is real whichever of them wins, so just the others are settled.
         """
         log = self.history()
-        contested = materialize(log.where(F.col("load_source") != API).select(READING_KEY).distinct())
+        contested = materialize(log.where(~F.col("load_source").isin(*REAL_SOURCES)).select(READING_KEY).distinct())
         settled = last_delivered(log.join(contested, READING_KEY, "left_semi"))
         return settled.select("load_source").union(log.join(contested, READING_KEY, "left_anti").select("load_source"))
 

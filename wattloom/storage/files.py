@@ -25,6 +25,10 @@ class Folder:
         """Whether the folder is there."""
         return self._fs.exists(self._locate())
 
+    def create(self) -> None:
+        """Make the folder, unless it is there."""
+        self._fs.mkdirs(self._locate())
+
     def holds(self, name: str) -> bool:
         """Whether the folder has an entry of that name."""
         return self._fs.exists(self._locate(name))
@@ -51,7 +55,7 @@ class OwnFolder(Folder):
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
         super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid4().hex}")
-        self._fs.mkdirs(self._locate())
+        self.create()
 
     def remove(self, name: str = "") -> None:
         """Remove one entry of the folder, or all of it."""

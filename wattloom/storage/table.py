@@ -4,11 +4,14 @@ Parquet has no row-level merge, so a change rewrites the partitions it touches a
 content is first written to a staging folder, which is then marked ready and copied in with a dynamic
 partition overwrite. A job that stops before the mark has changed nothing; after it, the next job that
 opens the table finishes the copy. One job at a time may use a table.
+
+The staging area is made with the table, and so also marks it as ours: no other folder is written into.
 """
 
 from __future__ import annotations
 
 import logging
+import re
 from calendar import monthrange
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
@@ -20,6 +23,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from wattloom.functions.clock import day_of, falls_on, month_of
 from wattloom.operators.latest import latest
+from wattloom.outcome import StoreRefused
 from wattloom.storage.files import Folder, OwnFolder
 
 log = logging.getLogger(__name__)
@@ -30,6 +34,9 @@ EMPTIED_PARTITIONS = "emptied.txt"
 READY = "READY"
 APPLIED = "APPLIED"
 
+# Partitions whose folder is named just as their values are written.
+PLAIN_PARTITION = re.compile(r"\w+=[\w-]+(/\w+=[\w-]+)*")
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -158,7 +165,10 @@ class Table:
         return F.concat_ws("/", *(F.expr(f"'{name}=' || string({name})") for name in self._partition_by))
 
     def _partitions_of(self, rows: DataFrame) -> set[str]:
-        return {row[0] for row in self._with_partitions(rows).select(self._partition_name()).distinct().collect()}
+        names = {row[0] for row in self._with_partitions(rows).select(self._partition_name()).distinct().collect()}
+        if unfit := sorted(name for name in names if not PLAIN_PARTITION.fullmatch(name)):
+            raise ValueError(f"partition values must be dates or plain words: {unfit}")
+        return names
 
     def _scan(self) -> DataFrame:
         if not self.exists():
@@ -169,7 +179,15 @@ class Table:
             raise ValueError(f"{self.path} is not partitioned by {self._partition_by}")
         return stored
 
+    def _claim(self) -> None:
+        if self._staging.exists():
+            return
+        if self._folder.exists():
+            raise StoreRefused(f"{self.path} was not made as a table, so it is left alone")
+        self._staging.create()
+
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+        self._claim()
         rows = self._with_partitions(self._conform(rows))
         if self._partition_by:
             # Ranges give tasks of equal size even if one folder or respondent holds most rows, and each
@@ -185,6 +203,7 @@ class Table:
         if not self.exists():
             self._write(revise(self._no_rows()), "dynamic")
             return
+        self._claim()
         held, partitions = self._scan(), set()
         if self._partition_by:
             partitions = self._partitions_of(touched)

@@ -97,6 +97,6 @@ class Warehouse:
         return self["raw"].read().select("load_source")
 
     def note(self, **notes: object) -> None:
-        """Record named facts about the latest load in the key-value table."""
+        """Record named facts about the latest jobs in the key-value table."""
         table = self["load_notes"]
         table.upsert(literal_rows(self.spark, table.schema, ((name, str(value)) for name, value in notes.items())))
