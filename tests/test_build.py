@@ -22,7 +22,7 @@ def test_a_refresh_rebuilds_the_window_and_the_audits_find_what_it_missed(sample
         sample.authority(code)
     sample.healthy([at(-96), at(-95), at(0)])
     sample.demand(OLD, 100)
-    build.refresh_fact(restore(warehouse, sample.land()))
+    build.refresh_fact(restore(warehouse, sample.land()), Tables(warehouse))
     old_files = data_files(f"{warehouse['hourly_fact'].path}/month=2026-01-01")
 
     for period in (at(-97), at(-96), at(-95), at(1)):
@@ -31,8 +31,8 @@ def test_a_refresh_rebuilds_the_window_and_the_audits_find_what_it_missed(sample
     sample.healthy([at(-200)], "B")
     warehouse["raw"].upsert(last_delivered(sample.land().history()))
     with failing_writes("hourly_fact"), pytest.raises(Stopped):
-        build.refresh_fact(warehouse)
-    build.refresh_fact(warehouse)
+        build.refresh_fact(warehouse, Tables(warehouse))
+    build.refresh_fact(warehouse, Tables(warehouse))
 
     kept, current = warehouse["hourly_fact"].read(), Tables(warehouse)
     expected = {OLD: 100, at(-200): 100, at(-96): 100, at(-95): 101, at(0): 100, at(1): 101}
@@ -55,11 +55,11 @@ def test_a_stopped_full_build_is_unpublishable_until_it_is_run_again(sample, war
     sample.healthy(hours_from(at(0), 24))
     restore(warehouse, sample.land())
     with failing_writes("daily_mart"), pytest.raises(Stopped):
-        build.build_in_full(warehouse, RUN)
+        build.build_in_full(warehouse, Tables(warehouse), RUN)
     with pytest.raises(BuildRefused):
         build.require_publishable(warehouse)
 
-    assert {result.status for result in build.build_in_full(warehouse, RUN)} == {"pass"}
+    assert {result.status for result in build.build_in_full(warehouse, Tables(warehouse), RUN)} == {"pass"}
     build.require_publishable(warehouse)
     sizes = [warehouse[name].read().count() for layer in build.LAYERS for name in layer]
     assert sizes == [72, 48, 24, 24, 24, 1, 24, 1]
@@ -70,7 +70,7 @@ def test_sound_data_passes_every_declared_test(sample, warehouse):
     sample.authority(zone="America/New_York")
     sample.healthy(hours_from(at(5), 24 * 7))
     warehouse = replace(warehouse, settings=Settings(history_start=at(0), expect_full_history=True))
-    results = build.build_under_test(restore(warehouse, sample.land()), at(24 * 8))
+    results = build.build_under_test(restore(warehouse, sample.land()), Tables(warehouse), at(24 * 8))
     assert len(results) > 120
     assert {"full_history", "clock_changes_exact"} < {result.test_name for result in results}
     assert {result.status for result in results} == {"pass"}
@@ -82,7 +82,7 @@ def test_an_error_skips_just_the_models_downstream_of_it(sample, warehouse):
     sample.healthy(hours_from(at(0), 24))
     sample.readings(at(0), {"DF": 1})
     sample.fuels(at(0), {"peat": 1})
-    results = build.build_under_test(restore(warehouse, sample.land()), RUN)
+    results = build.build_under_test(restore(warehouse, sample.land()), Tables(warehouse), RUN)
 
     def tables_with(status):
         return {result.table_name for result in results if result.status == status}

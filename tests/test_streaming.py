@@ -10,9 +10,11 @@ from tests.helpers import by_key, failing_writes, rows
 from tests.sample import LOADED, at, hours_from, page, record
 from wattloom.models.lineage import Tables
 from wattloom.settings import Settings
+from wattloom.sources.landing import Landing
 from wattloom.storage.warehouse import DIMENSIONS
 from wattloom.streaming import freshness, pages
 from wattloom.streaming.jobs import LIVE_MODELS, follow_landing
+from wattloom.vocabulary import PAIR
 
 EARLIER, LATER = LOADED - timedelta(days=30), LOADED + timedelta(days=30)
 
@@ -93,6 +95,12 @@ def test_hours_are_completed_by_late_fuel_and_judged_again_by_new_expectations(s
     assert rows(fact) == rows(Tables(sample.land())["hourly_fact"])
 
 
+def test_a_table_that_is_a_single_file_can_be_streamed(spark, data_dir, warehouse):
+    landing = Landing(spark, data_dir)
+    follow_landing(warehouse, landing, "feed_freshness").awaitTermination()
+    assert freshness.graded_marks(warehouse, LOADED).count() == landing.history().select(PAIR).distinct().count()
+
+
 def test_high_water_marks_never_fall_and_ignore_provisional_rows(sample, warehouse, catch_up):
     sample.readings(at(10), {"D": 1})
     sample.readings(at(0), {"D": 1}, "silent", source="bulk")

@@ -18,6 +18,7 @@ from wattloom.catalog import named_queries
 from wattloom.ingest import api, deletions, fallback, fixtures, raw
 from wattloom.jobs import build, dimensions, nightly, publish
 from wattloom.learning import jobs as learning
+from wattloom.models.lineage import Tables
 from wattloom.outcome import JobRefused, Outcome
 from wattloom.plans.fetching import fetch_windows
 from wattloom.quality.checks import PASS, Result, has_error
@@ -120,8 +121,8 @@ def _build(spark: SparkSession, args: Namespace) -> Outcome:
     if args.mode == "incremental":
         return _graded(nightly.refresh_models(warehouse, args.run_time))
     if args.mode == "full":
-        return _graded(build.build_in_full(warehouse, args.run_time))
-    return _graded(build.build_under_test(warehouse, args.run_time, keep_going=args.mode == "audit"))
+        return _graded(build.build_in_full(warehouse, Tables(warehouse), args.run_time))
+    return _graded(build.build_under_test(warehouse, Tables(warehouse), args.run_time, keep_going=args.mode == "audit"))
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
@@ -162,6 +163,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="wattloom", description=__doc__, formatter_class=RawDescriptionHelpFormatter)
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
 
     this_hour = datetime.now(UTC).replace(minute=0, second=0, microsecond=0, tzinfo=None)
@@ -220,8 +222,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("wattloom").setLevel(logging.INFO)
+    spark = build_session(args.master, dict(setting.split("=", 1) for setting in args.conf))
     try:
-        return args.run(build_session(args.master), args) or Outcome.DONE
+        return args.run(spark, args) or Outcome.DONE
     except JobRefused as refusal:
         log.error("%s", refusal)
         return refusal.outcome

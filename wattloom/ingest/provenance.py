@@ -38,8 +38,16 @@ def _verdict(kinds: Column) -> Column:
 
 
 def verdict_of(origins: DataFrame) -> str:
-    """Classify rows by their `load_source` as "empty", "unknown", "real", "fixtures" or "mixed"."""
-    return origins.agg(_verdict(F.bit_or(_kind_of_source()))).first()[0]
+    """Classify rows by their `load_source` as "empty", "unknown", "real", "fixtures" or "mixed".
+
+    Every load asks this of all history. One real row says as much as all of them, and the search for the
+    others is a filter with which Parquet skips clean row groups unread.
+    """
+    is_real = F.col("load_source").isin(*REAL_SOURCES)
+    real = 0 if origins.where(is_real).isEmpty() else _REAL
+    others = origins.where(~is_real | F.isnull("load_source"))
+    kinds = F.coalesce(F.bit_or(_kind_of_source()), F.lit(0)) + real
+    return others.agg(_verdict(F.nullif(kinds, F.lit(0)))).first()[0]
 
 
 def require_permit(origins: DataFrame, action: str) -> None:

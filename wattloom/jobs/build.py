@@ -1,6 +1,6 @@
 """Building the stored models: in full, incrementally, or layer by layer under test.
 
-Each build reads the raw tables of its own warehouse, unless it is given another `source`.
+A build takes the warehouse to store into and the `Tables` to build, usually `Tables(warehouse)`.
 """
 
 from __future__ import annotations
@@ -12,9 +12,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from wattloom.models.lineage import RAW_TABLES, Source, Tables, upstream
+from wattloom.models.lineage import RAW_TABLES, Tables, upstream
 from wattloom.outcome import BuildRefused
-from wattloom.plans.reprocessing import due_days, due_readings, reprocess_cutoffs
+from wattloom.plans.reprocessing import after_cutoff, days_to_rebuild, reprocess_cutoffs
 from wattloom.quality import suites
 from wattloom.quality.checks import (
     ERROR,
@@ -70,10 +70,10 @@ def run_gate(warehouse: Warehouse, tables: Tables, run_time: datetime) -> list[R
     return run_suite(warehouse, "gate", suite, tables)
 
 
-def build_in_full(warehouse: Warehouse, run_time: datetime, source: Source | None = None) -> list[Result]:
+def build_in_full(warehouse: Warehouse, tables: Tables, run_time: datetime) -> list[Result]:
     """Replace and test all eight stored models. The gate's results, which are returned, decide on publication."""
     mark_build(warehouse, run_time, may_publish=False)
-    tables = store_models(warehouse, Tables(source or warehouse), *LAYERS)
+    store_models(warehouse, tables, *LAYERS)
     gate, _, _ = run_together(
         warehouse.spark,
         partial(run_gate, warehouse, tables, run_time),
@@ -84,33 +84,34 @@ def build_in_full(warehouse: Warehouse, run_time: datetime, source: Source | Non
     return gate
 
 
-def refresh_fact(warehouse: Warehouse, source: Source | None = None) -> DataFrame:
+def refresh_fact(warehouse: Warehouse, tables: Tables) -> DataFrame:
     """Rebuild each authority's trailing window of the stored fact, and return the rebuilt rows.
 
     Values are read only for the days that the windows reach. Expected fuel groups still come from the
     keys of all history. Without a complete stored fact, all of it is built.
     """
-    source = source or warehouse
-    fact, tables = warehouse[FACT], Tables(source)
+    fact, source = warehouse[FACT], tables.source
     if not fact.is_complete():
         return store_models(warehouse, tables, [FACT])[FACT]
     cutoffs = materialize(reprocess_cutoffs(fact.read(), tables["authorities"], warehouse.settings))
-    days = due_days(source.history(REGION_ROUTE), cutoffs)
-    tables.update({name: due_readings(source.current(route, days), cutoffs) for name, route in RAW_TABLES.items()})
-    rebuilt = materialize(tables[FACT])
+    window = Tables(source)
+    days, window["due_sets"] = run_together(
+        warehouse.spark, lambda: days_to_rebuild(source.history(REGION_ROUTE), cutoffs), lambda: tables["due_sets"]
+    )
+    window.update({name: after_cutoff(source.current(route, days), cutoffs) for name, route in RAW_TABLES.items()})
+    rebuilt = materialize(window[FACT])
     fact.upsert(rebuilt)
     return rebuilt
 
 
 def build_under_test(
-    warehouse: Warehouse, run_time: datetime, source: Source | None = None, keep_going: bool = False
+    warehouse: Warehouse, tables: Tables, run_time: datetime, keep_going: bool = False
 ) -> list[Result]:
     """Build layer by layer, running every declared test of a table as soon as it is stored.
 
     A model downstream of an error keeps its old content and its tests are skipped, unless `keep_going`.
     """
     mark_build(warehouse, run_time, may_publish=False)
-    tables = Tables(source or warehouse)
     suite = suites.declared_suite(run_time, tables["authorities"].count(), warehouse.settings)
 
     def build_and_test(name: str, failed: set[str]) -> Iterable[Result]:

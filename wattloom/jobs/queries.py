@@ -20,7 +20,7 @@ from wattloom.jobs.publish import publish
 from wattloom.models.hourly import with_local_time
 from wattloom.models.lineage import Tables
 from wattloom.plans.publishing import changed_days
-from wattloom.sandbox import built, empty_serving, empty_warehouse, restored
+from wattloom.sandbox import built, empty_serving, empty_warehouse, models_of, restored
 from wattloom.session import run_together
 from wattloom.sources.dataset import Dataset
 from wattloom.storage.scratch import materialize
@@ -32,7 +32,7 @@ from wattloom.vocabulary import DAY_KEY, HOUR_KEY, REGION_ROUTE
 def warehouse_full_build(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Build, test and store all eight models, and return their row counts and control totals."""
     warehouse = empty_warehouse(spark)
-    build_in_full(warehouse, run_time, Dataset(spark, data_dir))
+    build_in_full(warehouse, models_of(spark, data_dir), run_time)
     return summaries.control_totals(warehouse)
 
 
@@ -40,7 +40,7 @@ def hourly_fact_incremental(spark: SparkSession, data_dir: str, built_at: dateti
     """Refresh a fact last built at `built_at`, and return all of it with the rebuilt rows marked."""
     data = Dataset(spark, data_dir)
     warehouse = built(data.before(built_at), [FACT])
-    rebuilt = refresh_fact(warehouse, data).selectExpr(*HOUR_KEY, "true AS is_rebuilt")
+    rebuilt = refresh_fact(warehouse, Tables(data)).selectExpr(*HOUR_KEY, "true AS is_rebuilt")
     return warehouse[FACT].read().join(rebuilt, HOUR_KEY, "left").fillna(False, "is_rebuilt")
 
 

@@ -76,6 +76,7 @@ class Tables(dict[str, DataFrame]):
 
     def __init__(self, source: Source) -> None:
         super().__init__()
+        self.source = source
         self._inputs = {
             **{name: partial(source.dimension, name) for name in DIMENSIONS},
             **{name: partial(source.current, route) for name, route in RAW_TABLES.items()},

@@ -36,29 +36,29 @@ def reprocess_cutoffs(held_hours: DataFrame, authorities: DataFrame, settings: S
     )
 
 
-def is_due() -> Column:
+def _is_after_cutoff() -> Column:
     """Whether a row's hour lies after its authority's cutoff."""
     return F.expr("reprocess_from IS NULL OR period_utc > reprocess_from")
 
 
-def due_readings(readings: DataFrame, cutoffs: DataFrame) -> DataFrame:
+def after_cutoff(readings: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """The readings of the hours that will be rebuilt."""
-    return readings.join(cutoffs, F.expr("respondent = ba_code") & is_due(), "left_semi")
+    return readings.join(cutoffs, F.expr("respondent = ba_code") & _is_after_cutoff(), "left_semi")
 
 
-def due_days(readings: DataFrame, cutoffs: DataFrame) -> list[date]:
-    """The UTC dates on which some reading is due."""
+def days_to_rebuild(readings: DataFrame, cutoffs: DataFrame) -> list[date]:
+    """The UTC dates of those readings."""
     last_hours = readings.groupBy("respondent", day_of("period_utc").alias("day")).agg(
         F.max("period_utc").alias("period_utc")
     )
-    return days_in(due_readings(last_hours, cutoffs))
+    return days_in(after_cutoff(last_hours, cutoffs))
 
 
 def with_workload(cutoffs: DataFrame, all_hours: DataFrame) -> DataFrame:
     """The cutoffs with `n_hours_to_rebuild`, counted among the given distinct hours."""
     workload = (
         all_hours.join(cutoffs, "ba_code")
-        .where(is_due())
+        .where(_is_after_cutoff())
         .groupBy("ba_code")
         .agg(F.count("*").alias("n_hours_to_rebuild"))
     )

@@ -55,14 +55,14 @@ def quality_gate(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TI
 def declared_test_suite(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Build under all declared tests. Models downstream of an error are skipped, and so are their tests."""
     warehouse = empty_warehouse(spark)
-    build_under_test(warehouse, run_time, Dataset(spark, data_dir))
+    build_under_test(warehouse, models_of(spark, data_dir), run_time)
     return results_table(warehouse, "declared").read()
 
 
 def declared_test_audit(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Build every model in spite of errors and run all declared tests, to see the whole damage at once."""
     warehouse = empty_warehouse(spark)
-    build_under_test(warehouse, run_time, Dataset(spark, data_dir), keep_going=True)
+    build_under_test(warehouse, models_of(spark, data_dir), run_time, keep_going=True)
     return results_table(warehouse, "declared").read()
 
 
@@ -102,9 +102,9 @@ def unmapped_fuel_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def _kept_and_current(spark: SparkSession, data_dir: str, built_at: datetime) -> tuple[DataFrame, Tables]:
     """The stored fact after one incremental refresh, and the models over all readings."""
     data = Dataset(spark, data_dir)
-    warehouse = built(data.before(built_at), [FACT])
-    refresh_fact(warehouse, data)
-    return warehouse[FACT].read(), Tables(data)
+    warehouse, tables = built(data.before(built_at), [FACT]), Tables(data)
+    refresh_fact(warehouse, tables)
+    return warehouse[FACT].read(), tables
 
 
 def fact_reconciliation(spark: SparkSession, data_dir: str, built_at: datetime = LATEST_LOAD_START) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.balance import is_measurable, relative_demand_residual
@@ -63,7 +63,7 @@ def coverage_history(fact: DataFrame) -> DataFrame:
     """For every UTC date of the fact, how many authorities would have failed the coverage rule at its end.
 
     An authority that has gone dark has no rows to count. So each date counts the authorities that pass,
-    and subtracts them from a running total of those old enough to be judged.
+    and subtracts them from the number of those old enough to be judged.
     """
     daily = materialize(
         fact.groupBy("ba_code", day_of("period_utc").alias("day")).agg(
@@ -72,7 +72,7 @@ def coverage_history(fact: DataFrame) -> DataFrame:
         )
     )
     window_end = F.min("first_hour") + hours(COVERAGE_DAYS * HOURS_PER_DAY - 1)
-    debuts = daily.groupBy("ba_code").agg(day_of(window_end).alias("judged_from"))
+    debuts = daily.groupBy("ba_code").agg(F.min("day").alias("first_day"), day_of(window_end).alias("judged_from"))
     passes = {f"n_{use}_low": F.col(use) >= MIN_USABLE_HOURS for use in USABLE_HOURS}
     passes["n_failing"] = F.least(*USABLE_HOURS) >= MIN_USABLE_HOURS
     passing = (
@@ -84,15 +84,17 @@ def coverage_history(fact: DataFrame) -> DataFrame:
         .groupBy("utc_date")
         .agg(*(F.count_if(condition).alias(name) for name, condition in passes.items()))
     )
-    newly_judged = debuts.groupBy(F.col("judged_from").alias("utc_date")).agg(F.count("*").alias("n_new"))
-    calendar = daily.agg(F.sequence(F.min("day"), F.max("day")).alias("days")).selectExpr("explode(days) AS utc_date")
-    # This window has one row per date, however many authorities there are.
-    judged = F.sum("n_new").over(Window.orderBy("utc_date"))
+    judged = (
+        debuts.groupBy("first_day", "judged_from")
+        .agg(F.count("*").alias("cohort_size"))
+        .withColumn("last_day", daily.agg(F.max("day")).scalar())
+        .withColumn("utc_date", F.explode(F.sequence("first_day", "last_day")))
+        .groupBy("utc_date")
+        .agg(F.expr("sum(if(utc_date >= judged_from, cohort_size, 0)) AS n_authorities"))
+    )
     return (
-        calendar.join(newly_judged, "utc_date", "left")
-        .join(passing, "utc_date", "left")
+        judged.join(passing, "utc_date", "left")
         .fillna(0)
-        .withColumn("n_authorities", judged)
         .selectExpr("utc_date", "n_authorities", *(f"n_authorities - {name} AS {name}" for name in passes))
         .withColumn("failing_share", F.try_divide("n_failing", "n_authorities"))
     )

@@ -81,7 +81,8 @@ class Landing(Dataset):
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if name == "api_pages" and self._has("pages"):
             return _as_pages(reader.text(f"{self.root}/pages", wholetext=True, **_ANY_DEPTH))
-        return reader.schema(INPUT_SCHEMAS[name]).parquet(f"{self.root}/{name}.parquet")
+        # A stream takes a plain path for a folder. Written as a pattern, it may also be a single file.
+        return reader.schema(INPUT_SCHEMAS[name]).parquet(f"{self.root}/{name}[.]parquet")
 
     def _has(self, folder: str) -> bool:
         return Folder(self.spark, self.root).holds(folder)

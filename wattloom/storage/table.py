@@ -108,10 +108,14 @@ class Table:
         """
         stored = self._scan()
         if days is not None:
-            starts = {day.replace(day=1) for day in days} if self.span == "month" else days
+            starts = set(map(self._partition_start, days))
             stored = stored.where(falls_on(self.span, starts) & falls_on(self.layout.time_column, days))
         return stored.selectExpr(*self.schema.names)
 
+    def read_since(self, day: date) -> DataFrame:
+        """The partitions that can hold rows of this day or a later one."""
+        return self._scan().where(F.col(self.span) >= self._partition_start(day)).selectExpr(*self.schema.names)
+
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table by rows that can be computed again if the write stops."""
         self._finish_stopped_change()
@@ -155,6 +159,9 @@ class Table:
     def _no_rows(self) -> DataFrame:
         return self.spark.range(0).limit(0).select().to(self.schema)
 
+    def _partition_start(self, day: date) -> date:
+        return day.replace(day=1) if self.span == "month" else day
+
     def _with_partitions(self, rows: DataFrame) -> DataFrame:
         if not self.layout.time_column:
             return rows
