@@ -32,7 +32,7 @@ def load_fixtures(warehouse: Warehouse, landing: Dataset, run_time: datetime) ->
     run_together(
         warehouse.spark,
         lambda: raw.replace(readings.withColumns({"ingested_at": moment(run_time), "load_source": F.lit(FIXTURES)})),
-        lambda: warehouse["malformed_records"].replace(records.where("is_malformed").distinct()),
+        lambda: warehouse["malformed_records"].replace(records.where("is_malformed")),
         watermarks.clear,
         warehouse["load_notes"].clear,
     )

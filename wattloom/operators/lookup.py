@@ -1,4 +1,4 @@
-"""Joining to a lookup table with few keys."""
+"""Joining a large table to a tiny one."""
 
 from __future__ import annotations
 

@@ -12,6 +12,7 @@ from wattloom.functions.balance import demand_residual, exceeds_band, fuel_resid
 from wattloom.functions.clock import HOURS_PER_DAY, day_length, hours_between, moment
 from wattloom.functions.logic import differs, first_label, none_of
 from wattloom.models.hourly import with_local_time
+from wattloom.operators.lookup import broadcast_if_tiny
 from wattloom.settings import DEFAULTS, Settings
 from wattloom.vocabulary import DAY_KEY, FUEL_ROUTE, HOUR_KEY, METRIC_NAMES, PAIR, ROUTES
 
@@ -68,7 +69,7 @@ def negative_totals(fuel_flags: DataFrame) -> DataFrame:
 def unmapped_hours(fuel_readings: DataFrame, fuel_types: DataFrame) -> DataFrame:
     """Hours with fuel codes that the dimension lacks, and the generation under those codes."""
     return (
-        fuel_readings.join(fuel_types, F.expr("series_code = fuel_code"), "left_anti")
+        fuel_readings.join(broadcast_if_tiny(fuel_types), F.expr("series_code = fuel_code"), "left_anti")
         .groupBy(F.col("respondent").alias("ba_code"), "period_utc")
         .agg(F.count("*").alias("unmapped_fuel_reports"), F.sum("value").alias("unmapped_mwh"))
     )

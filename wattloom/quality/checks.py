@@ -1,8 +1,7 @@
 """Declared data tests.
 
-A suite maps table names to checks. It runs as one Spark job, in which all row checks of a table share
-one scan, and no failure stops another check. Every failing row is stored, as JSON so that rows of all
-tables fit in one place.
+A suite maps table names to checks. All row checks of a table share one scan, and no failure stops
+another check. Every failing row is stored, as JSON so that rows of all tables fit in one place.
 """
 
 from __future__ import annotations
@@ -20,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.clock import moment
+from wattloom.operators.lookup import broadcast_if_tiny
+from wattloom.storage.scratch import materialize
 from wattloom.storage.table import Layout, Table
 from wattloom.storage.warehouse import Warehouse, literal_rows
 
@@ -148,18 +149,23 @@ class Accepted(RowCheck):
 
 @dataclass(frozen=True)
 class Listed(RowCheck):
-    """One column's values occur in a column of a parent table."""
+    """One column's values occur in a column of a parent table.
+
+    Only distinct values meet the parent. The rows are then marked with the strays, which are normally so
+    few that no row has to move, however large the parent is.
+    """
 
     kind = "listed"
     parent: str
     parent_column: str
 
     def prepare(self, rows: DataFrame, tables: NamedTables) -> DataFrame:
-        known = tables[self.parent].select(F.col(self.parent_column).alias(f"_{self.label}")).distinct()
-        return rows.join(known, F.col(self.on) == F.col(f"_{self.label}"), "left")
+        known = tables[self.parent].select(F.col(self.parent_column).alias(self.on))
+        strays = materialize(rows.select(self.on).distinct().join(known, self.on, "left_anti"))
+        return rows.join(broadcast_if_tiny(strays.withColumn(f"_{self.label}", F.lit(True))), self.on, "left")
 
     def is_bad(self, value: Column) -> Column:
-        return value.isNotNull() & F.col(f"_{self.label}").isNull()
+        return F.col(f"_{self.label}")
 
 
 class Unique(ColumnCheck, TableCheck):

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wattloom import schemas
 from wattloom.functions.clock import falls_on, moment
 from wattloom.operators.latest import latest
+from wattloom.operators.lookup import broadcast_if_tiny
 from wattloom.storage.scratch import materialize
 from wattloom.vocabulary import FUEL_ROUTE, READING_KEY, REAL_SOURCES, REGION_ROUTE, ROUTES
 
@@ -76,7 +77,8 @@ class Dataset:
         A key with only real deliveries is real whichever of them wins, so just the others are settled.
         """
         log = self.history()
-        contested = materialize(log.where(~F.col("load_source").isin(*REAL_SOURCES)).select(READING_KEY).distinct())
+        not_real = log.where(~F.col("load_source").isin(*REAL_SOURCES))
+        contested = broadcast_if_tiny(materialize(not_real.select(READING_KEY).distinct()))
         settled = last_delivered(log.join(contested, READING_KEY, "left_semi"))
         return settled.select("load_source").union(log.join(contested, READING_KEY, "left_anti").select("load_source"))
 

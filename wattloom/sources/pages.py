@@ -57,15 +57,15 @@ def _with_response(pages: DataFrame) -> DataFrame:
 def parse_pages(pages: DataFrame, requests: DataFrame) -> DataFrame:
     """One typed row per record of the pages that answer the given requests, with the record's faults.
 
-    A page without records keeps one row whose `record_no` is null. A page that landed twice gives its
-    rows twice; the verdicts and merges that follow are indifferent to copies, which spares a shuffle.
+    A page without records keeps one row whose `record_no` is null. Copies of a page are dropped first.
+    That shuffle is cheap beside the parsing, which it spreads evenly however the pages were stored.
     """
     asked = requests.selectExpr(
         "request_id", "route_key", "respondent AS asked_respondent", "window_start", "window_end", "fetched_at"
     )
     page_columns = [*asked.columns, "page_id"]
     records = (
-        _with_response(pages.join(asked, "request_id"))
+        _with_response(pages.join(asked, "request_id").dropDuplicates(["page_id"]))
         .select(
             *page_columns,
             F.col("response").isNotNull().alias("is_readable"),
@@ -113,7 +113,7 @@ def _page_summaries(parsed: DataFrame) -> DataFrame:
     return parsed.groupBy("request_id", "page_id").agg(
         F.bool_and("is_readable").alias("is_readable"),
         F.max("declared_total").alias("declared_total"),
-        F.max("record_no").alias("n_records"),
+        F.count("record_no").alias("n_records"),
         *_any_fault(),
     )
 

@@ -12,7 +12,7 @@ from wattloom.storage.scratch import materialize
 def page_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every readable API page, typed. Unreadable values are null, unusable keys are marked."""
     data = Dataset(spark, data_dir)
-    parsed = pages.parse_pages(data["api_pages"].dropDuplicates(["page_id"]), data["api_requests"])
+    parsed = pages.parse_pages(data["api_pages"], data["api_requests"])
     return pages.records_of(parsed).select(pages.RECORD_COLUMNS)
 
 
