@@ -41,7 +41,7 @@ def test_the_fact_shuffles_each_raw_table_once_and_joins_them_in_place(spark, sa
 
 def test_reading_some_days_of_a_route_prunes_partitions(sample, warehouse):
     sample.healthy([at(0)])
-    plan = plan_of(restore(warehouse, sample.land()).current("fuel_mix", [at(0).date()]))
+    plan = plan_of(restore(warehouse, sample.land()).current("fuel_mix", days=[at(0).date()]))
     (pruning,) = re.findall(r"PartitionFilters: \[(.*?)\]", plan)
     assert "month = 2026-03-01" in pruning and "route_key = fuel_mix" in pruning
 

@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 
 from tests.helpers import Stopped, data_files, failing_writes, frame, rows
 from wattloom.outcome import StoreRefused
+from wattloom.session import run_together
 from wattloom.storage.scratch import materialize, shared_folder, short_lived
 from wattloom.storage.table import Layout, Table
 
@@ -55,10 +56,13 @@ def test_a_failure_while_staging_changes_nothing(table, batch):
 def test_a_stop_while_overwriting_is_finished_by_the_next_reader_and_only_once(table, batch):
     with failing_writes("things", wipe_february), pytest.raises(Stopped):
         table.upsert(batch(("a", FEBRUARY, 20)))
-    reopened = Table(table.spark, table.path, LAYOUT, table.span)
-    assert rows(reopened.read(), "value") == [1, 3, 20]
-    reopened.upsert(batch(("a", FEBRUARY, 21)))
-    assert rows(reopened.read(), "value") == [1, 3, 21]
+
+    def reopen_and_read():
+        return rows(Table(table.spark, table.path, LAYOUT, table.span).read(), "value")
+
+    assert run_together(table.spark, *[reopen_and_read] * 3) == [[1, 3, 20]] * 3
+    table.upsert(batch(("a", FEBRUARY, 21)))
+    assert reopen_and_read() == [1, 3, 21]
 
 
 def test_deleting_all_rows_of_a_partition_empties_it(table, batch):

@@ -86,7 +86,7 @@ def bulk_agreement(spark: SparkSession, data_dir: str, run_time: datetime = RUN_
     data = Dataset(spark, data_dir)
     pairs = listed_pairs(data["authorities"], data["ingest_watermarks"])
     candidates = fallback.offered(read_bulk(data, data["authorities"]).observations, pairs, run_time)
-    return fallback.agreement(raw.with_held(candidates, last_delivered(data.history())), pairs)
+    return fallback.agreement(fallback.beside_held(candidates, data), pairs)
 
 
 def fallback_summary(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -97,8 +97,7 @@ def fallback_summary(spark: SparkSession, data_dir: str, run_time: datetime = RU
 def bulk_hour_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the bulk files with the API at small shifts in time, to expose files whose clock is off."""
     data = Dataset(spark, data_dir)
-    observations = read_bulk(data, data["authorities"]).observations
-    return fallback.agreement_by_shift(observations, last_delivered(data.history()))
+    return fallback.agreement_by_shift(read_bulk(data, data["authorities"]).observations, data)
 
 
 def ingest_bulk_fallback(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:

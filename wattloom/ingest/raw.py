@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wattloom.functions.logic import first_label
 from wattloom.outcome import StoreRefused
 from wattloom.session import run_together
-from wattloom.sources.dataset import Dataset, last_delivered
+from wattloom.sources.dataset import Dataset
 from wattloom.storage.scratch import materialize
 from wattloom.storage.table import Table, days_in
 from wattloom.storage.warehouse import DIMENSIONS, Warehouse
@@ -29,7 +29,7 @@ def restore(warehouse: Warehouse, data: Dataset, along_with: Collection[str] = R
     if not warehouse["raw"].is_empty():
         raise StoreRefused(f"{warehouse.root} already holds readings")
     contents = {name: data[name] for name in DIMENSIONS if name in along_with}
-    contents["raw"] = last_delivered(data.history())
+    contents["raw"] = data.current()
     run_together(warehouse.spark, *(partial(warehouse[name].replace, rows) for name, rows in contents.items()))
     if "watermarks" in along_with:
         warehouse["watermarks"].replace(data["ingest_watermarks"])

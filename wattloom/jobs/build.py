@@ -98,7 +98,8 @@ def refresh_fact(warehouse: Warehouse, tables: Tables) -> DataFrame:
     days, window["due_sets"] = run_together(
         warehouse.spark, lambda: days_to_rebuild(source.history(REGION_ROUTE), cutoffs), lambda: tables["due_sets"]
     )
-    window.update({name: after_cutoff(source.current(route, days), cutoffs) for name, route in RAW_TABLES.items()})
+    for name, route in RAW_TABLES.items():
+        window[name] = after_cutoff(source.current(route, days=days), cutoffs)
     rebuilt = materialize(window[FACT])
     fact.upsert(rebuilt)
     return rebuilt

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattloom.functions.clock import month_of
+from wattloom.functions.clock import day_of, month_of
 from wattloom.functions.groupset import GROUP_BITS, VRE_BITS, each_group, overlaps, set_of, without
 from wattloom.operators.lookup import broadcast_if_tiny
 from wattloom.vocabulary import FUEL_GROUPS, HOUR_KEY, VRE_GROUPS
@@ -23,23 +23,33 @@ MATERIAL_HOURS = 100
 MONTH_KEY = ["ba_code", "utc_month"]
 
 
+def _with_group_bit(readings: DataFrame, fuel_types: DataFrame) -> DataFrame:
+    groups = fuel_types.select(F.col("fuel_code").alias("series_code"), set_of("fuel_group").alias("group_bit"))
+    return readings.join(broadcast_if_tiny(groups), "series_code", "left").withColumnRenamed("respondent", "ba_code")
+
+
 def reported_groups(readings: DataFrame, fuel_types: DataFrame) -> DataFrame:
     """For each authority and hour with a fuel reading, the set of groups `reported`, null values included."""
-    groups = fuel_types.select(F.col("fuel_code").alias("series_code"), set_of("fuel_group").alias("group_bit"))
-    # Later joins imply this filter for only some readers of the result. Stating it lets all share one scan.
-    return (
-        readings.where("respondent IS NOT NULL")
-        .join(broadcast_if_tiny(groups), "series_code", "left")
-        .groupBy(F.col("respondent").alias("ba_code"), "period_utc")
-        .agg(F.bit_or("group_bit").alias("reported"))
-    )
+    return _with_group_bit(readings, fuel_types).groupBy(*HOUR_KEY).agg(F.bit_or("group_bit").alias("reported"))
+
 
+def monthly_hours(readings: DataFrame, fuel_types: DataFrame) -> DataFrame:
+    """For each authority and UTC month, `group_hours`: the distinct hours reported of each of `FUEL_GROUPS`.
 
-def monthly_hours(reported: DataFrame) -> DataFrame:
-    """For each authority and UTC month, `group_hours`: the hours reported of each of `FUEL_GROUPS`."""
-    counts = ", ".join(f"count_if(reported & {bit} != 0)" for bit in GROUP_BITS.values())
-    return reported.groupBy("ba_code", month_of("period_utc").alias("utc_month")).agg(
-        F.expr(f"array({counts}) AS group_hours")
+    This reads all history even in an incremental build. The hours of a day are gathered as bits, so the
+    shuffle moves one row per authority and day.
+    """
+    hour_bits = (f"bit_or(if(group_bit = {bit}, hour_bit, 0)) AS {group}" for group, bit in GROUP_BITS.items())
+    hour_counts = ", ".join(f"sum(bit_count({group}))" for group in FUEL_GROUPS)
+    # Later joins imply the filter for only some readers of the result. Stating it lets all share one scan.
+    return (
+        _with_group_bit(readings, fuel_types)
+        .where("ba_code IS NOT NULL")
+        .withColumn("hour_bit", F.expr("shiftleft(1, hour(period_utc))"))
+        .groupBy("ba_code", day_of("period_utc").alias("day"))
+        .agg(*map(F.expr, hour_bits))
+        .groupBy("ba_code", month_of("day").alias("utc_month"))
+        .agg(F.expr(f"array({hour_counts}) AS group_hours"))
     )
 
 

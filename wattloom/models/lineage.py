@@ -23,11 +23,11 @@ class Source(Protocol):
     def dimension(self, name: str) -> DataFrame:
         """One of the three dimensions."""
 
-    def current(self, route: str, days: Collection[date] | None = None) -> DataFrame:
-        """A route's current readings, each key once; with `days`, only those of these UTC dates."""
+    def current(self, *routes: str, days: Collection[date] | None = None) -> DataFrame:
+        """The current readings of the given routes or both; with `days`, only those of these UTC dates."""
 
     def history(self, *routes: str) -> DataFrame:
-        """The current readings of the given routes or both, perhaps among replaced ones, which is cheaper."""
+        """The same readings, but perhaps among replaced ones, which is cheaper where only keys matter."""
 
     def origins(self) -> DataFrame:
         """Rows whose `load_source` shows whether the current readings are real, test data or neither."""
@@ -45,7 +45,7 @@ MODELS = {
     "region_flags": Model(flags.region_flags, ("raw_region",)),
     "fuel_flags": Model(flags.fuel_flags, ("raw_fuel",)),
     "reported_groups": Model(expectations.reported_groups, ("fuel_history", "fuel_types")),
-    "monthly_hours": Model(expectations.monthly_hours, ("reported_groups",)),
+    "monthly_hours": Model(expectations.monthly_hours, ("fuel_history", "fuel_types")),
     "expected_sets": Model(expectations.expected_sets, ("monthly_hours", "authorities", "fuel_retirements")),
     # Knowing this table's size in advance, Spark can broadcast it and leave the fuel hours where they are.
     "due_sets": Model(expectations.due_sets, ("expected_sets",), is_materialized=True),

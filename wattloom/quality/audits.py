@@ -14,6 +14,7 @@ from wattloom.functions.logic import differs, first_label, none_of
 from wattloom.models.hourly import with_local_time
 from wattloom.operators.lookup import broadcast_if_tiny
 from wattloom.settings import DEFAULTS, Settings
+from wattloom.sources.dataset import last_delivered
 from wattloom.vocabulary import DAY_KEY, FUEL_ROUTE, HOUR_KEY, METRIC_NAMES, PAIR, ROUTES
 
 # An authority is covered if it reported lately and enough of the last hours are usable in every way.
@@ -66,10 +67,11 @@ def negative_totals(fuel_flags: DataFrame) -> DataFrame:
     return totals.where("total_fuel_mwh < 0")
 
 
-def unmapped_hours(fuel_readings: DataFrame, fuel_types: DataFrame) -> DataFrame:
-    """Hours with fuel codes that the dimension lacks, and the generation under those codes."""
+def unmapped_hours(fuel_log: DataFrame, fuel_types: DataFrame) -> DataFrame:
+    """Hours of a load log with fuel codes that the dimension lacks, and the generation now under those codes."""
+    unknown = fuel_log.join(broadcast_if_tiny(fuel_types), F.expr("series_code = fuel_code"), "left_anti")
     return (
-        fuel_readings.join(broadcast_if_tiny(fuel_types), F.expr("series_code = fuel_code"), "left_anti")
+        last_delivered(unknown)
         .groupBy(F.col("respondent").alias("ba_code"), "period_utc")
         .agg(F.count("*").alias("unmapped_fuel_reports"), F.sum("value").alias("unmapped_mwh"))
     )

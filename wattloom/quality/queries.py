@@ -17,7 +17,7 @@ from wattloom.quality.checks import has_error, results_table, run_suite
 from wattloom.sandbox import built, empty_warehouse, models_of
 from wattloom.sources.dataset import LOAD_LOGS, Dataset
 from wattloom.timetable import LATEST_LOAD_START, RUN_TIME
-from wattloom.vocabulary import READING_KEY, REGION_ROUTE
+from wattloom.vocabulary import FUEL_ROUTE, READING_KEY, REGION_ROUTE
 
 
 def load_log_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +95,8 @@ def fuel_identity_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmapped_fuel_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours in which generation was counted as "other" because its fuel code is unknown."""
-    tables = models_of(spark, data_dir)
-    return audits.unmapped_hours(tables["raw_fuel"], tables["fuel_types"])
+    data = Dataset(spark, data_dir)
+    return audits.unmapped_hours(data.history(FUEL_ROUTE), data["fuel_types"])
 
 
 def _kept_and_current(spark: SparkSession, data_dir: str, built_at: datetime) -> tuple[DataFrame, Tables]:

@@ -46,6 +46,9 @@ TOLERATED_GAP_DIVISOR = 3
 KNOWN_CLOCK_CHANGES = {"2025-11-02": 25, "2026-03-08": 23}
 US_SUMMER_TIME_ZONES = ("America/New_York", "America/Chicago", "America/Denver", "America/Los_Angeles")
 
+# All that the gate needs of the fuel roll-up.
+GATE_FUEL_COLUMNS = (*HOUR_KEY, "unmapped_fuel_reports", "has_fuel_group_absent", "has_vre_absent")
+
 UNFLAGGED = "has_negative_anomaly IS NOT TRUE"
 
 
@@ -166,7 +169,7 @@ def gate_suite(run_time: datetime, n_authorities: int, settings: Settings = DEFA
     advisories = {
         "demand_identity_breaches": lambda fact, _: audits.demand_breaches(fact, settings),
         "fuel_identity_breaches": lambda fact, _: audits.fuel_breaches(fact, settings),
-        "unmapped_fuel_hours": lambda _, tables: audits.unmapped_hours(tables["raw_fuel"], tables["fuel_types"]),
+        "unmapped_fuel_hours": lambda _, tables: tables["fuel_hourly"].where("unmapped_fuel_reports > 0"),
         "fact_fuel_staleness": lambda fact, tables: audits.stale_fuel_hours(fact, tables["fuel_hourly"]),
     }
     musts = {

@@ -72,8 +72,7 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def lapsed_fuel_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fuel groups that are still expected but have stopped arriving: chase the feed or declare a retirement."""
     tables = models_of(spark, data_dir)
-    tables["reported_groups"] = materialize(tables["reported_groups"])
-    return feeds.lapsed_groups(tables["reported_groups"], tables["expected_sets"])
+    return feeds.lapsed_groups(materialize(tables["reported_groups"]), tables["expected_sets"])
 
 
 def approx_redelivery_ratio(spark: SparkSession, data_dir: str) -> DataFrame:

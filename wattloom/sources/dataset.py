@@ -66,9 +66,9 @@ class Dataset:
         rows = combined_log({route: self[LOAD_LOGS[route].table] for route in routes or ROUTES})
         return rows.where(F.col("ingested_at") < moment(self.logged_before)) if self.logged_before else rows
 
-    def current(self, route: str, days: Collection[date] | None = None) -> DataFrame:
-        """The last delivery of each key of one route, or of its keys on the given days."""
-        log = self.history(route)
+    def current(self, *routes: str, days: Collection[date] | None = None) -> DataFrame:
+        """The last delivery of each key of the given routes or both, or of their keys on the given days."""
+        log = self.history(*routes)
         return last_delivered(log if days is None else log.where(falls_on("period_utc", days)))
 
     def origins(self) -> DataFrame:

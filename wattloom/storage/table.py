@@ -16,6 +16,7 @@ from calendar import monthrange
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,9 @@ APPLIED = "APPLIED"
 # Partitions whose folder is named just as their values are written.
 PLAIN_PARTITION = re.compile(r"\w+=[\w-]+(/\w+=[\w-]+)*")
 
+# Steps of one job may open a table side by side, but only one of them may copy a ready stage in.
+_COPY_LOCKS: dict[str, Lock] = {}
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -84,6 +88,7 @@ class Table:
         self._partition_by = [*layout.partition_by, *(field.name for field in self._time_fields)]
         # Merges sort by the key, which is fastest when its first column tells most rows apart.
         self._merge_key = sorted(layout.key, key=lambda name: name != layout.time_column)
+        self._copying = _COPY_LOCKS.setdefault(self.path, Lock())
         self._folder = Folder(spark, self.path)
         parent, _, name = self.path.rpartition("/")
         self._staging = Folder(spark, f"{parent}/_staging/{name}")
@@ -222,11 +227,12 @@ class Table:
         self._conform(revise(self._conform(held))).write.parquet(f"{stage.path}/{STAGED_ROWS}")
         if may_empty and partitions:
             stage.write_text(EMPTIED_PARTITIONS, "\n".join(partitions - self._partitions_of(self._staged_rows(stage))))
-        stage.write_text(READY)
-        self._apply(stage)
-        # The mark goes first, so that a half-removed stage can never pass for a ready one.
-        stage.remove(READY)
-        stage.remove()
+        with self._copying:
+            stage.write_text(READY)
+            self._apply(stage)
+            # The mark goes first, so that a half-removed stage can never pass for a ready one.
+            stage.remove(READY)
+            stage.remove()
 
     def _staged_rows(self, stage: Folder) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{stage.path}/{STAGED_ROWS}")
@@ -239,8 +245,9 @@ class Table:
                 self._no_rows().drop(*self._partition_by).write.parquet(f"{self.path}/{partition}", mode="overwrite")
 
     def _finish_stopped_change(self) -> None:
-        for stage in self._staging.subfolders():
-            if stage.holds(READY) and not stage.holds(APPLIED):
-                log.warning("finishing the interrupted change staged in %s", stage.path)
-                self._apply(stage)
-                stage.write_text(APPLIED)
+        with self._copying:
+            for stage in self._staging.subfolders():
+                if stage.holds(READY) and not stage.holds(APPLIED):
+                    log.warning("finishing the interrupted change staged in %s", stage.path)
+                    self._apply(stage)
+                    stage.write_text(APPLIED)

@@ -84,13 +84,13 @@ class Warehouse:
         """A stored dimension."""
         return self[name].read()
 
-    def current(self, route: str, days: Collection[date] | None = None) -> DataFrame:
-        """The raw table of one route, or its rows of the given days."""
-        return self["raw"].read(days).where(F.col("route_key") == route)
+    def current(self, *routes: str, days: Collection[date] | None = None) -> DataFrame:
+        """The raw tables of the given routes or both, or their rows of the given days."""
+        return self["raw"].read(days).where(F.col("route_key").isin(*routes or ROUTES))
 
     def history(self, *routes: str) -> DataFrame:
-        """The raw tables of the given routes, or of both."""
-        return self["raw"].read().where(F.col("route_key").isin(*routes or ROUTES))
+        """The current readings, since a warehouse keeps no others."""
+        return self.current(*routes)
 
     def origins(self) -> DataFrame:
         """The `load_source` of every stored reading."""
