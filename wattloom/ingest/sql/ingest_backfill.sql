@@ -8,7 +8,8 @@ WITH windows AS (
 statuses AS (
     SELECT *, coalesce(
         own_status,
-        if(bool_or(own_status = 'refused') OVER (PARTITION BY route_key, respondent ORDER BY window_start), 'blocked', 'loaded')
+        if(bool_or(own_status = 'refused') OVER (PARTITION BY route_key, respondent ORDER BY window_start),
+           'blocked', 'loaded')
     ) AS status
     FROM windows
 ),

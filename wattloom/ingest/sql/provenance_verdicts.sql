@@ -6,8 +6,8 @@ WITH sources AS (
     UNION ALL SELECT NULL, NULL, unnest([true, false])
 ),
 verdicts AS (
-    SELECT if(grouping(respondent) = 1, 'store', 'respondent') AS scope, coalesce(respondent, '*') AS member, is_current,
-           count(load_source) AS n_rows, count(*) FILTER (load_source = 'bulk') AS n_provisional,
+    SELECT if(grouping(respondent) = 1, 'store', 'respondent') AS scope, coalesce(respondent, '*') AS member,
+           is_current, count(load_source) AS n_rows, count(*) FILTER (load_source = 'bulk') AS n_provisional,
            CASE WHEN count(load_source) = 0 THEN 'empty'
                 WHEN bool_or(load_source NOT IN ('api', 'bulk', 'fixtures')) THEN 'unknown'
                 WHEN bool_and(load_source IN ('api', 'bulk')) THEN 'real'

@@ -1,6 +1,8 @@
 -- What an incremental publication does with each local date of the fact.
 -- uses: judged_hours current_readings
-WITH loads AS (SELECT respondent AS ba_code, period_utc, max(ingested_at) AS loaded_at FROM current_readings GROUP BY ALL),
+WITH loads AS (
+    SELECT respondent AS ba_code, period_utc, max(ingested_at) AS loaded_at FROM current_readings GROUP BY ALL
+),
 reasons AS (
     SELECT local_date,
            CASE WHEN local_date + 4 >= max(local_date) OVER () THEN 'recent'

@@ -25,6 +25,7 @@ PLAUSIBLE_SHAPE = (0.5, 1.5)
 # K-means can settle in a poor optimum, so it starts once from each seed and the tightest result is kept.
 SEEDS = (1, 2, 3)
 MAX_ITERATIONS = 100
+MIN_TASKS = 8
 DAYS_PER_TASK = 250_000
 
 
@@ -45,7 +46,7 @@ def day_shapes(demand: DataFrame) -> DataFrame:
 
 def _fit(shapes: DataFrame, n_days: int) -> KMeansModel:
     # The random start depends on how rows are laid out, so the layout is fixed by their keys alone.
-    laid_out = shapes.repartition(n_days // DAYS_PER_TASK + 1, *DAY_KEY).sortWithinPartitions(*DAY_KEY)
+    laid_out = shapes.repartition(MIN_TASKS + n_days // DAYS_PER_TASK, *DAY_KEY).sortWithinPartitions(*DAY_KEY)
     trainers = (
         KMeans(k=N_CLUSTERS, initSteps=N_CLUSTERS, seed=seed, maxIter=MAX_ITERATIONS, predictionCol="cluster_id")
         for seed in SEEDS

@@ -1,7 +1,7 @@
 -- uses: judged_hours
 SELECT ba_code, local_date, count(*) AS hours_present,
-       ((epoch((local_date + 1)::TIMESTAMP AT TIME ZONE time_zone) - epoch(local_date::TIMESTAMP AT TIME ZONE time_zone))
-           / 3600)::BIGINT AS hours_expected,
+       ((epoch((local_date + 1)::TIMESTAMP AT TIME ZONE time_zone)
+         - epoch(local_date::TIMESTAMP AT TIME ZONE time_zone)) / 3600)::BIGINT AS hours_expected,
        count(*) FILTER (is_clean) AS hours_valid,
        count(*) FILTER (NOT is_clean) AS n_anomalous_hours,
        count(*) FILTER (is_clean AND is_net_load_valid) AS hours_net_load_valid,

@@ -1,6 +1,7 @@
 -- uses: judged_hours daily_completeness
 WITH days AS (
-    SELECT ba_code, local_date, sum(COLUMNS('^(demand|solar|wind|storage|renewable|carbon_free|total_fuel)_mwh$')) AS "\1",
+    SELECT ba_code, local_date,
+           sum(COLUMNS('^(demand|solar|wind|storage|renewable|carbon_free|total_fuel)_mwh$')) AS "\1",
            min({negated: -demand_mwh, period: period_utc, hour: local_hour}) AS peak,
            min({amount: net_load_mwh, period: period_utc, hour: local_hour}) FILTER (is_net_load_valid) AS trough
     FROM judged_hours WHERE is_clean

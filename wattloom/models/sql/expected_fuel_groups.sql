@@ -5,10 +5,14 @@ WITH reasons AS (
     WHERE earlier.is_material AND earlier.utc_month <= active.utc_month
     UNION ALL
     SELECT ba_code, unnest((SELECT list(DISTINCT utc_month) FROM fuel_group_presence)), fuel_group, 'declared'
-    FROM (SELECT ba_code, unnest([if(expects_solar, 'solar', NULL), if(expects_wind, 'wind', NULL)]) AS fuel_group FROM authorities)
+    FROM (
+        SELECT ba_code, unnest([if(expects_solar, 'solar', NULL), if(expects_wind, 'wind', NULL)]) AS fuel_group
+        FROM authorities
+    )
     WHERE fuel_group IS NOT NULL
 )
-SELECT ba_code, utc_month, fuel_group, bool_or(reason = 'learned') AS is_learned, bool_or(reason = 'declared') AS is_declared
+SELECT ba_code, utc_month, fuel_group,
+       bool_or(reason = 'learned') AS is_learned, bool_or(reason = 'declared') AS is_declared
 FROM reasons e
 WHERE NOT EXISTS (
     SELECT 1 FROM fuel_retirements r

@@ -13,7 +13,8 @@ amounts AS (
     GROUP BY ba_code, period_utc
 ),
 findings AS (
-    SELECT ba_code, period_utc, count(fuel_code) AS n_fuel_reports, count(*) - count(fuel_group) AS unmapped_fuel_reports,
+    SELECT ba_code, period_utc, count(fuel_code) AS n_fuel_reports,
+           count(*) - count(fuel_group) AS unmapped_fuel_reports,
            max(is_negative_anomaly) AS has_fuel_negative_anomaly,
            max(is_missing_value) AS has_fuel_missing_value,
            max(is_extreme_outlier) AS has_fuel_extreme_outlier,

@@ -1,7 +1,8 @@
 -- The hourly fact with some working columns.
 -- uses: demand_hours fuel_hourly
 WITH joined AS (
-    SELECT d.*, f.* EXCLUDE (ba_code, period_utc) FROM demand_hours d LEFT JOIN fuel_hourly f USING (ba_code, period_utc)
+    SELECT d.*, f.* EXCLUDE (ba_code, period_utc)
+    FROM demand_hours d LEFT JOIN fuel_hourly f USING (ba_code, period_utc)
 ),
 flagged AS (
     SELECT COLUMNS(lambda name: name NOT LIKE 'has_%'), COLUMNS('^has_.*') IS TRUE AS "\0",

@@ -5,7 +5,8 @@ FROM (VALUES
      (SELECT count(*) FROM (SELECT 1 FROM region_flags GROUP BY ba_code, period_utc, metric_code HAVING count(*) > 1))
      + (SELECT count(*) FROM (SELECT 1 FROM fuel_flags GROUP BY ba_code, period_utc, fuel_code HAVING count(*) > 1))),
     ('metric_code_accepted', 'error', (SELECT count(*) FROM region_flags WHERE metric_code NOT IN ('D', 'NG', 'TI'))),
-    ('demand_non_negative', 'error', (SELECT count(*) FROM region_hourly WHERE demand_mwh < 0 AND NOT has_negative_anomaly)),
+    ('demand_non_negative', 'error',
+     (SELECT count(*) FROM region_hourly WHERE demand_mwh < 0 AND NOT has_negative_anomaly)),
     ('region_authority_listed', 'warn', (SELECT count(*) FROM region_flags ANTI JOIN authorities USING (ba_code))),
     ('fuel_authority_listed', 'warn', (SELECT count(*) FROM fuel_flags ANTI JOIN authorities USING (ba_code))),
     ('fuel_code_listed', 'warn', (SELECT count(*) FROM fuel_flags ANTI JOIN fuel_types USING (fuel_code))),

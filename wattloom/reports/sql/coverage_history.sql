@@ -7,7 +7,8 @@ judged AS (
     SELECT utc_date, a.ba_code, count(*) FILTER (is_fuel_reported) < 20 AS fuel_low,
            count(*) FILTER (is_net_load_valid) < 20 AS net_load_low, count(*) FILTER (is_fuel_mix_valid) < 20 AS mix_low
     FROM dates
-    JOIN (SELECT ba_code, min(period_utc) AS oldest FROM hourly_fact GROUP BY ALL) a ON oldest <= (utc_date - 2)::TIMESTAMP
+    JOIN (SELECT ba_code, min(period_utc) AS oldest FROM hourly_fact GROUP BY ALL) a
+        ON oldest <= (utc_date - 2)::TIMESTAMP
     LEFT JOIN hourly_fact f ON f.ba_code = a.ba_code AND f.period_utc::DATE BETWEEN utc_date - 2 AND utc_date
     GROUP BY ALL
 )

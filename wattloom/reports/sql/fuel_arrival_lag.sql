@@ -1,5 +1,6 @@
 WITH lags AS (
-    SELECT respondent, demand_at, fuel_at, floor((epoch_us(fuel_at) - epoch_us(demand_at)) / 60000000)::BIGINT AS minutes
+    SELECT respondent, demand_at, fuel_at,
+           floor((epoch_us(fuel_at) - epoch_us(demand_at)) / 60000000)::BIGINT AS minutes
     FROM (SELECT respondent, period_utc, min(ingested_at) AS demand_at FROM region_readings GROUP BY ALL)
     FULL JOIN (SELECT respondent, period_utc, min(ingested_at) AS fuel_at FROM fuel_readings GROUP BY ALL)
         USING (respondent, period_utc)
