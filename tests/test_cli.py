@@ -2,7 +2,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.helpers import rows
+from tests.helpers import data_files, rows
 from tests.sample import at, hours_from, page, record
 from wattloom.cli import main
 from wattloom.ingest.raw import restore
@@ -51,6 +51,22 @@ def test_from_logs_through_a_repair_to_reports_and_publication(spark, sample, wa
     assert [folder.name for folder in Path(serving.root).glob("[!_]*")] == ["daily_mart"]
 
 
+def test_a_warehouse_partitioned_by_day_goes_through_a_night_and_learns(sample, warehouse, serving, run, tmp_path):
+    settings = tmp_path / "settings.toml"
+    settings.write_text('partition_span = "day"')
+    by_day = ("--settings", str(settings))
+    sample.authority()
+    sample.healthy(hours_from(at(-24), 48))
+    sample.request(at(0), at(23), page(record(at(3), 148)))
+    assert run("restore", *by_day, landed=True) == run("build", *by_day) == Outcome.DONE
+    first_day = data_files(f"{warehouse.root}/raw/route_key=region_data/day=2026-03-01")
+
+    assert run("nightly", *by_day, "--to", serving.root, landed=True) == Outcome.DONE
+    assert rows(serving["daily_mart"].read(), "peak_demand_mwh") == [100, 148]
+    assert first_day and first_day <= data_files(warehouse.root)
+    assert run("learn", *by_day) == Outcome.DONE
+
+
 def test_a_named_query_is_written_whole(spark, sample, tmp_path):
     sample.demand(at(0), 1)
     out = str(tmp_path / "out")

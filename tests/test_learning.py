@@ -69,10 +69,11 @@ def test_days_cluster_by_rhythm_whatever_the_layout_of_the_rows(demand, warehous
     assert [row[:3] for row in again] == [row[:3] for row in clusters]
 
 
-@pytest.mark.parametrize("n_days", [0, 1])
-def test_too_few_days_give_fewer_clusters(demand, warehouse, n_days):
-    few = demand.where((F.col("ba_code") == "noon") & (F.col("period_utc") < moment(at(24 * n_days))))
-    assert rows(jobs.learn_day_shapes(warehouse, few), "cluster_id", "distance") == [(0, 0)] * n_days
+@pytest.mark.parametrize("n_days", range(5))
+def test_a_few_days_each_get_a_cluster_of_their_own(demand, warehouse, n_days):
+    few = demand.where(F.col("ba_code").isin(list(PEAK_HOURS)[:n_days]) & (F.col("period_utc") < moment(at(24))))
+    found = rows(jobs.learn_day_shapes(warehouse, few), "cluster_id", "distance")
+    assert found == [(cluster, 0) for cluster in range(n_days)]
 
 
 def test_the_forecast_beats_yesterday_without_seeing_the_last_day(demand, warehouse):

@@ -28,6 +28,7 @@ from wattloom.quality.checks import (
 )
 from wattloom.session import run_together
 from wattloom.storage.scratch import materialize
+from wattloom.storage.table import days_in
 from wattloom.storage.warehouse import DIMENSIONS, Warehouse, literal_rows
 from wattloom.vocabulary import REGION_ROUTE
 
@@ -93,13 +94,16 @@ def refresh_fact(warehouse: Warehouse, tables: Tables) -> DataFrame:
     fact, source = warehouse[FACT], tables.source
     if not fact.is_complete():
         return store_models(warehouse, tables, [FACT])[FACT]
-    cutoffs = materialize(reprocess_cutoffs(fact.read(), tables["authorities"], warehouse.settings))
+    cutoffs = reprocess_cutoffs(fact.read(), tables["authorities"], warehouse.settings)
     window = Tables(source)
-    days, window["due_sets"] = run_together(
-        warehouse.spark, lambda: days_to_rebuild(source.history(REGION_ROUTE), cutoffs), lambda: tables["due_sets"]
+    open_days, window["due_sets"] = run_together(
+        warehouse.spark,
+        lambda: materialize(days_to_rebuild(source.history(REGION_ROUTE), cutoffs)),
+        lambda: tables["due_sets"],
     )
+    dates = days_in(open_days, "utc_date")
     for name, route in RAW_TABLES.items():
-        window[name] = after_cutoff(source.current(route, days=days), cutoffs)
+        window[name] = after_cutoff(source.current(route, days=dates), open_days)
     rebuilt = materialize(window[FACT])
     fact.upsert(rebuilt)
     return rebuilt

@@ -44,11 +44,11 @@ def day_shapes(demand: DataFrame) -> DataFrame:
     )
 
 
-def _fit(shapes: DataFrame, n_days: int) -> KMeansModel:
+def _fit(shapes: DataFrame, n_days: int, k: int) -> KMeansModel:
     # The random start depends on how rows are laid out, so the layout is fixed by their keys alone.
     laid_out = shapes.repartition(MIN_TASKS + n_days // DAYS_PER_TASK, *DAY_KEY).sortWithinPartitions(*DAY_KEY)
     trainers = (
-        KMeans(k=N_CLUSTERS, initSteps=N_CLUSTERS, seed=seed, maxIter=MAX_ITERATIONS, predictionCol="cluster_id")
+        KMeans(k=k, initSteps=N_CLUSTERS, seed=seed, maxIter=MAX_ITERATIONS, predictionCol="cluster_id")
         for seed in SEEDS
     )
     models = run_together(shapes.sparkSession, *(partial(trainer.fit, laid_out) for trainer in trainers))
@@ -59,8 +59,12 @@ def _fit(shapes: DataFrame, n_days: int) -> KMeansModel:
 def cluster_days(shapes: DataFrame, mean_shapes: Table) -> DataFrame:
     """Cluster day shapes, store each cluster's mean, and give every day its cluster and `distance` to that mean."""
     shapes = materialize(shapes).withColumn("features", array_to_vector(F.col("shape")))
-    n_days, is_varied = shapes.selectExpr("count(*)", "min(shape) != max(shape)").first()
-    clustered = _fit(shapes, n_days).transform(shapes) if is_varied else shapes.withColumn("cluster_id", F.lit(0))
+    # K-means needs at least two clusters and a distinct shape for each.
+    n_days, n_shapes = shapes.selectExpr("count(*)", "count(DISTINCT xxhash64(shape))").first()
+    if n_shapes > 1:
+        clustered = _fit(shapes, n_days, min(N_CLUSTERS, n_shapes)).transform(shapes)
+    else:
+        clustered = shapes.withColumn("cluster_id", F.lit(0))
     means = ", ".join(f"avg(shape[{hour}])" for hour in range(HOURS_PER_DAY))
     mean_shapes.replace(
         clustered.groupBy("cluster_id").agg(F.count("*").alias("n_days"), F.expr(f"array({means}) AS mean_shape"))

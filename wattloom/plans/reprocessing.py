@@ -6,14 +6,11 @@ everything that a lagging one delivers when it catches up.
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.clock import HOURS_PER_DAY, day_of, hours
 from wattloom.settings import DEFAULTS, Settings
-from wattloom.storage.table import days_in
 
 
 def reprocess_cutoffs(held_hours: DataFrame, authorities: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -41,17 +38,18 @@ def _is_after_cutoff() -> Column:
     return F.expr("reprocess_from IS NULL OR period_utc > reprocess_from")
 
 
-def after_cutoff(readings: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    """The readings of the hours that will be rebuilt."""
-    return readings.join(cutoffs, F.expr("respondent = ba_code") & _is_after_cutoff(), "left_semi")
+def days_to_rebuild(region_readings: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """Each authority's cutoff once for every `utc_date` on which it has a later hour."""
+    last_hours = region_readings.groupBy(
+        F.col("respondent").alias("ba_code"), day_of("period_utc").alias("utc_date")
+    ).agg(F.max("period_utc").alias("period_utc"))
+    return last_hours.join(cutoffs, "ba_code").where(_is_after_cutoff()).select("ba_code", "utc_date", "reprocess_from")
 
 
-def days_to_rebuild(readings: DataFrame, cutoffs: DataFrame) -> list[date]:
-    """The UTC dates of those readings."""
-    last_hours = readings.groupBy("respondent", day_of("period_utc").alias("day")).agg(
-        F.max("period_utc").alias("period_utc")
-    )
-    return days_in(after_cutoff(last_hours, cutoffs))
+def after_cutoff(readings: DataFrame, days: DataFrame) -> DataFrame:
+    """The readings to rebuild from. They meet their cutoff day by day, which spreads a large authority."""
+    same_day = F.expr("respondent = ba_code AND date(period_utc) = utc_date")
+    return readings.join(days, same_day & _is_after_cutoff(), "left_semi")
 
 
 def with_workload(cutoffs: DataFrame, all_hours: DataFrame) -> DataFrame:
