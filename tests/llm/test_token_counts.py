@@ -36,13 +36,13 @@ def unigram_model(vocabulary: Vocabulary) -> Unigram:
     st.lists(st.text("abc é▁", max_size=20), min_size=1),
 )
 def test_ties_and_unknown_characters_go_as_in_the_tokenizer(scores, byte_fallback, texts):
-    vocabulary = Vocabulary(scores, byte_fallback)
+    vocabulary = Vocabulary(scores if byte_fallback else {"▁": -2.0, **scores}, byte_fallback)
     expected = [len(unigram_model(vocabulary).tokenize(text.replace(" ", "▁"))) for text in texts]
     assert TokenCounter(vocabulary)(pa.array(texts)).to_pylist() == expected
 
 
 def test_of_equal_paths_the_longer_last_piece_wins_even_if_it_takes_more_pieces():
-    scores = {"a": -1.0, "b": -1.0, "cd": -1.0, "abc": -2.0, "d": -1.0}
+    scores = {"▁": -1.0, "a": -1.0, "b": -1.0, "cd": -1.0, "abc": -2.0, "d": -1.0}
     assert TokenCounter(Vocabulary(scores)).count_word("abcd") == 3
 
 
@@ -63,6 +63,7 @@ def test_an_empty_table_gives_no_counts(spark, vocabulary):
     assert count_tokens(documents(spark, []), vocabulary).isEmpty()
 
 
-def test_pieces_that_span_words_are_refused():
+@pytest.mark.parametrize("scores", [{"▁": -1.0, "a▁b": -1.0}, {"a": -1.0}])
+def test_vocabularies_whose_tokens_could_span_words_are_refused(scores):
     with pytest.raises(ValueError):
-        Vocabulary({"a▁b": -1.0})
+        Vocabulary(scores)

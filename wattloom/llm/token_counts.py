@@ -31,7 +31,8 @@ class Vocabulary:
 
     Attributes:
         scores: the score of each piece. A space is written as `WORD_START` and may only lead a piece.
-        byte_fallback: whether an unknown character takes a token per byte. Otherwise a run of them takes one.
+        byte_fallback: whether an unknown character takes a token per byte. Otherwise a run of them takes one,
+            and the space must be a piece, so that such a run ends with its word.
         model: the SentencePiece model whose normalisation comes first. Without one, texts are taken as they are.
     """
 
@@ -42,6 +43,8 @@ class Vocabulary:
     def __post_init__(self) -> None:
         if spanning := [piece for piece in self.scores if re.search(f"[^{WORD_START}]{WORD_START}", piece)]:
             raise ValueError(f"pieces may not span words, as {spanning[0]!r} does")
+        if not self.byte_fallback and WORD_START not in self.scores:
+            raise ValueError(f"without byte fallback, {WORD_START} must be a piece")
 
     @classmethod
     def from_sentencepiece(cls, path: str | Path) -> Vocabulary:
