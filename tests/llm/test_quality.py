@@ -82,8 +82,8 @@ def test_the_whole_text_is_scored(classifier):
 
 
 def test_log_count_ratios_have_the_sign_of_their_class_and_are_zero_without_evidence():
-    examples = [(np.array(columns), None) for columns in ([0, 2], [0, 2], [0, 2], [1, 2])]
-    assert np.sign(log_count_ratios(examples, np.array([True, True, True, False]))[:4]).tolist() == [1, -1, 0, 0]
+    examples = [(np.array(columns), None) for columns in [[0, 2]] * 7 + [[3, 2]] + [[1, 2]] * 4]
+    assert np.sign(log_count_ratios(examples, np.arange(12) < 8)[:5]).tolist() == [1, -1, 0, 0, 0]
 
 
 def test_coordinate_descent_finds_the_widest_margin():

@@ -13,6 +13,7 @@ from wattloom.llm.ngrams import COLUMNS, Ngrams, SparseRows
 from wattloom.llm.training import Example, QualityModel, SampleBound, labelled_sample
 
 MIN_SCORE = 0.7
+MIN_TEXTS = 3
 
 
 @dataclass(frozen=True)
@@ -41,14 +42,14 @@ class NaiveBayesSvm:
 def log_count_ratios(examples: Sequence[Example], good: np.ndarray, smoothing: float = 1.0) -> np.ndarray:
     """For each n-gram, the log of its share of the good texts' indicators over its share of the bad texts'.
 
-    Each class is smoothed in proportion to its size, so that an n-gram never seen speaks for neither.
+    Each class is smoothed in proportion to its size. An n-gram in fewer than `MIN_TEXTS` texts speaks for neither.
     """
     counts = np.zeros((2, COLUMNS), np.float32)
     for (columns, _), is_good in zip(examples, good):
         counts[int(is_good), columns] += 1
     totals = np.maximum(counts.sum(axis=1, keepdims=True), 1)
     bad_share, good_share = counts / totals + smoothing / totals.min()
-    return np.log(good_share / bad_share)
+    return np.log(good_share / bad_share) * (counts.sum(axis=0) >= MIN_TEXTS)
 
 
 def dual_coordinate_descent(

@@ -8,14 +8,18 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattloom.llm.arrays import offsets_of, run_sums
 from wattloom.llm.calibration import Calibration
 from wattloom.llm.ngrams import SparseRows
 from wattloom.llm.text import chunks, per_text, readable
 
 CALIBRATION_FOLDS = 3
+# A longer text would fill so many hashed columns that it showed signs of everything, so it is read in sections.
+SECTION_CHARS = 1 << 14
 
 # The columns and values of one text's features.
 Example = tuple[np.ndarray, np.ndarray]
@@ -72,8 +76,10 @@ class QualityModel:
     calibration: Calibration
 
     def probabilities(self, texts: pa.Array) -> pa.Array:
-        """For each text of one chunk, the probability that it is good."""
-        return pa.array(self.calibration(self.linear.margins(self.features(texts))))
+        """For each text of one chunk, the probability that it is good, from the mean margin of its sections."""
+        sections, counts = _sections(texts)
+        margins = np.concatenate([self.linear.margins(self.features(sections[rows])) for rows in chunks(sections)])
+        return pa.array(self.calibration(run_sums(margins, offsets_of(counts), float) / counts))
 
     def score(self, text: Column | str = "text") -> Column:
         """The probability that a whole text is good. A null text scores like an empty one."""
@@ -90,15 +96,27 @@ class QualityModel:
 
         A sample without bad texts, even an empty one, scores everything 1. One with only bad texts scores 0.
         """
-        texts, good = sample["text"].combine_chunks(), sample["is_good"].to_numpy()
+        good = sample["is_good"].to_numpy()
         if good.all() or not good.any():
             return cls(features, learn([], good[:0]), Calibration(0.0, np.inf if good.all() else -np.inf))
-        blocks = [features(texts[rows]) for rows in chunks(texts)]
+        sections, counts = _sections(sample["text"].combine_chunks())
+        blocks = [features(sections[rows]) for rows in chunks(sections)]
         examples = [example for block in blocks for example in block.each()]
-        margins, folds = np.zeros(len(good)), np.empty(len(good), int)
-        folds[np.argsort(good, kind="stable")] = np.arange(len(good)) % CALIBRATION_FOLDS
+        folds = np.argsort(np.argsort(good, kind="stable")) % CALIBRATION_FOLDS
+        folds, good, margins = folds.repeat(counts), good.repeat(counts), np.zeros(len(examples))
         for fold in range(CALIBRATION_FOLDS):
             seen = np.flatnonzero(folds != fold)
             linear = learn([examples[row] for row in seen], good[seen])
             margins[folds == fold] = np.concatenate([linear.margins(block) for block in blocks])[folds == fold]
         return cls(features, learn(examples, good), Calibration.fit(margins, good))
+
+
+def _sections(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut into equal sections of at most `SECTION_CHARS`, and how many each has."""
+    counts = np.maximum(-(-pc.utf8_length(texts).to_numpy() // SECTION_CHARS), 1)
+    cut = (
+        text[len(text) * number // count : len(text) * (number + 1) // count]
+        for text, count in zip(texts.to_pylist(), counts.tolist())
+        for number in range(count)
+    )
+    return pa.array(cut, texts.type), counts
