@@ -29,10 +29,13 @@ from wattloom.storage.scratch import materialize
 SEQUENCE_TOKENS = 1024
 TOKEN = np.dtype("<u4")
 BLOCK_ROWS = 1 << 20
+TOLERATED_SLACKS = (0, 1, 2, 4, 8, 32)
 PLACEMENT = ("sequence_id", "offset")
 # From `first_rank` to `last_rank`, pieces of one length fill consecutive sequences, `each` at a time.
 SLOT_COLUMNS = ("length", "first_rank", "last_rank", "each", "first_sequence", "first_offset")
 
+Plan = list[tuple[Counter, int]]
+
 
 def cut_pieces(docs: DataFrame, tokenizer: str | Path, end_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Tokenize each text with a byte-level `tokenizers` file, append `end_id`, and cut what exceeds the capacity.
@@ -92,41 +95,56 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def plan_bins(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter, int]]:
+def plan_bins(histogram: Mapping[int, int], capacity: int) -> Plan:
     """Patterns of lengths, each with its number of bins, that together use up a histogram of lengths.
 
-    A bin starts with the longest piece left, which is the hardest to place, and is filled as full as possible. That
-    combination stays the best while its lengths last, so it is removed as many times as it is there.
+    Perfect early bins can use up the short pieces that later ones need. If the strict plan misses the lower bound,
+    plans that leave a little slack unfilled are tried too (Fleszar and Hindi, 2002), and the first best one is kept.
     """
-    left = Counter(dict(sorted(histogram.items(), reverse=True)))
-    while left := +left:
-        longest = Counter([next(iter(left))])
-        pattern = longest + fullest_subset(left - longest, capacity - next(iter(left)))
-        bins = min(left[length] // each for length, each in pattern.items())
-        left.subtract({length: each * bins for length, each in pattern.items()})
-        yield pattern, bins
+    fewest_possible = math.ceil(sum(length * count for length, count in histogram.items()) / capacity)
+    plans = {}
+    for tolerated in TOLERATED_SLACKS:
+        plan = list(_minimum_slack(histogram, capacity, tolerated))
+        plans.setdefault(sum(bins for _, bins in plan), plan)
+        if min(plans) == fewest_possible:
+            break
+    return plans[min(plans)]
 
 
-def fullest_subset(available: Mapping[int, int], room: int) -> Counter:
-    """The lengths with the largest sum that fits, found by subset-sum on a bit set of the reachable sums.
+def fullest_subset(available: Mapping[int, int], room: int, tolerated: int = 0) -> Counter:
+    """The lengths with the largest sum that fits, by subset-sum on a bit set of the reachable sums.
 
-    Lengths are tried from the longest down until the room can be filled, which saves short ones for later bins.
+    Any sum within `tolerated` of the room counts as full. Of equally full subsets the one with the longest pieces
+    is taken, which saves short ones for later bins.
     """
     reachable, within_room, tried = 1, (2 << room) - 1, []
-    for length in sorted(available, reverse=True):
+    for length in sorted(length for length in available if length <= room):
         for _ in range(min(available[length], room // length)):
             tried.append((length, reachable))
             reachable |= reachable << length & within_room
-        if reachable >> room:
-            break
-    chosen, missing = Counter(), reachable.bit_length() - 1
-    for length, reachable_without in reversed(tried):
-        if not reachable_without >> missing & 1:
+    enough = max(min(reachable.bit_length() - 1, room - tolerated), 0)
+    chosen, goals = Counter(), within_room >> enough << enough
+    for length, reachable_by_shorter in reversed(tried):
+        if goals >> length & reachable_by_shorter:
             chosen[length] += 1
-            missing -= length
+            goals >>= length
     return chosen
 
 
+def _minimum_slack(histogram: Mapping[int, int], capacity: int, tolerated: int) -> Iterator[tuple[Counter, int]]:
+    """Start a bin with the longest piece left, fill it, and remove that combination as often as it is there."""
+    left = {length: count for length, count in histogram.items() if count}
+    while left:
+        longest = max(left)
+        pattern = Counter([longest]) + fullest_subset(left | {longest: left[longest] - 1}, capacity - longest, tolerated)
+        bins = min(left[length] // each for length, each in pattern.items())
+        for length, each in pattern.items():
+            left[length] -= each * bins
+            if not left[length]:
+                del left[length]
+        yield pattern, bins
+
+
 class _Encoder:
     """The token ids of texts, from a tokenizer that only ever sees words it has not seen before."""
 
@@ -171,7 +189,7 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int
     )
 
 
-def _slots(plan: Iterator[tuple[Counter, int]]) -> pa.Table:
+def _slots(plan: Plan) -> pa.Table:
     slots, placed, sequence = [], Counter(), 0
     for pattern, bins in plan:
         offset = 0
