@@ -17,7 +17,7 @@ from wattloom.llm.corpus import PACKING_TOKENIZER
 from wattloom.llm.packing import TOKEN, _Encoder, assemble_sequences, cut_pieces, fullest_subset, pack, plan_bins
 from wattloom.llm.subwords import tokenizer_file
 
-PARTS = [" ", " ", "  ", "\n", "\t", " ", "　", "\x1c", "'s", "word", "É", "12", "!", "😀", "<|endoftext|>"]
+PARTS = [*"  \n\n\t\xa0\u3000\x1c.,!É😀", "  ", "'s", "word", "word", "12", "<|endoftext|>"]
 HISTOGRAMS = st.dictionaries(st.integers(1, 30), st.integers(1, 4), max_size=5)
 
 

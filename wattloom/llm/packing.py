@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 from wattloom.llm.arrays import offsets_of, run_numbers, run_positions
 from wattloom.llm.partitioning import SALTS, running_total
-from wattloom.llm.subwords import WordCache
+from wattloom.llm.subwords import WORD_CHUNK_BYTES, WordCache, splits_at_punctuation
 from wattloom.llm.text import byte_strings, chunks, readable, utf8_bytes
 from wattloom.storage.scratch import materialize
 
@@ -48,7 +48,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str | Path, end_id: int, capacity: in
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in chunks(batch["text"]):
+            for rows in chunks(batch["text"], WORD_CHUNK_BYTES):
                 ids, offsets = encoder(batch["text"][rows])
                 yield _pieces(batch["doc_id"][rows], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, capacity)
 
@@ -151,11 +151,12 @@ class _Encoder:
     def __init__(self, definition: str) -> None:
         parts = json.loads(definition)
         splitter = parts["pre_tokenizer"] or {}
+        added = [token["content"] for token in parts["added_tokens"]]
         splits_at_spaces = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-        if parts["normalizer"] or not splits_at_spaces:
+        if parts["normalizer"] or not splits_at_spaces or any(" " in token.strip() for token in added):
             raise ValueError("packing needs a byte-level tokenizer that splits at spaces and has no normaliser")
         self._definition = definition
-        self._words = WordCache(self._encode_words)
+        self._words = WordCache(self._encode_words, splits_at_punctuation(added) and not splitter["add_prefix_space"])
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -167,10 +168,10 @@ class _Encoder:
         ids, word_offsets = utf8_bytes(pa.array(encodings, pa.large_binary()).take(words))
         return ids.view(TOKEN), word_offsets[offsets] // TOKEN.itemsize
 
-    def _encode_words(self, words: Sequence[str]) -> list[bytes]:
+    def _encode_words(self, words: Sequence[str]) -> Sequence[bytes]:
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return byte_strings(np.array(encoding.ids, TOKEN), offsets * TOKEN.itemsize).to_pylist()
+        return byte_strings(np.array(encoding.ids, TOKEN), offsets * TOKEN.itemsize).to_numpy(zero_copy_only=False)
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:

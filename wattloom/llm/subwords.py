@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable, Sequence
+import re
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from itertools import filterfalse
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +16,12 @@ from wattloom.llm.text import SPACE, byte_strings, utf8_bytes
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 # The bytes with which a white-space character can begin in UTF-8.
-WHITE_SPACE_LEADS = [*range(SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3]
-CACHE_BYTES = 64 << 20
+WHITE_SPACE_LEADS = {*range(SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3}
+VISIBLE_ASCII = range(0x21, 0x7F)
+ANY_BYTE = frozenset(range(256))
+# The larger a chunk, the more of its words are repeats that need no look-up.
+WORD_CHUNK_BYTES = 4 << 20
+CACHE_BYTES = 96 << 20
 ENTRY_BYTES = 128
 
 
@@ -25,33 +32,47 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder) / name
 
 
+def splits_at_punctuation(tokens: Iterable[str]) -> bool:
+    """Whether none of the tokens reaches across a line break, or from a letter into a comma or a full stop."""
+    return not any(map(re.compile(r"[A-Za-z][,.]|.\n|\n.").search, tokens))
+
+
 class WordCache:
     """Cuts texts into words and remembers what `tokenize` made of each, up to about `CACHE_BYTES` per task.
 
-    A text is cut only before a single space that is followed by something other than white space. Nothing is
-    lost, so the words of a text add up to it. Neither byte-level BPE nor SentencePiece has a token across such a cut.
+    A text is cut before a single space that is followed by something other than white space. Neither byte-level
+    BPE nor SentencePiece has a token across such a cut. Cutting `at_punctuation` also sets apart single line breaks,
+    and commas and full stops after a letter, which halves the distinct words. The words of a text add up to it.
     """
 
-    def __init__(self, tokenize: Callable[[Sequence[str]], Iterable]) -> None:
-        self._tokenize = tokenize
+    def __init__(self, tokenize: Callable[[Sequence[str]], Iterable], at_punctuation: bool = False) -> None:
+        self._tokenize, self._at_punctuation = tokenize, at_punctuation
         self._known, self._size = {}, 0
 
     def __call__(self, texts: pa.Array) -> tuple[list, np.ndarray, np.ndarray]:
         """The results of the distinct words, which of them each word has, and the texts' offsets among the words."""
         data, offsets = utf8_bytes(texts)
-        spaces = np.flatnonzero(data[1:-1] == SPACE) + 1
         is_edge = np.zeros(len(data) + 1, bool)
-        is_edge[spaces[(data[spaces - 1] != SPACE) & ~np.isin(data[spaces + 1], WHITE_SPACE_LEADS)]] = True
-        is_edge[offsets] = True
+        for cuts in (offsets, *self._cuts(data)):
+            is_edge[cuts] = True
         edges = np.flatnonzero(is_edge)
         encoded = byte_strings(data, edges).dictionary_encode()
-        words = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        words = encoded.dictionary.view(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
 
         if self._size > CACHE_BYTES:
             self._known, self._size = {}, 0
-        results = list(map(self._known.get, words))
-        if new := [place for place, result in enumerate(results) if result is None]:
-            for place, result in zip(new, self._tokenize([words[place].decode() for place in new])):
-                results[place] = self._known[words[place]] = result
-                self._size += ENTRY_BYTES + 4 * len(words[place])
-        return results, encoded.indices.to_numpy(), np.searchsorted(edges, offsets)
+        if new := list(filterfalse(self._known.__contains__, words)):
+            self._known.update(zip(new, self._tokenize(new)))
+            self._size += ENTRY_BYTES * len(new) + 4 * sum(map(len, new))
+        return list(map(self._known.get, words)), encoded.indices.to_numpy(), np.searchsorted(edges, offsets)
+
+    def _cuts(self, data: np.ndarray) -> Iterator[np.ndarray]:
+        def between(marks: bytes, before: Collection[int], after: Collection[int]) -> np.ndarray:
+            places = np.concatenate([np.flatnonzero(data[1:-1] == mark) + 1 for mark in marks])
+            may_precede, may_follow = (np.isin(np.arange(256), list(allowed)) for allowed in (before, after))
+            return places[may_precede[data[places - 1]] & may_follow[data[places + 1]]]
+
+        yield between(b" ", ANY_BYTE - {SPACE}, ANY_BYTE - WHITE_SPACE_LEADS)
+        if self._at_punctuation:
+            line_breaks = between(b"\n", VISIBLE_ASCII, ANY_BYTE - WHITE_SPACE_LEADS)
+            yield from (line_breaks, line_breaks + 1, between(b",.", ascii_letters.encode(), ANY_BYTE))

@@ -35,20 +35,22 @@ def readable(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
-def per_text(compute: Callable[[pa.Array], pa.Array], returns: str, text: Column | str) -> Column:
+def per_text(
+    compute: Callable[[pa.Array], pa.Array], returns: str, text: Column | str, chunk_bytes: int = CHUNK_BYTES
+) -> Column:
     """The column that `compute` gives, one value for each text, when handed chunks of `readable` texts."""
 
     def over_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in chunks(texts)])
+        return pa.concat_arrays([compute(texts[rows]) for rows in chunks(texts, chunk_bytes)])
 
     return F.arrow_udf(over_chunks, returns)(readable(text))
 
 
-def chunks(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch into runs of rows that hold at most `CHUNK_BYTES`, or else one text."""
+def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Cut a batch into runs of rows that hold at most `chunk_bytes`, or else one text."""
     offsets, start = utf8_bytes(texts)[1], 0
     while start < len(texts):
-        fitting = int(np.searchsorted(offsets, offsets[start] + CHUNK_BYTES, side="right")) - 1
+        fitting = int(np.searchsorted(offsets, offsets[start] + chunk_bytes, side="right")) - 1
         end = min(max(fitting, start + 1), start + CHUNK_ROWS)
         yield slice(start, end)
         start = end

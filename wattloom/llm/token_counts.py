@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from wattloom.llm.arrays import run_sums
-from wattloom.llm.subwords import WordCache
+from wattloom.llm.subwords import WORD_CHUNK_BYTES, WordCache, splits_at_punctuation
 from wattloom.llm.text import per_text
 
 # SentencePiece's stand-in for a space, and how far below its worst piece it scores an unknown character.
@@ -68,7 +68,10 @@ class TokenCounter:
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._vocabulary = vocabulary
         self._unknown_score = min(vocabulary.scores.values()) - UNKNOWN_PENALTY
-        self._words = WordCache(lambda words: (self.count_word(word.replace(" ", WORD_START)) for word in words))
+        self._words = WordCache(
+            lambda words: (self.count_word(word.replace(" ", WORD_START)) for word in words),
+            at_punctuation=vocabulary.byte_fallback and splits_at_punctuation(vocabulary.scores),
+        )
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
@@ -116,4 +119,4 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     No start or end token is added, and the names of special tokens are ordinary text. A null or empty text has no
     tokens. Repeated rows and rows without an id are each counted. An empty table gives no rows.
     """
-    return docs.select("doc_id", per_text(TokenCounter(vocabulary), "long", "text").alias("n_tokens"))
+    return docs.select("doc_id", per_text(TokenCounter(vocabulary), "long", "text", WORD_CHUNK_BYTES).alias("n_tokens"))
