@@ -66,7 +66,8 @@ def test_a_large_group_is_spread_over_all_salts_and_a_small_one_is_not_repeated(
 def test_running_totals_go_on_from_block_to_block(spark):
     rows = spark.range(60).selectExpr("id", "id % 2 AS side", "id DIV 7 AS block")
     found = dict(running_total(rows, F.col("id"), ["side"], "block", ["id"]).select("id", "running_total").collect())
-    assert found == {at: total for side in (0, 1) for at, total in zip(range(side, 60, 2), accumulate(range(side, 60, 2)))}
+    sides = range(0, 60, 2), range(1, 60, 2)
+    assert found == {number: total for side in sides for number, total in zip(side, accumulate(side))}
 
 
 def test_components_span_tasks(spark):

@@ -15,7 +15,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattloom.llm.partitioning import SALTS, Keep, per_salt, row_key, rows_by_key, running_total, salted, salts_seen, steps
+from wattloom.llm.partitioning import (
+    SALTS,
+    Keep,
+    per_salt,
+    row_key,
+    rows_by_key,
+    running_total,
+    salted,
+    salts_seen,
+    steps,
+)
 from wattloom.llm.text import word_count
 from wattloom.storage.scratch import materialize
 
@@ -74,7 +84,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     Repeated rows and rows without an id are each a document. Equal finish times go in the order of the sources, null
     first, so reruns agree however the input is partitioned. An empty table gives no rows.
     """
-    return _plan(docs, recipe).select("row_key.doc_id", "queue.source", "size", "source_size", "target", "taken", "positions")
+    plan = _plan(docs, recipe)
+    return plan.select("row_key.doc_id", "queue.source", "size", "source_size", "target", "taken", "positions")
 
 
 def mix_documents(docs: DataFrame, recipe: Recipe, position: str | None = None) -> DataFrame:

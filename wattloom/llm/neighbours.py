@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from wattloom.llm.arrays import run_offsets, run_positions
@@ -68,9 +68,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Search =
     def every(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
-    def cells(rows: DataFrame, shard: Column, block: Column):
-        placed = _usable(rows).select("*", F.size("embedding").alias("width"), shard.alias("shard"), block.alias("block"))
-        return placed.groupBy("width", "shard", "block")
+    def cells(rows: DataFrame, shard: Column, block: Column) -> GroupedData:
+        placed = _usable(rows).select("*", shard.alias("shard"), block.alias("block"))
+        return placed.withColumn("width", F.size("embedding")).groupBy("width", "shard", "block")
 
     paired = cells(vectors, own(shards), every(blocks)).cogroup(cells(queries, every(shards), own(blocks)))
     found = paired.applyInArrow(

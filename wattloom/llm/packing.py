@@ -50,7 +50,8 @@ def cut_pieces(docs: DataFrame, tokenizer: str | Path, end_id: int, capacity: in
         for batch in batches:
             for rows in chunks(batch["text"], WORD_CHUNK_BYTES):
                 ids, offsets = encoder(batch["text"][rows])
-                yield _pieces(batch["doc_id"][rows], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, capacity)
+                ended = np.insert(ids, offsets[1:], end_id)
+                yield _pieces(batch["doc_id"][rows], ended, np.diff(offsets) + 1, capacity)
 
     texts = docs.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
@@ -63,9 +64,8 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     those named like the two new ones. Pieces of equal length take their slots in the order of a hash of the whole
     row, so reruns agree. Each of several identical rows gets a slot. An empty table gives no rows.
     """
-    whole_row = F.struct("*").alias("row")
-    drawn = pieces.drop(*PLACEMENT).select(F.col("length").cast("long"), whole_row).withColumn("draw", F.xxhash64("row"))
-    stored = materialize(drawn)
+    folded = pieces.drop(*PLACEMENT).select(F.col("length").cast("long"), F.struct("*").alias("row"))
+    stored = materialize(folded.withColumn("draw", F.xxhash64("row")))
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(stored.groupBy(fitting).count().collect())
     if None in histogram:
@@ -136,7 +136,8 @@ def _minimum_slack(histogram: Mapping[int, int], capacity: int, tolerated: int)
     left = {length: count for length, count in histogram.items() if count}
     while left:
         longest = max(left)
-        pattern = Counter([longest]) + fullest_subset(left | {longest: left[longest] - 1}, capacity - longest, tolerated)
+        pattern = fullest_subset(left | {longest: left[longest] - 1}, capacity - longest, tolerated)
+        pattern[longest] += 1
         bins = min(left[length] // each for length, each in pattern.items())
         for length, each in pattern.items():
             left[length] -= each * bins

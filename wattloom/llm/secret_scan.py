@@ -55,9 +55,9 @@ class SecretModel:
     def find(self, texts: Sequence[str]) -> list[list[Span]]:
         """For each text the spans of the rules, and the candidates that the network accepts and they do not cover."""
         places = [(row, *place) for row, text in enumerate(texts) for place in candidates(text)]
-        views = [(number, view) for number, (row, *place) in enumerate(places) for view in sightings(texts[row], *place)]
+        views = [(at, view) for at, (row, *place) in enumerate(places) for view in sightings(texts[row], *place)]
         likeliest = np.zeros(len(places))
-        np.maximum.at(likeliest, [number for number, _ in views], self.probabilities([view for _, view in views]))
+        np.maximum.at(likeliest, [at for at, _ in views], self.probabilities([view for _, view in views]))
 
         found = [rule_spans(text) for text in texts]
         covered = list(map(coverage, texts, found))
