@@ -26,4 +26,6 @@ def local_session() -> SparkSession:
 
 def dataset_folder() -> str:
     """The dataset `TEST_DATA_SET`, by default sf0.01, in the folder `TEST_DATA_DIR`."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / os.environ.get("TEST_DATA_SET", "sf0.01"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wattloom.session import session_setting
 from wattloom.storage.table import Table
 from wattloom.storage.warehouse import literal_rows
 
@@ -43,6 +45,23 @@ def data_files(folder: str) -> set[Path]:
     return set(Path(folder).rglob("*.parquet"))
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan of a result, in full and without expression ids."""
+    with session_setting(result.sparkSession, "spark.sql.maxMetadataStringLength", "10000"):
+        return re.sub(r"#\d+L?", "", result._jdf.queryExecution().executedPlan().toString())
+
+
+@contextmanager
+def without_success_markers(spark: SparkSession) -> Iterator[None]:
+    """Have Spark write no _SUCCESS files, as on clusters whose committer leaves them out."""
+    setting = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    spark.conf.set(setting, "false")
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
 @contextmanager
 def failing_writes(table_name: str, damage: Callable[[Table], None] = lambda table: None) -> Iterator[None]:
     """Make writes into one table raise `Stopped`, after doing some damage to it."""

@@ -139,10 +139,10 @@ class Sample:
             self.add("api_pages", next(self._ids), request_id, body)
         return request_id
 
-    def bulk_file(self, *lines: str, year: int = 2026, half: int = 1) -> int:
+    def bulk_file(self, *lines: str, year: int = 2026, half: int = 1, written: datetime | None = None) -> int:
         """Add a bulk file with its lines, header first, and return its id."""
         file_id = next(self._ids)
-        self.add("bulk_files", file_id, "balance.csv", year, half, None)
+        self.add("bulk_files", file_id, "balance.csv", year, half, written)
         for line_no, line in enumerate(lines, start=1):
             self.add("bulk_lines", file_id, line_no, line)
         return file_id

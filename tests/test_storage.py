@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -5,11 +6,13 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from tests.helpers import Stopped, data_files, failing_writes, frame, rows
+from tests.helpers import Stopped, data_files, failing_writes, frame, rows, without_success_markers
 from wattloom.outcome import StoreRefused
 from wattloom.session import run_together
 from wattloom.storage.scratch import materialize, shared_folder, short_lived
+from wattloom.storage.summary import refreshed
 from wattloom.storage.table import Layout, Table
 
 LAYOUT = Layout("name string, due date, value int", ["name", "due"], time_column="due")
@@ -29,6 +32,17 @@ def table(spark, tmp_path, batch, request):
     return filled
 
 
+@pytest.fixture
+def bucketed(spark, tmp_path, batch):
+    filled = Table(spark, str(tmp_path / "things"), replace(LAYOUT, owner_column="name"), buckets=4)
+    filled.replace(batch(*((name, due, 1) for name in "abcdefghijkl" for due in (JANUARY, FEBRUARY))))
+    return filled
+
+
+def failing(content):
+    return content.repartition(1).selectExpr("name", "due", "int(raise_error('lost')) AS value")
+
+
 def wipe_february(table):
     """Leave the table as an overwrite does between dropping a partition and moving its successor in."""
     (partition,) = Path(table.path).glob("*=2026-02-*")
@@ -46,10 +60,63 @@ def test_upsert_is_idempotent_and_rewrites_only_touched_partitions(table, batch)
     assert rows(table.read([])) == []
 
 
+def test_one_late_row_rewrites_only_its_own_bucket(bucketed, batch):
+    before = bucketed.files()
+    bucketed.upsert(batch(("a", JANUARY, 2)))
+    assert len(before) == 8 and sum(files != before[name] for name, files in bucketed.files().items()) == 1
+    assert rows(bucketed.read(), "value") == [1] * 23 + [2]
+    nearby = rows(bucketed.read_around(batch(("a", JANUARY, None))), "name", "due")
+    assert ("a", JANUARY) in nearby and len(nearby) < 6
+    with pytest.raises(ValueError, match="not partitioned by"):
+        Table(bucketed.spark, bucketed.path, bucketed.layout, buckets=5).read()
+
+
+def test_a_summary_reads_only_what_changed_since_it_was_stored(spark, tmp_path, bucketed, batch):
+    layout = Layout("ba_code string, utc_month date, total bigint, edition string")
+    summary, scanned = Table(spark, str(tmp_path / "summary"), layout), []
+
+    def monthly(held):
+        by_month = held.groupBy(F.col("name").alias("ba_code"), F.trunc("due", "month").alias("utc_month"))
+        return by_month.agg(F.sum("value").alias("total"))
+
+    def assert_current():
+        found = refreshed(summary, bucketed, lambda held: scanned.append(held.count()) or monthly(held))
+        assert rows(found) == rows(monthly(bucketed.read()))
+
+    assert_current()
+    assert_current()
+    bucketed.upsert(batch(("a", MARCH, 7)))
+    with failing_writes("summary"), pytest.raises(Stopped):
+        assert_current()
+    assert_current()
+    bucketed.delete(batch(("a", MARCH, None)))
+    assert_current()
+    assert scanned == [24, 1, 25, 0]
+
+
+def test_a_table_knows_itself_whether_it_is_complete(spark, table, batch):
+    with failing_writes("things"), pytest.raises(Stopped):
+        table.replace(batch(*HELD))
+    assert not table.is_complete()
+    with without_success_markers(spark):
+        table.replace(batch(*HELD))
+    assert table.is_complete() and not (Path(table.path) / "_SUCCESS").exists()
+
+
+@pytest.mark.parametrize("partition_by", [[], ["due"]])
+def test_a_served_table_keeps_its_content_until_the_new_one_is_written(spark, tmp_path, batch, partition_by):
+    served = Table(spark, str(tmp_path / "things"), Layout(LAYOUT.schema, LAYOUT.key, partition_by, is_served=True))
+    served.replace(batch(*HELD))
+    with pytest.raises(PySparkException):
+        served.replace(failing(batch(("c", FEBRUARY, 4))))
+    assert rows(spark.read.parquet(served.path), "name", "due", "value") == HELD
+    served.replace(batch(("c", FEBRUARY, 4)))
+    assert rows(spark.read.parquet(served.path), "name", "due", "value") == [("c", FEBRUARY, 4)]
+
+
 def test_a_failure_while_staging_changes_nothing(table, batch):
-    broken = batch(("a", FEBRUARY, 0)).repartition(1).selectExpr("name", "due", "int(raise_error('lost')) AS value")
     with pytest.raises(PySparkException):
-        table.upsert(broken)
+        table.upsert(failing(batch(("a", FEBRUARY, 0))))
     assert rows(table.read()) == HELD
 
 

@@ -39,6 +39,12 @@ FUEL_TYPES = (
     "is_renewable boolean, is_carbon_free boolean"
 )
 FUEL_RETIREMENTS = "ba_code string, fuel_group string, retired_month date"
+DECLARED_TESTS = (
+    "table_name string, test_name string, test_kind string, severity string, column_names array<string>, "
+    "accepted_values array<string>, min_value double, max_value double, parent_table string, "
+    "exempt_if_true array<string>, exempt_if_negative array<string>"
+)
+MODEL_INPUTS = "table_name string, input_name string"
 
 # The raw tables of both routes.
 

@@ -27,6 +27,8 @@ class Settings:
         expect_full_history: whether a build fails on authorities whose history starts late.
         partition_span: time covered by one folder of a stored table, and so the least that a merge
             rewrites. It is fixed for the life of a warehouse; choose "day" for a large fleet.
+        partition_buckets: into how many folders each such period is split by respondent. It is fixed too;
+            choose it so that a folder holds some hundred megabytes.
     """
 
     history_start: datetime = datetime(2025, 10, 1)
@@ -40,6 +42,7 @@ class Settings:
     publish_max_touched_days: int = 31
     expect_full_history: bool = False
     partition_span: str = "month"
+    partition_buckets: int = 4
 
     def __post_init__(self) -> None:
         if not isinstance(self.history_start, datetime) or self.history_start.tzinfo:
@@ -48,6 +51,8 @@ class Settings:
             raise ValueError("lookback_hours exceeds reprocess_hours: restated hours would never reach the fact")
         if self.partition_span not in PARTITION_SPANS:
             raise ValueError(f"partition_span must be one of {PARTITION_SPANS}")
+        if self.partition_buckets < 1:
+            raise ValueError("partition_buckets must be at least 1")
 
     @classmethod
     def from_toml(cls, path: str | Path) -> Settings:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import closing
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -44,11 +44,39 @@ class Folder:
         with closing(self._fs.open(self._locate(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def write_text(self, name: str, text: str = "") -> None:
-        """Create a small text file. An existing file is an error."""
-        with closing(self._fs.create(self._locate(name), False)) as stream:
+    def write_text(self, name: str, text: str = "", overwrite: bool = False) -> None:
+        """Create a small text file. An existing file is an error, unless it may be overwritten."""
+        with closing(self._fs.create(self._locate(name), overwrite)) as stream:
             stream.write(text.encode())
 
+    def modified_at(self, uri: str) -> int:
+        """When a file on the folder's file system was last written, in seconds since 1970."""
+        return self._fs.getFileStatus(self._path_class(self.spark._jvm.java.net.URI(uri))).getModificationTime() // 1000
+
+
+class Progress:
+    """A note in a folder on whether some work was begun, and whether it came to its end."""
+
+    BEGUN, COMPLETE = "begun", "complete"
+
+    def __init__(self, folder: Folder, name: str) -> None:
+        self._folder, self._name = folder, name
+
+    def is_complete(self) -> bool:
+        """Whether the work ended the last time it was begun."""
+        return self._folder.holds(self._name) and self._folder.read_text(self._name) == self.COMPLETE
+
+    def is_unfinished(self) -> bool:
+        """Whether the work was begun and did not end."""
+        return self._folder.holds(self._name) and not self.is_complete()
+
+    @contextmanager
+    def tracking(self) -> Iterator[None]:
+        """Note the work as begun, and as complete if the block runs to its end."""
+        self._folder.write_text(self._name, self.BEGUN, overwrite=True)
+        yield
+        self._folder.write_text(self._name, self.COMPLETE, overwrite=True)
+
 
 class OwnFolder(Folder):
     """A folder that this run has just made under a unique name. No other kind can be removed."""

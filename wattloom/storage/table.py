@@ -1,9 +1,9 @@
 """A keyed table as a plain, partitioned Parquet folder.
 
 Parquet has no row-level merge, so a change rewrites the partitions it touches and no others. Their new
-content is first written to a staging folder, which is then marked ready and copied in with a dynamic
-partition overwrite. A job that stops before the mark has changed nothing; after it, the next job that
-opens the table finishes the copy. One job at a time may use a table.
+content is first written, clustered and sorted, to a staging folder, which is then marked ready and copied
+in, without a shuffle, by a dynamic partition overwrite. A job that stops before the mark has changed
+nothing; after it, the next job that opens the table finishes the copy. One job at a time may use a table.
 
 The staging area is made with the table, and so also marks it as ours: no other folder is written into.
 """
@@ -12,20 +12,21 @@ from __future__ import annotations
 
 import logging
 import re
-from calendar import monthrange
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from threading import Lock
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 
 from wattloom.functions.clock import day_of, falls_on, month_of
 from wattloom.operators.latest import latest
 from wattloom.outcome import StoreRefused
-from wattloom.storage.files import Folder, OwnFolder
+from wattloom.storage.files import Folder, OwnFolder, Progress
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +35,7 @@ STAGED_ROWS = "rows"
 EMPTIED_PARTITIONS = "emptied.txt"
 READY = "READY"
 APPLIED = "APPLIED"
+WHOLE_WRITE = "whole_write.txt"
 
 # Partitions whose folder is named just as their values are written.
 PLAIN_PARTITION = re.compile(r"\w+=[\w-]+(/\w+=[\w-]+)*")
@@ -51,12 +53,27 @@ class Layout:
         key: columns that identify a row. Rows are also clustered by them.
         partition_by: columns with few values, each of which gets a folder.
         time_column: a date or timestamp whose month or day gets a folder below those.
+        owner_column: the respondent, whose bucket gets a folder below that. A late report then rewrites its
+            period for a fraction of the fleet only.
+        optional: columns that a writer may leave out, which makes them null.
+        is_served: whether others read the folder. Its content then stays until its successor is written.
     """
 
     schema: str
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     time_column: str | None = None
+    owner_column: str | None = None
+    optional: Sequence[str] = ()
+    is_served: bool = False
+
+
+class Footprint(NamedTuple):
+    """Where some rows fall in a table: the partition `columns` they settle, those `partitions`, and their `days`."""
+
+    columns: Sequence[str]
+    partitions: set[str]
+    days: set[date]
 
 
 def days_in(rows: DataFrame, column: str = "period_utc") -> list[date]:
@@ -69,29 +86,25 @@ def with_adjacent_days(days: Iterable[date]) -> set[date]:
     return {day + timedelta(days=step) for day in days for step in (-1, 0, 1)}
 
 
-def with_whole_months(days: Iterable[date]) -> set[date]:
-    """All days of the months that the given days fall in."""
-    months = {(day.year, day.month) for day in days}
-    return {date(*month, number + 1) for month in months for number in range(monthrange(*month)[1])}
-
-
 class Table:
     """Reads, replaces and merges into one Parquet folder."""
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout, span: str = "month") -> None:
+    def __init__(self, spark: SparkSession, path: str, layout: Layout, span: str = "month", buckets: int = 1) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.layout = layout
         self.span = span
+        self.buckets = buckets
         self.schema = StructType.fromDDL(layout.schema)
-        self._time_fields = [StructField(span, DateType())] if layout.time_column else []
-        self._partition_by = [*layout.partition_by, *(field.name for field in self._time_fields)]
+        self._derived = self._derived_partitions()
+        self._partition_by = [*layout.partition_by, *(field.name for field in self._derived)]
         # Merges sort by the key, which is fastest when its first column tells most rows apart.
         self._merge_key = sorted(layout.key, key=lambda name: name != layout.time_column)
         self._copying = _COPY_LOCKS.setdefault(self.path, Lock())
         self._folder = Folder(spark, self.path)
         parent, _, name = self.path.rpartition("/")
         self._staging = Folder(spark, f"{parent}/_staging/{name}")
+        self._whole_write = Progress(self._staging, WHOLE_WRITE)
 
     def exists(self) -> bool:
         """Whether anything was ever written to the table."""
@@ -103,28 +116,70 @@ class Table:
         return not self.exists() or self.read().isEmpty()
 
     def is_complete(self) -> bool:
-        """Whether the table was once written whole and that write came to its end."""
-        return self.exists() and self._folder.holds("_SUCCESS")
+        """Whether the table was written whole, and the last such write came to its end."""
+        return self.exists() and self._whole_write.is_complete()
+
+    def bucket_of(self, owner: str) -> Column:
+        """The bucket of the respondent in the named column."""
+        return F.pmod(F.xxhash64(owner), F.lit(self.buckets)).cast("int")
+
+    def files(self) -> dict[str, list[str]]:
+        """The names of the data files by partition. Every write gives its files new names."""
+        by_partition = defaultdict(list)
+        for path in sorted(self._scan().inputFiles()):
+            *folders, name = path.split("/")[-len(self._partition_by) - 1 :]
+            by_partition["/".join(folders)].append(name)
+        return by_partition
+
+    def footprint(self, rows: DataFrame) -> Footprint:
+        """Find in one pass where rows fall. They need the time and owner columns, if the table has those."""
+        rows = self._with_partitions(rows)
+        columns = [name for name in self._partition_by if name in rows.columns]
+        day = day_of(self.layout.time_column) if self.layout.time_column else F.lit(None)
+        distinct = rows.select(*columns, day.alias("_day")).distinct()
+        places = distinct.selectExpr(_partition_name(columns), "_day").collect()
+        if unfit := sorted({name for name, _ in places if not PLAIN_PARTITION.fullmatch(name)}):
+            raise ValueError(f"partition values must be dates or plain words: {unfit}")
+        return Footprint(columns, {name for name, _ in places}, {day for _, day in places if day})
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The table's rows, or only those of the given days, for which other partitions are not opened.
 
         A missing table is empty. The result is valid until the table changes.
         """
-        stored = self._scan()
-        if days is not None:
-            starts = set(map(self._partition_start, days))
-            stored = stored.where(falls_on(self.span, starts) & falls_on(self.layout.time_column, days))
-        return stored.selectExpr(*self.schema.names)
+        if days is None:
+            return self._read_where(F.lit(True))
+        starts = set(map(self._partition_start, days))
+        return self._read_where(falls_on(self.span, starts) & falls_on(self.layout.time_column, days))
 
     def read_since(self, day: date) -> DataFrame:
         """The partitions that can hold rows of this day or a later one."""
-        return self._scan().where(F.col(self.span) >= self._partition_start(day)).selectExpr(*self.schema.names)
+        return self._read_where(F.col(self.span) >= self._partition_start(day))
+
+    def read_newest(self, days: int) -> DataFrame:
+        """The partitions that can hold the newest row, or a row up to so many days older."""
+        starts = {date.fromisoformat(re.search(rf"{self.span}=([\d-]+)", name)[1]) for name in self.files()}
+        filled = (start for start in sorted(starts, reverse=True) if not self.read_since(start).isEmpty())
+        newest = next(filled, None)
+        return self.read_since(newest - timedelta(days=days)) if newest else self._no_rows()
+
+    def read_partitions(self, names: Collection[str]) -> DataFrame:
+        """The rows of partitions that are named as in `files`."""
+        return self._read_where(_is_among(self._partition_by, names))
+
+    def read_around(self, rows: DataFrame | Footprint) -> DataFrame:
+        """The held rows that might share a respondent and a day with the given ones. No other partition is opened."""
+        columns, partitions, days = rows if isinstance(rows, Footprint) else self.footprint(rows)
+        return self._read_where(_is_among(columns, partitions) & falls_on(self.layout.time_column, days))
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table by rows that can be computed again if the write stops."""
-        self._finish_stopped_change()
-        self._write(rows, "static")
+        held = set(self.files()) if self.exists() and self.layout.is_served else set()
+        self._claim()
+        with self._whole_write.tracking():
+            self._write(self._clustered(rows), "dynamic" if self.layout.is_served else "static")
+            if held:
+                self._empty(held - self.footprint(rows).partitions)
 
     def clear(self) -> None:
         """Leave the table without rows."""
@@ -134,14 +189,14 @@ class Table:
     def replace_partitions(self, rows: DataFrame) -> None:
         """Like `replace`, but only for the partitions that the rows fall into."""
         self._finish_stopped_change()
-        self._write(rows, "dynamic")
+        self._write(self._clustered(rows), "dynamic")
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert rows with distinct keys, replacing held rows of the same key.
+    def upsert(self, rows: DataFrame, footprint: Footprint | None = None) -> None:
+        """Insert rows with distinct keys, replacing held rows of the same key. Pass their footprint if it is known.
 
         This and the other merges read their argument more than once: materialize it if it is costly.
         """
-        self._change(rows, lambda held: self._without(held, rows).unionByName(self._conform(rows)))
+        self._change(footprint or rows, lambda held: self._without(held, rows).unionByName(self._conform(rows)))
 
     def upsert_latest(self, rows: DataFrame, order: Sequence[str]) -> None:
         """Merge rows so that each key keeps its greatest row by `order`, whether held or new."""
@@ -155,11 +210,25 @@ class Table:
         """Remove the rows of the given keys, all of them or none."""
         self._change(keys, lambda held: self._without(held, keys), may_empty=True)
 
+    def _derived_partitions(self) -> dict[StructField, Column]:
+        """The folders that are no columns of the table. Their names state the settings, so others are refused."""
+        layout, derived = self.layout, {}
+        if layout.time_column:
+            start_of = month_of if self.span == "month" else day_of
+            derived[StructField(self.span, DateType())] = start_of(layout.time_column)
+        if layout.owner_column:
+            derived[StructField(f"bucket_of_{self.buckets}", IntegerType())] = self.bucket_of(layout.owner_column)
+        if layout.is_served and not (derived or layout.partition_by):
+            # Spark writes aside and swaps the result in only where it overwrites a partition.
+            derived[StructField("release", StringType())] = F.lit("current")
+        return derived
+
     def _without(self, held: DataFrame, keys: DataFrame) -> DataFrame:
         return held.join(keys, self._merge_key, "left_anti")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*self.schema.names).to(self.schema)
+        left_out = set(self.layout.optional).difference(rows.columns) if self.layout.optional else ()
+        return rows.selectExpr(*(name for name in self.schema.names if name not in left_out)).to(self.schema)
 
     def _no_rows(self) -> DataFrame:
         return self.spark.range(0).limit(0).select().to(self.schema)
@@ -168,29 +237,22 @@ class Table:
         return day.replace(day=1) if self.span == "month" else day
 
     def _with_partitions(self, rows: DataFrame) -> DataFrame:
-        if not self.layout.time_column:
-            return rows
-        start_of = month_of if self.span == "month" else day_of
-        return rows.withColumn(self.span, start_of(self.layout.time_column))
-
-    def _partition_name(self) -> Column:
-        return F.concat_ws("/", *(F.expr(f"'{name}=' || string({name})") for name in self._partition_by))
-
-    def _partitions_of(self, rows: DataFrame) -> set[str]:
-        names = {row[0] for row in self._with_partitions(rows).select(self._partition_name()).distinct().collect()}
-        if unfit := sorted(name for name in names if not PLAIN_PARTITION.fullmatch(name)):
-            raise ValueError(f"partition values must be dates or plain words: {unfit}")
-        return names
+        return rows.withColumns({field.name: value for field, value in self._derived.items()})
 
     def _scan(self) -> DataFrame:
         if not self.exists():
             return self._with_partitions(self._no_rows())
-        schema = StructType([*self.schema, *self._time_fields])
-        stored = self.spark.read.schema(schema).parquet(self.path)
-        if set(stored.columns) != set(schema.names):
+        stored = self._parquet(self.path)
+        if len(stored.columns) != len(self.schema) + len(self._derived):
             raise ValueError(f"{self.path} is not partitioned by {self._partition_by}")
         return stored
 
+    def _parquet(self, path: str) -> DataFrame:
+        return self.spark.read.schema(StructType([*self.schema, *self._derived])).parquet(path)
+
+    def _read_where(self, condition: Column) -> DataFrame:
+        return self._scan().where(condition).selectExpr(*self.schema.names)
+
     def _claim(self) -> None:
         if self._staging.exists():
             return
@@ -198,35 +260,48 @@ class Table:
             raise StoreRefused(f"{self.path} was not made as a table, so it is left alone")
         self._staging.create()
 
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """The rows with those of each folder together. Spark splits a folder that is too large for one task."""
+        rows = self._with_partitions(self._conform(rows))
+        if self.layout.partition_by or self.layout.time_column:
+            return self._sorted(rows.hint("rebalance", *self._partition_by))
+        return rows
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        order = dict.fromkeys([*self._partition_by, *self.layout.key])
+        return rows.sortWithinPartitions(*order) if self._partition_by else rows
+
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         self._claim()
-        rows = self._with_partitions(self._conform(rows))
-        if self._partition_by:
-            # Ranges give tasks of equal size even if one folder or respondent holds most rows, and each
-            # task writes to few folders.
-            order = list(dict.fromkeys([*self._partition_by, *self.layout.key]))
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         rows.write.option("partitionOverwriteMode", overwrite_mode).parquet(
             self.path, mode="overwrite", partitionBy=self._partition_by, compression="snappy"
         )
 
-    def _change(self, touched: DataFrame, revise: Callable[[DataFrame], DataFrame], may_empty: bool = False) -> None:
+    def _empty(self, partitions: Iterable[str]) -> None:
+        # A dynamic overwrite leaves alone the partitions for which it has no rows.
+        for partition in filter(PLAIN_PARTITION.fullmatch, partitions):
+            self._no_rows().drop(*self._partition_by).write.parquet(f"{self.path}/{partition}", mode="overwrite")
+
+    def _change(
+        self, touched: DataFrame | Footprint, revise: Callable[[DataFrame], DataFrame], may_empty: bool = False
+    ) -> None:
         """Replace the partitions that `touched` falls into by `revise` of their rows."""
         if not self.exists():
-            self._write(revise(self._no_rows()), "dynamic")
+            self._write(self._clustered(revise(self._no_rows())), "dynamic")
             return
         self._claim()
-        held, partitions = self._scan(), set()
+        partitions = set()
         if self._partition_by:
-            partitions = self._partitions_of(touched)
+            partitions = (touched if isinstance(touched, Footprint) else self.footprint(touched)).partitions
             if not partitions:
                 return
-            held = held.where(self._partition_name().isin(sorted(partitions)))
 
         stage = OwnFolder(self.spark, self._staging.path, "change")
-        self._conform(revise(self._conform(held))).write.parquet(f"{stage.path}/{STAGED_ROWS}")
+        held = self.read_partitions(partitions) if partitions else self.read()
+        self._clustered(revise(held)).write.parquet(f"{stage.path}/{STAGED_ROWS}")
         if may_empty and partitions:
-            stage.write_text(EMPTIED_PARTITIONS, "\n".join(partitions - self._partitions_of(self._staged_rows(stage))))
+            emptied = partitions - self.footprint(self._staged_rows(stage)).partitions
+            stage.write_text(EMPTIED_PARTITIONS, "\n".join(emptied))
         with self._copying:
             stage.write_text(READY)
             self._apply(stage)
@@ -235,14 +310,12 @@ class Table:
             stage.remove()
 
     def _staged_rows(self, stage: Folder) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{stage.path}/{STAGED_ROWS}")
+        return self._parquet(f"{stage.path}/{STAGED_ROWS}")
 
     def _apply(self, stage: Folder) -> None:
-        self._write(self._staged_rows(stage), "dynamic")
+        self._write(self._sorted(self._staged_rows(stage)), "dynamic")
         if stage.holds(EMPTIED_PARTITIONS):
-            # A dynamic overwrite leaves alone the partitions for which it has no rows.
-            for partition in stage.read_text(EMPTIED_PARTITIONS).splitlines():
-                self._no_rows().drop(*self._partition_by).write.parquet(f"{self.path}/{partition}", mode="overwrite")
+            self._empty(stage.read_text(EMPTIED_PARTITIONS).splitlines())
 
     def _finish_stopped_change(self) -> None:
         with self._copying:
@@ -251,3 +324,12 @@ class Table:
                     log.warning("finishing the interrupted change staged in %s", stage.path)
                     self._apply(stage)
                     stage.write_text(APPLIED)
+
+
+def _partition_name(columns: Sequence[str]) -> str:
+    return "concat_ws('/', " + ", ".join(f"'{name}=' || string({name})" for name in columns) + ")"
+
+
+def _is_among(columns: Sequence[str], partitions: Collection[str]) -> Column:
+    listed = ", ".join(f"'{name}'" for name in sorted(partitions))
+    return F.expr(f"{_partition_name(columns)} IN ({listed})") if listed else F.lit(False)

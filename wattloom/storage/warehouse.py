@@ -19,14 +19,44 @@ from wattloom.vocabulary import DAY_KEY, HOUR_KEY, PAIR, READING_LABELS, ROUTES
 
 DIMENSIONS = ("authorities", "fuel_types", "fuel_retirements")
 
+# The page and record that a reading came from, by which a stream settles which of two is newer. Null for others.
+PAGE_POSITION = ("page_id", "record_no")
+_PAIRS_OF_A_RUN = Layout("route_key string, respondent string, run_time timestamp_ntz, attempt int", PAIR)
+
+
+def _monthly_summary(columns: str) -> Layout:
+    return Layout(f"ba_code string, utc_month date, {columns}, edition string", ["ba_code", "utc_month"])
+
+
 LAYOUTS = {
     # One raw table per route: raw/route_key=region_data and raw/route_key=fuel_mix. They share a parent
     # so that one job merges into both, or into neither.
-    "raw": Layout(schemas.RAW, READING_LABELS, ["route_key"], "period_utc"),
+    "raw": Layout(
+        f"{schemas.RAW}, page_id bigint, record_no int",
+        READING_LABELS,
+        partition_by=["route_key"],
+        time_column="period_utc",
+        owner_column="respondent",
+        optional=PAGE_POSITION,
+    ),
     # How far loading got.
     "watermarks": Layout(schemas.WATERMARKS, PAIR),
-    "finished_pairs": Layout("route_key string, respondent string, run_time timestamp_ntz, attempt int", PAIR),
+    "finished_pairs": _PAIRS_OF_A_RUN,
+    "last_complete_load": _PAIRS_OF_A_RUN,
     "load_notes": Layout("name string, value string", ["name"]),
+    # Every bulk file that was judged, and the parsed lines of those that passed.
+    "bulk_catalog": Layout(
+        f"{schemas.BULK_FILES}, verdict string, first_period timestamp_ntz, last_period timestamp_ntz, "
+        "judged_by string, batch string",
+        ["file_id"],
+    ),
+    "bulk_hours": Layout(
+        "batch string, file_year int, file_half int, file_id bigint, line_no bigint, respondent string, "
+        "period_utc timestamp_ntz, cells array<struct<route_key: string, series_code: string, cell: string>>",
+        ["period_utc", "file_id", "line_no"],
+        partition_by=["batch"],
+        time_column="period_utc",
+    ),
     # What loads set aside or removed.
     "refused_responses": Layout(f"{schemas.API_REQUESTS}, verdict string", ["request_id"], time_column="fetched_at"),
     "refused_files": Layout(f"{schemas.BULK_FILES}, verdict string", ["file_id"]),
@@ -47,10 +77,14 @@ LAYOUTS = {
     "fuel_flags": Layout(schemas.FUEL_FLAGS, [*HOUR_KEY, "fuel_code"]),
     "region_hourly": Layout(schemas.REGION_HOURLY, HOUR_KEY),
     "fuel_hourly": Layout(schemas.FUEL_HOURLY, HOUR_KEY),
-    "hourly_fact": Layout(schemas.HOURLY_FACT, HOUR_KEY, time_column="period_utc"),
+    "hourly_fact": Layout(schemas.HOURLY_FACT, HOUR_KEY, time_column="period_utc", owner_column="ba_code"),
     "daily_mart": Layout(schemas.DAILY_MART, DAY_KEY),
     "hourly_profile": Layout(schemas.HOURLY_PROFILE, ["ba_code", "local_month", "local_hour"]),
     "identity_residuals": Layout(schemas.IDENTITY_RESIDUALS, DAY_KEY),
+    # Summaries that spare an incremental build its scans of history.
+    "fact_edges": _monthly_summary("newest_period timestamp_ntz, newest_fuel_period timestamp_ntz"),
+    "region_spans": _monthly_summary("first_period timestamp_ntz, last_period timestamp_ntz"),
+    "monthly_hours": _monthly_summary("group_hours array<bigint>"),
     # What builds and monitors found.
     "build_status": Layout("subject string, run_time timestamp_ntz, may_publish boolean", ["subject"]),
     "residual_alerts": Layout(
@@ -78,7 +112,8 @@ class Warehouse:
 
     def table(self, name: str, layout: Layout) -> Table:
         """A table of any layout under the root."""
-        return Table(self.spark, f"{self.root}/{name}", layout, self.settings.partition_span)
+        span, buckets = self.settings.partition_span, self.settings.partition_buckets
+        return Table(self.spark, f"{self.root}/{name}", layout, span, buckets)
 
     def dimension(self, name: str) -> DataFrame:
         """A stored dimension."""
@@ -86,7 +121,11 @@ class Warehouse:
 
     def current(self, *routes: str, days: Collection[date] | None = None) -> DataFrame:
         """The raw tables of the given routes or both, or their rows of the given days."""
-        return self["raw"].read(days).where(F.col("route_key").isin(*routes or ROUTES))
+        return self["raw"].read(days).where(F.col("route_key").isin(*routes or ROUTES)).drop(*PAGE_POSITION)
+
+    def current_around(self, rows: DataFrame) -> DataFrame:
+        """The raw tables' rows of the days and buckets that some rows with a respondent and an hour fall into."""
+        return self["raw"].read_around(rows).drop(*PAGE_POSITION)
 
     def history(self, *routes: str) -> DataFrame:
         """The current readings, since a warehouse keeps no others."""
