@@ -86,10 +86,15 @@ def wall_clock(period: Column | str, zone: Column | str) -> Column:
     return F.convert_timezone(F.lit("UTC"), _column(zone), period)
 
 
-def day_length(day: Column | str, zone: Column | str) -> Column:
-    """Hours from a local date's midnight to the next: 23 or 25 when the clocks change, otherwise 24."""
+def day_duration(day: Column | str, zone: Column | str) -> Column:
+    """The exact interval from a local date's midnight to the next."""
     start, end = (F.convert_timezone(_column(zone), F.lit("UTC"), midnight(edge)) for edge in (day, F.date_add(day, 1)))
-    return hours_between(start, end)
+    return end - start
+
+
+def day_length(day: Column | str, zone: Column | str) -> Column:
+    """The whole hours of a local date: 23 or 25 when the clocks change by an hour, otherwise 24."""
+    return day_duration(day, zone).cast("interval hour").cast("bigint")
 
 
 def as_instant(period: Column | str) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.logic import first_label
+from wattloom.operators.lookup import look_up
 from wattloom.operators.quantiles import value_bin
 from wattloom.storage.scratch import materialize
 from wattloom.storage.table import Layout
@@ -96,7 +97,7 @@ def tolerance_bands(residuals: DataFrame, resolution: int = BIN_RESOLUTION) -> D
         unsettled = scans[-1].where(F.col("state.status") != SETTLED)
         if unsettled.isEmpty():
             break
-        in_bounds = residuals.join(unsettled, "ba_code").where("residual BETWEEN state.floor AND state.ceiling")
+        in_bounds = look_up(residuals, unsettled, ["ba_code"]).where("residual BETWEEN state.floor AND state.ceiling")
         pending = _histograms(in_bounds, resolution).drop("n_hours").join(unsettled, "ba_code")
     return (
         reduce(DataFrame.unionByName, scans)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wattloom.functions.clock import epoch_hour, is_weekend
 from wattloom.functions.logic import each_of, first_label
 from wattloom.models.flags import EXTREME_MWH
+from wattloom.operators.lookup import look_up
 from wattloom.storage.scratch import materialize
 from wattloom.storage.table import Layout
 from wattloom.vocabulary import HOUR_KEY
@@ -59,7 +60,7 @@ def _with_usual(hours: DataFrame) -> DataFrame:
             "stack(2, true, coalesce(on_true, on_false), false, coalesce(on_false, on_true)) AS (is_weekend, level)",
         )
     )
-    offsets = known.join(levels, _LEVEL_KEY).selectExpr(*_SHAPE_KEY, "known - level AS offset")
+    offsets = look_up(known, levels, _LEVEL_KEY).selectExpr(*_SHAPE_KEY, "known - level AS offset")
     rough = offsets.groupBy(*_SHAPE_KEY).agg(F.avg("offset").alias("rough"))
     shapes = (
         offsets.join(rough, _SHAPE_KEY)
@@ -68,7 +69,7 @@ def _with_usual(hours: DataFrame) -> DataFrame:
         .agg(F.avg("offset").alias("shape"))
     )
     return (
-        hours.join(levels, _LEVEL_KEY)
+        look_up(hours, levels, _LEVEL_KEY)
         .join(shapes, _SHAPE_KEY, "left")
         .selectExpr(*hours.columns, "level + coalesce(shape, 0) AS usual")
     )

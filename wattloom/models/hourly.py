@@ -15,7 +15,7 @@ from wattloom.functions.clock import day_of, wall_clock
 from wattloom.functions.groupset import GROUP_BITS, VRE_BITS, overlaps, set_of
 from wattloom.functions.logic import none_of
 from wattloom.models.expectations import with_absent
-from wattloom.operators.lookup import broadcast_if_tiny
+from wattloom.operators.lookup import broadcast_if_tiny, look_up
 from wattloom.vocabulary import HOUR_KEY, METRIC_NAMES
 
 # Demand is withheld when it is off balance by more than both this share of itself and this floor.
@@ -91,7 +91,7 @@ def fuel_hourly(flags: DataFrame, fuel_types: DataFrame, due: DataFrame) -> Data
 def with_local_time(hours: DataFrame, authorities: DataFrame) -> DataFrame:
     """The hours of listed authorities, with the authority's zone and region and the local date and hour."""
     return (
-        hours.join(authorities.select("ba_code", "ba_region", "time_zone"), "ba_code")
+        look_up(hours, authorities.select("ba_code", "ba_region", "time_zone"), ["ba_code"])
         .withColumn("period_local", wall_clock("period_utc", "time_zone"))
         .withColumns({"local_date": day_of("period_local"), "local_hour": F.hour("period_local")})
     )

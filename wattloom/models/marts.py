@@ -18,6 +18,7 @@ from wattloom.functions.balance import (
 )
 from wattloom.functions.clock import HOURS_PER_DAY, day_length, month_of
 from wattloom.models.hourly import FUEL_MIX_SPOILERS
+from wattloom.operators.lookup import look_up
 from wattloom.vocabulary import DAY_KEY
 
 MWH_PER_GWH = 1000
@@ -44,7 +45,7 @@ def _in_gwh(name: str) -> str:
 
 
 def _with_day_length(days: DataFrame, authorities: DataFrame) -> DataFrame:
-    zoned = days.join(authorities.select("ba_code", "time_zone"), "ba_code")
+    zoned = look_up(days, authorities.select("ba_code", "time_zone"), ["ba_code"], spread_by=["local_date"])
     return zoned.withColumn("hours_expected", day_length("local_date", "time_zone")).drop("time_zone")
 
 

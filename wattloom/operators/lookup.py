@@ -1,11 +1,18 @@
-"""Joining a large table to a tiny one."""
+"""Joining a large table to a small one, on a key of which one value may hold a third of the rows."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_LOOKUP_BYTES = 1 << 20
+SALTS = 32
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def broadcast_if_tiny(lookup: DataFrame) -> DataFrame:
@@ -14,5 +21,24 @@ def broadcast_if_tiny(lookup: DataFrame) -> DataFrame:
     A shuffle on a handful of keys would leave all but a handful of tasks idle, so such a table should be
     broadcast even in a session that has switched automatic broadcasts off.
     """
-    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(lookup) if size <= MAX_LOOKUP_BYTES else lookup
+    return F.broadcast(lookup) if _estimated_bytes(lookup) <= MAX_LOOKUP_BYTES else lookup
+
+
+def look_up(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str] = ("period_utc",),
+) -> DataFrame:
+    """Join rows to a lookup table without gathering those of one key in a task.
+
+    A lookup that is tiny, or within the session's broadcast threshold, is broadcast. A larger one is repeated once
+    for each of `SALTS`, and every row picks a copy by its `spread_by` columns.
+    """
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if _estimated_bytes(lookup) <= max(MAX_LOOKUP_BYTES, threshold):
+        return rows.join(F.broadcast(lookup), list(key), how)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(copies, [*key, "_salt"], how).drop("_salt")

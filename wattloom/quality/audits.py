@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from wattloom import schemas
 from wattloom.functions.balance import demand_residual, exceeds_band, fuel_residual, is_fuel_total_sound, is_measurable
-from wattloom.functions.clock import HOURS_PER_DAY, day_length, hours_between, moment
+from wattloom.functions.clock import HOURS_PER_DAY, day_duration, day_length, hours, hours_between, moment
 from wattloom.functions.logic import differs, first_label, none_of
 from wattloom.models.hourly import with_local_time
-from wattloom.operators.lookup import broadcast_if_tiny
+from wattloom.operators.lookup import broadcast_if_tiny, look_up
 from wattloom.settings import DEFAULTS, Settings
 from wattloom.sources.dataset import last_delivered
 from wattloom.vocabulary import DAY_KEY, FUEL_ROUTE, HOUR_KEY, METRIC_NAMES, PAIR, ROUTES
@@ -104,7 +104,8 @@ def orphan_codes(readings: DataFrame, authorities: DataFrame, fuel_types: DataFr
 
 def unreconciled_hours(fact: DataFrame, source_hours: DataFrame, authorities: DataFrame) -> DataFrame:
     """Hours that the fact has lost, and hours it holds that the region feed of listed authorities does not."""
-    due = source_hours.join(authorities, "ba_code", "left_semi").selectExpr(*HOUR_KEY, "true AS is_due")
+    listed = look_up(source_hours, authorities.select("ba_code"), ["ba_code"], "left_semi")
+    due = listed.selectExpr(*HOUR_KEY, "true AS is_due")
     return (
         due.unionByName(fact.selectExpr(*HOUR_KEY, "false AS is_due"))
         .groupBy(*HOUR_KEY)
@@ -213,22 +214,25 @@ def future_hours(readings: DataFrame, authorities: DataFrame, run_time: datetime
     )
 
 
-def short_histories(hours: DataFrame, authorities: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def short_histories(reported: DataFrame, authorities: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Listed authorities whose oldest hour is missing or long after the start of history."""
     oldest = F.col("oldest_period")
     return (
-        authorities.join(hours.groupBy("ba_code").agg(F.min("period_utc").alias("oldest_period")), "ba_code", "left")
+        authorities.join(reported.groupBy("ba_code").agg(F.min("period_utc").alias("oldest_period")), "ba_code", "left")
         .where(oldest.isNull() | (oldest > moment(settings.history_start + HISTORY_TOLERANCE)))
         .select("ba_code", "oldest_period")
     )
 
 
-def clock_change_days(hours: DataFrame, authorities: DataFrame) -> DataFrame:
-    """The local days that are not 24 hours long, with the UTC and wall-clock hours reported in them."""
+def clock_change_days(reported: DataFrame, authorities: DataFrame) -> DataFrame:
+    """The local days that are not 24 hours long, with the UTC and wall-clock hours reported in them.
+
+    A day of 24 and a half hours is among them, although `hours_expected` counts only whole hours.
+    """
     return (
-        with_local_time(hours.select(HOUR_KEY).distinct(), authorities)
+        with_local_time(reported.select(HOUR_KEY).distinct(), authorities)
+        .where(day_duration("local_date", "time_zone") != hours(HOURS_PER_DAY))
         .withColumn("hours_expected", day_length("local_date", "time_zone"))
-        .where(F.col("hours_expected") != HOURS_PER_DAY)
         .groupBy(*DAY_KEY, "time_zone", "hours_expected")
         .agg(F.count("*").alias("hours_present"), F.count_distinct("local_hour").alias("n_local_hours"))
     )

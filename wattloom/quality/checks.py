@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.clock import moment
-from wattloom.operators.lookup import broadcast_if_tiny
+from wattloom.operators.lookup import look_up
 from wattloom.storage.scratch import materialize
 from wattloom.storage.table import Layout, Table
 from wattloom.storage.warehouse import Warehouse, literal_rows
@@ -126,11 +126,11 @@ class NonNegative(RowCheck):
 
 @dataclass(frozen=True)
 class InRange(RowCheck):
-    """The columns lie between two bounds, both included."""
+    """The columns lie between two bounds, both included. None is no bound."""
 
     kind = "range"
-    low: float
-    high: float
+    low: float | None
+    high: float | None
 
     def is_bad(self, value: Column) -> Column:
         return ~value.between(self.low, self.high)
@@ -162,7 +162,7 @@ class Listed(RowCheck):
     def prepare(self, rows: DataFrame, tables: NamedTables) -> DataFrame:
         known = tables[self.parent].select(F.col(self.parent_column).alias(self.on))
         strays = materialize(rows.select(self.on).distinct().join(known, self.on, "left_anti"))
-        return rows.join(broadcast_if_tiny(strays.withColumn(f"_{self.label}", F.lit(True))), self.on, "left")
+        return look_up(rows, strays.withColumn(f"_{self.label}", F.lit(True)), self.columns, "left", rows.columns)
 
     def is_bad(self, value: Column) -> Column:
         return F.col(f"_{self.label}")
@@ -266,6 +266,9 @@ def results_table(warehouse: Warehouse, suite_name: str) -> Table:
 
 def evaluate(suite: Suite, tables: NamedTables, failures: Table) -> list[Result]:
     """Store a suite's failing rows and grade each check by their number."""
+    if not any(suite.values()):
+        failures.clear()
+        return []
     failures.replace(failing_rows(suite, tables))
     counted = failures.read().groupBy("table_name", "test_name").count()
     counts = {(table, label): count for table, label, count in counted.collect()}

@@ -15,6 +15,7 @@ from wattloom.functions.clock import (
 )
 from wattloom.functions.groupset import GROUP_BITS, each_group, overlaps
 from wattloom.models.expectations import MONTH_KEY
+from wattloom.operators.lookup import look_up
 from wattloom.operators.quantiles import exact_quantiles
 from wattloom.operators.series import missing_runs
 from wattloom.sources.dataset import DELIVERY_ORDER, first_arrivals
@@ -167,7 +168,7 @@ def lapsed_groups(reported: DataFrame, expected: DataFrame) -> DataFrame:
         .where("last_seen IS DISTINCT FROM newest")
     )
     return (
-        reported.join(silent, "ba_code")
+        look_up(reported, silent, ["ba_code"])
         .where("last_seen IS NULL OR period_utc > last_seen")
         .groupBy("ba_code", "fuel_group", "last_seen", "is_declared")
         .agg(F.count("*").alias("n_hours_absent"))
