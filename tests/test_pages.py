@@ -46,6 +46,13 @@ def test_each_response_gets_its_first_fault_as_verdict(sample):
         ("bad_payload", [page(GOOD)[:-1]]),
         ("bad_payload", [page(GOOD)[:-30]]),
         ("bad_payload", [page(GOOD) + "<html>"]),
+        ("bad_payload", [page(GOOD) + ',"x":1']),
+        ("bad_payload", [page(GOOD) + ',"request":{"a":1}']),
+        ("bad_payload", [page(GOOD) + ',"is_whole":true}<html>']),
+        ("bad_payload", [page(GOOD) + ',{"seal":"guessed"}]}']),
+        ("bad_payload", [page(GOOD) + '],"other":[{}']),
+        ("bad_payload", ['{}],"items":[' + page(GOOD)]),
+        ("bad_payload", [f"{page(GOOD)},{page(GOOD)}"]),
         ("bad_payload", [page(GOOD).replace('"', "'")]),
         ("bad_payload", [f"[{page(GOOD)}]"]),
         ("bad_payload", ['{"error": "refused"}']),

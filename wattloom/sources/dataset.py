@@ -16,6 +16,7 @@ from wattloom.functions.clock import falls_on, moment
 from wattloom.operators.latest import latest
 from wattloom.operators.lookup import broadcast_if_tiny
 from wattloom.storage.scratch import materialize
+from wattloom.storage.table import days_in
 from wattloom.vocabulary import FUEL_ROUTE, READING_KEY, REAL_SOURCES, REGION_ROUTE, ROUTES
 
 INPUT_SCHEMAS = {
@@ -30,6 +31,8 @@ INPUT_SCHEMAS = {
     "authorities": schemas.AUTHORITIES,
     "fuel_types": schemas.FUEL_TYPES,
     "fuel_retirements": schemas.FUEL_RETIREMENTS,
+    "declared_tests": schemas.DECLARED_TESTS,
+    "model_inputs": schemas.MODEL_INPUTS,
 }
 
 
@@ -71,6 +74,18 @@ class Dataset:
         log = self.history(*routes)
         return last_delivered(log if days is None else log.where(falls_on("period_utc", days)))
 
+    def current_around(self, rows: DataFrame) -> DataFrame:
+        """The current readings of the days that some rows with an hour fall on."""
+        return self.current(days=days_in(rows))
+
+    def bulk_lines_from(self, first_file_id: int) -> DataFrame:
+        """The lines of one bulk file and of all later ones. Earlier files are not read."""
+        return self["bulk_lines"].where(F.col("file_id") >= first_file_id)
+
+    def empty_pages(self) -> DataFrame | None:
+        """The pages that a stream cannot deliver because they have no bytes. A table has none."""
+        return None
+
     def origins(self) -> DataFrame:
         """Sources that give the same verdict as those of the current readings.
 

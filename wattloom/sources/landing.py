@@ -2,22 +2,24 @@
 
     pages/request_id=17/page_id=204.json
     bulk/file_id=3/balance_2026_Jan_Jun.csv
+    bulk/file_id=4/part=0/balance_2026_Jan_Jun.csv
 
-Files may be compressed, and files of zero bytes are not seen. Where either folder is missing, the
-Parquet tables of a dataset are read instead.
+Files may be compressed, and a large bulk file may come in numbered parts, of which only the first has the header.
+A download of zero bytes counts like any other. Where either folder is missing, the Parquet tables of a dataset are
+read instead.
 """
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wattloom.functions.clock import as_utc
 from wattloom.sources.dataset import INPUT_SCHEMAS, Dataset
 from wattloom.storage.files import Folder
 from wattloom.storage.scratch import materialize
+from wattloom.storage.warehouse import literal_rows
 
 # The year and half that the name of a bulk file states.
 HALF_YEAR = r"(\d{4})_(Jan_Jun|Jul_Dec)"
@@ -27,7 +29,7 @@ _ANY_DEPTH = {"recursiveFileLookup": "true"}
 
 
 def _from_path(pattern: str, group: int = 1) -> Column:
-    path = F.col("_metadata.file_path")
+    path = F.col("path")
     misnamed = F.raise_error(F.concat(path, F.lit(f" does not match {pattern}")))
     return F.when(path.rlike(pattern), F.regexp_extract(path, pattern, group)).otherwise(misnamed)
 
@@ -36,30 +38,45 @@ def _id_from_path(name: str) -> Column:
     return _from_path(rf"/{name}=(\d+)").cast("bigint").alias(name)
 
 
+def _with_path(content: DataFrame) -> DataFrame:
+    return content.withColumn("path", F.col("_metadata.file_path"))
+
+
 def _as_pages(whole_files: DataFrame) -> DataFrame:
     return whole_files.select(_id_from_path("page_id"), _id_from_path("request_id"), F.col("value").alias("body"))
 
 
+def _empty_files(files: DataFrame) -> DataFrame:
+    """The `path` of each file of zero bytes. Spark lists such a file, but gives it no row."""
+    spark = files.sparkSession
+    # The listing becomes a table inside the JVM, since Python would fetch it one name at a time.
+    listing = spark._jvm.scala.Predef.genericWrapArray(files._jdf.inputFiles()).toList()
+    paths = spark._jsparkSession.createDataset(listing, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    # The listing writes file:///a where the rows say file:/a.
+    listed = DataFrame(paths.toDF(), spark).select(F.regexp_replace("value", "^([^/]+):///", "$1:/").alias("path"))
+    return listed.join(_with_path(files), "path", "left_anti")
+
+
 def _numbered(lines: DataFrame) -> DataFrame:
-    """Number the lines of each text file from 1, although a large file is read in many splits at once."""
+    """Number the lines of each text file from 1, although a large file is read in many parts and splits at once."""
     # Within a split the generated ids are consecutive. They are stored so that both uses see the same ones.
     read = materialize(
         lines.select(
             _id_from_path("file_id"),
+            F.zeroifnull(F.regexp_extract("path", r"/file_id=.*/part=(\d+)", 1).try_cast("bigint")).alias("part"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("id"),
             F.col("value").alias("line_text"),
         )
     )
-    lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_id").orderBy("split"))
+    stretch = ["file_id", "part", "split"]
+    lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_id").orderBy("part", "split"))
     shifts = (
-        read.groupBy("file_id", "split")
+        read.groupBy(*stretch)
         .agg(F.max("id").alias("last_id"), F.count("*").alias("n_lines"))
-        .select("file_id", "split", (lines_so_far - F.col("last_id")).alias("shift"))
-    )
-    return read.join(materialize(shifts), ["file_id", "split"]).selectExpr(
-        "file_id", "id + shift AS line_no", "line_text"
+        .select(*stretch, (lines_so_far - F.col("last_id")).alias("shift"))
     )
+    return read.join(materialize(shifts), stretch).selectExpr("file_id", "id + shift AS line_no", "line_text")
 
 
 class Landing(Dataset):
@@ -67,35 +84,49 @@ class Landing(Dataset):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name == "api_pages" and self._has("pages"):
-            return _as_pages(self.spark.read.text(f"{self.root}/pages", wholetext=True, **_ANY_DEPTH))
+            filled = self.spark.read.text(f"{self.root}/pages", wholetext=True, **_ANY_DEPTH)
+            return _as_pages(_with_path(filled)).unionByName(self.empty_pages())
         if name == "bulk_files" and self._has("bulk"):
             return self._bulk_files()
         if name == "bulk_lines" and self._has("bulk"):
-            return self._bulk_lines
+            return self.bulk_lines_from(0)
         return super().__getitem__(name)
 
+    def bulk_lines_from(self, first_file_id: int) -> DataFrame:
+        if not self._has("bulk"):
+            return super().bulk_lines_from(first_file_id)
+        lines = _with_path(self.spark.read.text(f"{self.root}/bulk", **_ANY_DEPTH))
+        return _numbered(lines.where(_id_from_path("file_id") >= first_file_id))
+
+    def empty_pages(self) -> DataFrame | None:
+        if not self._has("pages"):
+            return None
+        return _as_pages(_empty_files(self._files("pages")).withColumn("value", F.lit("")))
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The pages or a load log as a stream of the files that appear in its folder."""
+        """The pages or a load log as a stream of the files that appear in its folder. See also `empty_pages`."""
         reader = self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if name == "api_pages" and self._has("pages"):
-            return _as_pages(reader.text(f"{self.root}/pages", wholetext=True, **_ANY_DEPTH))
+            return _as_pages(_with_path(reader.text(f"{self.root}/pages", wholetext=True, **_ANY_DEPTH)))
         # A stream takes a plain path for a folder. Written as a pattern, it may also be a single file.
         return reader.schema(INPUT_SCHEMAS[name]).parquet(f"{self.root}/{name}[.]parquet")
 
     def _has(self, folder: str) -> bool:
         return Folder(self.spark, self.root).holds(folder)
 
+    def _files(self, folder: str) -> DataFrame:
+        return self.spark.read.load(f"{self.root}/{folder}", "binaryFile", **_ANY_DEPTH)
+
     def _bulk_files(self) -> DataFrame:
-        return self.spark.read.load(f"{self.root}/bulk", "binaryFile", **_ANY_DEPTH).select(
-            _id_from_path("file_id"),
-            F.col("_metadata.file_name").alias("file_name"),
-            _from_path(HALF_YEAR).cast("int").alias("file_year"),
-            F.when(_from_path(HALF_YEAR, 2) == FIRST_HALF, 1).otherwise(2).alias("file_half"),
-            as_utc("modificationTime").alias("written_at"),
+        files, folder = self._files("bulk"), Folder(self.spark, self.root)
+        empty = ((path, folder.modified_at(path)) for (path,) in _empty_files(files).collect())
+        parts = _with_path(files).select("path", F.unix_seconds("modificationTime").alias("second"))
+        parts = parts.union(literal_rows(self.spark, StructType.fromDDL("path string, second bigint"), empty))
+        return parts.groupBy(_id_from_path("file_id")).agg(
+            F.min(F.url_decode(F.replace(_from_path("([^/]+)$"), F.lit("+"), F.lit("%2B")))).alias("file_name"),
+            F.min(_from_path(HALF_YEAR).cast("int")).alias("file_year"),
+            F.min(F.when(_from_path(HALF_YEAR, 2) == FIRST_HALF, 1).otherwise(2)).alias("file_half"),
+            as_utc(F.timestamp_seconds(F.max("second"))).alias("written_at"),
         )
-
-    @cached_property
-    def _bulk_lines(self) -> DataFrame:
-        return _numbered(self.spark.read.text(f"{self.root}/bulk", **_ANY_DEPTH))

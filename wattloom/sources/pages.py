@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,9 @@ RESPONSE_SCHEMA = (
     "struct<total: string, data: array<struct<"
     "period: string, respondent: string, type: string, fueltype: string, value: string, `value-units`: string>>>"
 )
-ENVELOPE_SCHEMA = f"page struct<response: {RESPONSE_SCHEMA}>, is_whole boolean, _corrupt_record string"
+# A name that each process draws afresh, so that no body can hold it.
+SEAL = f"seal_{uuid4().hex}"
+ENVELOPE_SCHEMA = f"{SEAL} array<struct<response: {RESPONSE_SCHEMA}, {SEAL}: boolean>>, _corrupt_record string"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 RECORD_COLUMNS = [
@@ -38,12 +42,12 @@ BAD_PAYLOAD = "bad_payload"
 def _with_response(pages: DataFrame) -> DataFrame:
     """Replace `body` by its `response` object, which is null unless the body is valid JSON and has one.
 
-    Spark's parser stops at the end of the first value, so the body is wrapped in an envelope whose last
-    field is reached only if nothing trails it. A body that doesn't fit the schema gets a second, slower
-    reading as a variant, in which a stray element spoils only itself.
+    Spark's parser stops at the end of the first value, so the body is put in an array with a seal after it.
+    The seal is the second element only if the body is exactly one value. A body that doesn't fit the schema
+    gets a second, slower reading as a variant, in which a stray element spoils only itself.
     """
-    envelope = F.concat(F.lit('{"page":'), "body", F.lit(',"is_whole":true}'))
-    typed = F.when(F.col("parsed.is_whole"), F.col("parsed.page.response"))
+    envelope = F.concat(F.lit(f'{{"{SEAL}":['), "body", F.lit(f',{{"{SEAL}":true}}]}}'))
+    typed = F.when(F.get(f"parsed.{SEAL}", 1)[SEAL], F.get(f"parsed.{SEAL}", 0)["response"])
     loose = F.try_variant_get(F.try_parse_json(envelope), "$", f"struct<{ENVELOPE_SCHEMA}>")
     fits = F.col("parsed._corrupt_record").isNull()
     return (
@@ -64,8 +68,10 @@ def parse_pages(pages: DataFrame, requests: DataFrame) -> DataFrame:
         "request_id", "route_key", "respondent AS asked_respondent", "window_start", "window_end", "fetched_at"
     )
     page_columns = [*asked.columns, "page_id"]
+    # Spark moves the semi join ahead of the shuffle only if it can broadcast it, so copies never pile up in a join.
+    wanted = pages.dropDuplicates(["page_id", "request_id"]).join(asked, "request_id", "left_semi")
     records = (
-        _with_response(pages.join(asked, "request_id").dropDuplicates(["page_id"]))
+        _with_response(wanted.join(asked, "request_id"))
         .select(
             *page_columns,
             F.col("response").isNotNull().alias("is_readable"),
