@@ -6,7 +6,9 @@ from tests.helpers import Stopped, by_key, data_files, failing_writes, rows
 from tests.sample import LOADED, at, page, record
 from wattloom.ingest import api
 from wattloom.ingest.deletions import remove_withdrawn
+from wattloom.ingest.queries import ingest_backfill, ingest_resume, resume_fetch_plan
 from wattloom.ingest.raw import restore
+from wattloom.ingest.worklist import plan_run
 from wattloom.outcome import Outcome, StoreRefused
 
 RUN = LOADED + timedelta(days=1)
@@ -126,7 +128,7 @@ def test_a_replay_repairs_values_and_leaves_the_rest(sample, warehouse):
 def test_only_an_accepted_replay_proves_a_deletion(sample, warehouse):
     for respondent in "ABC":
         for hour in (0, 9, 10):
-            sample.readings(at(hour), {"D": 1}, respondent)
+            sample.readings(at(hour), {"D": 1}, respondent, source="unknown" if respondent == "B" else "api")
     sample.request(at(0), at(9), page(record(at(0), None)), mode="replay")
     sample.request(at(0), at(9), page(total=5), mode="replay", respondent="B")
     sample.request(at(0), at(9), page(), mode="replay", respondent="C")
@@ -143,3 +145,60 @@ def test_a_warehouse_in_use_is_not_restored_over(sample, warehouse):
     restore(warehouse, sample.land())
     with pytest.raises(StoreRefused):
         restore(warehouse, sample.land())
+
+
+def test_a_restore_that_stopped_before_its_watermarks_can_be_run_again(sample, warehouse):
+    sample.readings(at(0), {"D": 1})
+    sample.watermark(at(0))
+    with failing_writes("watermarks"), pytest.raises(Stopped):
+        restore(warehouse, sample.land())
+    restore(warehouse, sample.land())
+    assert (held(warehouse), watermarks(warehouse)) == ([("A", at(0), 1)], {"A": at(0)})
+
+
+@pytest.fixture
+def restarts(sample):
+    """A finishes at once. B loads its first window in attempt 2 and its second in attempt 3."""
+    for code in "AB":
+        sample.authority(code)
+        sample.watermark(at(0), code)
+    sample.request(at(0), at(9), page(record(at(1), 1), record(at(2), None)))
+    sample.request(at(0), at(9), page(record(at(1), 99)), attempt=2)
+    sample.request(at(0), at(9), page(record(at(5), 3, "B")), respondent="B", attempt=2)
+    sample.request(at(10), at(19), page(record(at(11), 4, "B")), respondent="B", attempt=3)
+    return sample
+
+
+def test_each_pair_reports_the_attempt_that_finished_it(restarts):
+    restarts.request(at(0), at(9), respondent="C")
+    assert rows(restarts.query(ingest_resume, run_time=RUN).drop("route_key")) == [
+        ("A", 1, 1, 2, 1, at(2)),
+        ("B", 3, 2, 2, 7, at(11)),
+        ("C", None, 1, 0, None, None),
+    ]
+
+
+def test_a_resumed_plan_lists_only_unfinished_pairs_even_once_the_checkpoint_is_cleared(restarts):
+    plans = restarts.query(resume_fetch_plan, run_time=RUN)
+    assert rows(plans.where("route_key = 'region_data'").drop("route_key")) == [
+        (1, "A", at(-72), RUN, at(0)),
+        (1, "B", at(-72), RUN, at(0)),
+        (2, "B", at(-72), RUN, at(0)),
+        (3, "B", at(5 - 72), RUN, at(5)),
+    ]
+    never_asked = plans.where("route_key = 'fuel_mix' AND watermark IS NULL")
+    assert never_asked.select("attempt", "respondent").distinct().count() == 5 * 2
+
+
+def test_planning_counts_the_pairs_of_its_own_run_and_changes_nothing(restarts, warehouse):
+    api.resume_incremental(restore(warehouse, restarts.land()), restarts.land(), RUN, 1)
+    before = data_files(warehouse.root)
+    assert str(plan_run(warehouse, RUN)) == "1 pairs have finished the night and 3 remain"
+    assert plan_run(warehouse, RUN + timedelta(days=1)).n_remaining_pairs == 4
+    assert data_files(warehouse.root) == before
+
+
+def test_overlapping_backfill_windows_each_report_their_own_values(sample):
+    sample.request(at(0), at(9), page(record(at(5), 1)), mode="backfill")
+    sample.request(at(5), at(19), page(record(at(5), 20)), mode="backfill", attempt=2)
+    assert by_key(sample.query(ingest_backfill, run_time=RUN), "window_start", "value_sum") == {at(0): 1, at(5): 20}

@@ -6,29 +6,33 @@ own, restored from the dataset's load logs.
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.functions.clock import moment
-from wattloom.ingest import api, deletions, fallback, fixtures, provenance, raw
+from wattloom.ingest import api, bulk_catalog, deletions, fallback, fixtures, provenance, raw, worklist
 from wattloom.ingest.responses import Responses, as_readings, before_first_open
+from wattloom.outcome import Outcome
 from wattloom.plans.fetching import listed_pairs
 from wattloom.sandbox import empty_warehouse, restored
 from wattloom.session import run_together
 from wattloom.sources.bulk import read_bulk
 from wattloom.sources.dataset import Dataset, last_delivered
 from wattloom.storage.scratch import materialize
-from wattloom.storage.table import days_in
 from wattloom.timetable import LATEST_LOAD_START, REPLAY_SINCE, RUN_TIME
-from wattloom.vocabulary import BULK, INCREMENTAL, READING_LABELS
+from wattloom.vocabulary import BULK, INCREMENTAL, READING_LABELS, WINDOW_KEY
+
+log = logging.getLogger(__name__)
 
 
 def current_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the load logs as raw tables that hold each key once, with its last delivered value."""
     warehouse, _ = restored(spark, data_dir)
-    return warehouse["raw"].read()
+    return warehouse.current()
 
 
 def upsert_latest_load(spark: SparkSession, data_dir: str, load_start: datetime = LATEST_LOAD_START) -> DataFrame:
@@ -44,7 +48,7 @@ def ingest_incremental(spark: SparkSession, data_dir: str, run_time: datetime =
     """Run the nightly load and return both raw tables as it leaves them."""
     warehouse, data = restored(spark, data_dir, "watermarks")
     api.load_incremental(warehouse, data, run_time)
-    return warehouse["raw"].read()
+    return warehouse.current()
 
 
 def ingest_resume(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -52,6 +56,22 @@ def ingest_resume(spark: SparkSession, data_dir: str, run_time: datetime = RUN_T
     return api.load_with_restarts(*restored(spark, data_dir, "watermarks"), run_time).details
 
 
+def resume_fetch_plan(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """The fetcher's work list before each attempt of the nightly load: unfinished pairs, each from its watermark."""
+    data, warehouse = Dataset(spark, data_dir), empty_warehouse(spark)
+    warehouse["authorities"].replace(data["authorities"])
+    warehouse["watermarks"].replace(data["ingest_watermarks"])
+    lists, outcome = [], None
+    for attempt in range(1, api.MAX_ATTEMPTS + 1):
+        work = worklist.plan_run(warehouse, run_time)
+        log.info("before attempt %d, %s", attempt, work)
+        nightly = work.windows.where(F.col("run_mode") == INCREMENTAL)
+        lists.append(materialize(nightly.select(F.lit(attempt).alias("attempt"), *WINDOW_KEY, "watermark")))
+        if attempt < api.MAX_ATTEMPTS and outcome is not Outcome.DONE:
+            outcome = api.resume_incremental(warehouse, data, run_time, attempt).outcome
+    return reduce(DataFrame.unionByName, lists)
+
+
 def ingest_backfill(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Run the backfill and show, window by window, what was skipped, refused, blocked or loaded."""
     return api.load_backfill(*restored(spark, data_dir, "watermarks"), run_time).details
@@ -81,12 +101,24 @@ def bulk_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return fallback.read_observations(empty_warehouse(spark), data, data["authorities"])
 
 
+def bulk_file_catalog(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Catalogue the landed bulk files, and show each one's hours, its age and whether a fallback would need it."""
+    data, warehouse = Dataset(spark, data_dir), empty_warehouse(spark)
+    catalog = bulk_catalog.update_catalog(warehouse, data, data["authorities"])
+    windows = materialize(bulk_catalog.lookback_windows(listed_pairs(data["authorities"], data["ingest_watermarks"])))
+    needed = bulk_catalog.needed_lines(warehouse, catalog, windows, run_time)
+    return bulk_catalog.with_need(catalog, needed, run_time).select(
+        "file_id", "verdict", "first_period", "last_period", "n_needed_lines", "is_needed", "age_minutes"
+    )
+
+
 def bulk_agreement(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Drill the fallback without writing: which pairs it would believe and how much it would fill."""
     data = Dataset(spark, data_dir)
     pairs = listed_pairs(data["authorities"], data["ingest_watermarks"])
-    candidates = fallback.offered(read_bulk(data, data["authorities"]).observations, pairs, run_time)
-    return fallback.agreement(fallback.beside_held(candidates, data), pairs)
+    windows = materialize(bulk_catalog.lookback_windows(pairs))
+    needed = bulk_catalog.within_windows(read_bulk(data, data["authorities"]).hours, windows, run_time)
+    return fallback.agreement(fallback.beside_held(fallback.offered(needed, windows), data), pairs)
 
 
 def fallback_summary(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -112,7 +144,7 @@ def outage_recovery(spark: SparkSession, data_dir: str, run_time: datetime = RUN
     fallback.load_fallback(warehouse, data, run_time)
     provisional = materialize(warehouse["raw"].read().where(F.col("load_source") == BULK))
     api.load_incremental(warehouse, data, run_time)
-    return fallback.provisional_fates(provisional, warehouse["raw"].read(days_in(provisional)))
+    return fallback.provisional_fates(provisional, warehouse.current_around(provisional))
 
 
 def reload_from_pages(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:

@@ -12,8 +12,9 @@ from wattloom.functions.logic import first_label
 from wattloom.outcome import StoreRefused
 from wattloom.session import run_together
 from wattloom.sources.dataset import Dataset
+from wattloom.storage.files import Folder, Progress
 from wattloom.storage.scratch import materialize
-from wattloom.storage.table import Table, days_in
+from wattloom.storage.table import Table
 from wattloom.storage.warehouse import DIMENSIONS, Warehouse
 from wattloom.vocabulary import PAIR, READING_KEY
 
@@ -24,15 +25,18 @@ UNCHANGED = "unchanged"
 def restore(warehouse: Warehouse, data: Dataset, along_with: Collection[str] = RESTORABLE) -> Warehouse:
     """Fill a new warehouse with a dataset's current readings, along with its watermarks and dimensions.
 
-    A warehouse that already holds readings is refused, since loads may have added what the logs lack.
+    A warehouse that already holds readings is refused, since loads may have added what the logs lack. Only a
+    restore that stopped may be run again.
     """
-    if not warehouse["raw"].is_empty():
+    progress = Progress(Folder(warehouse.spark, warehouse.root), "_restore.txt")
+    if not (progress.is_unfinished() or warehouse["raw"].is_empty()):
         raise StoreRefused(f"{warehouse.root} already holds readings")
     contents = {name: data[name] for name in DIMENSIONS if name in along_with}
     contents["raw"] = data.current()
-    run_together(warehouse.spark, *(partial(warehouse[name].replace, rows) for name, rows in contents.items()))
-    if "watermarks" in along_with:
-        warehouse["watermarks"].replace(data["ingest_watermarks"])
+    with progress.tracking():
+        run_together(warehouse.spark, *(partial(warehouse[name].replace, rows) for name, rows in contents.items()))
+        if "watermarks" in along_with:
+            warehouse["watermarks"].replace(data["ingest_watermarks"])
     return warehouse
 
 
@@ -45,7 +49,7 @@ def with_held(rows: DataFrame, held: DataFrame) -> DataFrame:
 def not_yet_held(raw: Table, batch: DataFrame) -> DataFrame:
     """The readings that the raw tables do not already hold exactly as they are."""
     batch = batch.select(raw.schema.names)
-    return batch.subtract(raw.read(days_in(batch)))
+    return batch.subtract(raw.read_around(batch))
 
 
 def merge_and_report(raw: Table, batch: DataFrame) -> DataFrame:
@@ -53,8 +57,9 @@ def merge_and_report(raw: Table, batch: DataFrame) -> DataFrame:
     action = first_label(
         {"inserted": F.col("old_source").isNull(), UNCHANGED: F.col("value").eqNullSafe(F.col("old_value"))}, "changed"
     )
-    changes = materialize(with_held(batch, raw.read(days_in(batch))).withColumn("action", action))
-    raw.upsert(changes)
+    footprint = raw.footprint(batch)
+    changes = materialize(with_held(batch, raw.read_around(footprint)).withColumn("action", action))
+    raw.upsert(changes, footprint)
     return changes
 
 

@@ -10,11 +10,12 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import DataFrame
 
 from wattloom.models import expectations, flags, hourly, marts
+from wattloom.plans.reprocessing import monthly_spans
 from wattloom.storage.scratch import materialize
 from wattloom.storage.warehouse import DIMENSIONS
 from wattloom.vocabulary import FUEL_ROUTE, REGION_ROUTE
 
-RAW_TABLES = {"raw_region": REGION_ROUTE, "raw_fuel": FUEL_ROUTE}
+RAW_TABLES = {"region_raw": REGION_ROUTE, "fuel_raw": FUEL_ROUTE}
 
 
 class Source(Protocol):
@@ -26,6 +27,9 @@ class Source(Protocol):
     def current(self, *routes: str, days: Collection[date] | None = None) -> DataFrame:
         """The current readings of the given routes or both; with `days`, only those of these UTC dates."""
 
+    def current_around(self, rows: DataFrame) -> DataFrame:
+        """Current readings that include all those with the `respondent` and the day of `period_utc` of some row."""
+
     def history(self, *routes: str) -> DataFrame:
         """The same readings, but perhaps among replaced ones, which is cheaper where only keys matter."""
 
@@ -42,8 +46,9 @@ class Model(NamedTuple):
 
 
 MODELS = {
-    "region_flags": Model(flags.region_flags, ("raw_region",)),
-    "fuel_flags": Model(flags.fuel_flags, ("raw_fuel",)),
+    "region_flags": Model(flags.region_flags, ("region_raw",)),
+    "fuel_flags": Model(flags.fuel_flags, ("fuel_raw",)),
+    "region_spans": Model(monthly_spans, ("region_history",)),
     "reported_groups": Model(expectations.reported_groups, ("fuel_history", "fuel_types")),
     "monthly_hours": Model(expectations.monthly_hours, ("fuel_history", "fuel_types")),
     "expected_sets": Model(expectations.expected_sets, ("monthly_hours", "authorities", "fuel_retirements")),
@@ -70,7 +75,7 @@ def upstream(name: str) -> set[str]:
 class Tables(dict[str, DataFrame]):
     """The inputs of a source and the models over them by name, each declared when it is first asked for.
 
-    The inputs are the dimensions, the current readings `raw_region` and `raw_fuel`, and `fuel_history`.
+    The inputs are the dimensions, the current readings `region_raw` and `fuel_raw`, and each route's history.
     Assigning a table, such as the stored copy of a model, makes later models read that one instead.
     """
 
@@ -80,6 +85,7 @@ class Tables(dict[str, DataFrame]):
         self._inputs = {
             **{name: partial(source.dimension, name) for name in DIMENSIONS},
             **{name: partial(source.current, route) for name, route in RAW_TABLES.items()},
+            "region_history": partial(source.history, REGION_ROUTE),
             "fuel_history": partial(source.history, FUEL_ROUTE),
         }
 

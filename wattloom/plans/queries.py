@@ -22,7 +22,8 @@ def plan_fetch_windows(
 ) -> DataFrame:
     """The hours that each feed of each authority must request in a nightly run, a backfill and a replay."""
     data = Dataset(spark, data_dir)
-    return fetching.fetch_windows(data["authorities"], data["ingest_watermarks"], run_time, replay_since)
+    windows = fetching.fetch_windows(data["authorities"], data["ingest_watermarks"], run_time, replay_since)
+    return windows.drop("watermark")
 
 
 def bulk_files_needed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,4 +40,5 @@ def reprocess_windows(spark: SparkSession, data_dir: str, built_at: datetime = L
     held = hours.where(F.col("region_arrival") < moment(built_at)).withColumn(
         "is_fuel_reported", F.col("fuel_arrival") < moment(built_at)
     )
-    return reprocessing.with_workload(reprocessing.reprocess_cutoffs(held, data["authorities"]), hours)
+    cutoffs = reprocessing.reprocess_cutoffs(reprocessing.monthly_edges(held), data["authorities"])
+    return reprocessing.with_workload(cutoffs, hours)

@@ -9,21 +9,35 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.functions.clock import HOURS_PER_DAY, day_of, hours
+from wattloom.functions.clock import HOURS_PER_DAY, day_of, hours, month_of
+from wattloom.operators.lookup import look_up
 from wattloom.settings import DEFAULTS, Settings
 
 
-def reprocess_cutoffs(held_hours: DataFrame, authorities: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """For each listed authority, `reprocess_from`: later hours are rebuilt, or all of them if it is null.
-
-    `held_hours` needs the fact's key and `is_fuel_reported`. The window hangs on the newest hour that has
-    its fuel report, so that fuel arriving days after demand still gets in, but a dead fuel feed can hold
-    it back only so far.
-    """
-    edges = held_hours.groupBy("ba_code").agg(
+def monthly_edges(held_hours: DataFrame) -> DataFrame:
+    """For each authority and UTC month of the fact, its newest hour and its newest that `is_fuel_reported`."""
+    return held_hours.groupBy("ba_code", month_of("period_utc").alias("utc_month")).agg(
         F.max("period_utc").alias("newest_period"),
         F.max(F.when(F.col("is_fuel_reported"), F.col("period_utc"))).alias("newest_fuel_period"),
     )
+
+
+def monthly_spans(readings: DataFrame) -> DataFrame:
+    """For each respondent and UTC month, the first and the last hour with a reading."""
+    return readings.groupBy(F.col("respondent").alias("ba_code"), month_of("period_utc").alias("utc_month")).agg(
+        F.min("period_utc").alias("first_period"), F.max("period_utc").alias("last_period")
+    )
+
+
+def reprocess_cutoffs(monthly: DataFrame, authorities: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """For each listed authority, `reprocess_from`: later hours are rebuilt, or all of them if it is null.
+
+    `monthly` holds the `monthly_edges` of the fact. The window hangs on the newest hour that has its fuel
+    report, so that fuel arriving days after demand still gets in, but a dead fuel feed can hold it back
+    only so far.
+    """
+    newest = (F.max(name).alias(name) for name in ("newest_period", "newest_fuel_period"))
+    edges = monthly.groupBy("ba_code").agg(*newest)
     furthest_back = F.col("newest_period") - hours(settings.fuel_lag_cap_days * HOURS_PER_DAY)
     edge = F.greatest(F.coalesce("newest_fuel_period", "newest_period"), furthest_back)
     return (
@@ -38,12 +52,11 @@ def _is_after_cutoff() -> Column:
     return F.expr("reprocess_from IS NULL OR period_utc > reprocess_from")
 
 
-def days_to_rebuild(region_readings: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    """Each authority's cutoff once for every `utc_date` on which it has a later hour."""
-    last_hours = region_readings.groupBy(
-        F.col("respondent").alias("ba_code"), day_of("period_utc").alias("utc_date")
-    ).agg(F.max("period_utc").alias("period_utc"))
-    return last_hours.join(cutoffs, "ba_code").where(_is_after_cutoff()).select("ba_code", "utc_date", "reprocess_from")
+def days_to_rebuild(region_spans: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """Each authority's cutoff once for every `utc_date` on which its `monthly_spans` allow a later hour."""
+    reaching = region_spans.join(cutoffs, "ba_code").where("reprocess_from IS NULL OR last_period > reprocess_from")
+    days = F.sequence(day_of(F.greatest("first_period", "reprocess_from")), day_of("last_period"))
+    return reaching.select("ba_code", F.explode(days).alias("utc_date"), "reprocess_from")
 
 
 def after_cutoff(readings: DataFrame, days: DataFrame) -> DataFrame:
@@ -55,7 +68,7 @@ def after_cutoff(readings: DataFrame, days: DataFrame) -> DataFrame:
 def with_workload(cutoffs: DataFrame, all_hours: DataFrame) -> DataFrame:
     """The cutoffs with `n_hours_to_rebuild`, counted among the given distinct hours."""
     workload = (
-        all_hours.join(cutoffs, "ba_code")
+        look_up(all_hours, cutoffs, ["ba_code"])
         .where(_is_after_cutoff())
         .groupBy("ba_code")
         .agg(F.count("*").alias("n_hours_to_rebuild"))
