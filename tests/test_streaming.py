@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.helpers import by_key, failing_writes, rows
 from tests.sample import LOADED, at, hours_from, page, record
+from wattloom.ingest.api import load_incremental
 from wattloom.models.lineage import Tables
 from wattloom.settings import Settings
 from wattloom.sources.landing import Landing
@@ -44,6 +45,17 @@ def test_the_newest_page_wins_in_any_order_and_bad_pages_are_set_aside(sample, w
     assert rows(pages.refused_pages(warehouse).read(), "verdict") == ["bad_payload", "no_request", "wrong_respondent"]
 
 
+def test_a_batch_load_between_two_pages_does_not_let_the_older_one_win(sample, warehouse, catch_up):
+    request_id = sample.request(at(0), at(9), mode="replay")
+    sample.add("api_pages", 902, request_id, page(record(at(1), 222)))
+    catch_up(warehouse, "pages")
+    sample.request(at(0), at(9), page(record(at(2), 5)))
+    load_incremental(warehouse, sample.land(), LATER)
+    sample.add("api_pages", 901, request_id, page(record(at(1), 111)))
+    catch_up(warehouse, "pages")
+    assert by_key(warehouse["raw"].read(), "period_utc", "value") == {at(1): 222, at(2): 5}
+
+
 def test_a_batch_that_stopped_halfway_is_completed_on_resuming(sample, warehouse, catch_up):
     sample.readings(at(0), {"D": -1, "NG": 5, "TI": 2})
     sample.readings(at(1), {"D": 3})

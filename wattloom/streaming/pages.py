@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wattloom import schemas
 from wattloom.ingest.provenance import require_permit
 from wattloom.ingest.raw import raise_watermarks
 from wattloom.ingest.responses import RECORD_ORDER, as_readings
@@ -16,18 +13,13 @@ from wattloom.session import run_together
 from wattloom.sources.dataset import Dataset
 from wattloom.sources.pages import judge_pages, parse_pages, records_of
 from wattloom.storage.table import Layout, Table
-from wattloom.storage.warehouse import LAYOUTS, Warehouse
+from wattloom.storage.warehouse import Warehouse
 from wattloom.streaming.runner import Keep, start_stream
 from wattloom.vocabulary import OK
 
 NAME = "pages"
 
 
-def raw_with_pages(warehouse: Warehouse) -> Table:
-    """The raw tables with each reading's page and record, by which a stream settles which of two is newer."""
-    return warehouse.table("raw", replace(LAYOUTS["raw"], schema=f"{schemas.RAW}, page_id bigint, record_no int"))
-
-
 def refused_pages(warehouse: Warehouse) -> Table:
     """The pages that loaded nothing, each with the reason."""
     return warehouse.table("refused_pages", Layout("page_id bigint, request_id bigint, verdict string", ["page_id"]))
@@ -36,9 +28,10 @@ def refused_pages(warehouse: Warehouse) -> Table:
 def load_pages(warehouse: Warehouse, pages: DataFrame, landing: Dataset, interval: str | None = None) -> StreamingQuery:
     """Judge each page of a stream by itself and merge the good ones, in whatever order they come.
 
-    Requests are looked up afresh for each batch, so a request must land before its pages.
+    Requests are looked up afresh for each batch, so a request must land before its pages. A file of
+    zero bytes starts a batch but brings no row, so those are looked up too.
     """
-    raw = raw_with_pages(warehouse)
+    raw = warehouse["raw"]
     require_permit(warehouse.origins(), "load_real")
 
     def merge(readings: DataFrame) -> None:
@@ -46,6 +39,8 @@ def load_pages(warehouse: Warehouse, pages: DataFrame, landing: Dataset, interva
         raise_watermarks(warehouse["watermarks"], readings)
 
     def on_batch(batch: DataFrame, keep: Keep) -> None:
+        if empty := landing.empty_pages():
+            batch = batch.unionByName(keep(empty.join(refused_pages(warehouse).read(), "page_id", "left_anti")))
         parsed = keep(parse_pages(batch, landing["api_requests"]))
         judged, is_good = keep(judge_pages(batch, parsed)), F.col("verdict") == OK
         run_together(
