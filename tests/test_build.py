@@ -1,17 +1,23 @@
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
-from tests.helpers import Stopped, by_key, data_files, failing_writes, rows
-from tests.sample import LOADED, at, hours_from
+from tests.helpers import Stopped, by_key, data_files, failing_writes, rows, without_success_markers
+from tests.sample import LOADED, at, hours_from, page, record
 from wattloom.ingest.raw import restore
 from wattloom.jobs import build
+from wattloom.jobs.development import rehearse
+from wattloom.jobs.release import release
+from wattloom.jobs.summaries import served_totals, table_grades
 from wattloom.models.lineage import Tables
-from wattloom.outcome import BuildRefused
+from wattloom.outcome import BuildRefused, StoreRefused
 from wattloom.quality import audits
 from wattloom.quality.checks import failures_table, results_table
+from wattloom.quality.declarations import Declarations
 from wattloom.settings import Settings
-from wattloom.sources.dataset import last_delivered
+from wattloom.sources.dataset import Dataset, last_delivered
+from wattloom.storage.warehouse import DIMENSIONS
 
 RUN = at(24)
 OLD = at(-24 * 40)
@@ -22,7 +28,8 @@ def test_a_refresh_rebuilds_the_window_and_the_audits_find_what_it_missed(sample
         sample.authority(code)
     sample.healthy([at(-96), at(-95), at(0)])
     sample.demand(OLD, 100)
-    build.refresh_fact(restore(warehouse, sample.land()), Tables(warehouse))
+    with without_success_markers(warehouse.spark):
+        build.refresh_fact(restore(warehouse, sample.land()), Tables(warehouse))
     old_files = data_files(f"{warehouse['hourly_fact'].path}/month=2026-01-01")
 
     for period in (at(-97), at(-96), at(-95), at(1)):
@@ -94,3 +101,67 @@ def test_an_error_skips_just_the_models_downstream_of_it(sample, warehouse):
     assert rows(failures, "test_name") == ["metric_code_accepted", "metric_name_accepted"]
     with pytest.raises(BuildRefused):
         build.require_publishable(warehouse)
+
+
+def declare(sample, table, kind, *columns, severity="error", values=(), low=None, if_true=(), if_negative=()):
+    name, parent = "_".join([*columns, kind]), "authorities"
+    sample.add("declared_tests", table, name, kind, severity, columns, values, low, None, parent, if_true, if_negative)
+
+
+def test_declared_rows_set_the_tests_their_exemptions_and_what_an_error_skips(sample, warehouse):
+    sample.authority()
+    for hour, (demand, interchange) in enumerate([(-5, 0), (9, -1), (9, None), (10, 0)]):
+        sample.readings(at(hour), {"D": demand, "TI": interchange}, "B")
+    exempt = {"if_true": ["has_negative_anomaly"], "if_negative": ["total_interchange_mwh"]}
+    declare(sample, "region_hourly", "range", "demand_mwh", low=10, **exempt)
+    declare(sample, "region_flags", "accepted", "metric_code", values=["D"], severity="warn")
+    declare(sample, "region_flags", "relationship", "ba_code")
+    declare(sample, "daily_mart", "unique", "ba_code", "local_date")
+    sample.add("model_inputs", "hourly_fact", "region_hourly")
+    sample.add("model_inputs", "daily_mart", "hourly_fact")
+    declared = Declarations.read(sample.land()).only_warning("ba_code_relationship")
+    assert rows(table_grades(warehouse, build.build_under_test(warehouse, Tables(sample.land()), RUN, declared))) == [
+        ("daily_mart", "skipped", None, None, None, None, None),
+        ("region_flags", "warn", 2, 0, 4 + 8, 8, 22),
+        ("region_hourly", "error", 0, 1, 1, 4, 23),
+    ]
+
+
+def test_a_rehearsal_builds_from_pages_marks_its_reports_and_refuses_real_data(spark, data_dir, sample, warehouse):
+    sample.authority()
+    for route, values in {"region_data": {"D": 100, "NG": 100, "TI": 0}, "fuel_mix": {"NG": 80, "SUN": 20}}.items():
+        records = (record(at(hour), value, code=code) for hour in range(24) for code, value in values.items())
+        sample.request(at(0), at(23), page(*records), route=route)
+    rehearsal = rehearse(warehouse, sample.land(), RUN, Declarations.read(Dataset(spark, data_dir)))
+    grades = by_key(table_grades(warehouse, rehearsal.results), "table_name", "status", "n_rows", "control_total")
+    assert len(grades) == 13 and {status for status, *_ in grades.values()} == {"pass"}
+    totals = {"fuel_raw": (48, 2400), "hourly_fact": (24, 1920), "authorities": (1, None)}
+    assert {name: grades[name][1:] for name in totals} == totals
+    assert [list(plan.days.values()) for plan in (rehearsal.full, rehearsal.incremental)] == [["full"], ["recent"]]
+    for report in ("duck_curve", "share_series_90d"):
+        assert not spark.read.parquet(f"{warehouse.root}/dashboard/{report}").schema[0].metadata["for_publication"]
+
+    sample.demand(at(0), 1)
+    real = restore(replace(warehouse, root=f"{warehouse.root}-real"), sample.land())
+    before = data_files(real.root)
+    with pytest.raises(StoreRefused):
+        rehearse(real, sample.land(), RUN)
+    assert data_files(real.root) == before
+
+
+def test_a_blocked_release_leaves_the_last_good_one_served(sample, warehouse, serving):
+    sample.authority()
+    sample.healthy(hours_from(at(0), 24))
+    declare(sample, "authorities", "unique", "ba_code")
+    sample.add("model_inputs", "hourly_fact", "authorities")
+    landing = sample.land()
+    declared, given = Declarations.read(landing), {name: landing[name] for name in DIMENSIONS}
+    assert release(restore(warehouse, landing, along_with=()), serving, given, "good", RUN, declared).publication
+    served = data_files(serving.root)
+
+    doubled = given | {"authorities": given["authorities"].union(given["authorities"])}
+    assert release(warehouse, serving, doubled, "slip", RUN, declared).publication is None
+    assert data_files(serving.root) == served
+    assert rows(served_totals(serving, doubled["authorities"])) == [("A", 24, 24, 1, 1, 2.4)]
+    assert rows(failures_table(warehouse, "releases/slip/authorities").read(), "test_name") == ["ba_code_unique"]
+    assert {folder.name for folder in Path(warehouse.root).glob("test_results/releases/[!_]*")} == {"good", "slip"}

@@ -73,3 +73,21 @@ def test_a_named_query_is_written_whole(spark, sample, tmp_path):
     options = ["--data", sample.land().root, "--run-time", "2026-03-02T06:00+01:00", "--out", out]
     assert main(["query", "source_freshness", *options]) == Outcome.DONE
     assert rows(spark.read.parquet(out), "route_key", "age_hours") == [("fuel_mix", None), ("region_data", 5)]
+
+
+def test_the_work_list_is_only_ever_written_whole(spark, sample, warehouse, run, tmp_path, capsys):
+    for number in range(30):
+        sample.authority(str(number))
+    restore(warehouse, sample.land())
+    with pytest.raises(SystemExit):
+        run("plan")
+    assert run("plan", "--out", str(tmp_path / "work")) == Outcome.DONE
+    assert "60 remain" in capsys.readouterr().out
+    assert spark.read.parquet(str(tmp_path / "work")).select("route_key", "respondent").distinct().count() == 60
+
+
+def test_a_preview_says_how_many_rows_there_are(sample, run, capsys):
+    for _ in range(25):
+        sample.bulk_file()
+    assert run("catalog", landed=True) == Outcome.DONE
+    assert "25 rows in all" in capsys.readouterr().out

@@ -2,21 +2,20 @@
 
 import re
 
-from tests.helpers import frame
-from tests.sample import at
+from tests.helpers import frame, plan_of, rows
+from tests.sample import LOADED, at
 from wattloom.ingest.raw import restore
+from wattloom.jobs.build import FACT, rebuild_window, store_models
+from wattloom.jobs.nightly import summarized_tables
 from wattloom.models.lineage import Tables
-from wattloom.operators.lookup import broadcast_if_tiny
+from wattloom.operators.lookup import broadcast_if_tiny, look_up
+from wattloom.plans import publishing
 from wattloom.session import session_setting
+from wattloom.storage.table import days_in
 
 NO_AUTOMATIC_BROADCAST = ("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
-def plan_of(result):
-    with session_setting(result.sparkSession, "spark.sql.maxMetadataStringLength", "10000"):
-        return re.sub(r"#\d+L?", "", result._jdf.queryExecution().executedPlan().toString())
-
-
 def shuffle_keys(result):
     return re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan_of(result))
 
@@ -60,3 +59,43 @@ def test_a_large_lookup_is_not_broadcast(spark):
     with session_setting(spark, *NO_AUTOMATIC_BROADCAST):
         assert "Broadcast" in plan_of(keys.join(broadcast_if_tiny(spark.range(10)), "id"))
         assert "Broadcast" not in plan_of(keys.join(broadcast_if_tiny(spark.range(10**9)), "id"))
+
+
+def test_a_large_lookup_spreads_each_key_over_many_tasks_to_the_same_result(spark):
+    hot = spark.range(500).selectExpr("least(id, 1) - 1 AS key", "id AS period_utc")
+    with session_setting(spark, *NO_AUTOMATIC_BROADCAST):
+        joined = look_up(hot, spark.range(200_000).selectExpr("id AS key", "id + 7 AS found"), ["key"], "left")
+        assert shuffle_keys(joined) == ["key, _salt"] * 2
+        assert rows(joined, "found") == [None] + [7] * 499
+
+
+def months_opened(result, table):
+    """The months that the partition filters name, in each scan of one table."""
+    scans = re.findall(rf"/{table}\], PartitionFilters: \[(.*?)\], Pushed", plan_of(result))
+    return [sorted(set(re.findall(r"\d{4}-\d\d", pruning))) for pruning in scans]
+
+
+def test_a_night_opens_only_the_partitions_of_its_windows_and_touched_days(sample, warehouse, monkeypatch):
+    periods = {"prompt": (-24 * 140, 24 * 20), "lagging": (-24 * 140, -24 * 40), "new": (-24 * 100,)}
+    for code, hours in periods.items():
+        sample.authority(code)
+        sample.healthy(map(at, hours), code, loaded=at(24 * 21) if code == "new" else LOADED)
+    earlier = Tables(restore(warehouse, sample.land()))
+    earlier["authorities"] = earlier["authorities"].where("ba_code != 'new'")
+    store_models(warehouse, earlier, [FACT])
+
+    window = rebuild_window(warehouse, summarized_tables(warehouse))
+    assert months_opened(window, "raw") == [["2025-11", "2026-01", "2026-03"]] * 2
+    assert rows(window, "ba_code", "period_utc") == sorted((code, at(hours[-1])) for code, hours in periods.items())
+
+    warehouse[FACT].upsert(window)
+    opened = []
+
+    def spied(hours, column):
+        opened.extend(months_opened(hours, FACT))
+        return days_in(hours, column)
+
+    monkeypatch.setattr(publishing, "days_in", spied)
+    days = publishing.changed_days(warehouse[FACT], warehouse.history(), at(24 * 21))
+    assert days == {at(-24 * 100).date(): "touched", at(24 * 20).date(): "recent"}
+    assert sorted(opened) == [["2025-11"], ["2026-02"]]

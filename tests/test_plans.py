@@ -65,10 +65,11 @@ def test_lagging_fuel_holds_the_window_back_up_to_a_cap(sample):
     }
 
 
-def test_too_many_touched_days_turn_into_a_full_publication(spark):
+def test_too_many_touched_days_turn_into_a_full_publication(spark, warehouse):
     periods = [datetime(2025, 11, day) for day in (1, 2, 3, 25, 26, 30)]
-    fact = frame(spark, "ba_code string, period_utc timestamp_ntz", *(("A", period) for period in periods))
-    fact = fact.selectExpr("*", "date(period_utc) AS local_date")
+    hours = frame(spark, "ba_code string, period_utc timestamp_ntz", *(("A", period) for period in periods))
+    fact = warehouse["hourly_fact"]
+    fact.replace(hours.selectExpr("*", "date(period_utc) AS local_date").to(fact.schema))
     ages = dict(zip(periods, (49, 48, 100, 0, 100, 0), strict=True))
     readings = frame(
         spark,
@@ -80,4 +81,5 @@ def test_too_many_touched_days_turn_into_a_full_publication(spark):
     assert {day.day: plan[day] for day in plan} == {2: "touched", 25: "touched", 26: "recent", 30: "recent"}
     plan = changed_days(fact, readings, RUN, Settings(publish_max_touched_days=1))
     assert plan == {date(2025, 11, period.day): "full" for period in periods}
-    assert changed_days(fact.limit(0), readings, RUN) == {}
+    fact.clear()
+    assert changed_days(fact, readings, RUN) == {}

@@ -15,17 +15,18 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.catalog import named_queries
-from wattloom.ingest import api, deletions, fallback, fixtures, raw
-from wattloom.jobs import build, dimensions, nightly, publish
+from wattloom.ingest import api, bulk_catalog, deletions, fallback, fixtures, provenance, raw, worklist
+from wattloom.jobs import build, development, dimensions, nightly, publish, release
 from wattloom.learning import jobs as learning
 from wattloom.models.lineage import Tables
 from wattloom.outcome import JobRefused, Outcome
-from wattloom.plans.fetching import fetch_windows
 from wattloom.quality.checks import PASS, Result, has_error
+from wattloom.quality.declarations import Declarations
 from wattloom.reports import jobs as reports
 from wattloom.session import build_session
 from wattloom.settings import DEFAULTS, Settings
 from wattloom.sources.landing import Landing
+from wattloom.storage.scratch import materialize
 from wattloom.storage.warehouse import Warehouse
 from wattloom.streaming.jobs import STREAMS, follow_landing
 
@@ -33,6 +34,8 @@ log = logging.getLogger(__name__)
 
 Command = Callable[[SparkSession, Namespace], Outcome | None]
 
+PREVIEW_ROWS = 20
+
 
 def _utc_time(text: str) -> datetime:
     time = datetime.fromisoformat(text)
@@ -51,7 +54,13 @@ def _deliver(rows: DataFrame, folder: str | None) -> None:
     if folder:
         rows.write.parquet(folder)
     else:
-        rows.show(truncate=False)
+        rows = materialize(rows)
+        rows.show(PREVIEW_ROWS, truncate=False)
+        print(f"{rows.count()} rows in all; --out writes every one")
+
+
+def _declared(spark: SparkSession, args: Namespace) -> Declarations | None:
+    return Declarations.read(Landing(spark, args.tests)).only_warning(*args.only_warn) if args.tests else None
 
 
 def _graded(results: Iterable[Result]) -> Outcome:
@@ -72,10 +81,10 @@ def _dimensions(spark: SparkSession, args: Namespace) -> Outcome:
 
 
 def _plan(spark: SparkSession, args: Namespace) -> None:
-    """List the windows that the next run must request."""
-    warehouse = _warehouse(spark, args)
-    stored = (warehouse["authorities"].read(), warehouse["watermarks"].read())
-    _deliver(fetch_windows(*stored, args.run_time, args.replay_since, warehouse.settings), args.out)
+    """Write the windows that the run must still request, leaving out the pairs that it has finished."""
+    work = worklist.plan_run(_warehouse(spark, args), args.run_time, args.replay_since)
+    work.windows.write.parquet(args.out)
+    print(work)
 
 
 def _load(spark: SparkSession, args: Namespace) -> Outcome:
@@ -97,6 +106,12 @@ def _replay(spark: SparkSession, args: Namespace) -> Outcome:
     return nightly.repair_history(*_stores(spark, args), args.since, args.run_time)
 
 
+def _catalog(spark: SparkSession, args: Namespace) -> None:
+    """Judge and parse the bulk files that are new, so that a fallback finds them ready."""
+    warehouse, landing = _stores(spark, args)
+    _deliver(bulk_catalog.update_catalog(warehouse, landing, warehouse.dimension("authorities")), args.out)
+
+
 def _fallback(spark: SparkSession, args: Namespace) -> None:
     """Fill the hours that the API did not deliver from the bulk files."""
     report = fallback.load_fallback(*_stores(spark, args), args.run_time)
@@ -107,7 +122,9 @@ def _fallback(spark: SparkSession, args: Namespace) -> None:
 
 def _deletions(spark: SparkSession, args: Namespace) -> None:
     """Remove the readings that replays of their windows no longer hold."""
-    print(deletions.remove_withdrawn(*_stores(spark, args), args.run_time).count(), "readings removed")
+    warehouse, landing = _stores(spark, args)
+    provenance.require_permit(warehouse.origins(), "load_real")
+    print(deletions.remove_withdrawn(warehouse, landing, args.run_time).count(), "readings removed")
 
 
 def _fixtures(spark: SparkSession, args: Namespace) -> None:
@@ -115,6 +132,21 @@ def _fixtures(spark: SparkSession, args: Namespace) -> None:
     fixtures.load_fixtures(*_stores(spark, args), args.run_time)
 
 
+def _rehearse(spark: SparkSession, args: Namespace) -> Outcome:
+    """Load sample pages into a development warehouse, build and test every model, and plan a publication."""
+    rehearsal = development.rehearse(*_stores(spark, args), args.run_time, _declared(spark, args))
+    if rehearsal.incremental:
+        print(rehearsal.incremental)
+    return _graded(rehearsal.results)
+
+
+def _release(spark: SparkSession, args: Namespace) -> Outcome:
+    """Take in edited dimension files, rebuild and test everything, and publish it unless a test finds an error."""
+    edited, serving = dimensions.read_dimensions(spark, args.files), publish.Serving(spark, args.to)
+    made = release.release(_warehouse(spark, args), serving, edited, args.name, args.run_time, _declared(spark, args))
+    return _graded(made.results)
+
+
 def _build(spark: SparkSession, args: Namespace) -> Outcome:
     """Build and test the stored models."""
     warehouse = _warehouse(spark, args)
@@ -122,7 +154,8 @@ def _build(spark: SparkSession, args: Namespace) -> Outcome:
         return _graded(nightly.refresh_models(warehouse, args.run_time))
     if args.mode == "full":
         return _graded(build.build_in_full(warehouse, Tables(warehouse), args.run_time))
-    return _graded(build.build_under_test(warehouse, Tables(warehouse), args.run_time, keep_going=args.mode == "audit"))
+    declared, keep_going = _declared(spark, args), args.mode == "audit"
+    return _graded(build.build_under_test(warehouse, Tables(warehouse), args.run_time, declared, keep_going))
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
@@ -167,13 +200,16 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
 
     this_hour = datetime.now(UTC).replace(minute=0, second=0, microsecond=0, tzinfo=None)
-    stored, landed, served, listed = (ArgumentParser(add_help=False) for _ in range(4))
+    stored, landed, served, listed, edited, tested = (ArgumentParser(add_help=False) for _ in range(6))
     stored.add_argument("--warehouse", required=True, help="root folder of the warehouse")
     stored.add_argument("--settings", type=Settings.from_toml, default=DEFAULTS, help="TOML file of settings")
     stored.add_argument("--run-time", type=_utc_time, default=this_hour, help="UTC; by default the current hour")
     landed.add_argument("--landing", required=True, help="folder of the input tables and files")
     served.add_argument("--to", required=True, help="root folder of the published tables")
-    listed.add_argument("--out", help="new Parquet folder for all rows; without it the first are printed")
+    listed.add_argument("--out", help="new Parquet folder for all rows; without it they are counted and previewed")
+    edited.add_argument("--files", required=True, help="folder of the dimensions' CSV files")
+    tested.add_argument("--tests", help="folder of declared_tests and model_inputs, in place of the built-in tests")
+    tested.add_argument("--only-warn", nargs="+", default=[], metavar="TEST", help="those of them that may not fail")
 
     def command(name: str, run: Command, *shared: ArgumentParser) -> ArgumentParser:
         subparser = commands.add_parser(name, parents=shared, help=run.__doc__, description=run.__doc__)
@@ -181,8 +217,10 @@ def _parser() -> ArgumentParser:
         return subparser
 
     command("restore", _restore, stored, landed)
-    command("dimensions", _dimensions, stored).add_argument("--files", required=True, help="folder of the CSV files")
-    command("plan", _plan, stored, listed).add_argument("--replay-since", type=_utc_time, help="also plan a replay")
+    command("dimensions", _dimensions, stored, edited)
+    options = command("plan", _plan, stored)
+    options.add_argument("--out", required=True, help="new Parquet folder for the whole work list")
+    options.add_argument("--replay-since", type=_utc_time, help="also plan a replay")
     command("load", _load, stored, landed).add_argument(
         "--attempt", type=int, help="skip the pairs that earlier attempts with the same --run-time finished"
     )
@@ -190,10 +228,14 @@ def _parser() -> ArgumentParser:
     options = command("replay", _replay, stored, landed)
     options.add_argument("--since", type=_utc_time, required=True, help="first hour to replay")
     options.add_argument("--raw-only", action="store_true", help="leave the models as they are")
+    command("catalog", _catalog, stored, landed, listed)
     command("fallback", _fallback, stored, landed, listed)
     command("deletions", _deletions, stored, landed)
     command("fixtures", _fixtures, stored, landed)
-    command("build", _build, stored).add_argument(
+    command("rehearse", _rehearse, stored, landed, tested)
+    options = command("release", _release, stored, edited, served, tested)
+    options.add_argument("--name", required=True, help="a word under which the release's test results are kept")
+    command("build", _build, stored, tested).add_argument(
         "--mode",
         choices=("incremental", "full", "strict", "audit"),
         default="incremental",

@@ -9,28 +9,30 @@ import logging
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 from functools import partial
+from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattloom.models.lineage import RAW_TABLES, Tables, upstream
 from wattloom.outcome import BuildRefused
-from wattloom.plans.reprocessing import after_cutoff, days_to_rebuild, reprocess_cutoffs
+from wattloom.plans.reprocessing import after_cutoff, days_to_rebuild, monthly_edges, reprocess_cutoffs
 from wattloom.quality import suites
 from wattloom.quality.checks import (
-    ERROR,
     SKIPPED,
     Result,
     evaluate,
+    failing_rows,
     failures_table,
     has_error,
     run_suite,
     store_results,
 )
+from wattloom.quality.declarations import Declarations
 from wattloom.session import run_together
 from wattloom.storage.scratch import materialize
-from wattloom.storage.table import days_in
+from wattloom.storage.summary import refreshed
 from wattloom.storage.warehouse import DIMENSIONS, Warehouse, literal_rows
-from wattloom.vocabulary import REGION_ROUTE
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +42,7 @@ ROLLED_UP = ("region_hourly", "fuel_hourly")
 FACT = "hourly_fact"
 MARTS = ("daily_mart", "hourly_profile", "identity_residuals")
 LAYERS = (FLAGGED, ROLLED_UP, (FACT,), MARTS)
+STORED = tuple(name for layer in LAYERS for name in layer)
 
 INPUTS = (*DIMENSIONS, *RAW_TABLES)
 
@@ -59,10 +62,14 @@ def mark_build(warehouse: Warehouse, run_time: datetime, may_publish: bool) -> N
 
 
 def require_publishable(warehouse: Warehouse) -> None:
-    """Raise `BuildRefused` if the last tested build failed its gate or did not finish."""
+    """Raise `BuildRefused` if the last tested build failed or did not finish, or a dimension's key is broken."""
     refusal = warehouse["build_status"].read().where("NOT may_publish").first()
     if refusal:
         raise BuildRefused(f"the build of {refusal.run_time} failed its tests or did not finish")
+    dimensions = {name: warehouse.dimension(name) for name in DIMENSIONS if warehouse[name].exists()}
+    suite = {name: checks for name, checks in suites.grain_suite().items() if name in dimensions}
+    if suite and (fault := failing_rows(suite, dimensions).first()):
+        raise BuildRefused(f"{fault.table_name} fails {fault.test_name}: {fault.failing_row}")
 
 
 def run_gate(warehouse: Warehouse, tables: Tables, run_time: datetime) -> list[Result]:
@@ -72,68 +79,98 @@ def run_gate(warehouse: Warehouse, tables: Tables, run_time: datetime) -> list[R
 
 
 def build_in_full(warehouse: Warehouse, tables: Tables, run_time: datetime) -> list[Result]:
-    """Replace and test all eight stored models. The gate's results, which are returned, decide on publication."""
+    """Replace and test all eight stored models, and return the results that decide on publication.
+
+    Those are the gate, the keys of the dimensions, and the grain and nulls of every model.
+    """
     mark_build(warehouse, run_time, may_publish=False)
     store_models(warehouse, tables, *LAYERS)
-    gate, _, _ = run_together(
+    gate, grain, staging, marts = run_together(
         warehouse.spark,
         partial(run_gate, warehouse, tables, run_time),
+        partial(run_suite, warehouse, "grain", suites.grain_suite(), tables),
         partial(run_suite, warehouse, "staging", suites.staging_suite(), tables),
         partial(run_suite, warehouse, "marts", suites.mart_suite(run_time), tables),
     )
-    mark_build(warehouse, run_time, may_publish=not has_error(gate))
-    return gate
+    deciding = gate + grain + [result for result in staging + marts if result.test_name in suites.GRAIN_TESTS]
+    mark_build(warehouse, run_time, may_publish=not has_error(deciding))
+    return deciding
+
+
+def rebuild_window(warehouse: Warehouse, tables: Tables) -> DataFrame:
+    """The rows of the fact after each authority's cutoff, built afresh.
+
+    Cutoffs come from a stored summary of the fact, and values are read only from the partitions that the
+    windows reach. Expected fuel groups still go by all history.
+    """
+
+    def open_days() -> DataFrame:
+        edges = refreshed(warehouse["fact_edges"], warehouse[FACT], monthly_edges)
+        cutoffs = reprocess_cutoffs(edges, tables["authorities"], warehouse.settings)
+        return materialize(days_to_rebuild(tables["region_spans"], cutoffs))
+
+    window = Tables(tables.source)
+    days, window["due_sets"] = run_together(warehouse.spark, open_days, lambda: tables["due_sets"])
+    readings = tables.source.current_around(days.selectExpr("ba_code AS respondent", "utc_date AS period_utc"))
+    for name, route in RAW_TABLES.items():
+        window[name] = after_cutoff(readings.where(F.col("route_key") == route), days)
+    return window[FACT]
 
 
 def refresh_fact(warehouse: Warehouse, tables: Tables) -> DataFrame:
     """Rebuild each authority's trailing window of the stored fact, and return the rebuilt rows.
 
-    Values are read only for the days that the windows reach. Expected fuel groups still come from the
-    keys of all history. Without a complete stored fact, all of it is built.
+    If the fact was never built, or its last full build stopped halfway, all of it is built, with a warning.
     """
-    fact, source = warehouse[FACT], tables.source
-    if not fact.is_complete():
+    if not warehouse[FACT].is_complete():
+        log.warning("%s holds no complete fact, so all of it is built", warehouse.root)
         return store_models(warehouse, tables, [FACT])[FACT]
-    cutoffs = reprocess_cutoffs(fact.read(), tables["authorities"], warehouse.settings)
-    window = Tables(source)
-    open_days, window["due_sets"] = run_together(
-        warehouse.spark,
-        lambda: materialize(days_to_rebuild(source.history(REGION_ROUTE), cutoffs)),
-        lambda: tables["due_sets"],
-    )
-    dates = days_in(open_days, "utc_date")
-    for name, route in RAW_TABLES.items():
-        window[name] = after_cutoff(source.current(route, days=dates), open_days)
-    rebuilt = materialize(window[FACT])
-    fact.upsert(rebuilt)
+    rebuilt = materialize(rebuild_window(warehouse, tables))
+    warehouse[FACT].upsert(rebuilt)
     return rebuilt
 
 
 def build_under_test(
-    warehouse: Warehouse, tables: Tables, run_time: datetime, keep_going: bool = False
+    warehouse: Warehouse,
+    tables: Tables,
+    run_time: datetime,
+    declared: Declarations | None = None,
+    keep_going: bool = False,
+    suite_name: str = "declared",
 ) -> list[Result]:
-    """Build layer by layer, running every declared test of a table as soon as it is stored.
+    """Build model by model, running every test of a table as soon as it is stored.
 
-    A model downstream of an error keeps its old content and its tests are skipped, unless `keep_going`.
+    The tests are the `declared` ones, or else the library's own. A model downstream of an error keeps its old
+    content and its tests are skipped, unless `keep_going`.
     """
     mark_build(warehouse, run_time, may_publish=False)
-    suite = suites.declared_suite(run_time, tables["authorities"].count(), warehouse.settings)
+    make_suite = declared.suite if declared else suites.declared_suite
+    suite = make_suite(run_time, tables["authorities"].count(), warehouse.settings)
+    needs = {name: upstream(name) & {*INPUTS, *STORED} for name in (*INPUTS, *STORED)}
+    guards = declared.inputs if declared else needs
+    results: list[Result] = []
+    unusable: set[str] = set()
 
-    def build_and_test(name: str, failed: set[str]) -> Iterable[Result]:
-        failures = failures_table(warehouse, f"declared/{name}")
-        if blockers := upstream(name) & failed:
-            log.warning("skipping %s because of errors in %s", name, ", ".join(sorted(blockers)))
+    def build_and_test(name: str) -> Iterable[Result]:
+        checks, failures = suite.get(name, ()), failures_table(warehouse, f"{suite_name}/{name}")
+        if blockers := guards.get(name, set()) & unusable:
+            log.warning("skipping %s because of %s", name, ", ".join(sorted(blockers)))
             failures.clear()
-            return [Result(name, check.label, None, SKIPPED) for check in suite[name]]
+            unusable.add(name)
+            return [Result(name, check.label, None, SKIPPED) for check in checks]
         if name not in INPUTS:
             store_models(warehouse, tables, [name])
-        return evaluate({name: suite[name]}, tables, failures)
-
-    results: list[Result] = []
-    for layer in (INPUTS, *LAYERS):
-        failed = set() if keep_going else {result.table_name for result in results if result.status == ERROR}
-        for of_table in run_together(warehouse.spark, *(partial(build_and_test, name, failed) for name in layer)):
+        found = evaluate({name: checks}, tables, failures)
+        if has_error(found) and not keep_going:
+            unusable.add(name)
+        return found
+
+    order = TopologicalSorter({name: needs[name] | guards.get(name, set()) for name in needs})
+    order.prepare()
+    while layer := order.get_ready():
+        for of_table in run_together(warehouse.spark, *(partial(build_and_test, name) for name in layer)):
             results.extend(of_table)
-    store_results(warehouse, "declared", results)
+        order.done(*layer)
+    store_results(warehouse, suite_name, results)
     mark_build(warehouse, run_time, may_publish=not has_error(results))
     return results

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.functions.logic import each_of
@@ -17,16 +17,21 @@ from wattloom.storage.warehouse import DIMENSIONS, Warehouse
 from wattloom.vocabulary import FUEL_GROUPS
 
 
+def read_dimensions(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The three CSV files in a folder, read to the end, so that one which cannot be parsed raises here."""
+    parsed = run_together(spark, *(partial(materialize, read_dimension(spark, folder, name)) for name in DIMENSIONS))
+    return dict(zip(DIMENSIONS, parsed, strict=True))
+
+
 def load_dimensions(warehouse: Warehouse, folder: str) -> list[Result]:
     """Replace the stored dimensions by the CSV files in a folder, and report what is wrong with them.
 
-    All three files are read to the end first, so one that cannot be parsed leaves the tables as they were.
+    A file that cannot be parsed leaves the tables as they were. One with a repeated key is stored, but nothing
+    is published until it is mended.
     """
-    spark = warehouse.spark
-    parsed = run_together(spark, *(partial(materialize, read_dimension(spark, folder, name)) for name in DIMENSIONS))
-    tables = dict(zip(DIMENSIONS, parsed, strict=True))
+    tables = read_dimensions(warehouse.spark, folder)
     results, *_ = run_together(
-        spark,
+        warehouse.spark,
         partial(run_suite, warehouse, "dimensions", dimension_suite(), tables),
         *(partial(warehouse[name].replace, rows) for name, rows in tables.items()),
     )

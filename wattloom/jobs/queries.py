@@ -15,18 +15,18 @@ from wattloom.ingest.api import load_replay
 from wattloom.ingest.raw import RESTORABLE
 from wattloom.jobs import summaries
 from wattloom.jobs.build import FACT, MARTS, build_in_full, refresh_fact, store_models
+from wattloom.jobs.development import rehearse
 from wattloom.jobs.nightly import run_night
 from wattloom.jobs.publish import publish
-from wattloom.models.hourly import with_local_time
 from wattloom.models.lineage import Tables
-from wattloom.plans.publishing import changed_days
+from wattloom.quality.declarations import Declarations
 from wattloom.sandbox import built, empty_serving, empty_warehouse, models_of, restored
 from wattloom.session import run_together
 from wattloom.sources.dataset import Dataset
 from wattloom.storage.scratch import materialize
 from wattloom.storage.warehouse import DIMENSIONS, literal_rows
 from wattloom.timetable import LATEST_LOAD_START, REPLAY_SINCE, RUN_TIME
-from wattloom.vocabulary import DAY_KEY, HOUR_KEY, REGION_ROUTE
+from wattloom.vocabulary import DAY_KEY, HOUR_KEY
 
 
 def warehouse_full_build(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -36,6 +36,12 @@ def warehouse_full_build(spark: SparkSession, data_dir: str, run_time: datetime
     return summaries.control_totals(warehouse)
 
 
+def dev_store_build(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Build and test a development warehouse from all landed pages, and grade each of its tables."""
+    data, warehouse = Dataset(spark, data_dir), empty_warehouse(spark)
+    return summaries.table_grades(warehouse, rehearse(warehouse, data, run_time, Declarations.read(data)).results)
+
+
 def hourly_fact_incremental(spark: SparkSession, data_dir: str, built_at: datetime = LATEST_LOAD_START) -> DataFrame:
     """Refresh a fact last built at `built_at`, and return all of it with the rebuilt rows marked."""
     data = Dataset(spark, data_dir)
@@ -65,10 +71,11 @@ def publish_incremental(
 
 
 def publish_dry_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """The days that an incremental publication would rewrite, each with its reason. Nothing is published."""
-    data = Dataset(spark, data_dir)
-    reported = data.history(REGION_ROUTE).selectExpr("respondent AS ba_code", "period_utc").distinct()
-    days = changed_days(materialize(with_local_time(reported, data["authorities"])), data.history(), run_time)
+    """The days that an incremental publication of a served fact would rewrite, each with its reason."""
+    data, serving = Dataset(spark, data_dir), empty_serving(spark)
+    warehouse = built(data, [FACT])
+    publish(warehouse, serving, source=data)
+    days = publish(warehouse, serving, changes_as_of=run_time, dry_run=True, source=data).days
     return literal_rows(spark, StructType.fromDDL("local_date date, action string"), days.items())
 
 

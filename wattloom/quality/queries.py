@@ -14,6 +14,7 @@ from wattloom.jobs.build import FACT, FLAGGED, MARTS, ROLLED_UP, build_under_tes
 from wattloom.models.lineage import Tables
 from wattloom.quality import audits, suites
 from wattloom.quality.checks import has_error, results_table, run_suite
+from wattloom.quality.declarations import Declarations
 from wattloom.sandbox import built, empty_warehouse, models_of
 from wattloom.sources.dataset import LOAD_LOGS, Dataset
 from wattloom.timetable import LATEST_LOAD_START, RUN_TIME
@@ -53,16 +54,16 @@ def quality_gate(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TI
 
 
 def declared_test_suite(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Build under all declared tests. Models downstream of an error are skipped, and so are their tests."""
-    warehouse = empty_warehouse(spark)
-    build_under_test(warehouse, models_of(spark, data_dir), run_time)
+    """Build under the dataset's declared tests. Models downstream of an error are skipped, and so are their tests."""
+    data, warehouse = Dataset(spark, data_dir), empty_warehouse(spark)
+    build_under_test(warehouse, Tables(data), run_time, Declarations.read(data))
     return results_table(warehouse, "declared").read()
 
 
 def declared_test_audit(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Build every model in spite of errors and run all declared tests, to see the whole damage at once."""
-    warehouse = empty_warehouse(spark)
-    build_under_test(warehouse, models_of(spark, data_dir), run_time, keep_going=True)
+    data, warehouse = Dataset(spark, data_dir), empty_warehouse(spark)
+    build_under_test(warehouse, Tables(data), run_time, Declarations.read(data), keep_going=True)
     return results_table(warehouse, "declared").read()
 
 

@@ -30,7 +30,7 @@ from wattloom.quality.checks import (
 )
 from wattloom.settings import DEFAULTS, Settings
 from wattloom.sources.dataset import LOAD_LOGS
-from wattloom.storage.warehouse import LAYOUTS
+from wattloom.storage.warehouse import DIMENSIONS, LAYOUTS
 from wattloom.vocabulary import DAY_KEY, FUEL_CATEGORIES, FUEL_GROUPS, HOUR_KEY, METRIC_NAMES, REAL_SOURCES
 
 FACT_RECENCY = timedelta(days=3)
@@ -49,6 +49,9 @@ US_SUMMER_TIME_ZONES = ("America/New_York", "America/Chicago", "America/Denver",
 # All that the gate needs of the fuel roll-up.
 GATE_FUEL_COLUMNS = (*HOUR_KEY, "unmapped_fuel_reports", "has_fuel_group_absent", "has_vre_absent")
 
+# The tests of the staging and mart suites that guard keys and required columns.
+GRAIN_TESTS = ("keys_unique", "key_unique", "not_null")
+
 UNFLAGGED = "has_negative_anomaly IS NOT TRUE"
 
 
@@ -163,6 +166,15 @@ def mart_suite(run_time: datetime) -> Suite:
     }
 
 
+def grain_suite(*models: str) -> Suite:
+    """Tests that the keys of the dimensions and of some models are filled and never repeat.
+
+    One doubled row in a hand-kept file doubles every figure behind it, so an error here forbids publishing.
+    """
+    tables = (*DIMENSIONS, *models)
+    return {table: [_key_unique(table), NotNull(LAYOUTS[table].key, name="key_not_null")] for table in tables}
+
+
 def gate_suite(run_time: datetime, n_authorities: int, settings: Settings = DEFAULTS) -> Suite:
     """Tests of the fact against its sources and physics. An error here forbids publishing."""
     by_fleet_size = Severity(error_above=max(TOLERATED_GAPS, n_authorities / TOLERATED_GAP_DIVISOR))
@@ -192,7 +204,8 @@ def gate_suite(run_time: datetime, n_authorities: int, settings: Settings = DEFA
     }
 
 
-def _miscounted_clock_changes(daily: DataFrame, tables: NamedTables) -> DataFrame:
+def miscounted_clock_changes(daily: DataFrame, tables: NamedTables) -> DataFrame:
+    """The days of known clock changes to which the daily mart gives another length."""
     observing = tables["authorities"].where(f"time_zone IN {US_SUMMER_TIME_ZONES}")
     is_wrong = " OR ".join(
         f"(local_date = DATE '{day}' AND hours_expected != {length})" for day, length in KNOWN_CLOCK_CHANGES.items()
@@ -208,8 +221,8 @@ def declared_suite(run_time: datetime, n_authorities: int, settings: Settings =
     ]
     return {
         **dimension_suite(),
-        "raw_region": raw_checks,
-        "raw_fuel": raw_checks,
+        "region_raw": raw_checks,
+        "fuel_raw": raw_checks,
         "region_flags": [
             _key_unique("region_flags"),
             *_each_not_null(*HOUR_KEY, "metric_code"),
@@ -246,7 +259,7 @@ def declared_suite(run_time: datetime, n_authorities: int, settings: Settings =
             *_daily_checks(),
             *_each_not_null(*DAY_KEY, *schemas.DAY_COUNTS, *schemas.DAY_GATES, "demand_gwh"),
             NonNegative("demand_gwh"),
-            Audit("clock_changes_exact", _miscounted_clock_changes),
+            Audit("clock_changes_exact", miscounted_clock_changes),
         ],
         "hourly_profile": [
             _key_unique("hourly_profile"),

@@ -30,7 +30,7 @@ def refresh_reports(warehouse: Warehouse) -> None:
         "profile_window": dashboard.profile_windows(daily),
         "duck_curve": dashboard.duck_curves(profile, authorities),
         "duck_features": dashboard.duck_features(profile),
-        "recent_shares": dashboard.recent_shares(daily),
+        "share_series_90d": dashboard.recent_shares(daily),
         "monthly_shares": dashboard.monthly_shares(daily_totals(fact, authorities)),
     }
     verdict = verdict_of(warehouse.origins())
