@@ -6,8 +6,9 @@ memory of a task is bounded by that chunk or by its longest text.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -113,9 +114,9 @@ class Words:
     def phrases(self, first: np.ndarray, end: np.ndarray) -> Iterator[bytes]:
         """For each range of one or more words, those words joined by single spaces."""
         data = self.data.tobytes()
-        return (data[low:high] for low, high in zip(self.starts[first].tolist(), (self.starts[end] - 1).tolist()))
+        return (data[low:high] for low, high in zip(self.starts[first].data, (self.starts[end] - 1).data))
 
 
-def digests(phrases: Iterator[bytes]) -> np.ndarray:
+def digests(phrases: Iterable[bytes]) -> np.ndarray:
     """The XXH64 of each phrase, which is what Spark's `xxhash64` gives, but unsigned."""
-    return np.array([xxh64_intdigest(phrase, HASH_SEED) for phrase in phrases], np.uint64)
+    return np.fromiter(map(xxh64_intdigest, phrases, repeat(HASH_SEED)), np.uint64)
