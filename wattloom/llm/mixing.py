@@ -15,20 +15,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattloom.llm.partitioning import (
-    SALTS,
-    Keep,
-    per_salt,
-    row_key,
-    rows_by_key,
-    running_total,
-    salted,
-    salts_seen,
-    steps,
-)
+from wattloom.llm.partitioning import Keep, per_salt, row_key, rows_by_key, running_total, salted, salts_seen, steps
 from wattloom.llm.text import word_count
 from wattloom.storage.scratch import materialize
 
+# Queues and the merged stream are summed in blocks: at least this many, of about this many rows at most.
+MIN_BLOCKS = 1 << 10
 BLOCK_ROWS = 1 << 20
 
 # Gives the weight of each row of a table with one row per source, from its `source` column.
@@ -124,7 +116,7 @@ def _plan(docs: DataFrame, recipe: Recipe) -> DataFrame:
         # Inside a struct, a null source joins like any other.
         queue = F.struct("source").alias("queue")
         sized = keep(docs.select(row_key("text", "source"), queue, word_count("text").alias("size")))
-        blocks = max(SALTS, sized.count() * recipe.max_epochs // BLOCK_ROWS)
+        blocks = max(MIN_BLOCKS, sized.count() * recipe.max_epochs // BLOCK_ROWS)
         queued = keep(_queued(sized, recipe, blocks, keep))
 
         # A document with words is the only one that ends at its place in its queue.
@@ -157,6 +149,6 @@ def _served(queued: DataFrame, recipe: Recipe, blocks: int) -> DataFrame:
     timed = entries.withColumn("finish", F.expr("(epoch * source_size + sent) / target"))
     # Queues send at a steady rate, so equal spans of time make even ranges, and the sort needs no sample. The budget
     # runs out near time 1; the logarithm keeps the number of ranges small long after that.
-    ranged = timed.withColumn("range", F.floor(F.log1p("finish") * blocks * SALTS))
+    ranged = timed.withColumn("range", F.floor(F.log1p("finish") * blocks))
     merged = running_total(ranged, F.col("size"), [], "range", ["finish", "queue", "epoch", "sent"])
     return merged.where("running_total <= budget").withColumn("position", F.col("running_total") - F.col("size"))
