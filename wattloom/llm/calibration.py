@@ -52,7 +52,7 @@ class Calibration:
 def threshold_for_recall(positive_scores: np.ndarray, recall: float) -> float:
     """The highest threshold that a new positive reaches with probability `recall`, going by held-out positives.
 
-    With too few positives to promise that much, it is 0, which everything reaches.
+    With too few positives to promise that much, it is even odds, or less if one of them scored less.
     """
     may_miss = int((1 - recall) * (len(positive_scores) + 1))
-    return float(np.sort(positive_scores)[may_miss - 1]) if may_miss else 0.0
+    return float(np.sort(positive_scores)[may_miss - 1]) if may_miss else float(positive_scores.min(initial=0.5))

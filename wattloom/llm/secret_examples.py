@@ -21,9 +21,16 @@ KEY_NAMES = ("key", "auth", "credential", "private_key", "access_key", "SECRET_K
 PASSWORD_NAMES = ("password", "passwd", "pwd", "pass", "passphrase", "DB_PASSWORD", "Password")
 PLAIN_NAMES = ("name", "color", "version", "path", "host", "id", "date", "user", "mode", "Note", "See", "TITLE", "type")
 ASSIGNMENTS = ('{} = "{}"', "{}={}", "{}: {}", '"{}": "{}"', "{} = '{}'", "{} = {}")
+SURROUNDINGS = ("  ", "  ", "  ", "\n\n", " ,", "()", " (", '""', "''", "``", "[]", ("\n" + " " * 8, "\n" + " " * 8))
 PLACEHOLDERS = ("<hidden>", "[REDACTED]", "********", "${PASSWORD}", "required", "xxxxxxxx", "os.environ")
+# How names appear in source code and markup.
+CODE_FORMS = (
+    *("{}", "{}", "{}", "_{}", "{}.", "{}(", "{})", "{}()", "{}({})", "{}[{}]", "[{}]", "({}", "{{{}}}", "{}]]"),
+    *("`{}`", "`{}`.", "**{}**", "{}.{}", "{}.{}()", "{}.{}({}", "{}._{}", "{}_{}", "{}/{}", "{}.{}.{}", "{}-{}"),
+    *("{}={}", '{}="{}"', "{}=10", "{}({}={}"),
+)
 ENDINGS = ("com", "org", "net", "example.com", "io", "txt", "py", "html", "tar.gz")
-CONSONANTS, VOWELS = "bcdfghhjklmnnprrssttvwyz", "aaeeeiioou"
+CONSONANTS, VOWELS = "bccddfghhjkllmmnnnppqrrrsssttttvwxyz", "aaeeeiioou"
 
 
 def example_findings(count: int, seed: int = 0) -> list[tuple[Sighting, bool]]:
@@ -36,7 +43,8 @@ class _Author(Random):
         while True:
             is_secret = self.random() < 0.5
             phrase, value = self.secret() if is_secret else self.look_alike()
-            text = self.choice(" \n ").join([self.prose(), phrase, self.prose()]).strip()
+            opening, closing = self.choice(SURROUNDINGS)
+            text = f"{self.prose()}{opening}{phrase}{closing}{self.prose()}".strip()
             at = text.rindex(value)
             for start, end in candidates(text):
                 if start < at + len(value) and at < end:
@@ -61,13 +69,15 @@ class _Author(Random):
     def look_alike(self) -> tuple[str, str]:
         if self.random() < 0.05:
             return self.assigned(self.choice(PASSWORD_NAMES + KEY_NAMES), self.choice(PLACEHOLDERS))
+        if self.random() < 0.5:
+            value = self.choice(CODE_FORMS).format(self.name(), self.name(), self.name())
+            return self.choice([self.assigned(self.choice([self.name(), self.word(), "key"]), value), (value, value)])
         words = [self.word() + self.draw(digits, 0, self.choice([0, 2])) for _ in range(self.randint(2, 5))]
         value = self.choice(
             [
                 self.choice("._-/").join(words),
                 self.choice("._-/").join(words).upper(),
-                words[0] + "".join(map(str.capitalize, words[1:])),
-                self.choice([self.word(), self.word().capitalize()]),
+                self.choice(CODE_FORMS).format(round(self.expovariate(0.1), self.randint(1, 12)), "0", "1"),
                 f"{words[0]}.{self.draw(digits, 1, 3)}@{words[1]}.{self.choice(ENDINGS)}",
                 f"https://{words[0]}.{self.choice(ENDINGS)}/{'/'.join(words[1:])}",
                 self.choice(".-/").join(self.draw(digits, 1, 4) for _ in range(self.randint(3, 5))),
@@ -84,9 +94,16 @@ class _Author(Random):
         return "".join(self.choices(alphabet, k=self.randint(fewest, most)))
 
     def word(self) -> str:
-        return "".join(self.draw(CONSONANTS, 1, 2) + self.choice(VOWELS) for _ in range(self.randint(1, 5)))
+        syllables = "".join(self.choice(VOWELS) + self.draw(CONSONANTS, 1, 2) for _ in range(self.randint(1, 4)))
+        return self.draw(CONSONANTS, 0, 2) + syllables + self.draw(VOWELS, 0, 1)
+
+    def name(self) -> str:
+        parts = [self.word()[: self.randint(2, 9)].capitalize() for _ in range(self.randint(1, 4))]
+        extra = self.choice(["", "", "", self.draw(ascii_uppercase, 1, 4), self.draw(digits, 1, 2)])
+        parts.insert(self.randint(extra.isdigit(), len(parts) - extra.isdigit() or 1), extra)
+        return self.choice([parts[0], parts[0].lower()]) + "".join(parts[1:])
 
     def prose(self) -> str:
-        marks = self.choices(["", "", "", "", ",", ".", "!", "é", "*", "#", " |"], k=self.choice([0, 1, 5, 5, 5]))
-        words = " ".join(self.word() + mark for mark in marks)
+        marks = self.choices(["", "", "", "", ",", ".", "!", "é", "*", "#", " |", ":", " ="], k=self.choice([0, 1, 5, 5, 5]))
+        words = " ".join(self.choice([self.word] * 3 + [self.name])() + mark for mark in marks)
         return self.choice([words, words, words.capitalize(), words.upper()])

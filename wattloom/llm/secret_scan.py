@@ -82,14 +82,14 @@ def findings_by_rule(docs: DataFrame) -> DataFrame:
 
 
 def train_secret_model(
-    findings: DataFrame, recall: float = 0.98, max_findings: int = 2000, generated: int = 6000
+    findings: DataFrame, recall: float = 0.99, max_findings: int = 2000, generated: int = 8000
 ) -> SecretModel:
     """Train on labelled findings, with the columns `before`, `candidate`, `after` and `is_secret`.
 
     At most `max_findings` distinct ones are used, chosen by hash, together with `generated` examples of common
     credential formats; so an empty table still gives a model. A null context is empty, and findings without a
     candidate or a label are ignored. A fifth of all examples is held out. It calibrates the probabilities and sets
-    the highest threshold at which a share `recall` of secrets is still found, but never one above even odds.
+    the highest threshold at which a share `recall` of secrets is still found.
     """
     usable = findings.where((F.length("candidate") > 0) & F.isnotnull("is_secret")).fillna("", ["before", "after"])
     windows = usable.select(
@@ -107,8 +107,7 @@ def train_secret_model(
     network = CharCnn().fit(seen[held:], is_secret[held:])
     logits = network.logits(seen[:held])
     calibration = Calibration.fit(logits, is_secret[:held])
-    threshold = threshold_for_recall(calibration(logits[is_secret[:held]]), recall)
-    return SecretModel(network, calibration, min(threshold, 0.5))
+    return SecretModel(network, calibration, threshold_for_recall(calibration(logits[is_secret[:held]]), recall))
 
 
 def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
