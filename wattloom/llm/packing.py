@@ -21,14 +21,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from wattloom.llm.arrays import offsets_of, run_numbers, run_positions
-from wattloom.llm.partitioning import SALTS, running_total
+from wattloom.llm.partitioning import running_total
 from wattloom.llm.subwords import WORD_CHUNK_BYTES, WordCache, splits_at_punctuation
 from wattloom.llm.text import byte_strings, chunks, readable, utf8_bytes
 from wattloom.storage.scratch import materialize
 
 SEQUENCE_TOKENS = 1024
 TOKEN = np.dtype("<u4")
-BLOCK_ROWS = 1 << 20
+# Pieces of one length are ranked in blocks of the square root of their number, up to this many.
+BLOCK_ROWS = 1 << 14
 TOLERATED_SLACKS = (0, 1, 2, 4, 8, 32)
 PLACEMENT = ("sequence_id", "offset")
 # From `first_rank` to `last_rank`, pieces of one length fill consecutive sequences, `each` at a time.
@@ -71,8 +72,9 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
 
-    blocks = max(SALTS, math.ceil(max(histogram.values(), default=0) / BLOCK_ROWS))
-    blocked = stored.withColumn("block", F.pmod("draw", F.lit(blocks)))
+    counts = (histogram.get(length, 1) for length in range(capacity + 1))
+    blocks = ", ".join(str(max(math.isqrt(count), count // BLOCK_ROWS)) for count in counts)
+    blocked = stored.withColumn("block", F.expr(f"pmod(draw, array({blocks})[length])"))
     ranked = running_total(blocked, F.lit(1), ["length"], "block", ["draw"])
     # Each pattern at least halves the count of one length, so the plan grows with the capacity, not the corpus.
     slots = F.broadcast(pieces.sparkSession.createDataFrame(_slots(plan_bins(histogram, capacity))))
