@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
-from itertools import filterfalse
+from itertools import filterfalse, islice
 from pathlib import Path
 from string import ascii_letters
 
@@ -21,6 +21,7 @@ VISIBLE_ASCII = range(0x21, 0x7F)
 ANY_BYTE = frozenset(range(256))
 # The larger a chunk, the more of its words are repeats that need no look-up.
 WORD_CHUNK_BYTES = 4 << 20
+WORDS_PER_CALL = 1 << 10
 CACHE_BYTES = 96 << 20
 ENTRY_BYTES = 128
 
@@ -61,7 +62,8 @@ class WordCache:
 
         if self._size > CACHE_BYTES:
             self._known, self._size = {}, 0
-        if new := list(filterfalse(self._known.__contains__, words)):
+        unknown = filterfalse(self._known.__contains__, words)
+        while new := list(islice(unknown, WORDS_PER_CALL)):
             self._known.update(zip(new, self._tokenize(new)))
             self._size += ENTRY_BYTES * len(new) + 4 * sum(map(len, new))
         return list(map(self._known.get, words)), encoded.indices.to_numpy(), np.searchsorted(edges, offsets)

@@ -20,6 +20,8 @@ from wattloom.llm.text import chunks, per_text, readable
 CALIBRATION_FOLDS = 3
 # A longer text would fill so many hashed columns that it showed signs of everything, so it is read in sections.
 SECTION_CHARS = 1 << 14
+# Counting n-grams takes some fifty bytes for each byte of text.
+FEATURE_CHUNK_BYTES = 1 << 18
 
 # The columns and values of one text's features.
 Example = tuple[np.ndarray, np.ndarray]
@@ -78,7 +80,8 @@ class QualityModel:
     def probabilities(self, texts: pa.Array) -> pa.Array:
         """For each text of one chunk, the probability that it is good, from the mean margin of its sections."""
         sections, counts = _sections(texts)
-        margins = np.concatenate([self.linear.margins(self.features(sections[rows])) for rows in chunks(sections)])
+        blocks = (self.features(sections[rows]) for rows in chunks(sections, FEATURE_CHUNK_BYTES))
+        margins = np.concatenate([self.linear.margins(block) for block in blocks])
         return pa.array(self.calibration(run_sums(margins, offsets_of(counts), float) / counts))
 
     def score(self, text: Column | str = "text") -> Column:
@@ -100,7 +103,7 @@ class QualityModel:
         if good.all() or not good.any():
             return cls(features, learn([], good[:0]), Calibration(0.0, np.inf if good.all() else -np.inf))
         sections, counts = _sections(sample["text"].combine_chunks())
-        blocks = [features(sections[rows]) for rows in chunks(sections)]
+        blocks = [features(sections[rows]) for rows in chunks(sections, FEATURE_CHUNK_BYTES)]
         examples = [example for block in blocks for example in block.each()]
         folds = np.argsort(np.argsort(good, kind="stable")) % CALIBRATION_FOLDS
         folds, good, margins = folds.repeat(counts), good.repeat(counts), np.zeros(len(examples))
