@@ -83,7 +83,8 @@ def train_quality_classifier(
     docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound(), ngrams: Ngrams = Ngrams()
 ) -> QualityModel:
     """Fit and calibrate the classifier on a bounded sample of the documents that `labels` gives a `quality`."""
-    return QualityModel.fit(labelled_sample(docs, labels, bound), ngrams.counts, NaiveBayesSvm.fit)
+    sample = labelled_sample(docs, labels, bound)
+    return QualityModel.fit(sample, ngrams.counts, NaiveBayesSvm.fit, with_excerpts=True)
 
 
 def classify_quality(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:

@@ -18,6 +18,7 @@ from wattloom.llm.ngrams import SparseRows
 from wattloom.llm.text import chunks, per_text, readable
 
 CALIBRATION_FOLDS = 3
+EXCERPT_WORDS = 64
 # A longer text would fill so many hashed columns that it showed signs of everything, so it is read in sections.
 SECTION_CHARS = 1 << 14
 # Counting n-grams takes some fifty bytes for each byte of text.
@@ -94,19 +95,25 @@ class QualityModel:
         sample: pa.Table,
         features: Callable[[pa.Array], SparseRows],
         learn: Callable[[Sequence[Example], np.ndarray], Linear],
+        with_excerpts: bool = False,
     ) -> QualityModel:
         """Learn from a `labelled_sample`, and calibrate on margins from models that had not seen the text.
 
+        Few labelled texts are short. A model that must judge short ones can learn `with_excerpts` of the others.
         A sample without bad texts, even an empty one, scores everything 1. One with only bad texts scores 0.
         """
         good = sample["is_good"].to_numpy()
         if good.all() or not good.any():
             return cls(features, learn([], good[:0]), Calibration(0.0, np.inf if good.all() else -np.inf))
         sections, counts = _sections(sample["text"].combine_chunks())
+        origins = np.arange(len(good)).repeat(counts)
+        if with_excerpts:
+            sections = pa.concat_arrays([sections, _excerpts(sample["text"])])
+            origins = np.append(origins, np.arange(len(good)))
         blocks = [features(sections[rows]) for rows in chunks(sections, FEATURE_CHUNK_BYTES)]
         examples = [example for block in blocks for example in block.each()]
         folds = np.argsort(np.argsort(good, kind="stable")) % CALIBRATION_FOLDS
-        folds, good, margins = folds.repeat(counts), good.repeat(counts), np.zeros(len(examples))
+        folds, good, margins = folds[origins], good[origins], np.zeros(len(examples))
         for fold in range(CALIBRATION_FOLDS):
             seen = np.flatnonzero(folds != fold)
             linear = learn([examples[row] for row in seen], good[seen])
@@ -123,3 +130,15 @@ def _sections(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         for number in range(count)
     )
     return pa.array(cut, texts.type), counts
+
+
+def _excerpts(texts: pa.ChunkedArray) -> pa.Array:
+    """A run of up to `EXCERPT_WORDS` words from each text, short ones more often than long ones."""
+    random = np.random.default_rng(0)
+
+    def excerpt(text: str) -> str:
+        words, length = text.split(" "), round(EXCERPT_WORDS ** random.random())
+        start = random.integers(max(len(words) - length, 0) + 1)
+        return " ".join(words[start : start + length])
+
+    return pa.array(map(excerpt, texts.to_pylist()), texts.type)
