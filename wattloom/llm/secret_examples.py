@@ -30,6 +30,7 @@ CODE_FORMS = (
     *("{}={}", '{}="{}"', "{}=10", "{}({}={}"),
 )
 ENDINGS = ("com", "org", "net", "example.com", "io", "txt", "py", "html", "tar.gz")
+WORD_ENDS = ("", "", "", "", ",", ".", "!", "é", "*", "#", " |", ":", " =")
 CONSONANTS, VOWELS = "bccddfghhjkllmmnnnppqrrrsssttttvwxyz", "aaeeeiioou"
 
 
@@ -104,6 +105,6 @@ class _Author(Random):
         return self.choice([parts[0], parts[0].lower()]) + "".join(parts[1:])
 
     def prose(self) -> str:
-        marks = self.choices(["", "", "", "", ",", ".", "!", "é", "*", "#", " |", ":", " ="], k=self.choice([0, 1, 5, 5, 5]))
+        marks = self.choices(WORD_ENDS, k=self.choice([0, 1, 5, 5, 5]))
         words = " ".join(self.choice([self.word] * 3 + [self.name])() + mark for mark in marks)
         return self.choice([words, words, words.capitalize(), words.upper()])
