@@ -17,6 +17,8 @@ def local_session() -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "8g",
+            # Thousands of compiled plans would fill Java's default code cache and stop its compiler.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=768m",
             "spark.ui.showConsoleProgress": "false",
             # A zone with summer time, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -11,7 +11,8 @@ MAX_LOOKUP_BYTES = 1 << 20
 SALTS = 32
 
 
-def _estimated_bytes(table: DataFrame) -> int:
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's estimate of a table's size: that of its files, or far more after a join."""
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
@@ -21,7 +22,7 @@ def broadcast_if_tiny(lookup: DataFrame) -> DataFrame:
     A shuffle on a handful of keys would leave all but a handful of tasks idle, so such a table should be
     broadcast even in a session that has switched automatic broadcasts off.
     """
-    return F.broadcast(lookup) if _estimated_bytes(lookup) <= MAX_LOOKUP_BYTES else lookup
+    return F.broadcast(lookup) if estimated_bytes(lookup) <= MAX_LOOKUP_BYTES else lookup
 
 
 def look_up(
@@ -37,7 +38,7 @@ def look_up(
     for each of `SALTS`, and every row picks a copy by its `spread_by` columns.
     """
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if _estimated_bytes(lookup) <= max(MAX_LOOKUP_BYTES, threshold):
+    if estimated_bytes(lookup) <= max(MAX_LOOKUP_BYTES, threshold):
         return rows.join(F.broadcast(lookup), list(key), how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))

@@ -25,6 +25,10 @@ TUNING = {
     # Jobs and stream batches repeat the same plans, and finding their compiled code again saves a third of the time.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # With a class loader per session, tasks compile that code once more and look for each class over the network.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution describes the whole plan anew after every stage.
+    "spark.sql.ui.explainMode": "simple",
     # Recording a Python call site for each column expression triples the time to declare a wide model.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

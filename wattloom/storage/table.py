@@ -25,6 +25,7 @@ from pyspark.sql.types import DateType, IntegerType, StringType, StructField, St
 
 from wattloom.functions.clock import day_of, falls_on, month_of
 from wattloom.operators.latest import latest
+from wattloom.operators.lookup import estimated_bytes
 from wattloom.outcome import StoreRefused
 from wattloom.storage.files import Folder, OwnFolder, Progress
 
@@ -40,6 +41,13 @@ WHOLE_WRITE = "whole_write.txt"
 # Partitions whose folder is named just as their values are written.
 PLAIN_PARTITION = re.compile(r"\w+=[\w-]+(/\w+=[\w-]+)*")
 
+# A few folders hashed into few partitions collide and leave cores idle. Spark merges the small partitions again.
+MIN_WRITE_PARTITIONS = 64
+# One thread builds a broadcast, which pays only against a table this many times larger. Otherwise a batch of up to
+# this size is hashed by all tasks at once.
+BROADCAST_RATIO = 32
+MAX_HASHED_BYTES = 16 << 20
+
 # Steps of one job may open a table side by side, but only one of them may copy a ready stage in.
 _COPY_LOCKS: dict[str, Lock] = {}
 
@@ -224,6 +232,8 @@ class Table:
         return derived
 
     def _without(self, held: DataFrame, keys: DataFrame) -> DataFrame:
+        if self._partition_by and estimated_bytes(held) / BROADCAST_RATIO < estimated_bytes(keys) <= MAX_HASHED_BYTES:
+            keys = keys.hint("shuffle_hash")
         return held.join(keys, self._merge_key, "left_anti")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
@@ -243,7 +253,8 @@ class Table:
         if not self.exists():
             return self._with_partitions(self._no_rows())
         stored = self._parquet(self.path)
-        if len(stored.columns) != len(self.schema) + len(self._derived):
+        found = list(stored._jdf.queryExecution().analyzed().relation().partitionSchema().fieldNames())
+        if found and found != self._partition_by:
             raise ValueError(f"{self.path} is not partitioned by {self._partition_by}")
         return stored
 
@@ -264,7 +275,8 @@ class Table:
         """The rows with those of each folder together. Spark splits a folder that is too large for one task."""
         rows = self._with_partitions(self._conform(rows))
         if self.layout.partition_by or self.layout.time_column:
-            return self._sorted(rows.hint("rebalance", *self._partition_by))
+            count = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), MIN_WRITE_PARTITIONS)
+            return self._sorted(rows.hint("rebalance", count, *self._partition_by))
         return rows
 
     def _sorted(self, rows: DataFrame) -> DataFrame:
