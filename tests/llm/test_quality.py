@@ -82,14 +82,15 @@ def test_the_whole_text_is_scored(classifier):
 
 
 def test_log_count_ratios_have_the_sign_of_their_class_and_are_zero_without_evidence():
-    examples = [(np.array(columns), None) for columns in [[0, 2]] * 7 + [[3, 2]] + [[1, 2]] * 4]
-    assert np.sign(log_count_ratios(examples, np.arange(12) < 8)[:5]).tolist() == [1, -1, 0, 0, 0]
+    rows = np.array([[0, 2]] * 7 + [[3, 2]] + [[1, 2]] * 4)
+    assert np.sign(log_count_ratios(rows, np.arange(12) < 8)[:5]).tolist() == [1, -1, 0, 0, 0]
 
 
 def test_coordinate_descent_finds_the_widest_margin():
-    examples = [(np.array([0]), np.array([value], np.float32)) for value in (2, 5, -2, -3)]
-    weights, bias = dual_coordinate_descent(examples, np.array([1, 1, -1, -1]), 10, tolerance=1e-6, max_epochs=500)
-    assert (weights[0], bias) == pytest.approx((0.5, 0), abs=1e-4)
+    # The unit vectors are (0.6, 0.8, 0) and (0, 0, 1), so the plane's normal is their difference.
+    rows, scales = [np.array([0, 1]), np.array([0, 1]), np.array([2])], np.array([3.0, 4.0, 2.0])
+    weights, bias = dual_coordinate_descent(rows, scales, np.array([True, True, False]), 10, tolerance=1e-7)
+    assert (*weights / scales, bias) == pytest.approx((0.6, 0.8, -1, 0), abs=1e-4)
 
 
 def test_the_training_sample_is_bounded_and_ignores_unusable_labels(spark):

@@ -71,6 +71,11 @@ class Ngrams:
         offsets = np.searchsorted(cells, np.arange(len(texts) + 1, dtype=np.uint32) << COLUMN_BITS)
         return SparseRows(offsets, cells & COLUMNS - 1, np.diff(runs).astype(np.float32))
 
+    def indicators(self, texts: pa.Array) -> SparseRows:
+        """Like `counts`, but every value is 1 and takes no memory."""
+        counts = self.counts(texts)
+        return counts._replace(values=np.broadcast_to(np.float32(1), counts.values.shape))
+
 
 def _echoes(numbers: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """For each word, the bit length of the distance to its previous use in its text, or 0 if there is none."""

@@ -14,38 +14,40 @@ from wattloom.llm.training import Example, QualityModel, SampleBound, labelled_s
 
 MIN_SCORE = 0.7
 MIN_TEXTS = 3
+MAX_EPOCHS = 30
 
 
 @dataclass(frozen=True)
 class NaiveBayesSvm:
-    """A linear model over n-gram indicators, which are scaled by `ratios` and then to unit length."""
+    """A linear model over n-gram indicators, which are scaled by `ratios` and then to unit length.
+
+    The `weights` are already multiplied by the ratios.
+    """
 
     ratios: np.ndarray
     weights: np.ndarray
     bias: float
 
     def margins(self, features: SparseRows) -> np.ndarray:
-        """The signed distance of each row from the separating plane. How often an n-gram occurs does not count."""
-        scaled = self.ratios[features.columns]
-        norms = np.sqrt(features.sums(scaled * scaled))
-        return features.sums(scaled * self.weights[features.columns]) / np.where(norms > 0, norms, 1) + self.bias
+        """For each row, on which side of the separating plane it lies, and how far."""
+        norms = np.sqrt(features.sums(self.ratios[features.columns] ** 2))
+        return features.sums(self.weights[features.columns]) / np.where(norms > 0, norms, 1) + self.bias
 
     @classmethod
     def fit(cls, examples: Sequence[Example], good: np.ndarray, cost: float = 4.0) -> NaiveBayesSvm:
         """Fit the ratios, and then the plane with `cost` as the weight of the hinge loss."""
-        ratios = log_count_ratios(examples, good)
-        scaled = ((columns, ratios[columns]) for columns, _ in examples)
-        unit = [(columns, values / (np.linalg.norm(values) or 1)) for columns, values in scaled]
-        return cls(ratios, *dual_coordinate_descent(unit, np.where(good, 1.0, -1.0), cost))
+        rows = [columns for columns, _ in examples]
+        ratios = log_count_ratios(rows, good)
+        return cls(ratios, *dual_coordinate_descent(rows, ratios, good, cost))
 
 
-def log_count_ratios(examples: Sequence[Example], good: np.ndarray, smoothing: float = 1.0) -> np.ndarray:
+def log_count_ratios(rows: Sequence[np.ndarray], good: np.ndarray, smoothing: float = 1.0) -> np.ndarray:
     """For each n-gram, the log of its share of the good texts' indicators over its share of the bad texts'.
 
     Each class is smoothed in proportion to its size. An n-gram in fewer than `MIN_TEXTS` texts speaks for neither.
     """
     counts = np.zeros((2, COLUMNS), np.float32)
-    for (columns, _), is_good in zip(examples, good):
+    for columns, is_good in zip(rows, good):
         counts[int(is_good), columns] += 1
     totals = np.maximum(counts.sum(axis=1, keepdims=True), 1)
     bad_share, good_share = counts / totals + smoothing / totals.min()
@@ -53,27 +55,27 @@ def log_count_ratios(examples: Sequence[Example], good: np.ndarray, smoothing: f
 
 
 def dual_coordinate_descent(
-    examples: Sequence[Example], signs: np.ndarray, cost: float, tolerance: float = 0.05, max_epochs: int = 30
+    rows: Sequence[np.ndarray], scales: np.ndarray, good: np.ndarray, cost: float, tolerance: float = 0.05
 ) -> tuple[np.ndarray, float]:
-    """The weights and bias that minimise half their squared norm plus `cost` times the hinge loss.
+    """The weights, times `scales`, and the bias that minimise half their squared norm plus `cost` times hinge loss.
 
-    Each step solves for one example's dual variable exactly (Hsieh and others, 2008). The descent ends when no
-    projected gradient exceeds `tolerance`.
+    A row lists its columns, and stands for the unit vector of their scales. Each step solves for one row's dual
+    variable exactly (Hsieh and others, 2008). The descent ends when no projected gradient exceeds `tolerance`.
     """
-    weights, bias, duals = np.zeros(COLUMNS, np.float32), 0.0, [0.0] * len(examples)
-    curvatures = [float(values @ values) + 1 for _, values in examples]
+    squares, signs = scales * scales, np.where(good, 1.0, -1.0).tolist()
+    weights, bias, duals = np.zeros_like(squares), 0.0, [0.0] * len(rows)
+    norms = [float(squares.take(columns).sum()) ** 0.5 for columns in rows]
     shuffler = np.random.default_rng(0)
-    for _ in range(max_epochs):
+    for _ in range(MAX_EPOCHS):
         steepest = 0.0
-        for row in shuffler.permutation(len(examples)).tolist():
-            (columns, values), sign = examples[row], float(signs[row])
-            gradient = sign * (float(weights.take(columns) @ values) + bias) - 1
-            step = min(max(duals[row] - gradient / curvatures[row], 0.0), cost) - duals[row]
-            if step:
+        for row in shuffler.permutation(len(rows)).tolist():
+            columns, sign, norm, curvature = rows[row], signs[row], norms[row] or 1, 1 + bool(norms[row])
+            gradient = sign * (float(weights.take(columns).sum()) / norm + bias) - 1
+            if step := min(max(duals[row] - gradient / curvature, 0.0), cost) - duals[row]:
                 duals[row] += step
-                weights[columns] += step * sign * values
+                weights[columns] += step * sign / norm * squares.take(columns)
                 bias += step * sign
-                steepest = max(steepest, abs(step) * curvatures[row])
+                steepest = max(steepest, abs(step) * curvature)
         if steepest < tolerance:
             break
     return weights, bias
@@ -84,7 +86,7 @@ def train_quality_classifier(
 ) -> QualityModel:
     """Fit and calibrate the classifier on a bounded sample of the documents that `labels` gives a `quality`."""
     sample = labelled_sample(docs, labels, bound)
-    return QualityModel.fit(sample, ngrams.counts, NaiveBayesSvm.fit, with_excerpts=True)
+    return QualityModel.fit(sample, ngrams.indicators, NaiveBayesSvm.fit, with_excerpts=True)
 
 
 def classify_quality(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:
