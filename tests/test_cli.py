@@ -7,6 +7,8 @@ from tests.sample import at, hours_from, page, record
 from wattloom.cli import main
 from wattloom.ingest.raw import restore
 from wattloom.outcome import Outcome
+from wattloom.sources.dimensions import export_dimension
+from wattloom.storage.warehouse import DIMENSIONS
 
 
 @pytest.fixture
@@ -91,3 +93,17 @@ def test_a_preview_says_how_many_rows_there_are(sample, run, capsys):
         sample.bulk_file()
     assert run("catalog", landed=True) == Outcome.DONE
     assert "25 rows in all" in capsys.readouterr().out
+
+
+def test_a_release_reads_the_edited_files_and_may_soften_a_declared_test(sample, warehouse, serving, run, tmp_path):
+    sample.authority()
+    sample.readings(at(0), {"D": 1, "DF": 1})
+    accepted = ("accepted", "error", ["metric_code"], ["D"], None, None, "", [], [])
+    sample.add("declared_tests", "region_flags", "codes_known", *accepted)
+    landing = sample.land()
+    restore(warehouse, landing, along_with=())
+    for name in DIMENSIONS:
+        export_dimension(landing[name], str(tmp_path / "kept"), name)
+    options = ("--name", "first", "--files", str(tmp_path / "kept"), "--to", serving.root, "--tests", landing.root)
+    assert run("release", *options, "--only-warn", "codes_known") == Outcome.DONE
+    assert rows(serving["hourly_fact"].read(), "demand_mwh") == [1]

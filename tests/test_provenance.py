@@ -2,13 +2,13 @@ import pytest
 
 from tests.helpers import by_key, data_files, rows
 from tests.sample import LOADED, at, page, record
+from wattloom.cli import main
 from wattloom.ingest import api
-from wattloom.ingest.deletions import remove_withdrawn
 from wattloom.ingest.fallback import load_fallback
 from wattloom.ingest.fixtures import load_fixtures, store_summary
 from wattloom.ingest.queries import provenance_verdicts
 from wattloom.ingest.raw import restore
-from wattloom.outcome import StoreRefused
+from wattloom.outcome import Outcome, StoreRefused
 
 
 def test_verdicts_judge_current_and_replaced_rows(sample):
@@ -41,9 +41,10 @@ def test_real_loads_leave_a_store_with_test_data_untouched(sample, warehouse):
     sample.request(at(0), at(9), page(record(at(1), 1)))
     landing = sample.land()
     before = data_files(restore(warehouse, landing).root)
-    for load in (api.load_incremental, api.load_backfill, api.load_replay, load_fallback, remove_withdrawn):
+    for load in (api.load_incremental, api.load_backfill, api.load_replay, load_fallback):
         with pytest.raises(StoreRefused, match="mixed"):
             load(warehouse, landing, LOADED)
+    assert main(["deletions", "--warehouse", warehouse.root, "--landing", landing.root]) == Outcome.STORE_REFUSED
     assert data_files(warehouse.root) == before
 
 

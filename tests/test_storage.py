@@ -161,10 +161,11 @@ def test_values_cannot_name_a_folder_outside_the_table(spark, tmp_path, batch):
         by_name.delete(batch(("a/../../elsewhere", MARCH, None)))
 
 
-def test_another_partition_span_is_refused(table):
+def test_another_partitioning_is_refused(table):
     other_span = "day" if table.span == "month" else "month"
-    with pytest.raises(ValueError, match="not partitioned by"):
-        Table(table.spark, table.path, LAYOUT, other_span).read()
+    for layout, span in [(LAYOUT, other_span), (replace(LAYOUT, owner_column="name"), table.span)]:
+        with pytest.raises(ValueError, match="not partitioned by"):
+            Table(table.spark, table.path, layout, span).read()
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

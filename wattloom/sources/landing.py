@@ -46,15 +46,14 @@ def _as_pages(whole_files: DataFrame) -> DataFrame:
     return whole_files.select(_id_from_path("page_id"), _id_from_path("request_id"), F.col("value").alias("body"))
 
 
-def _empty_files(files: DataFrame) -> DataFrame:
-    """The `path` of each file of zero bytes. Spark lists such a file, but gives it no row."""
+def _empty_files(files: DataFrame, id_name: str) -> DataFrame:
+    """The `path` of each download of zero bytes. Spark lists such a file, but gives it no row."""
     spark = files.sparkSession
     # The listing becomes a table inside the JVM, since Python would fetch it one name at a time.
     listing = spark._jvm.scala.Predef.genericWrapArray(files._jdf.inputFiles()).toList()
     paths = spark._jsparkSession.createDataset(listing, spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    # The listing writes file:///a where the rows say file:/a.
-    listed = DataFrame(paths.toDF(), spark).select(F.regexp_replace("value", "^([^/]+):///", "$1:/").alias("path"))
-    return listed.join(_with_path(files), "path", "left_anti")
+    listed = DataFrame(paths.toDF(), spark).toDF("path").select("path", _id_from_path(id_name))
+    return listed.join(_with_path(files).select(_id_from_path(id_name)), id_name, "left_anti").select("path")
 
 
 def _numbered(lines: DataFrame) -> DataFrame:
@@ -101,7 +100,7 @@ class Landing(Dataset):
     def empty_pages(self) -> DataFrame | None:
         if not self._has("pages"):
             return None
-        return _as_pages(_empty_files(self._files("pages")).withColumn("value", F.lit("")))
+        return _as_pages(_empty_files(self._files("pages"), "page_id").withColumn("value", F.lit("")))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The pages or a load log as a stream of the files that appear in its folder. See also `empty_pages`."""
@@ -121,7 +120,7 @@ class Landing(Dataset):
 
     def _bulk_files(self) -> DataFrame:
         files, folder = self._files("bulk"), Folder(self.spark, self.root)
-        empty = ((path, folder.modified_at(path)) for (path,) in _empty_files(files).collect())
+        empty = ((path, folder.modified_at(path)) for (path,) in _empty_files(files, "file_id").collect())
         parts = _with_path(files).select("path", F.unix_seconds("modificationTime").alias("second"))
         parts = parts.union(literal_rows(self.spark, StructType.fromDDL("path string, second bigint"), empty))
         return parts.groupBy(_id_from_path("file_id")).agg(
