@@ -119,6 +119,7 @@ def test_declared_rows_set_the_tests_their_exemptions_and_what_an_error_skips(sa
     declare(sample, "daily_mart", "unique", "ba_code", "local_date")
     sample.add("model_inputs", "hourly_fact", "region_hourly")
     sample.add("model_inputs", "daily_mart", "hourly_fact")
+    sample.add("model_inputs", "daily_mart", "daily_mart")
     declared = Declarations.read(sample.land()).only_warning("ba_code_relationship")
     assert rows(table_grades(warehouse, build.build_under_test(warehouse, Tables(sample.land()), RUN, declared))) == [
         ("daily_mart", "skipped", None, None, None, None, None),
