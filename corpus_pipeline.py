@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, redact, mix and pack.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the corpus. All but the
-last return the columns they were given. The operators say what becomes of null, empty and repeated rows.
+last return the columns they were given, whatever their names. Texts of any length are processed whole, a null id or
+language is no reason to drop a row, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -14,34 +15,47 @@ from wattloom.llm.mixing import mix_documents
 from wattloom.llm.packing import pack
 from wattloom.llm.partitioning import steps
 from wattloom.llm.quality_classifier import drop_low_quality, train_quality_classifier
-from wattloom.llm.secret_scan import findings_by_rule, redact_secrets, train_secret_model
+from wattloom.llm.secret_scan import REDACTED, findings_by_rule, redact_secrets, train_secret_model
 from wattloom.llm.simhash import drop_near_duplicates
 from wattloom.storage.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier trained on the corpus's labels rejects. Without labels all stay."""
+    """Drop the documents that a classifier trained on the corpus's labels rejects. Without labels all stay.
+
+    A null text scores like an empty one, and repeated rows stay or go together.
+    """
     return drop_low_quality(docs, train_quality_classifier(docs, Corpus(spark, sf_dir).training("labels")))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Null and empty texts form one group, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret, and count `n_chars` afresh. No document is dropped."""
+    """Mask every secret, and recount `n_chars` where there is a mask. Other rows, null texts too, stay as they are."""
     redacted = redact_secrets(docs, train_secret_model(findings_by_rule(docs)))
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    recounted = F.when(F.col("text").contains(REDACTED), F.length("text")).otherwise(F.col("n_chars"))
+    return redacted.withColumn("n_chars", recounted)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their target weights. A document that is taken twice gives two equal rows."""
+    """Bring the sources to their target weights. A document that is taken twice gives two equal rows.
+
+    Null and empty texts are never taken. Null is a source like any other, and repeated rows each count.
+    """
     return mix_documents(docs, MIX)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each piece of each document, with its place in a training sequence and its token ids."""
+    """One row for each piece of each document, with its place in a training sequence and its token ids.
+
+    A null or empty text is just the end token, and each of several repeated rows is packed.
+    """
     packed = pack(checksummed_pieces(docs))
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
