@@ -126,8 +126,25 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, data_dir):
     assert Counter(row.doc_id for row in packed if row.piece == 0) == Counter(row.doc_id for row in mixed)
 
 
-@pytest.mark.parametrize("rows, packed", [(odd_rows, {4, 5, 6, 7, None, -(2**62), 2**62}), (list, set())])
-def test_the_pipeline_survives_odd_rows_and_empty_tables(spark, tmp_path, rows, packed):
-    with_clashing_columns(documents(spark, rows())).write.parquet(str(tmp_path / "documents.parquet"))
+@pytest.fixture
+def unlabelled(tmp_path):
+    """The folder of a corpus that has no labels."""
     pq.write_table(pa.schema({"doc_id": pa.int64(), "quality": pa.int32()}).empty_table(), tmp_path / "labels.parquet")
-    assert {row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").collect()} == packed
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize("stage, n_documents", list(zip(dict(corpus_pipeline.STAGES).values(), [13, 9, 13, 9, 13])))
+def test_each_stage_takes_odd_rows_by_itself(spark, unlabelled, stage, n_documents):
+    docs = with_clashing_columns(documents(spark, odd_rows()))
+    result = stage(spark, docs, unlabelled)
+    if stage is corpus_pipeline.pack_sequences:
+        result = result.where("piece = 0")
+    else:
+        assert result.dtypes == docs.dtypes
+    assert len(result.collect()) == n_documents
+
+
+@pytest.mark.parametrize("rows, packed", [(odd_rows, {4, 5, 6, 7, None, -(2**62), 2**62}), (list, set())])
+def test_the_pipeline_survives_odd_rows_and_empty_tables(spark, unlabelled, rows, packed):
+    with_clashing_columns(documents(spark, rows())).write.parquet(f"{unlabelled}/documents.parquet")
+    assert {row.doc_id for row in corpus_pipeline.run(spark, unlabelled).select("doc_id").collect()} == packed
