@@ -161,6 +161,13 @@ def test_values_cannot_name_a_folder_outside_the_table(spark, tmp_path, batch):
         by_name.delete(batch(("a/../../elsewhere", MARCH, None)))
 
 
+def test_a_merge_that_cannot_tell_its_partitions_is_refused(spark, tmp_path, batch):
+    by_name, late = Table(spark, str(tmp_path / "things"), replace(LAYOUT, partition_by=["name"])), batch(HELD[0])
+    by_name.replace(batch(*HELD))
+    with pytest.raises(ValueError, match="must settle"):
+        by_name.upsert(late, by_name.footprint(late.drop("name")))
+
+
 def test_another_partitioning_is_refused(table):
     other_span = "day" if table.span == "month" else "month"
     for layout, span in [(LAYOUT, other_span), (replace(LAYOUT, owner_column="name"), table.span)]:

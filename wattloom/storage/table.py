@@ -304,7 +304,9 @@ class Table:
         self._claim()
         partitions = set()
         if self._partition_by:
-            partitions = (touched if isinstance(touched, Footprint) else self.footprint(touched)).partitions
+            columns, partitions, _ = touched if isinstance(touched, Footprint) else self.footprint(touched)
+            if columns != self._partition_by:
+                raise ValueError(f"a change to {self.path} must settle all of {self._partition_by}")
             if not partitions:
                 return
 
