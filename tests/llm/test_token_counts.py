@@ -1,15 +1,17 @@
 """Token counts against two independent unigram tokenizers."""
 
+import struct
 from collections import Counter
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers.models import Unigram
 
-from tests.llm.corpus import bag, documents, odd_rows, prose, with_clashing_columns
+from tests.llm.corpus import bag, documents, odd_rows, with_clashing_columns
 from wattloom.llm.corpus import COUNTING_VOCABULARY
 from wattloom.llm.subwords import tokenizer_file
 from wattloom.llm.token_counts import TokenCounter, Vocabulary, count_tokens
@@ -46,10 +48,14 @@ def test_of_equal_paths_the_longer_last_piece_wins_even_if_it_takes_more_pieces(
     assert TokenCounter(Vocabulary(scores)).count_word("abcd") == 3
 
 
-def test_counts_are_those_of_sentencepiece_in_unigram_mode(vocabulary):
-    texts = [prose(seed, 8) for seed in range(200)] + ["  two  spaces ", "a\nb", "<s> 😀 漢字", "▁x", " "]
-    sentencepiece = SentencePieceProcessor(model_proto=vocabulary.model + AS_UNIGRAM)
-    assert TokenCounter(vocabulary)(pa.array(texts)).to_pylist() == [len(sentencepiece.encode(text)) for text in texts]
+def test_counts_are_those_of_sentencepiece_in_unigram_mode(vocabulary, data_dir, tmp_path):
+    # The file scores runs of spaces at -1e9, beside which SentencePiece's single precision loses every other score.
+    moderate = vocabulary.model.replace(struct.pack("<f", -1e9), struct.pack("<f", -4e4)) + AS_UNIGRAM
+    (tmp_path / "unigram.model").write_bytes(moderate)
+    texts = pq.read_table(f"{data_dir}/documents.parquet")["text"].drop_null().to_pylist()
+    texts += ["  two  spaces ", "a\nb", "<s> 😀 漢字", "▁x", " "]
+    counts = TokenCounter(Vocabulary.from_sentencepiece(tmp_path / "unigram.model"))(pa.array(texts))
+    assert counts.to_pylist() == list(map(len, SentencePieceProcessor(model_proto=moderate).encode(texts)))
 
 
 def test_odd_rows_are_each_counted_whole(spark, vocabulary):

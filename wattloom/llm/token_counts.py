@@ -63,7 +63,7 @@ class TokenCounter:
 
     Scores add up in double precision. Of two paths with equal scores, the one whose last piece is longer wins. These
     are the rules of the unigram model in `tokenizers`. SentencePiece breaks ties the same way but adds in single
-    precision, so it can miss the best path after a character with a huge penalty.
+    precision, so it can miss the best path beside a piece with a huge penalty.
     """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
