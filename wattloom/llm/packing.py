@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from wattloom.llm.arrays import offsets_of, run_numbers, run_positions
-from wattloom.llm.partitioning import running_total
+from wattloom.llm.partitioning import running_total, steps
 from wattloom.llm.subwords import WORD_CHUNK_BYTES, WordCache, splits_at_punctuation
 from wattloom.llm.text import byte_strings, chunks, readable, utf8_bytes
 from wattloom.storage.scratch import materialize
@@ -66,7 +66,8 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     row, so reruns agree. Each of several identical rows gets a slot. An empty table gives no rows.
     """
     folded = pieces.drop(*PLACEMENT).select(F.col("length").cast("long"), F.struct("*").alias("row"))
-    stored = materialize(folded.withColumn("draw", F.xxhash64("row")))
+    with steps(pieces.sparkSession):
+        stored = materialize(folded.withColumn("draw", F.xxhash64("row")))
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(stored.groupBy(fitting).count().collect())
     if None in histogram:

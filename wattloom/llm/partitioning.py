@@ -15,15 +15,21 @@ Keep = Callable[[DataFrame], DataFrame]
 
 SALTS = 64
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @contextmanager
 def steps(spark: SparkSession) -> Iterator[Keep]:
     """Yield a function that stores a step's rows in the shared checkpoint folder until the block ends.
 
-    A stored step survives the loss of any executor, so Spark may free its shuffle files straight away.
+    A stored step survives the loss of any executor, so Spark may free its shuffle files straight away. Tasks
+    work on small chunks anyway, so steps hand them small Arrow batches, which spares memory on both sides.
     """
-    with session_setting(spark, SHUFFLE_CLEANUP, "true"), short_lived(spark) as keep:
+    with (
+        session_setting(spark, SHUFFLE_CLEANUP, "true"),
+        session_setting(spark, ARROW_BATCH_BYTES, "8m"),
+        short_lived(spark) as keep,
+    ):
         yield keep
 
 
