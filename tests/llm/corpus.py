@@ -19,6 +19,8 @@ SCHEMA = pa.schema(
 SYLLABLES = "ka lo mi ter an su ven do ri el pa shu".split()
 # Names that the operators give to their own columns, and one that needs quoting.
 CLASHING = "row row_key salt salts score spans size length ids fingerprint group part draw block quality a.b".split()
+# Two texts to which Spark's 32-bit `hash` gives the same value.
+HASH_TWINS = ("page 442867 of 3100069", "page 487293 of 3411051")
 
 
 def words_of(text: str | None) -> list[str]:

@@ -6,7 +6,7 @@ from itertools import accumulate, cycle
 import pytest
 
 from tests.llm import brute_force
-from tests.llm.corpus import bag, documents, odd_rows, with_clashing_columns, words_of
+from tests.llm.corpus import HASH_TWINS, bag, documents, odd_rows, with_clashing_columns, words_of
 from wattloom.llm.mixing import Recipe, cycling_weights, mix_documents, named_weights, plan_mix, source_targets
 
 CYCLING = Recipe(cycling_weights(1, 2, 3))
@@ -70,6 +70,12 @@ def test_odd_rows_are_each_planned_and_copied_with_their_columns(spark):
     assert set(bag(mixed, "place").values()) == {1}
 
 
+def test_rows_that_share_an_id_never_stand_in_for_each_other(spark):
+    worded = [(1, "web", None, None), *((None, text, None, None) for text in HASH_TWINS)]
+    mixed = mix_documents(documents(spark, [(1, None, None, "web"), *worded]), CYCLING)
+    assert bag(mixed, "doc_id", "text", "lang", "source") == Counter(worded)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
 def test_a_corpus_without_words_gives_an_empty_mix(spark, rows):
     assert bag(plan_mix(documents(spark, rows), CYCLING), "target", "taken") == Counter([(0, 0)] * len(rows))

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm import brute_force
-from tests.llm.corpus import CLASHING, bag, documents, odd_rows, prose, with_clashing_columns
+from tests.llm.corpus import CLASHING, HASH_TWINS, bag, documents, odd_rows, prose, with_clashing_columns
 from wattloom.llm.golay import GolayKeys
 from wattloom.llm.simhash import _join_buckets, drop_near_duplicates, near_duplicate_groups
 
@@ -77,5 +77,10 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert kept.first()[-len(CLASHING) :] == tuple(CLASHING)
 
 
+def test_different_texts_without_ids_both_stay(spark):
+    kept = drop_near_duplicates(documents(spark, [(None, text) for text in HASH_TWINS]))
+    assert bag(kept, "text") == Counter(zip(HASH_TWINS))
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm import brute_force
-from tests.llm.corpus import bag, documents, odd_rows, prose, with_clashing_columns
+from tests.llm.corpus import HASH_TWINS, bag, documents, odd_rows, prose, with_clashing_columns
 from wattloom.llm.arrays import offsets_of
 from wattloom.llm.fm_index import FMIndex
 from wattloom.llm.substrings import Search, remove_repeated_passages
@@ -83,5 +83,11 @@ def test_odd_rows_each_get_a_result(spark):
     assert bag(found, *COLUMNS) == brute_force.without_repeats(rows)
 
 
+def test_a_repeat_costs_no_other_text_of_that_id_its_words(spark):
+    rows = [(1, HASH_TWINS[0]), *((2, text) for text in HASH_TWINS)]
+    found = remove_repeated_passages(documents(spark, rows), Search(window=3))
+    assert bag(found, *COLUMNS) == brute_force.without_repeats(rows, 3)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()

@@ -84,6 +84,7 @@ def mix_documents(docs: DataFrame, recipe: Recipe, position: str | None = None)
     """The rows that `plan_mix` takes, with all their columns, each as often as it is taken.
 
     If `position` names a column, it is set to each copy's position, by which the rows sort into training order.
+    Rows that agree in id, text and source are repeats of one row, and all get the other columns of one of them.
     """
     taken = _plan(docs, recipe).where("taken > 0").select("row_key", "positions")
     rows = rows_by_key(docs, row_key("text", "source")).join(taken, "row_key")

@@ -69,7 +69,9 @@ def running_total(rows: DataFrame, value: Column, group: Sequence[str], block: s
 
 def row_key(*content: str) -> Column:
     """A `row_key` that joins like a value even where `doc_id` is null, and tells apart rows that share one."""
-    return F.struct("doc_id", F.hash(*content).alias("content")).alias("row_key")
+    # Spark's hashes skip nulls, so it takes the flags to tell which of the columns holds a value.
+    digest = F.xxhash64(*content, *map(F.isnull, content))
+    return F.struct("doc_id", digest.alias("content")).alias("row_key")
 
 
 def rows_by_key(docs: DataFrame, key: Column) -> DataFrame:

@@ -62,7 +62,7 @@ def remove_repeated_passages(docs: DataFrame, search: Search = Search()) -> Data
     compare exactly. Repeats within one document, or between rows with the same id, stay. A null text is empty. A
     row without an id neither loses words nor costs another row any. An empty table gives no rows.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.hash("text").alias("part"), readable("text").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("part"), readable("text").alias("text"))
     with steps(docs.sparkSession) as keep:
         repeats = materialize(_repeats(texts.where(F.isnotnull("doc_id")), search, keep))
     marked = texts.join(repeats, TEXT_KEY, "left")
