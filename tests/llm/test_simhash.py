@@ -9,7 +9,9 @@ import pytest
 
 from tests.llm import brute_force
 from tests.llm.corpus import CLASHING, HASH_TWINS, bag, documents, odd_rows, prose, with_clashing_columns
+from wattloom.llm import simhash
 from wattloom.llm.golay import GolayKeys
+from wattloom.llm.partitioning import salted, steps
 from wattloom.llm.simhash import _join_buckets, drop_near_duplicates, near_duplicate_groups
 
 
@@ -22,6 +24,33 @@ def edited(text: str, at: int) -> str:
     return " ".join([*words[:at], f"edit{at}", *words[at + 1 :]])
 
 
+def family(size: int, wavering_bits: int) -> list[int]:
+    """Distinct fingerprints that differ only in a few scattered bits, as those of near copies do."""
+    random = np.random.default_rng(0)
+    bits, original = 1 << random.choice(63, wavering_bits, replace=False), random.integers(2**62)
+    flips = random.choice(1 << wavering_bits, (size, 1), replace=False) >> np.arange(wavering_bits) & 1
+    return (flips @ bits ^ original).tolist()
+
+
+@pytest.fixture
+def roots_of(spark, monkeypatch):
+    """The root of each of some fingerprints, and how many rows were sent to pairs of tiles."""
+    tile_pairs, sent = simhash._tile_pairs, []
+
+    def counted(*arguments):
+        rows = tile_pairs(*arguments)
+        sent.append(rows.count())
+        return rows
+
+    def run(fingerprints, bucket_rows):
+        with steps(spark) as keep:
+            roots = simhash._roots(spark.createDataFrame(pa.table({"fingerprint": fingerprints})), 4, bucket_rows, keep)
+            return dict(zip(fingerprints, fingerprints)) | dict(roots.collect()), sent.pop()
+
+    monkeypatch.setattr(simhash, "_tile_pairs", counted)
+    return run
+
+
 def test_a_word_has_one_or_six_nearby_codewords():
     rows, indices = GolayKeys(4).nearby_codewords(np.arange(0, 1 << 23, 97))
     assert set(np.bincount(rows)) == {1, 6}
@@ -62,6 +91,29 @@ def test_groups_are_those_of_all_pairs_however_buckets_are_tiled(spark, bucket_r
     assert unsigned(near_duplicate_groups(documents(spark, rows), bucket_rows=bucket_rows)) == expected
 
 
+def test_a_dense_family_is_connected_without_pairing_its_tiles(roots_of):
+    fingerprints = family(20_000, wavering_bits=16)
+    assert roots_of(fingerprints, bucket_rows=64) == (dict.fromkeys(fingerprints, min(fingerprints)), 0)
+
+
+def test_a_loose_family_falls_into_the_groups_of_all_pairs(roots_of):
+    fingerprints = family(700, wavering_bits=23)
+    close = [(left, right) for left, right in combinations(fingerprints, 2) if (left ^ right).bit_count() <= 4]
+    roots, sent = roots_of(fingerprints, bucket_rows=2)
+    assert roots == brute_force.components(fingerprints, close) and sent > 0
+
+
+def test_each_stray_meets_its_whole_bucket_and_tiles_of_the_core_never_meet(spark):
+    core, strays = range(400), range(400, 425)
+    crowded = salted(spark.range(strays.stop).selectExpr("7L AS key", "id AS node"), "node")
+    roots = spark.range(1, core.stop).selectExpr("id AS node", "0L AS root")
+    paired = simhash._tile_pairs(crowded, roots, bucket_rows=20)
+    buckets = [sorted(nodes) for _, nodes in paired.groupBy("key").agg({"node": "collect_list"}).collect()]
+    met = {pair for nodes in buckets for pair in combinations(nodes, 2)}
+    assert met >= {(other, stray) for stray in strays for other in range(stray)}
+    assert all(nodes[-1] in strays for nodes in buckets)
+
+
 def test_odd_rows_each_get_a_group(spark):
     rows = [*odd_rows(), (8, "ONE"), (9, "a b c"), (10, "A\tB\n\nC "), (11, "a b c d e"), (12, "É"), (13, "é")]
     found = unsigned(near_duplicate_groups(with_clashing_columns(documents(spark, rows))))

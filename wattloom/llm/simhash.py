@@ -1,13 +1,17 @@
 """Near-duplicate documents by SimHash, matched through Golay-code keys.
 
 Only distinct fingerprints are keyed, so exact copies cost one row. Fingerprints that share a key are verified bit
-by bit, and a task hands on a spanning forest of what it found, never the pairs. No link is missed.
+by bit, and a task hands on a spanning forest of what it found, never the pairs.
+
+A large family of near copies crowds its buckets. Those are first linked within tiles, which already connects nearly
+all of the family. Only members left outside it are then compared with their whole bucket. So the work grows with the
+family, not with its square, and the groups are still those of comparing all pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -102,39 +106,62 @@ def _grouped(prints: DataFrame, max_distance: int, bucket_rows: int, keep: Keep)
     """Each distinct `fingerprint` with its `first` row, its `salts` and the `group` that links put it in."""
     first = F.min(F.struct(F.isnull("row_key.doc_id").alias("unnamed"), "row_key"))
     distinct = keep(prints.groupBy("fingerprint").agg(first.alias("first"), salts_seen()))
-    roots = connected_components(_links(distinct.select("fingerprint"), max_distance, bucket_rows, keep), keep)
+    roots = _roots(distinct.select("fingerprint"), max_distance, bucket_rows, keep)
     linked = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     return linked.select("fingerprint", "first", "salts", F.coalesce("root", "fingerprint").alias("group"))
 
 
-def _links(fingerprints: DataFrame, max_distance: int, bucket_rows: int, keep: Keep) -> DataFrame:
-    """Links between distinct fingerprints that connect all those within `max_distance` bits, and no others."""
+def _roots(fingerprints: DataFrame, max_distance: int, bucket_rows: int, keep: Keep) -> DataFrame:
+    """The `connected_components` of distinct fingerprints, of which those within `max_distance` bits are linked."""
     keys_of = GolayKeys(max_distance)
 
     def with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.record_batch(list(keys_of(batch["fingerprint"].to_numpy())), names=["key", "node"])
 
-    def joined(keyed: DataFrame, limit: float) -> DataFrame:
+    def joined(keyed: DataFrame, limit: float = np.inf) -> DataFrame:
         join = partial(_join_buckets, max_distance=max_distance, limit=limit)
         return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(join, LINKS_AND_CROWDS)
 
+    def connected(*links: DataFrame) -> DataFrame:
+        pointers = reduce(DataFrame.union, (some.select("node", "parent") for some in links))
+        return connected_components(keep(pointers.distinct()), keep)
+
     found = keep(joined(fingerprints.mapInArrow(with_keys, "key long, node long"), bucket_rows))
-    links, crowded = found.where(F.isnull("key")), found.where(F.isnotnull("key"))
-    if not crowded.isEmpty():
-        links = links.unionByName(joined(_tile_pairs(crowded, bucket_rows), np.inf))
-    return keep(links.select("node", "parent").distinct())
-
-
-def _tile_pairs(crowded: DataFrame, bucket_rows: int) -> DataFrame:
-    """Deal each bucket into tiles, and make a bucket of about `bucket_rows` from every two of them."""
-    members = salted(crowded, "node")
-    sizes = members.groupBy("key").agg(F.ceil(F.count("*") * 2 / bucket_rows).alias("tiles"), salts_seen())
-    paired = members.join(per_salt(sizes), ["key", "salt"]).select(
-        "key",
-        "node",
-        F.pmod(F.xxhash64("key", "node"), "tiles").alias("tile"),
-        F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"),
+    links, crowded = found.where(F.isnull("key")), salted(found.where(F.isnotnull("key")), "node")
+    if crowded.isEmpty():
+        return connected(links)
+    roots = connected(links, joined(_tiles(crowded, bucket_rows)))
+    return connected(roots.withColumnRenamed("root", "parent"), joined(_tile_pairs(crowded, roots, bucket_rows)))
+
+
+def _tiles(crowded: DataFrame, bucket_rows: int) -> DataFrame:
+    """Deal each bucket into buckets of about `bucket_rows`."""
+    sizes = crowded.groupBy("key").agg(F.ceil(F.count("*") / bucket_rows).alias("tiles"), salts_seen())
+    tile_key = F.xxhash64("key", F.pmod(F.xxhash64("key", "node"), "tiles"))
+    return crowded.join(per_salt(sizes), ["key", "salt"]).select(tile_key.alias("key"), "node")
+
+
+def _tile_pairs(crowded: DataFrame, roots: DataFrame, bucket_rows: int) -> DataFrame:
+    """Buckets of about `bucket_rows` in which each stray meets every other member of its crowded bucket.
+
+    A bucket's core is the largest group that `roots` make in it, and the other members are strays. Both are dealt
+    into tiles, and every two tiles make a bucket unless both are of the core, where a link would add nothing.
+    """
+    members = crowded.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    groups = members.groupBy("key", "root").agg(F.count("*").alias("size"), salts_seen())
+    buckets = groups.groupBy("key").agg(
+        F.max(F.struct("size", "root"))["root"].alias("core"),
+        F.ceil(F.max("size") * 2 / bucket_rows).alias("core_tiles"),
+        F.ceil((F.sum("size") - F.max("size")) * 2 / bucket_rows).alias("stray_tiles"),
+        F.bit_or("salts").alias("salts"),
+    )
+    # The tiles of the strays are numbered first.
+    is_stray, draw, strays = F.col("root") != F.col("core"), F.xxhash64("key", "node"), F.col("stray_tiles")
+    tile = F.when(is_stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, "core_tiles"))
+    partners = strays + F.when(is_stray, F.col("core_tiles")).otherwise(0)
+    paired = members.join(per_salt(buckets.where(strays > 0)), ["key", "salt"]).select(
+        "key", "node", tile.alias("tile"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("other")
     )
     pair_key = F.xxhash64("key", F.least("tile", "other"), F.greatest("tile", "other"))
     return paired.where("tile != other").select(pair_key.alias("key"), "node")
