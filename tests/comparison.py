@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import duckdb
 import pyarrow as pa
 from pandas.testing import assert_frame_equal
@@ -9,10 +11,10 @@ from pandas.testing import assert_frame_equal
 from wattloom.sources.dataset import INPUT_SCHEMAS
 
 
-def run_sql(statement: str, data_dir: str) -> pa.Table:
+def run_sql(statement: str, data_dir: str, tables: Iterable[str] = INPUT_SCHEMAS) -> pa.Table:
     """Run a statement in memory over the input tables of a dataset."""
     with duckdb.connect() as connection:
-        for name in INPUT_SCHEMAS:
+        for name in tables:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return connection.sql(statement).to_arrow_table()
 
