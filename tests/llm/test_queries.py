@@ -11,10 +11,12 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from tests.comparison import assert_same_rows, run_sql
 from tests.llm import brute_force
 from tests.llm.corpus import bag, documents, odd_rows, with_clashing_columns, words_of
 from wattloom.llm import queries
 from wattloom.llm.corpus import Corpus
+from wattloom.statements import LIBRARY, Statements
 from wattloom.storage.scratch import materialize
 
 
@@ -77,7 +79,10 @@ def test_simhash_groups_are_those_of_all_pairs(spark, data_dir, texts):
 
 def test_repeated_passages_are_those_of_all_windows(spark, data_dir, texts):
     expected = {(*figures, digest(kept)): 1 for *figures, kept in brute_force.without_repeats(list(texts.items()))}
-    assert bag(queries.repeated_passages(spark, data_dir)) == expected
+    found = queries.repeated_passages(spark, data_dir)
+    assert bag(found) == expected
+    statement = Statements(LIBRARY).standalone("repeated_passages")
+    assert_same_rows(found.toArrow(), run_sql(statement, data_dir, ["documents"]))
 
 
 def test_embedding_neighbours_recall_the_true_ones(spark, data_dir, column):
