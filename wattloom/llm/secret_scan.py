@@ -52,15 +52,16 @@ class SecretModel:
         """For each sighting, the probability that it is a secret."""
         return self.calibration(self.network.logits(seen))
 
-    def find(self, texts: Sequence[str]) -> list[list[Span]]:
-        """For each text the spans of the rules, and the candidates that the network accepts and they do not cover."""
+    def find(self, texts: Sequence[str], values_only: bool = False) -> list[list[Span]]:
+        """For each text its `rule_spans`, and the candidates that the network accepts and their values do not cover."""
         places = [(row, *place) for row, text in enumerate(texts) for place in candidates(text)]
         views = [(at, view) for at, (row, *place) in enumerate(places) for view in sightings(texts[row], *place)]
         likeliest = np.zeros(len(places))
         np.maximum.at(likeliest, [at for at, _ in views], self.probabilities([view for _, view in views]))
 
-        found = [rule_spans(text) for text in texts]
-        covered = list(map(coverage, texts, found))
+        values = [rule_spans(text, values_only=True) for text in texts]
+        covered = list(map(coverage, texts, values))
+        found = [rule_spans(text) if spans and not values_only else spans for text, spans in zip(texts, values)]
         for (row, start, end), probability in zip(places, likeliest.tolist()):
             if probability >= self.threshold and not all(covered[row][start:end]):
                 found[row].append(Span(LEARNED, start, end, probability))
@@ -122,10 +123,14 @@ def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, model: SecretModel, mask: str = REDACTED) -> DataFrame:
-    """All rows and columns, with the mask in `text` in place of what `scan_secrets` finds. A null text stays null."""
+    """All rows and columns, with the mask in `text` in place of what `scan_secrets` finds.
+
+    An assignment keeps its keyword and loses only its value. A null text stays null.
+    """
 
     def redact(texts: Sequence[str]) -> list[str | None]:
-        return [_masked(text, spans, mask) if spans else None for text, spans in zip(texts, model.find(texts))]
+        found = model.find(texts, values_only=True)
+        return [_masked(text, spans, mask) if spans else None for text, spans in zip(texts, found)]
 
     return docs.withColumn("text", F.coalesce(_where_worth_scanning(redact, "string", pa.string(), None), "text"))
 
@@ -144,7 +149,7 @@ def _where_worth_scanning(
 
 
 def _ruled_on(text: str) -> Iterator[tuple]:
-    covered = coverage(text, rule_spans(text))
+    covered = coverage(text, rule_spans(text, values_only=True))
     for start, end in candidates(text):
         if all(covered[start:end]) or not any(covered[start:end]):
             yield *next(sightings(text, start, end)), bool(covered[start])
