@@ -76,4 +76,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with steps(spark) as keep:
         for _, stage in earlier:
             docs = keep(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir))
+        return materialize(last(spark, docs, sf_dir), bounded=False)

@@ -125,7 +125,7 @@ def _plan(docs: DataFrame, recipe: Recipe) -> DataFrame:
         copies = _served(queued, recipe, blocks).groupBy(*place).agg(F.collect_list("position").alias("positions"))
         positions = F.sort_array(F.coalesce("positions", F.array().cast("array<long>")))
         planned = queued.join(copies, place, "left").withColumn("positions", positions)
-        return materialize(planned.withColumn("taken", F.size("positions") * F.col("size")))
+        return materialize(planned.withColumn("taken", F.size("positions") * F.col("size")), bounded=False)
 
 
 def _queued(sized: DataFrame, recipe: Recipe, blocks: int, keep: Keep) -> DataFrame:

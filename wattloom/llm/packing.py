@@ -67,7 +67,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """
     folded = pieces.drop(*PLACEMENT).select(F.col("length").cast("long"), F.struct("*").alias("row"))
     with steps(pieces.sparkSession):
-        stored = materialize(folded.withColumn("draw", F.xxhash64("row")))
+        stored = materialize(folded.withColumn("draw", F.xxhash64("row")), bounded=False)
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(stored.groupBy(fitting).count().collect())
     if None in histogram:

@@ -62,7 +62,7 @@ def near_duplicate_groups(
         names = distinct.groupBy("group").agg(F.min("first.row_key.doc_id").alias("component_id"), salts_seen())
         named = distinct.join(per_salt(names), ["group", "salt"]).select("fingerprint", "salts", "component_id")
         members = prints.join(per_salt(named), ["fingerprint", "salt"])
-        return materialize(members.select("row_key.doc_id", "fingerprint", "component_id"))
+        return materialize(members.select("row_key.doc_id", "fingerprint", "component_id"), bounded=False)
 
 
 def drop_near_duplicates(
@@ -74,7 +74,8 @@ def drop_near_duplicates(
     """
     with steps(docs.sparkSession) as keep:
         distinct = _grouped(_fingerprinted(docs, shingle_words, keep), max_distance, BUCKET_ROWS, keep)
-        staying = materialize(distinct.groupBy("group").agg(F.min("first").alias("first")).select("first.row_key"))
+        firsts = distinct.groupBy("group").agg(F.min("first").alias("first"))
+        staying = materialize(firsts.select("first.row_key"), bounded=False)
     return rows_by_key(docs, row_key("text")).join(staying, "row_key").select("row.*")
 
 

@@ -64,7 +64,7 @@ def remove_repeated_passages(docs: DataFrame, search: Search = Search()) -> Data
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("part"), readable("text").alias("text"))
     with steps(docs.sparkSession) as keep:
-        repeats = materialize(_repeats(texts.where(F.isnotnull("doc_id")), search, keep))
+        repeats = materialize(_repeats(texts.where(F.isnotnull("doc_id")), search, keep), bounded=False)
     marked = texts.join(repeats, TEXT_KEY, "left")
     return marked.mapInArrow(_cut_out, f"doc_id long, n_words long, n_removed long, removed {SPANS}, text string")
 
