@@ -1,15 +1,17 @@
 """A load log is shuffled once, and gives the same results where a respondent floods it."""
 
 import random
+import re
 from datetime import timedelta
 
 import pytest
 
-from tests.helpers import rows
+from tests.helpers import plan_of, rows
 from tests.sample import LOADED, at
 from tests.volume import written_plans
 from wattloom.ingest.raw import restore
 from wattloom.operators import deliveries
+from wattloom.reports import feeds
 from wattloom.sources.dataset import thinned
 
 
@@ -36,3 +38,16 @@ def test_a_flood_of_deliveries_collapses_before_it_is_gathered(data, warehouse,
     monkeypatch.setattr(deliveries, "MAX_DELIVERIES_PER_DAY", 50)
     assert thinned(data.history()).where("respondent = 'A'").count() == 4
     assert rows(restore(warehouse, data, along_with=()).current(), *data.current().columns) == rows(data.current())
+
+
+def assert_one_shuffle_and_the_same_rows_in_a_flood(report, data, monkeypatch):
+    with written_plans() as plans:
+        ordinary = report(data.history())
+    steps = plan_of(ordinary) + "".join(plan for _, plan in plans)
+    assert len(re.findall(r"Exchange \w+\([^)]*period_utc", steps)) == 1
+    monkeypatch.setattr(deliveries, "MAX_DELIVERIES_PER_DAY", 50)
+    assert rows(report(data.history())) == rows(ordinary) != []
+
+
+def test_repeated_keys_are_found_in_one_shuffle(data, monkeypatch):
+    assert_one_shuffle_and_the_same_rows_in_a_flood(feeds.repeated_keys, data, monkeypatch)

@@ -15,6 +15,7 @@ from wattloom.functions.clock import (
 )
 from wattloom.functions.groupset import GROUP_BITS, each_group, overlaps
 from wattloom.models.expectations import MONTH_KEY
+from wattloom.operators.deliveries import gather_hours, split_crowded
 from wattloom.operators.lookup import look_up
 from wattloom.operators.quantiles import exact_quantiles
 from wattloom.operators.series import missing_runs
@@ -33,30 +34,47 @@ SKETCH_SIZE_LOG2 = 14
 def repeated_keys(log: DataFrame) -> DataFrame:
     """Keys delivered more than once. One distinct value means plain redelivery, several mean restatement.
 
-    Loads and values are each counted in two steps, so the deliveries of one key never meet in one task.
+    The log is shuffled once. On crowded days loads and values are instead each counted in two steps, so the
+    deliveries of one key never meet in one task.
     """
-    loads = log.groupBy(*READING_KEY, "ingested_at").agg(
+    ordinary, crowded = split_crowded(log.dropna(subset=READING_KEY))
+    by_value = Window.partitionBy(*READING_KEY).orderBy("value")
+    of_key = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    spread = F.max("value").over(of_key) - F.min("value").over(of_key)
+    repeats = (
+        gather_hours(ordinary)
+        .withColumns({"n_deliveries": F.count("*").over(of_key), "value_no": F.dense_rank().over(by_value)})
+        .where("n_deliveries > 1")
+        .withColumns({"n_values": F.max("value_no").over(of_key).cast("bigint"), "value_spread": spread})
+    )
+    keys = _loads_by_key(repeats, "n_values", "value_spread")
+    if crowded is not None:
+        keys = keys.unionByName(_loads_by_key(crowded).where("n_rows > 1").join(_values_by_key(crowded), READING_KEY))
+    figures = "n_rows", "n_loads", "n_values", "initial_value", "current_value", "value_spread"
+    return materialize(keys.select(*READING_LABELS, *figures))
+
+
+def _loads_by_key(log: DataFrame, *carried: str) -> DataFrame:
+    loads = log.groupBy(*READING_KEY, *carried, "ingested_at").agg(
         F.count("*").alias("n_rows"),
         F.min_by("value", "reading_id").alias("opening"),
         F.max_by("value", "reading_id").alias("closing"),
     )
-    deliveries = loads.groupBy(*READING_KEY).agg(
+    return loads.groupBy(*READING_KEY, *carried).agg(
         F.sum("n_rows").alias("n_rows"),
         F.count("*").alias("n_loads"),
         F.min_by("opening", "ingested_at").alias("initial_value"),
         F.max_by("closing", "ingested_at").alias("current_value"),
     )
-    values = (
+
+
+def _values_by_key(log: DataFrame) -> DataFrame:
+    return (
         log.select(*READING_KEY, "value")
         .distinct()
         .groupBy(*READING_KEY)
         .agg(F.count("*").alias("n_values"), (F.max("value") - F.min("value")).alias("value_spread"))
     )
-    return (
-        deliveries.where("n_rows > 1")
-        .join(values, READING_KEY)
-        .select(*READING_LABELS, "n_rows", "n_loads", "n_values", "initial_value", "current_value", "value_spread")
-    )
 
 
 def restatements(deliveries: DataFrame) -> DataFrame:
