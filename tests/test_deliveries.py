@@ -12,6 +12,7 @@ from tests.volume import written_plans
 from wattloom.ingest.raw import restore
 from wattloom.operators import deliveries
 from wattloom.reports import feeds
+from wattloom.session import session_setting
 from wattloom.sources.dataset import thinned
 
 
@@ -51,3 +52,8 @@ def assert_one_shuffle_and_the_same_rows_in_a_flood(report, data, monkeypatch):
 
 def test_repeated_keys_are_found_in_one_shuffle(data, monkeypatch):
     assert_one_shuffle_and_the_same_rows_in_a_flood(feeds.repeated_keys, data, monkeypatch)
+
+
+def test_restatement_lags_are_found_in_one_shuffle(spark, data, monkeypatch):
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        assert_one_shuffle_and_the_same_rows_in_a_flood(feeds.restatement_lags, data, monkeypatch)

@@ -106,22 +106,58 @@ def restatements(deliveries: DataFrame) -> DataFrame:
 
 
 def restatement_lags(log: DataFrame) -> DataFrame:
-    """Per pair, how often values are restated and how long after their first delivery."""
+    """Per pair, how often values are restated and how long after their first delivery.
+
+    The log is shuffled once, and only the deliveries of crowded days are ordered in ranges.
+    """
+    ordinary, crowded = split_crowded(log)
+    lags = _lags_within_hours(ordinary)
+    if crowded is not None:
+        counts = (F.sum(name).alias(name) for name in lags.columns if name.startswith("n_"))
+        both = lags.unionByName(_lags_across_ranges(crowded))
+        lags = both.groupBy(*PAIR).agg(*counts, F.max("max_lag_hours").alias("max_lag_hours"))
+    return materialize(lags)
+
+
+def _lag_figures(is_restatement: Column) -> list[Column]:
+    lag = F.when(is_restatement, seconds_between("first_ingested_at", "ingested_at"))
+    return [
+        F.count_if(is_restatement).alias("n_restatements"),
+        *(F.count_if(lag <= limit * SECONDS_PER_HOUR).alias(name) for name, limit in RESTATEMENT_WINDOWS.items()),
+        F.floor(F.max(lag) / SECONDS_PER_HOUR).cast("bigint").alias("max_lag_hours"),
+    ]
+
+
+def _lags_within_hours(log: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy(*READING_KEY).orderBy(*DELIVERY_ORDER)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_restatement = ~F.col("is_first") & ~F.col("value").eqNullSafe(F.col("previous"))
+    return (
+        gather_hours(log)
+        .withColumns(
+            {
+                "is_first": F.row_number().over(in_order) == 1,
+                "previous": F.lag("value").over(in_order),
+                "first_ingested_at": F.min("ingested_at").over(so_far),
+            }
+        )
+        .withColumn("n_so_far", F.count_if(is_restatement).over(so_far))
+        .groupBy(*PAIR)
+        .agg(
+            F.count_if("is_first").alias("n_keys"),
+            F.count_if(is_restatement & (F.col("n_so_far") == 1)).alias("n_restated_keys"),
+            *_lag_figures(is_restatement),
+        )
+    )
+
+
+def _lags_across_ranges(log: DataFrame) -> DataFrame:
     has_changed = F.expr("min(value) < max(value) OR count(value) NOT IN (0, count(*))")
     keys = materialize(
         log.groupBy(*READING_KEY).agg(F.min("ingested_at").alias("first_ingested_at"), has_changed.alias("is_restated"))
     )
     deliveries = log.select(*READING_KEY, *DELIVERY_ORDER, "value").join(keys.where("is_restated"), READING_KEY)
-    lag = seconds_between("first_ingested_at", "ingested_at")
-    lags = (
-        restatements(materialize(deliveries))
-        .groupBy(*PAIR)
-        .agg(
-            F.count("*").alias("n_restatements"),
-            *(F.count_if(lag <= limit * SECONDS_PER_HOUR).alias(name) for name, limit in RESTATEMENT_WINDOWS.items()),
-            F.floor(F.max(lag) / SECONDS_PER_HOUR).cast("bigint").alias("max_lag_hours"),
-        )
-    )
+    lags = restatements(materialize(deliveries)).groupBy(*PAIR).agg(*_lag_figures(F.lit(True)))
     return (
         keys.groupBy(*PAIR)
         .agg(F.count("*").alias("n_keys"), F.count_if("is_restated").alias("n_restated_keys"))
