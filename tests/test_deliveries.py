@@ -10,8 +10,10 @@ from tests.helpers import plan_of, rows
 from tests.sample import LOADED, at
 from tests.volume import written_plans
 from wattloom.ingest.raw import restore
+from wattloom.models.lineage import Tables
 from wattloom.operators import deliveries
 from wattloom.reports import feeds
+from wattloom.sandbox import built
 from wattloom.session import session_setting
 from wattloom.sources.dataset import thinned
 
@@ -57,3 +59,11 @@ def test_repeated_keys_are_found_in_one_shuffle(data, monkeypatch):
 def test_restatement_lags_are_found_in_one_shuffle(spark, data, monkeypatch):
     with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         assert_one_shuffle_and_the_same_rows_in_a_flood(feeds.restatement_lags, data, monkeypatch)
+
+
+def test_a_fact_built_from_the_logs_shuffles_each_of_them_once(data):
+    with written_plans() as plans:
+        fact = built(data, ["hourly_fact"])["hourly_fact"].read()
+    (plan,) = (plan for path, plan in plans if path.endswith("/hourly_fact"))
+    assert len(re.findall(r"Exchange \w+partitioning\([^)]*period_utc", plan)) == 2
+    assert rows(fact) == rows(Tables(data)["hourly_fact"], *fact.columns)

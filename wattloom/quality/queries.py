@@ -17,6 +17,7 @@ from wattloom.quality.checks import has_error, results_table, run_suite
 from wattloom.quality.declarations import Declarations
 from wattloom.sandbox import built, empty_warehouse, models_of
 from wattloom.sources.dataset import LOAD_LOGS, Dataset
+from wattloom.storage.scratch import materialize
 from wattloom.timetable import LATEST_LOAD_START, RUN_TIME
 from wattloom.vocabulary import FUEL_ROUTE, READING_KEY, REGION_ROUTE
 
@@ -103,7 +104,7 @@ def unmapped_fuel_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def _kept_and_current(spark: SparkSession, data_dir: str, built_at: datetime) -> tuple[DataFrame, Tables]:
     """The stored fact after one incremental refresh, and the models over all readings."""
     data = Dataset(spark, data_dir)
-    warehouse, tables = built(data.before(built_at), [FACT]), Tables(data)
+    warehouse, tables = built(data.before(built_at), [FACT]), Tables(data.by_hour())
     refresh_fact(warehouse, tables)
     return warehouse[FACT].read(), tables
 
@@ -123,7 +124,7 @@ def fact_fuel_staleness(spark: SparkSession, data_dir: str, built_at: datetime =
 def incremental_drift(spark: SparkSession, data_dir: str, built_at: datetime = LATEST_LOAD_START) -> DataFrame:
     """Amounts in which the incrementally kept fact differs from a full rebuild."""
     kept, tables = _kept_and_current(spark, data_dir, built_at)
-    return audits.drifted_values(kept, tables["hourly_fact"])
+    return materialize(audits.drifted_values(kept, tables["hourly_fact"]))
 
 
 def _region_hours(data: Dataset) -> DataFrame:
