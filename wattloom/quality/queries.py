@@ -118,7 +118,7 @@ def fact_reconciliation(spark: SparkSession, data_dir: str, built_at: datetime =
 def fact_fuel_staleness(spark: SparkSession, data_dir: str, built_at: datetime = LATEST_LOAD_START) -> DataFrame:
     """Hours of the incrementally kept fact whose fuel report or expectations changed behind its window."""
     kept, tables = _kept_and_current(spark, data_dir, built_at)
-    return audits.stale_fuel_hours(kept, tables["fuel_hourly"])
+    return materialize(audits.stale_fuel_hours(kept, tables["fuel_hourly"]))
 
 
 def incremental_drift(spark: SparkSession, data_dir: str, built_at: datetime = LATEST_LOAD_START) -> DataFrame:
