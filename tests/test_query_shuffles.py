@@ -28,3 +28,10 @@ def plans_written_by(query, sample, ending=""):
 
 def test_the_staleness_audit_rolls_fuel_up_where_it_was_settled(healthy):
     assert BY_HOUR in plans_written_by(quality.fact_fuel_staleness, healthy)[-1]
+
+
+def test_rebuilt_hours_are_marked_without_a_broadcast(healthy, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_READINGS_BYTES", 0)
+    marked = healthy.query(jobs.hourly_fact_incremental)
+    assert "Broadcast" not in plan_of(marked)
+    assert rows(marked, "is_rebuilt") == [True, True]
