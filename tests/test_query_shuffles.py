@@ -35,3 +35,7 @@ def test_rebuilt_hours_are_marked_without_a_broadcast(healthy, monkeypatch):
     marked = healthy.query(jobs.hourly_fact_incremental)
     assert "Broadcast" not in plan_of(marked)
     assert rows(marked, "is_rebuilt") == [True, True]
+
+
+def test_a_full_build_stores_the_readings_of_an_hour_together(healthy):
+    assert [BY_HOUR in plan for plan in plans_written_by(jobs.warehouse_full_build, healthy, "_flags")] == [True] * 2
