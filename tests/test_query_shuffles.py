@@ -39,3 +39,8 @@ def test_rebuilt_hours_are_marked_without_a_broadcast(healthy, monkeypatch):
 
 def test_a_full_build_stores_the_readings_of_an_hour_together(healthy):
     assert [BY_HOUR in plan for plan in plans_written_by(jobs.warehouse_full_build, healthy, "_flags")] == [True] * 2
+
+
+def test_a_build_under_test_sorts_no_whole_input_split(healthy):
+    plans = plans_written_by(quality.declared_test_audit, healthy, "_flags")
+    assert ["Sort" in plan.split("Exchange")[-1] for plan in plans] == [False] * 2

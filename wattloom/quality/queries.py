@@ -57,14 +57,14 @@ def quality_gate(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TI
 def declared_test_suite(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Build under the dataset's declared tests. Models downstream of an error are skipped, and so are their tests."""
     data, warehouse = Dataset(spark, data_dir), empty_warehouse(spark)
-    build_under_test(warehouse, Tables(data), run_time, Declarations.read(data))
+    build_under_test(warehouse, Tables(data.by_hour()), run_time, Declarations.read(data))
     return results_table(warehouse, "declared").read()
 
 
 def declared_test_audit(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Build every model in spite of errors and run all declared tests, to see the whole damage at once."""
     data, warehouse = Dataset(spark, data_dir), empty_warehouse(spark)
-    build_under_test(warehouse, Tables(data), run_time, Declarations.read(data), keep_going=True)
+    build_under_test(warehouse, Tables(data.by_hour()), run_time, Declarations.read(data), keep_going=True)
     return results_table(warehouse, "declared").read()
 
 
