@@ -44,3 +44,9 @@ def test_a_full_build_stores_the_readings_of_an_hour_together(healthy):
 def test_a_build_under_test_sorts_no_whole_input_split(healthy):
     plans = plans_written_by(quality.declared_test_audit, healthy, "_flags")
     assert ["Sort" in plan.split("Exchange")[-1] for plan in plans] == [False] * 2
+
+
+def test_the_latest_load_is_settled_before_it_meets_the_stored_rows(healthy):
+    from_the_log = [plan for plan in plans_written_by(ingest.upsert_latest_load, healthy) if "reading_id" in plan]
+    assert ["Join" in plan for plan in from_the_log] == [False] * 2
+    assert [plan.count("Exchange") for plan in from_the_log] == [1] * 2
