@@ -50,3 +50,12 @@ def test_the_latest_load_is_settled_before_it_meets_the_stored_rows(healthy):
     from_the_log = [plan for plan in plans_written_by(ingest.upsert_latest_load, healthy) if "reading_id" in plan]
     assert ["Join" in plan for plan in from_the_log] == [False] * 2
     assert [plan.count("Exchange") for plan in from_the_log] == [1] * 2
+
+
+def test_a_batch_of_a_stream_is_merged_and_clustered_in_one_shuffle(spark, warehouse):
+    raw = warehouse["raw"]
+    raw.replace(many_readings(spark, 400))
+    with written_plans() as plans:
+        raw.upsert_latest(many_readings(spark, 600), ["ingested_at"])
+    assert sum(plan.count("Exchange") for _, plan in plans) == 1
+    assert raw.read().count() == 600
