@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -9,6 +10,9 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tests.helpers import plan_of
+from wattloom.operators import packed
+from wattloom.session import session_setting
+from wattloom.storage import shards
 
 
 def many_readings(spark: SparkSession, count: int, source: str = "api") -> DataFrame:
@@ -29,12 +33,32 @@ def many_readings(spark: SparkSession, count: int, source: str = "api") -> DataF
 @contextmanager
 def written_plans() -> Iterator[list[tuple[str, str]]]:
     """Collect the path and physical plan of every Parquet write in a block."""
-    write, plans = DataFrameWriter.parquet, []
+    write, insert, plans = DataFrameWriter.parquet, DataFrameWriter.insertInto, []
 
     def recorded(writer: DataFrameWriter, path: str, **options: object) -> None:
         plans.append((path, plan_of(writer._df)))
         write(writer, path, **options)
 
+    def recorded_insert(writer: DataFrameWriter, name: str, **options: object) -> None:
+        plans.append((name, plan_of(writer._df)))
+        insert(writer, name, **options)
+
     with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "insertInto", recorded_insert)
         patch.setattr(DataFrameWriter, "parquet", recorded)
         yield plans
+
+
+def shuffles_by_hour(plans: list[tuple[str, str]]) -> list[str]:
+    """The shuffles in `written_plans` that move rows by their hour or local day."""
+    shuffles = (keys for _, plan in plans for keys in re.findall(r"Exchange hashpartitioning\((.*)", plan))
+    return [keys for keys in shuffles if "period_utc" in keys or "local_date" in keys]
+
+
+@contextmanager
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Have tables of any size sharded and packed, and not broadcast unasked."""
+    with pytest.MonkeyPatch.context() as patch, session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        patch.setattr(shards, "MIN_SHARDED_BYTES", 1)
+        patch.setattr(packed, "MIN_PACKED_BYTES", 1)
+        yield
