@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -34,13 +35,17 @@ def many_readings(spark: SparkSession, count: int, source: str = "api") -> DataF
 def written_plans() -> Iterator[list[tuple[str, str]]]:
     """Collect the path and physical plan of every Parquet write in a block."""
     write, insert, plans = DataFrameWriter.parquet, DataFrameWriter.insertInto, []
+    # Writes run side by side, and `plan_of` changes a setting of their session while it runs.
+    planning = Lock()
 
     def recorded(writer: DataFrameWriter, path: str, **options: object) -> None:
-        plans.append((path, plan_of(writer._df)))
+        with planning:
+            plans.append((path, plan_of(writer._df)))
         write(writer, path, **options)
 
     def recorded_insert(writer: DataFrameWriter, name: str, **options: object) -> None:
-        plans.append((name, plan_of(writer._df)))
+        with planning:
+            plans.append((name, plan_of(writer._df)))
         insert(writer, name, **options)
 
     with pytest.MonkeyPatch.context() as patch:
