@@ -49,3 +49,19 @@ def test_a_key_of_many_varied_columns_still_tells_rows_apart(awkward):
 def test_a_packed_reading_is_little_larger_than_its_value(spark):
     blocks = packed.pack(many_readings(spark, 100_000), ["route_key"])
     assert blocks.agg(F.sum(F.length(packed.BLOCK))).first()[0] < 100_000 * 12
+
+
+def test_rising_ids_and_hours_take_next_to_no_room(spark):
+    blocks = packed.pack(many_readings(spark, 400_000).select("route_key", "period_utc", "reading_id"), ["route_key"])
+    assert blocks.agg(F.sum(F.length(packed.BLOCK))).first()[0] < 400_000 / 4
+
+
+def test_extreme_numbers_come_back_exactly(spark):
+    extremes = spark.range(0, 60, 1, 1).selectExpr(
+        "int(id % 2) AS owner",
+        "array(-9223372036854775808L, 9223372036854775807L, NULL, 0L, -1L)[id % 5] AS whole",
+        "double(array('-0.0', 'NaN', '-Infinity', '4.9E-324', NULL, '0.1', '1.7976931348623157E308')[id % 7]) AS value",
+        "array(TIMESTAMP_NTZ '0001-01-01', NULL, TIMESTAMP_NTZ '9999-12-31 23:59:59.999999')[id % 3] AS hour",
+        "bigint(NULL) AS nothing",
+    )
+    assert_same_rows(packed.unpack(packed.pack(extremes, ["owner"]), extremes.schema), extremes)
